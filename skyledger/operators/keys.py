@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 INSERTED = "inserted"
@@ -29,7 +29,16 @@ def first_per_key(
     """
     payload = [name for name in (rows.columns if keep is None else keep) if name not in key]
     least = F.expr(f"min_by(struct({', '.join(payload)}), struct({', '.join(order)})) AS least")
-    return rows.groupBy(*key).agg(least).selectExpr(*key, "least.*")
+    return aggregate_sorted(rows, key, least).selectExpr(*key, "least.*")
+
+
+def aggregate_sorted(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group for aggregates of text or structs, for which Spark sorts the rows by key.
+
+    Its sort compares a fixed-width prefix of the first column before it looks at whole rows. A
+    hash of the key in that place settles nearly every comparison.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key).agg(*aggregates).drop("key_hash")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

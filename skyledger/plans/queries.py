@@ -22,6 +22,7 @@ from skyledger.operators.keys import INSERTED
 from skyledger.plans import air_loads, exports, layouts, nightly, repairs, setup, staging, watermarks, weather_loads
 from skyledger.plans.datamart import build_datamart
 from skyledger.plans.weather_dimensions import load_dimension
+from skyledger.quality.completeness import compare_counts
 from skyledger.sandbox import DIMENSION_FILES, STORED_TABLES, Sandbox
 from skyledger.session import concurrently
 from skyledger.sources import day_folders
@@ -231,6 +232,12 @@ def weather_year_files_landing(spark: SparkSession, snapshot_dir: str) -> DataFr
     return staging.land_year_files(sandbox.warehouse, sandbox.year_files, sandbox.year_files.years()).read()
 
 
+def weather_completeness_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """For each year file, its lines beside the records read from it. A stray quote makes them differ."""
+    files = Sandbox(spark, snapshot_dir, "weather_raw").year_files
+    return compare_counts(files.lines(files.years()), files.records(files.years()), ["file_year"])
+
+
 def weather_incremental_select(
     spark: SparkSession, snapshot_dir: str, run_dates: Sequence[date] = (date(2023, 12, 28), SNAPSHOT_DATE)
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from skyledger.analytics.neighbours import borrowed_elevations
 from skyledger.feeds import air, weather
 from skyledger.functions.dates import DateRange
 from skyledger.model import FACT_KEY
-from skyledger.operators.keys import UNCHANGED
+from skyledger.operators.keys import UNCHANGED, aggregate_sorted
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -29,11 +29,9 @@ def recompute_air_means(warehouse: Warehouse, records: DataFrame, days: DateRang
     """
     first_folder = records.agg(F.min("folder_day")).first()[0] or days.first
     covered = DateRange(max(days.first, first_folder), days.last)
-    measurements = (
-        air.readings(records, warehouse.kpi_names.read(), covered)
-        .groupBy(*FACT_KEY, "date_utc")
-        .agg(F.max(F.struct(*air.DELIVERY_ORDER))["value"].alias("value"))
-    )
+    readings = air.readings(records, warehouse.kpi_names.read(), covered)
+    last_value = F.max(F.struct(*air.DELIVERY_ORDER))["value"].alias("value")
+    measurements = aggregate_sorted(readings, (*FACT_KEY, "date_utc"), last_value)
     return warehouse.facts.merge(air.daily_means(measurements), update=["data_value"])
 
 

@@ -41,6 +41,9 @@ WEATHER_FIELD_WIDTHS = {
     "country_lines": {"country_id": 2, "country": 64},
 }
 
+_WIDTH_CHECK = "text_widths"
+_VERIFIED_YEARS = "verified_fact_years"
+
 
 def check_widths(
     tables: Mapping[str, DataFrame], widths: Mapping[str, Mapping[str, int]], strict: bool = False
@@ -53,33 +56,39 @@ def check_widths(
     return report
 
 
-def key_report(spec: TableSpec, rows: DataFrame) -> DataFrame:
-    """Expectations that no required column is null and no key occurs twice."""
+def constraint_report(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Expectations that no required column is null, no key occurs twice and no text is too wide."""
     incomplete = " OR ".join(f"{name} IS NULL" for name in spec.required)
+    too_wide = " OR ".join(f"length({name}) > {width}" for name, width in spec.widths.items()) or "false"
     per_key = rows.groupBy(*spec.key).agg(
-        F.count("*").alias("n_rows"), F.expr(f"count_if({incomplete}) AS n_incomplete")
+        F.count("*").alias("n_rows"),
+        F.expr(f"count_if({incomplete}) AS n_incomplete"),
+        F.expr(f"count_if({too_wide}) AS n_too_wide"),
     )
     expectations = [
         Expectation(spec.name, "required_columns", "coalesce(sum(n_incomplete), 0)"),
         Expectation(spec.name, "unique_key", "count_if(n_rows > 1)"),
+        Expectation(spec.name, _WIDTH_CHECK, "coalesce(sum(n_too_wide), 0)"),
     ]
     return evaluate({spec.name: per_key}, expectations)
 
 
 def verify_warehouse(warehouse: Warehouse) -> None:
-    """Raise if a table of the star schema breaks its constraints.
+    """Raise if a table of the star schema breaks its constraints. Widths count only in strict mode.
 
     The date is part of the fact key, so years are independent, and a year whose files have kept
     their size since it last passed is not read again.
     """
     facts = warehouse.facts
     sizes = {year: warehouse.files.size(facts.partition_path(year)) for year in facts.partitions()}
-    verified = warehouse.journal.get("verified_fact_years", {})
+    verified = warehouse.journal.get(_VERIFIED_YEARS, {})
     changed = [year for year, size in sizes.items() if verified.get(year) != size]
-    reports = [key_report(facts.spec, facts.read(changed))]
-    reports += [key_report(table.spec, table.read()) for table in warehouse.dimensions]
-    enforce(union_all(reports), "warehouse verification", strict=True)
-    warehouse.journal.put("verified_fact_years", sizes)
+    dimensions = (constraint_report(table.spec, table.read()) for table in warehouse.dimensions)
+    report = union_all([constraint_report(facts.spec, facts.read(changed)), *dimensions])
+    if not warehouse.strict:
+        report = report.where(F.col("check_name") != _WIDTH_CHECK)
+    enforce(report, "warehouse verification", strict=True)
+    warehouse.journal.put(_VERIFIED_YEARS, sizes)
 
 
 def _width_report(table_name: str, rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import has_value, is_kpi, is_plausible_temperature
@@ -18,7 +18,7 @@ def implausible_facts(facts: DataFrame) -> DataFrame:
     series = Window.partitionBy("station_id", "common_kpi_name").orderBy("date_")
     same_day = Window.partitionBy("station_id", "date_")
 
-    def jumps_from(days: int):
+    def jumps_from(days: int) -> Column:
         is_adjacent = F.lead("date_", days).over(series) == F.date_add("date_", days)
         return is_adjacent & (F.abs(value - F.lead(value, days).over(series)) > SPIKE_C)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.config import FIRST_DATE
@@ -14,7 +14,8 @@ from skyledger.feeds.rejects import OUT_OF_RANGE, Requirements, first_failure
 from skyledger.functions.dates import DateRange
 from skyledger.functions.text import as_decimal, is_number
 from skyledger.model import AIR, FACT_KEY, WEATHER
-from skyledger.operators.keys import without_keys
+from skyledger.operators.keys import aggregate_sorted, without_keys
+from skyledger.storage.scratch import materialize
 
 LATE_AFTER_DAYS = 2
 
@@ -93,9 +94,8 @@ def records_behind_watermark(
     arrivals = records.groupBy(*FACT_KEY).agg(F.min("published_on").alias("first_published"))
 
     stored = facts.where(F.col("source") == WEATHER).select(F.lit(None).cast("date").alias("first_published"), "date_")
-    latest_per_day = (
-        arrivals.select(*stored.columns).unionByName(stored).groupBy("first_published").agg(F.max("date_").alias("latest"))
-    )
+    dates = stored.unionByName(arrivals.select(*stored.columns))
+    latest_per_day = dates.groupBy("first_published").agg(F.max("date_").alias("latest"))
     # One row per calendar day, with the stored facts in front under a null day.
     earlier_days = Window.orderBy("first_published").rowsBetween(Window.unboundedPreceding, -1)
     watermark = F.coalesce(F.date_add(F.max("latest").over(earlier_days), 1), F.lit(first_date))
@@ -110,39 +110,34 @@ def records_behind_watermark(
 def air_redeliveries(raw: DataFrame) -> DataFrame:
     """Per folder and country: first deliveries, repeats of them, corrections and late rows.
 
-    A measurement may be delivered any number of times with any number of values, so its rows are
-    counted per value and folder, and only the counts of its first value are carried further.
+    One aggregation finds the first delivery of each measurement, however often it came. Only the
+    few measurements with more than one value are joined back to their rows.
     """
+    cell = ["folder_day", "country"]
     rows = air.well_formed(raw)
-    per_folder = rows.groupBy(*_MEASUREMENT, "date_", "value", "folder_day").agg(
-        F.count("*").alias("n_rows"), F.min("file_name").alias("file_name")
-    )
-    per_value = per_folder.groupBy(*_MEASUREMENT, "value").agg(
-        F.min(F.struct(*air.DELIVERY_ORDER)).alias("arrival"),
-        F.collect_list(F.struct("folder_day", "n_rows")).alias("folders"),
+    measurement = F.struct(*_MEASUREMENT)
+    is_corrected = F.expr("min(value) != max(value) AS is_corrected")
+    first = F.min(F.struct(*air.DELIVERY_ORDER)).alias("first")
+    corrected = F.when(F.col("is_corrected"), F.struct(measurement.alias("measurement"), F.col("first.value")))
+    firsts = materialize(
+        aggregate_sorted(rows, _MEASUREMENT, first, is_corrected)
+        .groupBy("first.folder_day", "country", corrected.alias("corrected"))
+        .count()
     )
-    first_values = (
-        per_value.groupBy(*_MEASUREMENT)
-        .agg(F.min("arrival.folder_day").alias("first_day"), F.min_by("folders", "arrival").alias("folders"))
-        .select("country", "first_day", F.inline("folders"))
-        .groupBy("folder_day", "country")
-        .agg(F.expr("count_if(folder_day = first_day) AS n_first"), F.sum("n_rows").alias("n_like_first"))
-    )
-    totals = per_folder.groupBy("folder_day", "country").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.expr(f"sum(if(datediff(folder_day, date_) >= {LATE_AFTER_DAYS}, n_rows, 0)) AS n_late"),
+    first_values = firsts.where("corrected IS NOT NULL").select("corrected")
+    totals = (
+        rows.join(first_values, measurement == F.col("corrected.measurement"), "left")
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("count_if(value != corrected.value) AS n_corrections"),
+            F.expr(f"count_if(datediff(folder_day, date_) >= {LATE_AFTER_DAYS}) AS n_late"),
+        )
     )
     return (
-        totals.join(first_values, ["folder_day", "country"], "left")
+        totals.join(firsts.groupBy(*cell).agg(F.sum("count").alias("n_first")), cell, "left")
         .fillna(0)
-        .selectExpr(
-            "folder_day",
-            "country",
-            "n_first",
-            "n_like_first - n_first AS n_repeats",
-            "n_rows - n_like_first AS n_corrections",
-            "n_late",
-        )
+        .selectExpr(*cell, "n_first", "n_rows - n_first - n_corrections AS n_repeats", "n_corrections", "n_late")
     )
 
 
@@ -165,7 +160,7 @@ def air_id_collisions(raw: DataFrame) -> DataFrame:
 
 
 def _outcomes(rows: DataFrame, source: str, delivery_day: str, requirements: Requirements) -> DataFrame:
-    outcome: Column = F.coalesce(first_failure(requirements), F.lit("usable"))
+    outcome = F.coalesce(first_failure(requirements), F.lit("usable"))
     return rows.groupBy(
         F.lit(source).alias("source"), F.col(delivery_day).alias("delivery_day"), outcome.alias("outcome")
     ).agg(F.count("*").alias("n_rows"))

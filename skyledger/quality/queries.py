@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.feeds import air, weather
 from skyledger.feeds.rejects import rejected
 from skyledger.model import STAR_SCHEMA
+from skyledger.operators.frames import union_all
 from skyledger.quality import constraints, domains, expectations, fact_audits, feed_audits
 from skyledger.sandbox import Sandbox
 from skyledger.session import concurrently
@@ -85,6 +86,12 @@ def warehouse_domain_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return domains.check_domains(sandbox.warehouse, {spec.name: sandbox.snapshot[spec.name] for spec in STAR_SCHEMA})
 
 
+def warehouse_constraint_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Whether each stored table keeps its required columns, its unique key and its text widths."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return union_all(constraints.constraint_report(spec, snapshot[spec.name]) for spec in STAR_SCHEMA)
+
+
 def fact_plausibility_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Facts that physics or the station's other values rule out."""
     return fact_audits.implausible_facts(Snapshot(spark, snapshot_dir)["climate_facts"])

@@ -72,5 +72,5 @@ def write_delimited(
     mode: str = "errorifexists",
 ) -> None:
     """Write rows with a Spark save mode, in one subfolder per value of ``folder_columns``."""
-    writer = rows.write.mode(mode).partitionBy(list(folder_columns))
-    writer.options(**dialect.options, quoteAll=dialect.quote_all, compression=dialect.compression).csv(folder)
+    writer = rows.write.mode(mode).partitionBy(list(folder_columns)).options(**dialect.options)
+    writer.csv(folder, quoteAll=dialect.quote_all, emptyValue=dialect.quote * 2, compression=dialect.compression)

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.model import STAR_SCHEMA
 from skyledger.operators.frames import ddl
 from skyledger.sources import day_folders, year_files
+from skyledger.storage.warehouse import Warehouse
 
 # The run date that queries on a snapshot assume unless they are given another.
 SNAPSHOT_DATE = date(2024, 1, 10)
@@ -27,11 +29,20 @@ TABLES = {
 
 
 class Snapshot:
-    """Reads ``<folder>/<table>.parquet`` with its declared schema, as ``snapshot["stations"]``."""
+    """Reads ``<folder>/<table>.parquet`` with its declared schema, as ``snapshot["stations"]``.
+
+    The folder of a live warehouse serves as a snapshot without deliveries.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self._spark.read.schema(ddl(TABLES[table])).parquet(f"{self._folder}/{table}.parquet")
+        try:
+            return self._spark.read.schema(ddl(TABLES[table])).parquet(f"{self._folder}/{table}.parquet")
+        except AnalysisException:
+            for stored in Warehouse(self._spark, self._folder).star_schema:
+                if stored.spec.name == table and stored.exists():
+                    return stored.read()
+            raise

@@ -7,8 +7,11 @@ A table has one writer at a time, and any tool can read its folder as ordinary P
 from __future__ import annotations
 
 import secrets
+from bisect import bisect_right
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import accumulate
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -53,16 +56,7 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns of all or some partitions. A missing table has no rows."""
-        rewrite = self._unfinished_rewrite()
-        if rewrite is None:
-            rows = self._scan(self.path)
-        else:
-            rows = self._scan(rewrite["copy"])
-            if rewrite["partitions"] is not None:
-                rows = rows.unionByName(self._scan(self.path).where(~self._among(rewrite["partitions"])))
-        if partitions is not None:
-            rows = rows.where(self._among(partitions))
-        return rows.selectExpr(*self.spec.columns)
+        return self._read(None if partitions is None else self._among(partitions))
 
     def partitions(self) -> list[str]:
         """Values of the partition folders, as text."""
@@ -158,6 +152,13 @@ class Table:
         self._overwrite(self._scan(rewrite["copy"]), rewrite["partitions"], rebalance=False)
         self._rewrites.put(self.spec.name, None)
 
+    def _read(self, condition: Column | None) -> DataFrame:
+        rewrite = self._unfinished_rewrite()
+        rows = self._scan(self.path if rewrite is None else rewrite["copy"])
+        if rewrite is not None and rewrite["partitions"] is not None:
+            rows = rows.unionByName(self._scan(self.path).where(~self._among(rewrite["partitions"])))
+        return (rows if condition is None else rows.where(condition)).selectExpr(*self.spec.columns)
+
     def _unfinished_rewrite(self) -> dict | None:
         rewrite = self._rewrites.get(self.spec.name)
         if rewrite is not None and not self._files.exists(rewrite["copy"]):
@@ -227,13 +228,31 @@ class Table:
 class FactTable(Table):
     """A table partitioned by the year of ``date_``, which turns date conditions into pruning."""
 
+    # A batch's keys are broadcast up to this many bytes of text.
+    broadcast_limit = 16 << 20
+
     def between(self, dates: DateRange) -> DataFrame:
-        return self.read(dates.years).where(dates.covers("date_"))
+        years = F.col(self.spec.partitioning.column).between(dates.first.year, dates.last.year)
+        return self._read(years).where(dates.covers("date_"))
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
-        days = [row.date_ for row in batch.select("date_").distinct().collect()]
-        return self._on_days(days)
+        """The stored facts of the batch's full days, and only the matching ones of its other days.
+
+        A delivery has a few full days and stragglers for hundreds of others. Broadcasting the
+        keys of the thinnest days keeps all that history out of the shuffle.
+        """
+        key = list(self.spec.key)
+        key_bytes = F.sum(F.octet_length(F.concat(*(name for name in key if name != "date_"))) + 4)
+        sizes = sorted(batch.groupBy("date_").agg(key_bytes).collect(), key=itemgetter(1))
+        days = [day for day, _ in sizes]
+        n_thin = bisect_right(list(accumulate(size for _, size in sizes)), self.broadcast_limit)
+        stragglers = F.broadcast(batch.where(_is_one_of(days[:n_thin])).select(*key))
+        return self._on_days(days[n_thin:]).unionByName(self._on_days(days[:n_thin]).join(stragglers, key, "left_semi"))
 
     def _on_days(self, days: Collection[date]) -> DataFrame:
-        listed = ", ".join(f"DATE'{day}'" for day in days)
-        return self.read({day.year for day in days}).where(f"date_ IN ({listed})" if days else "false")
+        return self.read({day.year for day in days}).where(_is_one_of(days))
+
+
+def _is_one_of(days: Collection[date]) -> Column:
+    listed = ", ".join(f"DATE'{day}'" for day in days)
+    return F.expr(f"date_ IN ({listed})" if days else "false")

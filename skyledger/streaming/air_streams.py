@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.feeds.air import DELIVERY_ORDER, with_epoch_hour
 from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, Partitioning, TableSpec, by_month
 from skyledger.operators.frames import text_columns
-from skyledger.operators.keys import first_per_key
+from skyledger.operators.keys import aggregate_sorted, first_per_key
 from skyledger.sources import day_folders
 from skyledger.sources.day_folders import parse_lines, records_of, rejected_lines_of
 from skyledger.storage.scratch import cached
@@ -98,7 +98,7 @@ def keep_latest_readings(readings: DataFrame, warehouse: Warehouse) -> DataStrea
 
     def take_newer(batch: DataFrame, _: int) -> None:
         latest = F.max(F.struct("date_utc", *DELIVERY_ORDER)).alias("latest")
-        merged = table.read().unionByName(batch).groupBy(*SERIES).agg(latest)
+        merged = aggregate_sorted(table.read().unionByName(batch), SERIES, latest)
         table.replace(merged.selectExpr(*SERIES, "latest.*"), rebalance=False)
 
     valid = with_epoch_hour(readings.where("value >= 0")).select(*LATEST_READINGS.columns)
