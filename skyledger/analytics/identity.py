@@ -66,7 +66,7 @@ def merged_air_ids(raw: DataFrame) -> DataFrame:
     name = f"concat('name ', lower(replace(concat(location, coalesce(city, '{air.ABSENT_CITY}')), ' ')))"
     position = "if(latitude = 0 AND longitude = 0, NULL, concat('position ', latitude, ' ', longitude))"
     trait = F.expr(f"explode(array_compact(array({name}, {position}))) AS trait")
-    traits = materialize(sightings.select(air.station_id().alias("a"), "country", trait))
+    traits = materialize(sightings.select(air.station_id().alias("a"), "country", trait).distinct())
     links = with_group_totals(traits, ["country", "trait"], "a", b=least_of("a"))
     members = with_component(traits.selectExpr("a AS station_id").distinct(), "station_id", links)
     return with_group_totals(

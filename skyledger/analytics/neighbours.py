@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import month_start
 from skyledger.functions.geo import is_located
 from skyledger.functions.measures import has_value, is_kpi
 from skyledger.model import AIR, FACT_KEY, SERIES, UNKNOWN_AIR_ELEVATION, UNKNOWN_WEATHER_ELEVATION, WEATHER
 from skyledger.operators.frames import broadcast_if_small
-from skyledger.operators.nearest import nearest
+from skyledger.operators.nearest import near_any, nearest
+from skyledger.storage.scratch import materialize
 
 LOCAL_RADIUS_KM = 50.0
 
 WEATHER_COLUMNS = {"TMAX": "tmax_c", "TMIN": "tmin_c", "PRCP": "prcp_mm"}
 
+_SHORTLIST = 3
+
 
 def weather_links(stations: DataFrame, k: int = 3, radius_km: float = 100.0) -> DataFrame:
     """The ``k`` nearest weather stations of each air station."""
@@ -62,28 +66,43 @@ def country_crosswalk(stations: DataFrame, countries: DataFrame, radius_km: floa
 def local_weather(
     station_days: DataFrame, facts: DataFrame, stations: DataFrame, radius_km: float = LOCAL_RADIUS_KM
 ) -> DataFrame:
-    """The weather at each ``station_id`` and ``date_``; days without any in reach give no row.
+    """The weather at each ``station_id`` and ``date_``; a day without any may give no row.
 
-    Each measure comes from the nearest weather station that reported it on that very day.
+    Each measure comes from the nearest weather station that reported it on that very day. Stations
+    mostly report for months on end, so a shortlist of the nearest ones per month settles nearly
+    every day. Only days that exhaust a full shortlist get a search of their own.
     """
     places = stations.where(is_located()).select("station_id", "latitude", "longitude")
-    probes = station_days.select("station_id", "date_").distinct().join(places, "station_id")
-    reports = (
-        facts.where(has_value() & is_kpi(*WEATHER_COLUMNS))
-        .selectExpr("station_id AS weather_station_id", "date_", "common_kpi_name AS weather_kpi", "data_value")
-        .join(_located(stations, WEATHER, "station_id AS weather_station_id"), "weather_station_id")
+    weather_places = _located(stations, WEATHER, "station_id AS weather_station_id")
+    month = month_start("date_").alias("month")
+    days = station_days.select("station_id", "date_", month)
+    reports = facts.where(has_value() & is_kpi(*WEATHER_COLUMNS)).select(
+        F.col("station_id").alias("weather_station_id"), "date_", month, "common_kpi_name", "data_value"
     )
-    return (
-        nearest(probes, reports, radius_km, on=["date_"], per=["weather_kpi"])
-        .groupBy("station_id", "date_")
-        .agg(
-            *(
-                F.expr(f"max(data_value) FILTER (WHERE weather_kpi = '{kpi}') AS {column}")
-                for kpi, column in WEATHER_COLUMNS.items()
-            )
-        )
+
+    series_month = ["weather_station_id", "common_kpi_name", "month"]
+    active = materialize(reports.select(*series_month).distinct().join(weather_places, "weather_station_id"))
+    months = days.drop("date_").distinct().join(places, "station_id")
+    shortlists = materialize(nearest(months, active, radius_km, _SHORTLIST, on=["month"], per=["common_kpi_name"]))
+    cut_short = (
+        shortlists.where(F.col("rank") == _SHORTLIST)
+        .groupBy("station_id", "month")
+        .agg(*(F.expr(f"bool_or(common_kpi_name = '{kpi}') AS more_{name}") for kpi, name in WEATHER_COLUMNS.items()))
+    )
+    is_open = " OR ".join(f"({name} IS NULL AND more_{name} <=> true)" for name in WEATHER_COLUMNS.values())
+    first_try = materialize(
+        days.distinct()
+        .join(_best_ranked(shortlists.join(reports, series_month)), ["station_id", "date_"], "left")
+        .join(cut_short, ["station_id", "month"], "left")
+        .selectExpr("station_id", "date_", *WEATHER_COLUMNS.values(), f"{is_open} AS is_open")
     )
 
+    open_days = materialize(first_try.where("is_open").select("station_id", "date_").join(places, "station_id"))
+    located = reports.drop("month").join(weather_places, "weather_station_id")
+    candidates = materialize(near_any(located, open_days, radius_km, on=["date_"]))
+    searched = nearest(open_days, candidates, radius_km, on=["date_"], per=["common_kpi_name"])
+    return first_try.where("NOT is_open").drop("is_open").unionByName(_best_ranked(searched))
+
 
 def air_with_weather(facts: DataFrame, stations: DataFrame, radius_km: float = LOCAL_RADIUS_KM) -> DataFrame:
     """Every air-quality value beside the local weather of its day."""
@@ -112,6 +131,15 @@ def weather_correlation(combined: DataFrame, min_days: int = 30) -> DataFrame:
     )
 
 
+def _best_ranked(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("station_id", "date_").agg(
+        *(
+            F.expr(f"min_by(data_value, rank) FILTER (WHERE common_kpi_name = '{kpi}') AS {name}")
+            for kpi, name in WEATHER_COLUMNS.items()
+        )
+    )
+
+
 def _located(stations: DataFrame, source: str, *columns: str) -> DataFrame:
     return stations.where(is_located() & (F.col("source") == source)).selectExpr(*columns, "latitude", "longitude")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.config import FIRST_DATE
 from skyledger.feeds.lookup import map_kpis
 from skyledger.feeds.rejects import BAD_DATE, BAD_VALUE, MISSING_KEY, Requirements, accepted
-from skyledger.functions.dates import DateRange, iso_day, iso_hour
+from skyledger.functions.dates import DateRange, as_iso_day, has_iso_day, iso_hour
 from skyledger.functions.measures import decimal_mean
 from skyledger.functions.text import as_decimal, is_blank, is_number, number_or_null
 from skyledger.model import AIR, DECIMAL, FACT_KEY, FACTS, SERIES, UNKNOWN_AIR_ELEVATION
@@ -46,7 +46,7 @@ def is_hourly() -> Column:
 
 
 def station_requirements() -> Requirements:
-    return {MISSING_KEY: has_station(), BAD_DATE: iso_day("date_utc").isNotNull()}
+    return {MISSING_KEY: has_station(), BAD_DATE: has_iso_day("date_utc")}
 
 
 def requirements() -> Requirements:
@@ -56,7 +56,7 @@ def requirements() -> Requirements:
 def well_formed(raw: DataFrame) -> DataFrame:
     """The records that meet the requirements, with ``station_id``, UTC ``date_`` and a decimal ``value``."""
     return accepted(raw, requirements()).withColumns(
-        {"station_id": station_id(), "date_": iso_day("date_utc"), "value": as_decimal("value")}
+        {"station_id": station_id(), "date_": as_iso_day("date_utc"), "value": as_decimal("value")}
     )
 
 

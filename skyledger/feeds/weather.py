@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.config import FIRST_DATE
 from skyledger.feeds.lookup import map_kpis
 from skyledger.feeds.rejects import BAD_DATE, BAD_VALUE, MISSING_KEY, OUT_OF_RANGE, Requirements, accepted
-from skyledger.functions.dates import DateRange, compact_date
+from skyledger.functions.dates import DateRange, as_compact_date, compact_text, is_compact_date
 from skyledger.functions.text import as_decimal, is_blank, is_number
 from skyledger.model import DECIMAL, FACT_KEY, FACTS, WEATHER
 from skyledger.operators.keys import first_per_key, nulls_last
@@ -33,19 +33,18 @@ def period(run_date: date, first_date: date = FIRST_DATE) -> DateRange:
 
 def requirements(dates: DateRange | None = None) -> Requirements:
     """A record needs a station, a real date and a value that is a number or absent."""
-    day = compact_date("date_")
     basic = {
         MISSING_KEY: ~is_blank("id"),
-        BAD_DATE: day.isNotNull(),
+        BAD_DATE: is_compact_date("date_"),
         BAD_VALUE: F.col("data_value").isNull() | is_number("data_value"),
     }
-    return basic if dates is None else basic | {OUT_OF_RANGE: F.col("date_").between(*map(_compact, dates))}
+    return basic if dates is None else basic | {OUT_OF_RANGE: F.col("date_").between(*map(compact_text, dates))}
 
 
 def well_formed(raw: DataFrame, dates: DateRange | None = None) -> DataFrame:
     """The records that meet the requirements, with ``date_`` and ``data_value`` typed."""
     return accepted(raw, requirements(dates)).withColumns(
-        {"date_": compact_date("date_"), "data_value": as_decimal("data_value")}
+        {"date_": as_compact_date("date_"), "data_value": as_decimal("data_value")}
     )
 
 
@@ -61,7 +60,3 @@ def facts(raw: DataFrame, kpi_names: DataFrame, dates: DateRange, precedence: Se
     value = F.col("data_value")
     in_common_unit = F.when(F.col("common_kpi_name").isin(*IN_TENTHS), (value / 10).cast(DECIMAL)).otherwise(value)
     return winners.withColumns({"source": F.lit(WEATHER), "data_value": in_common_unit}).selectExpr(*FACTS.columns)
-
-
-def _compact(day: date) -> str:
-    return day.isoformat().replace("-", "")

@@ -26,23 +26,34 @@ class DateRange(NamedTuple):
         return F.expr(f"{column} >= DATE'{self.first}' AND {column} <= DATE'{self.last}'")
 
 
-def compact_date(column: str) -> Column:
-    """The date written as exactly eight digits yyyyMMdd, else null."""
-    dashed = f"concat_ws('-', left({column}, 4), substr({column}, 5, 2), substr({column}, 7))"
-    return F.expr(rf"CASE WHEN {column} RLIKE r'^(?!0000)\d{{8}}\z' THEN try_cast({dashed} AS date) END")
+def compact_text(day: date) -> str:
+    return day.isoformat().replace("-", "")
 
 
-def iso_day(column: str) -> Column:
-    """The date yyyy-MM-dd with which an ISO timestamp starts, else null."""
-    return F.expr(
-        rf"CASE WHEN {column} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d' THEN try_cast(left({column}, 10) AS date) END"
-    )
+def is_compact_date(column: str) -> Column:
+    """True for a real date written as exactly eight digits yyyyMMdd; never null."""
+    return as_compact_date(column).isNotNull() & F.expr(rf"{column} RLIKE r'^(?!0000)\d{{8}}\z'")
+
+
+def as_compact_date(column: str) -> Column:
+    """Cast text that has passed ``is_compact_date``."""
+    return F.expr(f"try_cast(concat_ws('-', left({column}, 4), substr({column}, 5, 2), substr({column}, 7)) AS date)")
+
+
+def has_iso_day(column: str) -> Column:
+    """True for text that starts with a real date yyyy-MM-dd; never null."""
+    return as_iso_day(column).isNotNull() & F.expr(rf"{column} RLIKE r'^(?!0000)\d\d\d\d-\d\d-\d\d'")
+
+
+def as_iso_day(column: str) -> Column:
+    """Cast text that has passed ``has_iso_day``."""
+    return F.expr(f"try_cast(left({column}, 10) AS date)")
 
 
 def iso_hour(column: str) -> Column:
     """The clock hour 0 to 23 as written in an ISO timestamp, else null."""
     return F.expr(
-        f"CASE WHEN substr({column}, 11, 3) RLIKE '^T([01][0-9]|2[0-3])'"
+        f"CASE WHEN substr({column}, 11, 3) BETWEEN 'T00' AND 'T23' AND substr({column}, 13, 1) BETWEEN '0' AND '9'"
         f" THEN try_cast(substr({column}, 12, 2) AS int) END"
     )
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger.model import DECIMAL
 
-_WHITE_SPACE = " \t\r\n"
+_WHITE_SPACE = r" \t\r\n"
 _SHORT_NUMBER = r"^-?\d{1,17}(?:\.\d+)?\z"
 _ANY_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,4})? *\z"
 
 
 def is_blank(column: str) -> Column:
     """True for null, empty text and text of only spaces, tabs and line breaks."""
-    return F.expr(f"NOT coalesce({column} RLIKE '[^{_WHITE_SPACE}]', false)")
+    starts_visibly = f"{column} >= '!'"
+    return F.expr(f"NOT coalesce({starts_visibly} OR {column} RLIKE r'[^{_WHITE_SPACE}]', false)")
 
 
 def strip(expression: str) -> Column:

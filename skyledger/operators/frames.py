@@ -36,7 +36,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind a frame are small enough for it to be broadcast. This starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Broadcast a lookup whose files are small; leave any other to an adaptive shuffle join."""
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= _BROADCAST_LIMIT_BYTES else lookup
+    """Leave any lookup that fails the size check to an adaptive shuffle join."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
+
+
+def never_broadcast(measurements: DataFrame) -> DataFrame:
+    """Measurements compress to a byte or two per row, so their file size would mislead Spark."""
+    return measurements.hint("merge")

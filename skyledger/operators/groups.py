@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skyledger.operators.frames import is_small
+
 _SLICES = 512
 
 
@@ -35,15 +37,30 @@ def category_count(column: str) -> Total:
 
 
 def with_group_totals(rows: DataFrame, group: Sequence[str], member: str, **totals: Total) -> DataFrame:
-    """Add each total of a row's group as a column. Group columns may not be null.
+    """Add each total of a row's group as a column. Rows are distinct, and their group is never null.
 
     A group is salted by ``member`` into slices. The window sees one row per slice and the join
     back runs on group and slice, so no task receives a whole group.
     """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(member), F.lit(_SLICES)))
+    sliced = _sliced(rows, member)
     whole_group = Window.partitionBy(*group)
     per_slice = sliced.groupBy(*group, "slice").agg(*(total.of_slice.alias(name) for name, total in totals.items()))
     combined = per_slice.select(
         *group, "slice", *(total.combine(name, whole_group).alias(name) for name, total in totals.items())
     )
     return sliced.join(combined, [*group, "slice"]).drop("slice")
+
+
+def join_by_group(rows: DataFrame, per_group: DataFrame, group: Sequence[str], member: str, how: str) -> DataFrame:
+    """Join stored values, one row per group, to rows of groups that are known to be large.
+
+    The values are broadcast if they are few, and otherwise repeated for each slice of a group.
+    """
+    if is_small(per_group):
+        return rows.join(F.broadcast(per_group), list(group), how)
+    per_slice = per_group.withColumn("slice", F.expr(f"explode(sequence(0L, {_SLICES - 1}))"))
+    return _sliced(rows, member).join(per_slice, [*group, "slice"], how).drop("slice")
+
+
+def _sliced(rows: DataFrame, member: str) -> DataFrame:
+    return rows.withColumn("slice", F.expr(f"pmod(xxhash64({member}), {_SLICES})"))

@@ -33,7 +33,7 @@ def first_per_key(
 
 
 def aggregate_sorted(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Group for aggregates of text or structs, for which Spark sorts the rows by key.
+    """Group for aggregates of text, structs or lists, for which Spark sorts the rows by key.
 
     Its sort compares a fixed-width prefix of the first column before it looks at whole rows. A
     hash of the key in that place settles nearly every comparison.

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.groups import join_by_group
+from skyledger.operators.keys import aggregate_sorted
 from skyledger.storage.scratch import materialize
 
 _CUTS = 256
@@ -29,17 +31,19 @@ def aggregate_with_median(
     if group_limit < _LEAST_GROUP_LIMIT:
         raise ValueError(f"group_limit must be at least {_LEAST_GROUP_LIMIT}")
     rows = rows.withColumn("ranked", F.col(value).cast("double"))
-    crowded = rows.groupBy(*key).count().where(F.col("count") > group_limit)
+    crowded = materialize(rows.groupBy(*key).count().where(F.col("count") > group_limit))
     largest = crowded.agg(F.max("count")).first()[0]
     if largest is None:
-        return rows.groupBy(*key).agg(*others, F.median("ranked").alias("median"))
+        return aggregate_sorted(rows, key, *others, F.median("ranked").alias("median"))
 
     bounds = crowded.select(*key, F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high"))
+    member = ", ".join(rows.columns)
     while largest > group_limit:
-        bounds = materialize(_narrow(rows.join(bounds, list(key)), key, group_limit))
+        bounds = materialize(_narrow(join_by_group(rows, bounds, key, member, "inner"), key, group_limit))
         largest //= _SHRINKAGE
     clamped = F.expr("CASE WHEN ranked < low THEN low WHEN ranked > high THEN high ELSE ranked END")
-    return rows.join(bounds, list(key), "left").groupBy(*key).agg(*others, F.median(clamped).alias("median"))
+    bounded = join_by_group(rows, bounds, key, member, "left")
+    return aggregate_sorted(bounded, key, *others, F.median(clamped).alias("median"))
 
 
 def _narrow(rows: DataFrame, key: Sequence[str], group_limit: int) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import Settings
+from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -27,9 +28,7 @@ class Run:
 
     def stage(self, label: str, rows: DataFrame) -> DataFrame:
         """Land rows as Parquet, so that checks and loads do not unzip and parse them again."""
-        path = f"{self.warehouse.files.new_folder(self.staging_folder, label).path}/rows"
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return materialize(rows, f"{self.warehouse.files.new_folder(self.staging_folder, label).path}/rows")
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from skyledger.feeds.rejects import OUT_OF_RANGE, Requirements, first_failure
 from skyledger.functions.dates import DateRange
 from skyledger.functions.text import as_decimal, is_number
 from skyledger.model import AIR, FACT_KEY, WEATHER
+from skyledger.operators.frames import never_broadcast
 from skyledger.operators.keys import aggregate_sorted, without_keys
 from skyledger.storage.scratch import materialize
 
@@ -102,7 +103,7 @@ def records_behind_watermark(
     watermarks = latest_per_day.select("first_published", watermark.alias("watermark"))
 
     late = arrivals.join(watermarks, "first_published").where("date_ < watermark")
-    return without_keys(late, facts, FACT_KEY).selectExpr(
+    return without_keys(late, never_broadcast(facts), FACT_KEY).selectExpr(
         *FACT_KEY, "first_published", "watermark", "datediff(first_published, date_) AS days_late"
     )
 

@@ -14,9 +14,11 @@ SESSION_SETTINGS = {
     # Joins against tables that grow carry no hint: adaptive execution broadcasts a side whose
     # measured size allows it, and otherwise splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Measurements compress to a few bytes per row, so even small files are worth splitting.
+    # Measurements compress to a few bytes per row, so limits that go by file size are set low.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -48,6 +48,9 @@ _RECORD_SCHEMA = """
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _NUMERIC_MEMBER = r'"(?<=[a-z]")[ \t\r]*:[ \t\r]*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[ \t\r]*[,}])'
+# A member's number that the parser might not write back as it came, such as 1e-05 or 27.90.
+_PLAIN_NUMBER = r"0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:0|\d{1,8}+(?<!0))"
+_UNUSUAL_NUMBER = rf':(?<=[" \t\r]:)[ \t\r]*+(?=[-\d])(?!(?:{_PLAIN_NUMBER})[ \t\r,}}])'
 _END_MARK = uuid.uuid4().hex
 _DAY_FOLDER = re.compile(r"\d{4}-\d\d-\d\d")
 _PARTS_PREFIX = "file_name="
@@ -104,18 +107,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and respells numbers. So the line is parsed inside
     an array that ends with a mark, which is only reached if the line is exactly one value, and
-    numeric members are quoted beforehand, which keeps their text. Store or cache the result
+    unusual numbers are quoted beforehand, which keeps their text. Store or cache the result
     before filtering it, or the filter parses each line again.
     """
-    framed = F.concat(
-        F.lit('{"items":['),
-        F.regexp_replace("line", _NUMERIC_MEMBER, '":"$1"'),
-        F.lit(f',{{"end_mark":"{_END_MARK}"}}]}}'),
-    )
+    line = F.col("line")
+    quoted = F.when(line.rlike(_UNUSUAL_NUMBER), F.regexp_replace(line, _NUMERIC_MEMBER, '":"$1"')).otherwise(line)
+    framed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"end_mark":"{_END_MARK}"}}]}}'))
     parsed = lines.withColumn("framed", framed).withColumn("parsed", _parse_frame(f"{_RECORD_SCHEMA}, end_mark string"))
-    is_one_object = F.expr(
-        f"get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).end_mark <=> '{_END_MARK}'"
-    )
+    is_one_object = F.expr(f"get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).end_mark <=> '{_END_MARK}'")
     # A member of an unexpected type is a fault too; skipping all members tells it from bad syntax.
     is_valid = F.col("parsed.fault").isNull() | _parse_frame("end_mark string")["fault"].isNull()
     records = parsed.withColumn("record", F.when(is_one_object & is_valid, F.expr("get(parsed.items, 0)")))

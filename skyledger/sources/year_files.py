@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import compact_text
 from skyledger.operators.frames import empty_frame, text_columns, union_all
 from skyledger.sources.delimited import Dialect, read_delimited, write_delimited
 from skyledger.storage.files import Files
@@ -70,7 +71,7 @@ class YearFiles:
         past = self.records(range(watermark.year, run_date.year))
         current = self.records([run_date.year])
         if watermark != date(watermark.year, 1, 1):
-            current = current.where(F.col("date_") >= watermark.isoformat().replace("-", ""))
+            current = current.where(F.col("date_") >= compact_text(watermark))
         return past.unionByName(current)
 
     def write(self, records: DataFrame) -> None:

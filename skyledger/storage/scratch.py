@@ -13,6 +13,9 @@ from skyledger.storage.files import Files
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Short row groups let many tasks share what one task wrote, such as the content of a gzip file.
+_ROWS_PER_GROUP = 65_536
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without one."""
@@ -32,16 +35,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once and cut their lineage, by writing them to scratch space or a new folder.
 
     A written table, unlike a checkpoint, also tells the optimiser its true size, which keeps
     join choices sound in loops.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = folder or f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange
 from skyledger.model import TableSpec
-from skyledger.operators.frames import ddl, empty_frame
+from skyledger.operators.frames import ddl, empty_frame, never_broadcast
 from skyledger.operators.keys import UNCHANGED, compare_by_key, without_keys
 from skyledger.storage.files import Files
 from skyledger.storage.journal import Journal
@@ -75,7 +75,9 @@ class Table:
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
         """A part of the table that holds every stored row whose key occurs in the batch."""
-        return self.read(self.partitions_of(batch))
+        if self.spec.partitioning is None:
+            return self.read()
+        return never_broadcast(self.read(self.partitions_of(batch)))
 
     def missing(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose key is not stored."""
@@ -247,7 +249,8 @@ class FactTable(Table):
         days = [day for day, _ in sizes]
         n_thin = bisect_right(list(accumulate(size for _, size in sizes)), self.broadcast_limit)
         stragglers = F.broadcast(batch.where(_is_one_of(days[:n_thin])).select(*key))
-        return self._on_days(days[n_thin:]).unionByName(self._on_days(days[:n_thin]).join(stragglers, key, "left_semi"))
+        matches = self._on_days(days[:n_thin]).join(stragglers, key, "left_semi")
+        return never_broadcast(self._on_days(days[n_thin:]).unionByName(matches))
 
     def _on_days(self, days: Collection[date]) -> DataFrame:
         return self.read({day.year for day in days}).where(_is_one_of(days))

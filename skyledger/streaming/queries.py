@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from skyledger.feeds import air, weather
 from skyledger.model import FACT_KEY, TableSpec
 from skyledger.plans.datamart import build_datamart
 from skyledger.sandbox import Sandbox
+from skyledger.session import concurrently
 from skyledger.sources.day_folders import FILE
 from skyledger.sources.snapshot import SNAPSHOT_DATE
 from skyledger.storage.warehouse import Warehouse
@@ -123,6 +125,7 @@ def _replay(
 ) -> None:
     archive = sandbox.snapshot[table]
     inbox = Inbox(sandbox.spark, f"{sandbox.folder}/inbox", archive.schema)
-    for days, records in in_waves(archive, day_column, n_waves):
-        inbox.deliver(str(days.last), records)
+    waves = (partial(inbox.prepare, str(days.last), rows) for days, rows in in_waves(archive, day_column, n_waves))
+    for hand_over in concurrently(sandbox.spark, *waves):
+        hand_over()
         drain(job(inbox.stream()))

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import DateRange
 from skyledger.storage.files import Files
+from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -21,13 +22,23 @@ class Inbox:
         self._folder = folder
         self._schema = schema
 
-    def deliver(self, name: str, records: DataFrame) -> None:
-        """Make records visible all at once, so that no batch gets only a part of them."""
+    def prepare(self, name: str, records: DataFrame) -> Callable[[], None]:
+        """Write a delivery out of the stream's sight; return the step that hands it over.
+
+        That step shows all records at once, so that no batch gets only a part of them.
+        """
         files = Files(self._spark)
         draft = files.new_folder(self._folder, "_draft")
-        records.write.parquet(f"{draft.path}/rows")
-        files.rename(f"{draft.path}/rows", f"{self._folder}/{name}")
-        draft.remove()
+        materialize(records, f"{draft.path}/rows")
+
+        def hand_over() -> None:
+            files.rename(f"{draft.path}/rows", f"{self._folder}/{name}")
+            draft.remove()
+
+        return hand_over
+
+    def deliver(self, name: str, records: DataFrame) -> None:
+        self.prepare(name, records)()
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True).parquet(self._folder)

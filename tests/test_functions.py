@@ -4,8 +4,10 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from skyledger.functions.dates import compact_date, hour_start, iso_day, iso_hour
+from skyledger.functions.dates import as_compact_date, as_iso_day, has_iso_day, hour_start, is_compact_date, iso_hour
 from skyledger.functions.geo import degree_cell, distance_km_to
 from skyledger.functions.measures import decimal_mean
 from skyledger.functions.text import is_blank, number_or_null, strip
@@ -13,6 +15,14 @@ from skyledger.model import DECIMAL
 from tests.builders import frame, rows_of
 
 
+def compact_date(column: str) -> Column:
+    return F.when(is_compact_date(column), as_compact_date(column))
+
+
+def iso_day(column: str) -> Column:
+    return F.when(has_iso_day(column), as_iso_day(column))
+
+
 def assert_maps(spark, function, expected: dict) -> None:
     texts = frame(spark, ([text] for text in expected), text="string")
     assert dict(texts.select("text", function("text")).collect()) == expected

@@ -112,3 +112,12 @@ def test_local_copy_is_fetched_only_when_the_source_is_newer(spark, tmp_path):
     assert data_files(copies.path("countries")) == files
     assert copies.refresh(publish(3, "later")) == ["countries"]
     assert rows_of(read_releases(spark, copies.path("countries"))) == [("later", datetime(2024, 1, 3))]
+
+
+def test_no_number_is_respelled(spark):
+    random = Random(4)
+    numbers = {"-0", "0.0", "-0.0", "1.10", "1E3", "0.001", "0.0009", "9999999.5", "10000000.5", "9" * 30}
+    numbers |= {f"{random.uniform(-1, 1) * 10 ** random.randint(-4, 9):.{random.randint(0, 12)}f}" for _ in range(3000)}
+    rows = ((DAY, number, f'{{"value": {number}}}') for number in numbers)
+    parsed = parse_lines(frame(spark, rows, folder_day="date", file_name="string", line="string"))
+    assert rows_of(parsed, "file_name", "value") == [(number, number) for number in sorted(numbers)]
