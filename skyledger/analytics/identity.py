@@ -18,6 +18,9 @@ from skyledger.operators.nearest import nearest
 from skyledger.operators.runs import label_runs
 from skyledger.storage.scratch import materialize
 
+# A position is compared with the lists of some thirty blocks, so these are kept short.
+_POSITIONS_PER_LIST = 32
+
 
 def sites(stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Group stations that a chain of hops of at most ``radius_km`` connects.
@@ -28,13 +31,8 @@ def sites(stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """
     located = stations.where(is_located()).withColumn("block", _block(radius_km))
     positions = located.select("block", "latitude", "longitude").distinct()
-    hops = nearest(
-        positions.withColumnRenamed("block", "a"),
-        positions.selectExpr("block AS b", "latitude", "longitude", "true AS found"),
-        radius_km,
-        per=["b"],
-        list_limit=32,
-    )
+    here, there = (positions.withColumnRenamed("block", end) for end in ("a", "b"))
+    hops = nearest(here, there, radius_km, per=["b"], list_limit=_POSITIONS_PER_LIST)
     members = with_component(located.select("station_id", "source", "block"), "block", hops.where("a < b"))
     grouped = with_group_totals(
         members,

@@ -1,4 +1,5 @@
-SELECT *, avg(monthly_mean) OVER same_month AS normal, count(*) OVER same_month AS n_years, monthly_mean - normal AS anomaly
+SELECT *, avg(monthly_mean) OVER same_month AS normal, count(*) OVER same_month AS n_years,
+       monthly_mean - normal AS anomaly
 FROM (
     SELECT station_id, common_kpi_name, common_unit, month, avg(data_value) AS monthly_mean
     FROM valued_facts GROUP BY ALL HAVING count(*) >= 20)

@@ -6,7 +6,8 @@ entries AS (
     QUALIFY row_number() OVER (PARTITION BY station_id, number ORDER BY name, latitude, longitude, elevation) = 1
 ),
 versions AS (
-    SELECT station_id, name, latitude, longitude, elevation, run, min(modified_at) AS valid_from, max(number) + 1 AS number
+    SELECT station_id, name, latitude, longitude, elevation, run,
+           min(modified_at) AS valid_from, max(number) + 1 AS number
     FROM (
         SELECT *, number - row_number() OVER (
                    PARTITION BY station_id, name, latitude, longitude, elevation ORDER BY number) AS run

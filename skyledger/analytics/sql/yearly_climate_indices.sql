@@ -6,7 +6,9 @@ dry_days AS (
     SELECT station_id, year, date_ - (row_number() OVER (PARTITION BY station_id ORDER BY date_))::INT AS spell
     FROM days WHERE common_kpi_name = 'PRCP' AND data_value < 1
 ),
-spells AS (SELECT station_id, year, max(n) AS longest FROM (SELECT *, count(*) AS n FROM dry_days GROUP BY ALL) GROUP BY ALL)
+spells AS (
+    SELECT station_id, year, max(n) AS longest FROM (SELECT *, count(*) AS n FROM dry_days GROUP BY ALL) GROUP BY ALL
+)
 SELECT station_id, year,
        (sum((data_value < 0)::INT) FILTER (common_kpi_name = 'TMIN'))::BIGINT AS frost_days,
        (sum((data_value > 25)::INT) FILTER (common_kpi_name = 'TMAX'))::BIGINT AS summer_days,

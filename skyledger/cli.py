@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.catalog import all_queries
 from skyledger.config import Settings, parse_settings
 from skyledger.errors import ConfigurationError, DataQualityError
+from skyledger.feeds import air
 from skyledger.functions.dates import DateRange
-from skyledger.plans import air_loads, exports, layouts, nightly, setup, weather_loads
+from skyledger.plans import air_loads, exports, layouts, nightly, repairs, setup, staging, weather_loads
 from skyledger.plans.datamart import build_datamart
 from skyledger.quality.constraints import verify_warehouse
 from skyledger.session import build_session
+from skyledger.sources.day_folders import DayFolders
 from skyledger.storage.warehouse import Warehouse
+from skyledger.streaming.air_streams import stage_files
+from skyledger.streaming.runner import drain
 
 _log = logging.getLogger(__name__)
 
@@ -59,24 +63,42 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _weather(spark: SparkSession, args: Namespace) -> None:
     """Load the weather dimensions and the new weather records."""
+    _setup(spark, args)
     weather_loads.daily_run(spark, _settings(args), args.run_date)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load all unfinished year files."""
-    _log.info("loaded years: %s", weather_loads.backfill(spark, _settings(args), args.run_date, args.first))
+    _setup(spark, args)
+    loaded = weather_loads.backfill(spark, _settings(args), args.run_date, args.first, again=args.again)
+    _log.info("loaded years: %s", ", ".join(map(str, loaded)))
 
 
 def _air(spark: SparkSession, args: Namespace) -> None:
     """Load yesterday's air-quality folder."""
+    _setup(spark, args)
     air_loads.daily_run(spark, _settings(args), args.run_date)
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Load all unfinished air-quality folders, by default up to yesterday's."""
-    settings = _settings(args)
-    days = DateRange(args.first or settings.air.first_date, args.last or args.run_date - timedelta(days=1))
-    _log.info("loaded folders: %s", ", ".join(map(str, air_loads.catch_up(spark, settings, args.run_date, days))))
+    _setup(spark, args)
+    loaded = air_loads.catch_up(spark, _settings(args), args.run_date, _folder_days(args), again=args.again)
+    _log.info("loaded folders: %s", ", ".join(map(str, loaded)))
+
+
+def _repair_air(spark: SparkSession, args: Namespace) -> None:
+    """Recompute air-quality means from a range of folders and complete the air dimensions."""
+    warehouse, folders = _warehouse(spark, args), _day_folders(spark, args)
+    days = folders.days(_folder_days(args))
+    staging.stage_air_files(warehouse, folders, days)
+    period = air.period(args.run_date, _settings(args).air.first_date)
+    repairs.repair_air(warehouse, warehouse.table(staging.AIR_STAGING).read(days), period)
+
+
+def _stream_air(spark: SparkSession, args: Namespace) -> None:
+    """Stage the air-quality files that have appeared since this command last ran."""
+    drain(stage_files(_day_folders(spark, args).line_stream(), _warehouse(spark, args)))
 
 
 def _datamart(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,6 +154,15 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, settings.warehouse, settings.strict)
 
 
+def _day_folders(spark: SparkSession, args: Namespace) -> DayFolders:
+    source = _settings(args).air
+    return DayFolders(spark, source.day_folders, source.file_pattern)
+
+
+def _folder_days(args: Namespace) -> DateRange:
+    return DateRange(args.first or _settings(args).air.first_date, args.last or args.run_date - timedelta(days=1))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -139,12 +170,13 @@ def _summary(function: Callable) -> str:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="skyledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    session, config, dated, first, last, output = (ArgumentParser(add_help=False) for _ in range(6))
+    session, config, dated, first, last, again, output = (ArgumentParser(add_help=False) for _ in range(7))
     session.add_argument("--master", help="Spark master; by default that of spark-submit")
     config.add_argument("--config", type=Path, required=True, help="JSON file with the settings")
     dated.add_argument("--run-date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
     first.add_argument("--from", dest="first", type=date.fromisoformat, help="first day, yyyy-MM-dd")
     last.add_argument("--to", dest="last", type=date.fromisoformat, help="last day, yyyy-MM-dd")
+    again.add_argument("--again", action="store_true", help="also load deliveries that are noted as finished")
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
 
     def add(name: str, command: Command, *parents: ArgumentParser) -> ArgumentParser:
@@ -155,9 +187,11 @@ def _parser() -> ArgumentParser:
     add("setup", _setup, config, dated)
     add("refresh", _refresh, config, dated, output)
     add("weather", _weather, config, dated)
-    add("backfill", _backfill, config, dated, first)
+    add("backfill", _backfill, config, dated, first, again)
     add("air", _air, config, dated)
-    add("catch-up", _catch_up, config, dated, first, last)
+    add("catch-up", _catch_up, config, dated, first, last, again)
+    add("repair-air", _repair_air, config, dated, first, last)
+    add("stream-air", _stream_air, config)
     datamart = add("datamart", _datamart, config, output)
     datamart.add_argument("--country", help="default: the configured country")
     datamart.add_argument("--keep-existing", action="store_true", help="build it only if it is missing")

@@ -48,7 +48,8 @@ all_air_rows AS NOT MATERIALIZED (
                 THEN TRY_CAST(date_utc[:10] AS DATE) END AS date_,
            CASE WHEN regexp_full_match(date_utc[11:13], 'T([01]\d|2[0-3])')
                 THEN date_ + to_hours(date_utc[12:13]::INT) END AS hour,
-           CASE WHEN regexp_full_match(COLUMNS('^(value|latitude|longitude)$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+           CASE WHEN regexp_full_match(COLUMNS('^(value|latitude|longitude)$'),
+                                       ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 THEN TRY_CAST(COLUMNS('^(value|latitude|longitude)$') AS DECIMAL(28, 10)) END AS "\1_number",
            coalesce(averaging_unit = 'hours' AND averaging_value = '1', false) AS hourly
     FROM (SELECT true AS staged, * FROM air_raw UNION ALL BY NAME SELECT false AS staged, * FROM air_file_records)
@@ -105,16 +106,19 @@ located AS (
 station_pairs AS (
     SELECT a.station_id AS from_id, a.source AS from_source, b.station_id AS to_id, b.source AS to_source,
            round(2 * 6371 * asin(least(1, sqrt(
-               sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2))), 9) AS distance_km
+               sin((a.phi - b.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((a.lam - b.lam) / 2) ^ 2
+           ))), 9) AS distance_km
     FROM located a JOIN located b ON b.latitude BETWEEN a.latitude - 1 AND a.latitude + 1
     WHERE distance_km <= 100
 ),
 local_weather AS (
-    SELECT from_id AS station_id, date_, common_kpi_name AS weather_kpi, arg_min(data_value, (distance_km, to_id)) AS weather
+    SELECT from_id AS station_id, date_, common_kpi_name AS weather_kpi,
+           arg_min(data_value, (distance_km, to_id)) AS weather
     FROM station_pairs JOIN valued_facts ON station_id = to_id
     WHERE to_source = 'noaa' AND distance_km <= 50
       AND from_id IN (SELECT station_id FROM climate_facts WHERE source = 'openaq')
-      AND (common_kpi_name IN ('TMAX', 'TMIN') AND common_unit = '°C' OR common_kpi_name = 'PRCP' AND common_unit = 'mm')
+      AND (common_kpi_name IN ('TMAX', 'TMIN') AND common_unit = '°C'
+           OR common_kpi_name = 'PRCP' AND common_unit = 'mm')
     GROUP BY ALL
 ),
 standard_mappings AS (

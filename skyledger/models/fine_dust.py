@@ -11,6 +11,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
@@ -25,7 +26,6 @@ HIGHEST_LEVEL = 1000
 
 _HEAVIEST_RAIN_MM = 1000
 _RIDGE = 1e-4
-_SCORE_BINS = 10_000
 
 # The inputs of both models. One that is unknown counts as zero.
 _FEATURES = {
@@ -145,20 +145,12 @@ def backtest_warning(cases: Cases, model_folder: str) -> DataFrame:
 
 
 def warning_quality(warnings: DataFrame, usual_share: float | None) -> DataFrame:
-    """Area under the ROC curve, and squared error of the model and of always giving ``usual_share``.
-
-    Probabilities are ranked in fine bins, so the running count has a fixed number of rows.
-    """
-    outcome = F.col("exceeded").cast("double")
-    bins = warnings.groupBy(F.floor(F.col("probability") * _SCORE_BINS).alias("bin")).agg(
-        F.sum(outcome).alias("n_high"),
-        F.sum(1 - outcome).alias("n_low"),
-        F.sum(F.pow(F.col("probability") - outcome, 2)).alias("model_loss"),
-        F.sum(F.pow(F.lit(usual_share) - outcome, 2)).alias("constant_loss"),
-    )
-    return bins.withColumn("n_low_below", F.sum("n_low").over(Window.orderBy("bin")) - F.col("n_low") / 2).selectExpr(
-        "bigint(coalesce(sum(n_high + n_low), 0)) AS n_cases",
-        "try_divide(sum(n_high * n_low_below), sum(n_high) * sum(n_low)) AS area_under_roc",
-        "sum(model_loss) / sum(n_high + n_low) AS model_error",
-        "sum(constant_loss) / sum(n_high + n_low) AS constant_error",
+    """Area under the ROC curve, and squared error of the model and of always giving ``usual_share``."""
+    scored = warnings.withColumn("label", F.col("exceeded").cast("double"))
+    area = None if scored.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    return scored.agg(
+        F.count("*").alias("n_cases"),
+        F.lit(area).alias("area_under_roc"),
+        F.avg(F.pow(F.col("probability") - F.col("label"), 2)).alias("model_error"),
+        F.avg(F.pow(F.lit(usual_share) - F.col("label"), 2)).alias("constant_error"),
     )

@@ -43,13 +43,16 @@ def catch_up(
     run_date: date,
     folder_days: DateRange,
     days_per_batch: int = DAYS_PER_BATCH,
+    again: bool = False,
 ) -> list[date]:
     """Load the unfinished folders of a range of days; return the days that needed loading."""
     with start_run(spark, settings, run_date) as run:
-        return load_folders(run, folder_days, days_per_batch)
+        return load_folders(run, folder_days, days_per_batch, again)
 
 
-def load_folders(run: Run, folder_days: DateRange, days_per_batch: int = DAYS_PER_BATCH) -> list[date]:
+def load_folders(
+    run: Run, folder_days: DateRange, days_per_batch: int = DAYS_PER_BATCH, again: bool = False
+) -> list[date]:
     """Load folders with the effect of one daily run each, oldest first.
 
     A batch of folders takes a single pass, in which the earliest folder that holds a station or a
@@ -58,7 +61,7 @@ def load_folders(run: Run, folder_days: DateRange, days_per_batch: int = DAYS_PE
     folders = _folders(run)
     sizes = {day: folders.size(day) for day in folders.days(folder_days)}
     load = partial(_load_batch, run, folders)
-    return load_unfinished(run.warehouse.journal, _FINISHED_FOLDERS, sizes, days_per_batch, load)
+    return load_unfinished(run.warehouse.journal, _FINISHED_FOLDERS, sizes, days_per_batch, load, again)
 
 
 def load_stations(warehouse: Warehouse, records: DataFrame, first_date: date = FIRST_DATE) -> None:

@@ -17,14 +17,16 @@ def load_unfinished(
     sizes: Mapping[Delivery, int],
     per_batch: int,
     load: Callable[[Sequence[Delivery]], None],
+    again: bool = False,
 ) -> list[Delivery]:
     """Load deliveries oldest first, ``per_batch`` at a time, and note each batch once it is done.
 
     A delivery is noted with its size in bytes, so one that has grown since is loaded again.
-    Returns the deliveries that were loaded.
+    With ``again`` all are, for example to pick up a KPI that was mapped later. Returns the
+    deliveries that were loaded.
     """
     finished = journal.get(name, {})
-    waiting = sorted(delivery for delivery, size in sizes.items() if finished.get(str(delivery)) != size)
+    waiting = sorted(delivery for delivery, size in sizes.items() if again or finished.get(str(delivery)) != size)
     for start in range(0, len(waiting), per_batch):
         batch = waiting[start : start + per_batch]
         load(batch)

@@ -25,8 +25,7 @@ from skyledger.plans.weather_dimensions import load_dimension
 from skyledger.quality.completeness import compare_counts
 from skyledger.sandbox import DIMENSION_FILES, STORED_TABLES, Sandbox
 from skyledger.session import concurrently
-from skyledger.sources import day_folders
-from skyledger.sources.delimited import write_delimited
+from skyledger.sources.delimited import PIPE_DELIMITED, Dialect, write_delimited
 from skyledger.sources.fixed_width import STATION_LAYOUT
 from skyledger.sources.releases import LocalCopies, read_releases
 from skyledger.sources.snapshot import SNAPSHOT_DATE
@@ -184,7 +183,7 @@ def newer_dimension_files(
 
 
 def station_file_reformat(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Every line of the station file after a round trip through fully quoted delimited text."""
+    """Every line of the station file as read back from fully quoted delimited text."""
     sandbox = Sandbox(spark, snapshot_dir, "station_lines")
     lines = read_releases(spark, sandbox.settings.weather.stations_file)
     return staging.reformat_fixed_width(sandbox.warehouse, "stations", lines, STATION_LAYOUT)
@@ -205,7 +204,7 @@ def air_completeness_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return staging.stage_air_files(sandbox.warehouse, sandbox.day_folders, sandbox.day_folders.days())
 
 
-def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str, dialect: Dialect = PIPE_DELIMITED) -> DataFrame:
     """Two staging tables fed from the same delimited day folders, one appending and one truncating.
 
     Each table first takes the backlog of earlier folders in a single load, then the newest folder.
@@ -213,14 +212,14 @@ def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, snapshot_dir)
     root = f"{sandbox.folder}/delimited"
     records = sandbox.snapshot["air_raw"].drop("file_name")
-    write_delimited(records, root, folder_columns=["folder_day"])
+    write_delimited(records, root, dialect, folder_columns=["folder_day"])
     names = (name for name in sandbox.warehouse.files.names(root) if name.startswith("folder_day="))
     folders = [(date.fromisoformat(name.removeprefix("folder_day=")), f"{root}/{name}") for name in names]
 
     def load(mode: str) -> DataFrame:
         table = sandbox.warehouse.table(TableSpec(f"staging/air_{mode}", dict(records.dtypes)))
         for delivery in filter(None, (folders[:-1], folders[-1:])):
-            staging.bulk_load(table, staging.read_delimited_days(spark, dict(delivery), day_folders.FIELDS), mode)
+            staging.bulk_load(table, dict(delivery), mode, dialect, file_pattern="*.csv*")
         return table.read().select(F.lit(mode).alias("load_mode"), "*")
 
     return union_all(concurrently(spark, partial(load, staging.APPEND), partial(load, staging.TRUNCATE)))

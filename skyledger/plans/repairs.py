@@ -10,6 +10,7 @@ from skyledger.feeds import air, weather
 from skyledger.functions.dates import DateRange
 from skyledger.model import FACT_KEY
 from skyledger.operators.keys import UNCHANGED, aggregate_sorted
+from skyledger.plans import air_loads
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -35,6 +36,15 @@ def recompute_air_means(warehouse: Warehouse, records: DataFrame, days: DateRang
     return warehouse.facts.merge(air.daily_means(measurements), update=["data_value"])
 
 
+def repair_air(warehouse: Warehouse, records: DataFrame, days: DateRange) -> None:
+    """Recompute the staged days, and complete what the air feed leaves open in the dimensions."""
+    air_loads.load_stations(warehouse, records, days.first)
+    recompute_air_means(warehouse, records, days)
+    air_loads.load_inventory(warehouse, warehouse.facts.read(), records, days)
+    air_loads.load_countries(warehouse, records, days.first)
+    fill_air_elevations(warehouse)
+
+
 def fill_air_elevations(warehouse: Warehouse) -> DataFrame:
     """Give air stations the elevation of the nearest weather station; return where each came from."""
     stations = warehouse.stations.read()

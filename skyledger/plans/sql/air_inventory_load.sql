@@ -1,5 +1,6 @@
 WITH spans AS (
-    SELECT station_id, common_kpi_name, common_unit, year(min(date_))::INT AS new_from, year(max(date_))::INT AS new_until
+    SELECT station_id, common_kpi_name, common_unit,
+           year(min(date_))::INT AS new_from, year(max(date_))::INT AS new_until
     FROM (FROM air_readings UNION ALL BY NAME FROM climate_facts WHERE source = 'openaq')
     GROUP BY ALL
 )

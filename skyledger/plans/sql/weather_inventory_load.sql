@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT 'noaa' || id AS station_id, common_kpi_name, common_unit, from_year::INT AS new_from, until_year::INT AS new_until
+    SELECT 'noaa' || id AS station_id, common_kpi_name, common_unit,
+           from_year::INT AS new_from, until_year::INT AS new_until
     FROM inventory_entries JOIN kpi_names ON source = 'noaa' AND orig_kpi_name = element
     QUALIFY row_number() OVER (
         PARTITION BY id, common_kpi_name, common_unit ORDER BY modified_at DESC, until_year DESC, from_year) = 1

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import DataQualityError
@@ -100,31 +100,30 @@ def stage_weather_increment(warehouse: Warehouse, files: YearFiles, watermark: d
     return table.read()
 
 
-def read_delimited_days(
-    spark: SparkSession,
+def bulk_load(
+    table: Table,
     folders: Mapping[date, str],
-    fields: Sequence[str],
+    mode: str = TRUNCATE,
     dialect: Dialect = PIPE_DELIMITED,
     file_pattern: str = "*",
-) -> DataFrame:
-    """The text fields of the matching files in each day's folder, with their ``folder_day``."""
-    return union_all(
-        read_delimited(spark, folder, text_columns(fields), dialect, file_pattern).withColumn("folder_day", F.lit(day))
-        for day, folder in folders.items()
-    )
-
+) -> int:
+    """Load the matching delimited files of each day's folder; return the number of records.
 
-def bulk_load(table: Table, records: DataFrame, mode: str = TRUNCATE) -> int:
-    """Load records read from files, in place of the table's rows or after them; return their number.
-
-    The records are counted in a pass of their own, and the table must have gained as many rows.
+    The table has a ``folder_day`` and otherwise the fields of the files, as text and in file order.
+    Its rows are replaced or kept, depending on the mode. The records are counted in a pass of their
+    own, and the table must have gained as many rows.
     """
     if mode not in (APPEND, TRUNCATE):
         raise ValueError(f"mode must be '{APPEND}' or '{TRUNCATE}', not {mode!r}")
-    kept = table.read().count() if mode == APPEND else 0
+    fields = text_columns(name for name in table.spec.columns if name != "folder_day")
+    records = union_all(
+        read_delimited(table.spark, folder, fields, dialect, file_pattern).withColumn("folder_day", F.lit(day))
+        for day, folder in folders.items()
+    )
+    n_kept = table.read().count() if mode == APPEND else 0
     write = table.append if mode == APPEND else table.overwrite
     n_records, _ = concurrently(table.spark, records.count, partial(write, records, rebalance=False))
-    n_loaded = table.read().count() - kept
+    n_loaded = table.read().count() - n_kept
     if n_loaded != n_records:
         raise DataQualityError(f"{table.spec.name} gained {n_loaded} rows from {n_records} records")
     return n_loaded

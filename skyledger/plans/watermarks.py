@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.storage.journal import Journal
-from skyledger.storage.table import FactTable
+from skyledger.storage.table import DailyTable
 
 _RECENT_YEARS = 2
 
@@ -36,7 +36,7 @@ def find_watermarks(
     ]
 
 
-def fact_watermark(facts: FactTable, source: str, first_date: date) -> Watermark:
+def fact_watermark(facts: DailyTable, source: str, first_date: date) -> Watermark:
     """A source's watermark. Old years are read only if the newest have none of its facts."""
     years = sorted(map(int, facts.partitions()))
     condition = {source: F.col("source") == source}

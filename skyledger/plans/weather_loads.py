@@ -35,7 +35,12 @@ def daily_run(spark: SparkSession, settings: Settings, run_date: date) -> None:
 
 
 def backfill(
-    spark: SparkSession, settings: Settings, run_date: date, first_date: date | None = None, years_per_batch: int = 16
+    spark: SparkSession,
+    settings: Settings,
+    run_date: date,
+    first_date: date | None = None,
+    years_per_batch: int = 16,
+    again: bool = False,
 ) -> list[int]:
     """Load all year files from the first date's year on; return the years that needed loading.
 
@@ -47,7 +52,7 @@ def backfill(
     sizes = {year: files.size(year) for year in files.years(dates.years)}
     with start_run(spark, settings, run_date) as run:
         load = partial(_load_years, run, files, dates)
-        return load_unfinished(run.warehouse.journal, _FINISHED_YEARS, sizes, years_per_batch, load)
+        return load_unfinished(run.warehouse.journal, _FINISHED_YEARS, sizes, years_per_batch, load, again)
 
 
 def load_increment(run: Run) -> None:

@@ -97,12 +97,12 @@ def records_behind_watermark(
     stored = facts.where(F.col("source") == WEATHER).select(F.lit(None).cast("date").alias("first_published"), "date_")
     dates = stored.unionByName(arrivals.select(*stored.columns))
     latest_per_day = dates.groupBy("first_published").agg(F.max("date_").alias("latest"))
-    # One row per calendar day, with the stored facts in front under a null day.
+    # The window and the broadcast get one row per calendar day; stored facts come first, under null.
     earlier_days = Window.orderBy("first_published").rowsBetween(Window.unboundedPreceding, -1)
     watermark = F.coalesce(F.date_add(F.max("latest").over(earlier_days), 1), F.lit(first_date))
     watermarks = latest_per_day.select("first_published", watermark.alias("watermark"))
 
-    late = arrivals.join(watermarks, "first_published").where("date_ < watermark")
+    late = arrivals.join(F.broadcast(watermarks), "first_published").where("date_ < watermark")
     return without_keys(late, never_broadcast(facts), FACT_KEY).selectExpr(
         *FACT_KEY, "first_published", "watermark", "datediff(first_published, date_) AS days_late"
     )

@@ -4,7 +4,8 @@ FROM weather_rows ANTI JOIN kpi_names k ON k.source = 'noaa' AND k.orig_kpi_name
 WHERE well_formed
 GROUP BY ALL
 UNION ALL
-SELECT 'openaq', coalesce(parameter, ''), coalesce(unit, ''), count(*), count(DISTINCT station_id), min(date_), max(date_)
+SELECT 'openaq', coalesce(parameter, ''), coalesce(unit, ''), count(*), count(DISTINCT station_id),
+       min(date_), max(date_)
 FROM air_rows ANTI JOIN kpi_names k ON k.source = 'openaq' AND k.orig_kpi_name = parameter AND k.orig_unit = unit
 WHERE station_id IS NOT NULL AND date_ IS NOT NULL AND value_number IS NOT NULL
 GROUP BY ALL

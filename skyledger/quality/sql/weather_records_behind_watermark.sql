@@ -1,6 +1,7 @@
 WITH records AS (FROM mapped_weather WHERE date_ BETWEEN DATE '2021-01-01' AND published_on),
 arrivals AS (
-    SELECT station_id, date_, common_kpi_name, common_unit, min(published_on) AS first_published FROM records GROUP BY ALL
+    SELECT station_id, date_, common_kpi_name, common_unit, min(published_on) AS first_published
+    FROM records GROUP BY ALL
 )
 SELECT *, (first_published - date_)::INT AS days_late
 FROM (

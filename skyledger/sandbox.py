@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.config import AirSource, Settings, WeatherSource
 from skyledger.model import FACTS
@@ -51,9 +50,9 @@ class Sandbox:
 
     def added_facts(self) -> DataFrame:
         """The facts that jobs have appended to the restored ones."""
-        names = {path.rpartition("/")[2] for path in self._restored_fact_files}
+        names = ", ".join(f"'{path.rpartition('/')[2]}'" for path in self._restored_fact_files)
         facts = self.spark.read.schema(ddl(FACTS.columns)).parquet(self.warehouse.facts.path)
-        return facts.where(~F.col("_metadata.file_name").isin(*names)).select(*FACTS.columns)
+        return facts.where(f"_metadata.file_name NOT IN ({names})" if names else "true").select(*FACTS.columns)
 
     def _restore(self, table: str) -> None:
         weather = self.settings.weather

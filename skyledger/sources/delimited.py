@@ -1,4 +1,4 @@
-"""Delimited text that survives a round trip: null is an empty field, empty text is two quotes."""
+"""Delimited text that reads back exactly as written: null is an empty field, empty text is two quotes."""
 
 from __future__ import annotations
 

@@ -75,9 +75,7 @@ class Table:
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
         """A part of the table that holds every stored row whose key occurs in the batch."""
-        if self.spec.partitioning is None:
-            return self.read()
-        return never_broadcast(self.read(self.partitions_of(batch)))
+        return self.read(self.partitions_of(batch))
 
     def missing(self, batch: DataFrame) -> DataFrame:
         """The rows of a batch whose key is not stored."""
@@ -90,11 +88,9 @@ class Table:
 
     def insert_new(self, batch: DataFrame) -> None:
         """Add the rows, one per key, whose key is not stored. Repeating this changes nothing."""
-        if self.spec.partitioning is None:
-            self.append(self.missing(batch))
-            return
-        with cached(batch):
-            self.append(self.missing(batch))
+        with cached(self.missing(batch)) as new:
+            if not new.isEmpty():
+                self.append(new)
 
     def put(self, rows: DataFrame) -> None:
         """Store complete rows, one per key, in place of those with the same key.
@@ -227,8 +223,8 @@ class Table:
         writer.mode("append").option("mapreduce.job.application.attempt.id", attempt).parquet(path)
 
 
-class FactTable(Table):
-    """A table partitioned by the year of ``date_``, which turns date conditions into pruning."""
+class DailyTable(Table):
+    """A large table whose key includes ``date_`` and which is partitioned by its year."""
 
     # A batch's keys are broadcast up to this many bytes of text.
     broadcast_limit = 16 << 20
@@ -237,8 +233,15 @@ class FactTable(Table):
         years = F.col(self.spec.partitioning.column).between(dates.first.year, dates.last.year)
         return self._read(years).where(dates.covers("date_"))
 
+    def on_days(self, days: Collection[date]) -> DataFrame:
+        return self.read({day.year for day in days}).where(_is_one_of(days))
+
+    def insert_new(self, batch: DataFrame) -> None:
+        with cached(batch):
+            self.append(self.missing(batch))
+
     def stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored facts of the batch's full days, and only the matching ones of its other days.
+        """The stored rows of the batch's full days, and only the matching ones of its other days.
 
         A delivery has a few full days and stragglers for hundreds of others. Broadcasting the
         keys of the thinnest days keeps all that history out of the shuffle.
@@ -249,11 +252,8 @@ class FactTable(Table):
         days = [day for day, _ in sizes]
         n_thin = bisect_right(list(accumulate(size for _, size in sizes)), self.broadcast_limit)
         stragglers = F.broadcast(batch.where(_is_one_of(days[:n_thin])).select(*key))
-        matches = self._on_days(days[:n_thin]).join(stragglers, key, "left_semi")
-        return never_broadcast(self._on_days(days[n_thin:]).unionByName(matches))
-
-    def _on_days(self, days: Collection[date]) -> DataFrame:
-        return self.read({day.year for day in days}).where(_is_one_of(days))
+        matches = self.on_days(days[:n_thin]).join(stragglers, key, "left_semi")
+        return never_broadcast(self.on_days(days[n_thin:]).unionByName(matches))
 
 
 def _is_one_of(days: Collection[date]) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger import model
 from skyledger.model import Partitioning, TableSpec
+from skyledger.operators.frames import ddl
 from skyledger.session import concurrently
 from skyledger.storage.files import Files
 from skyledger.storage.journal import Journal
-from skyledger.storage.table import FactTable, Table
+from skyledger.storage.table import DailyTable, Table
 
 _BY_DELIVERY = Partitioning("delivery", "string", "delivery")
 
@@ -26,7 +27,7 @@ class Warehouse:
         self.strict = strict
         self.files = Files(spark)
         self.journal = Journal(self.files, f"{root}/_journal")
-        self.facts = FactTable(spark, self.files, root, model.FACTS, enforce_widths=strict)
+        self.facts = self.daily_table(model.FACTS)
         self.stations = self.table(model.STATIONS)
         self.inventory = self.table(model.INVENTORY)
         self.countries = self.table(model.COUNTRIES)
@@ -44,6 +45,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.files, self.root, spec, enforce_widths=self.strict)
 
+    def daily_table(self, spec: TableSpec) -> DailyTable:
+        return DailyTable(self.spark, self.files, self.root, spec, enforce_widths=self.strict)
+
     def create(self, years: Collection[int] = ()) -> None:
         """Create the missing tables of the star schema, the facts with a partition per year."""
         concurrently(self.spark, partial(self.facts.create, years), *(table.create for table in self.dimensions))
@@ -72,3 +76,22 @@ class Warehouse:
         """Make the star schema and the datamart available to ``spark.sql`` under their names."""
         for table in (*self.star_schema, self.datamart):
             table.read().createOrReplaceTempView(table.spec.name)
+
+    def register_in_catalog(self, database: str) -> None:
+        """Declare the same tables as external ones in an existing database, for other applications.
+
+        Repeat this when a new year begins, so that the catalog learns of its partition.
+        """
+        for table in (*self.star_schema, self.datamart):
+            name = f"{database}.{table.spec.name}"
+            partitioning = table.spec.partitioning
+            partitioned = f"PARTITIONED BY ({partitioning.column} {partitioning.data_type})" if partitioning else ""
+            table.create()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS IDENTIFIER({{name}}) ({ddl(table.spec.columns)})"
+                f" USING parquet {partitioned} LOCATION {{path}}",
+                path=table.path,
+                name=name,
+            )
+            if partitioning:
+                self.spark.catalog.recoverPartitions(name)

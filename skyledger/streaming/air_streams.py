@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds.air import DELIVERY_ORDER, with_epoch_hour
-from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, Partitioning, TableSpec, by_month
+from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, Partitioning, TableSpec, by_month, by_year
 from skyledger.operators.frames import text_columns
 from skyledger.operators.keys import aggregate_sorted, first_per_key
 from skyledger.sources import day_folders
@@ -39,7 +39,11 @@ DAILY_MEANS = TableSpec(
     partitioning=by_month("date_"),
 )
 FIRST_DELIVERIES = TableSpec(
-    "first_deliveries", {**_READING, "date_": "date"}, key=(*SERIES, "date_utc"), partitioning=by_month("date_")
+    "first_deliveries",
+    {**_READING, "date_": "date"},
+    key=(*FACT_KEY, "date_utc"),
+    partitioning=by_year("date_"),
+    sort_by=("date_",),
 )
 LATEST_READINGS = TableSpec("latest_readings", {**_READING, "file_name": "string"}, key=SERIES)
 
@@ -83,7 +87,7 @@ def add_to_means(table: Table, readings: DataFrame, batch_id: int) -> None:
 
 def pass_first_deliveries(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each measurement once, as first delivered. Batches must hold whole day folders."""
-    table = warehouse.table(FIRST_DELIVERIES)
+    table = warehouse.daily_table(FIRST_DELIVERIES)
     columns = list(FIRST_DELIVERIES.columns)
 
     def append_new(batch: DataFrame, _: int) -> None:

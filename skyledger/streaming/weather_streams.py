@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds import weather
 from skyledger.functions.dates import DateRange, month_start
-from skyledger.model import MONTHLY_DATAMART
 from skyledger.plans.datamart import in_country, monthly_figures
 from skyledger.plans.weather_loads import load_records, quarantine_records
 from skyledger.session import concurrently
@@ -51,9 +50,15 @@ def add_facts_to_datamart(warehouse: Warehouse, facts: DataFrame, country: str)
     every month that could be out of date.
     """
     with cached(facts), cached(warehouse.facts.missing(facts)) as new:
-        local = in_country(new, warehouse.stations.read(), country).withColumn("month", month_start("date_"))
-        stored = warehouse.facts.read(warehouse.facts.partitions_of(local)).withColumn("month", month_start("date_"))
-        same_months = stored.join(local, list(MONTHLY_DATAMART.key), "left_semi")
-        with cached(monthly_figures(same_months.unionByName(local))) as figures:
-            warehouse.datamart.put(figures)
+        _refresh_months(warehouse, in_country(new, warehouse.stations.read(), country))
         warehouse.facts.append(new)
+
+
+def _refresh_months(warehouse: Warehouse, unstored: DataFrame) -> None:
+    month = month_start("date_")
+    with cached(unstored.select("station_id", month.alias("month")).distinct()) as touched:
+        days = touched.select("month").distinct().selectExpr("explode(sequence(month, last_day(month)))")
+        stored = warehouse.facts.on_days([day for (day,) in days.collect()]).withColumn("month", month)
+        same_months = stored.join(touched, touched.columns, "left_semi").drop("month")
+        with cached(monthly_figures(same_months.unionByName(unstored))) as figures:
+            warehouse.datamart.put(figures)

@@ -106,4 +106,5 @@ class Sources:
 
     def settings(self, **changes: object) -> Settings:
         files = (str(self.root / name) for name in ("years", "stations.txt", "inventory.txt", "countries.txt"))
-        return Settings(str(self.root / "warehouse"), WeatherSource(*files), AirSource(str(self.root / "air")), **changes)
+        air = AirSource(str(self.root / "air"))
+        return Settings(str(self.root / "warehouse"), WeatherSource(*files), air, **changes)

@@ -25,7 +25,8 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(28,10)": pa.decimal128(28, 10),
 }
-_ODD_TEXT = [None, "", " ", "\t", "\\N", '"', 'a "b", c|d', "two\nlines", "cr\rlf\r\n", "#note", "ü😀", "None", "x" * 300]
+_ODD_TEXT = [None, "", " ", "\t", "\\N", '"', 'a "b", c|d', "two\nlines", "cr\rlf\r\n", "#note", "ü😀", "None"]
+_ODD_TEXT += ["x" * 300]
 _ODD_NUMBERS = [None, "", "NaN", "12,5", " 17 ", "1e-05", "1E3", "-0.5", "-999", "0", "1e30", "T", "50.0", "٣", "1_000"]
 _ODD_TIMES = [None, "", "2023-02-29T10:00:00Z", "2023-12-28", "2023-12-28T24:00", "2023-12-28 08:00", "2023-1-5T08:00"]
 _FAR_TIMES = ["0001-01-01T00:00:00.000Z", "2021-01-31T23:00:00.000Z", "2024-12-31T23:30:00.000Z", "2031-01-01T00:00"]
@@ -189,7 +190,8 @@ def _air_lines(random: Random) -> Iterator[tuple]:
                 (members.setdefault(parent, {}) if parent else members)[member] = value
         members["coordinates"] = _mostly(random, members.get("coordinates"), [None, "here", [1, 2], 3])
         line = json.dumps(members, ensure_ascii=random.random() < 0.5)
-        yield day, name, _mostly(random, line, ["", "null", "{}", line[:-1], line * 2, f"[{line}]", f" {line}\r", "<html>"])
+        odd_lines = ["", "null", "{}", line[:-1], line * 2, f"[{line}]", f" {line}\r", "<html>"]
+        yield day, name, _mostly(random, line, odd_lines)
     yield date(2024, 1, 9), "broken.ndjson", "{"
     yield date(2024, 1, 5), "", "{}"
 

@@ -13,8 +13,8 @@ from skyledger.functions.dates import DateRange
 from skyledger.model import MICROGRAMS, STANDARD_MAPPINGS, TableSpec
 from skyledger.plans import air_loads, setup, staging
 from skyledger.sources.day_folders import FIELDS, DayFolders
-from skyledger.sources.delimited import Dialect, read_delimited
-from skyledger.storage.table import FactTable
+from skyledger.sources.delimited import Dialect
+from skyledger.storage.table import DailyTable
 from tests.builders import ALPHA, Sources, air_line, rows_of, stopping_at
 
 DAY = date(2021, 2, 1)
@@ -77,7 +77,7 @@ def test_a_missing_folder_stops_a_strict_run(spark, sources):
 
 def test_stations_are_stored_before_facts_and_a_restart_completes_both(spark, sources, warehouse):
     sources.write(f"air/{DAY}/a.ndjson", air_line("2021-02-01T00", 40))
-    with stopping_at(FactTable, "insert_new"):
+    with stopping_at(DailyTable, "insert_new"):
         air_loads.daily_run(spark, sources.settings(), RUN_DATE)
     assert (warehouse.stations.read().count(), warehouse.facts.read().count()) == (1, 0)
     air_loads.daily_run(spark, sources.settings(), RUN_DATE)
@@ -118,14 +118,14 @@ def test_flattened_files_have_fifteen_columns_in_their_original_text(sources, fo
     assert warehouse.quarantined("air_lines").count() == 1
 
 
-def test_bulk_load_appends_or_truncates(spark, sources, warehouse):
-    table = warehouse.table(TableSpec("staging/notes", {"note": "string"}))
+def test_bulk_load_appends_or_truncates(sources, warehouse):
+    table = warehouse.table(TableSpec("staging/notes", {"folder_day": "date", "note": "string"}))
 
     def load(note: str, mode: str) -> list[tuple]:
-        path = sources.write(f"{note}.csv.gz", "note", f"'{note};'")
-        records = read_delimited(spark, str(path), table.spec.columns, Dialect(delimiter=";", quote="'"))
-        assert staging.bulk_load(table, records, mode) == 1
-        return rows_of(table.read())
+        sources.write(f"{note}/readme.txt", "note", "not data")
+        folder = sources.write(f"{note}/notes.csv.gz", "note", f"'{note};'").parent
+        assert staging.bulk_load(table, {DAY: str(folder)}, mode, Dialect(delimiter=";", quote="'"), "*.csv.gz") == 1
+        return rows_of(table.read(), "note")
 
     assert load("a", staging.APPEND) == [("a;",)]
     assert load("b", staging.APPEND) == [("a;",), ("b;",)]

@@ -40,12 +40,14 @@ def test_numbers_are_decimal_text_that_fits(spark):
     numbers = {"12": "12", " -0.5 ": "-0.5", "1e-05": "0.00001", "+.5": "0.5", "0.00000000005": "1e-10"}
     numbers["9" * 18] = "9" * 18
     others = [None, "", "NaN", "Infinity", "None", "12,5", "1e18", "1e-999999999", "0x10", "1d", "٣", "1\n"]
-    assert_maps(spark, number_or_null, {text: Decimal(value) for text, value in numbers.items()} | dict.fromkeys(others))
+    decimals = {text: Decimal(value) for text, value in numbers.items()}
+    assert_maps(spark, number_or_null, decimals | dict.fromkeys(others))
 
 
 def test_compact_dates_are_real_and_eight_digits_long(spark):
     others = [None, "20230229", "2024011", "202401100", "00000101", "2024-1-1", "20240101\n"]
-    assert_maps(spark, compact_date, {"20240229": date(2024, 2, 29), "17630101": date(1763, 1, 1)} | dict.fromkeys(others))
+    dates = {"20240229": date(2024, 2, 29), "17630101": date(1763, 1, 1)}
+    assert_maps(spark, compact_date, dates | dict.fromkeys(others))
 
 
 def test_iso_day_reads_the_first_ten_characters(spark):

@@ -38,7 +38,8 @@ def test_compact_facts_decode_to_the_original_and_keep_their_numbers(spark, ware
     compact = layouts.CompactFacts(warehouse)
     compact.store(facts_frame(spark, *FACTS_OF_TWO_YEARS))
     given = [set(rows_of(mapping.read())) for mapping in (compact.station_keys, compact.kpi_keys)]
-    later = [*FACTS_OF_TWO_YEARS[1:], fact("2023-01-01", 2, BERLIN.lower(), "TMIN"), fact("2023-01-01", 2, f"{BERLIN} ")]
+    lookalikes = [fact("2023-01-01", 2, BERLIN.lower(), "TMIN"), fact("2023-01-01", 2, f"{BERLIN} ")]
+    later = FACTS_OF_TWO_YEARS[1:] + lookalikes
     compact.store(facts_frame(spark, *later))
 
     assert rows_of(compact.decode(compact.table.read()), *FACTS.columns) == sorted(later)

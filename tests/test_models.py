@@ -13,6 +13,8 @@ from skyledger.model import STATIONS
 from skyledger.models import fine_dust, imputation, normals, queries, trend, zones
 from skyledger.sources.snapshot import Snapshot
 from tests.builders import fact, facts_frame, frame, rows_of
+from tests.comparison import assert_matches_sql
+from tests.odd_snapshot import odd_tables, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +115,8 @@ def test_imputation_beats_the_last_value_without_seeing_hidden_days(spark, snaps
     snapshot = Snapshot(spark, snapshot_dir)
     values = imputation.daily_maxima(snapshot["climate_facts"])
     spoiled = values.withColumn("value", F.when(imputation.is_held_out(), 55.0).otherwise(F.col("value")))
-    filled, filled_from_spoiled = (imputation.fill_with_holdout(rows, snapshot["stations"]) for rows in (values, spoiled))
+    filled = imputation.fill_with_holdout(values, snapshot["stations"])
+    filled_from_spoiled = imputation.fill_with_holdout(spoiled, snapshot["stations"])
 
     error = imputation.holdout_error(filled).first()
     assert error.n_hidden >= 500
@@ -124,6 +127,25 @@ def test_imputation_beats_the_last_value_without_seeing_hidden_days(spark, snaps
     assert estimates[0] == pytest.approx(estimates[1])
 
 
+def test_every_day_without_a_visible_value_is_estimated(spark, tmp_path):
+    missing_days = """
+        WITH days AS (
+            SELECT station_id, date_, data_value::DOUBLE AS actual,
+                   day(date_) = 1 + unicode(station_id[-1]) % 28 AS hidden
+            FROM climate_facts WHERE common_kpi_name = 'TMAX' AND common_unit = '°C' AND data_value BETWEEN -90 AND 60
+        )
+        SELECT station_id, date_, hidden IS NOT NULL AS hidden, actual
+        FROM (
+            SELECT station_id, unnest(range(min(date_), max(date_), INTERVAL 1 DAY))::DATE AS date_
+            FROM days WHERE NOT hidden GROUP BY station_id
+        ) LEFT JOIN days USING (station_id, date_)
+        WHERE days.hidden IS NOT FALSE
+    """
+    folder = write_snapshot(tmp_path, odd_tables())
+    estimated = queries.temperature_gap_imputation(spark, folder).where("estimate BETWEEN -90 AND 60")
+    assert_matches_sql(estimated.drop("estimate"), folder, missing_days)
+
+
 def test_forecast_beats_repeating_the_previous_day(spark, snapshot_dir):
     found = queries.pm25_next_day_forecast(spark, snapshot_dir).toPandas()
     assert len(found) >= 1000 and found.date_.min() >= queries.BACKTEST_FROM

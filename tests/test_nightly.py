@@ -37,7 +37,9 @@ def sources(tmp_path) -> Sources:
     sources.write("years/2021.csv.gz", f"{BERLIN},20210201,TMAX,50,,,S,")
     sources.write("air/2021-02-02/a.ndjson.gz", air_line("2021-02-02T00", 40))
     sources.write("air/2021-02-03/unfinished.ndjson.gz", air_line("2021-02-03T00", 40))
-    sources.write("buoys.csv", "1,2021-02-02 01:00,sst,3", "1,2021-02-02 02:00,sst,4", "1,soon,sst,4", "1,2021-02-02,x,1")
+    sources.write(
+        "buoys.csv", "1,2021-02-02 01:00,sst,3", "1,2021-02-02 02:00,sst,4", "1,soon,sst,4", "1,2021-02-02,x,1"
+    )
     return sources
 
 
@@ -102,6 +104,20 @@ def test_single_commands_work_on_one_warehouse(spark, config, warehouse, tmp_pat
     assert "station_day_wide: The facts with one row" in capsys.readouterr().out
 
 
+def test_repair_takes_corrections_and_completes_the_air_dimensions(spark, sources, config, warehouse):
+    dated = [*config, "--run-date", str(RUN_DATE)]
+    for command in ("weather", "air"):
+        main([command, *dated])
+    sources.write("air/2021-02-02/b.ndjson", air_line("2021-02-02T00", 10), air_line("2021-02-02T01", 20))
+    assert main(["repair-air", *dated]) == main(["stream-air", *config]) == 0
+
+    assert rows_of(warehouse.facts.read(), "source", "data_value") == [("noaa", 5), ("openaq", 15)]
+    assert rows_of(warehouse.stations.read(), "name", "elevation") == [("Alpha", 51), ("BERLIN", 51)]
+    assert rows_of(warehouse.inventory.read(), "source", "from_year") == [("noaa", 1876), ("openaq", 2021)]
+    assert rows_of(warehouse.countries.read(), "country_id") == [("DE",), ("GM",)]
+    assert spark.read.parquet(f"{warehouse.root}/staging/air_stream").count() == 4
+
+
 @pytest.mark.parametrize("text", ["", "{}", '{"warehouse": "w", "weather": {"colour": 1}, "air": {}}'])
 def test_invalid_settings_are_reported(spark, tmp_path, text):
     with pytest.raises(ConfigurationError):

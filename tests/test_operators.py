@@ -96,7 +96,9 @@ def test_runs_end_at_a_large_step_or_a_change(spark):
     assert rows_of(runs, "position", "run") == [(1, 1), (3, 1), (6, 6), (7, 7), (8, 7)]
 
 
-def test_median_stays_exact_for_groups_far_above_the_limit(spark):
+@pytest.mark.parametrize("few_large_groups", [True, False])
+def test_median_stays_exact_for_groups_far_above_the_limit(spark, monkeypatch, few_large_groups):
+    monkeypatch.setattr("skyledger.operators.groups.is_small", lambda bounds: few_large_groups)
     values = spark.range(400_003).selectExpr(
         "if(id < 400000, id % 5, id) AS team",
         """CASE id % 5 WHEN 0 THEN hash(id) / 7
@@ -119,7 +121,7 @@ def test_nearest_equals_brute_force(spark, k, radius_km, list_limit):
     expected = {}
     for probe, day, *here in probes:
         for kind in range(3):
-            pairs = ((round(haversine(here, there), 9), i) for i, *layer, there in _split(targets) if layer == [day, kind])
+            pairs = ((round(haversine(here, row[3:]), 9), row[0]) for row in targets if row[1:3] == (day, kind))
             for rank, (distance, target) in enumerate(sorted(pair for pair in pairs if pair[0] <= radius_km)[:k], 1):
                 expected[probe, kind, rank, target] = distance
 
@@ -136,10 +138,6 @@ def test_nearest_equals_brute_force(spark, k, radius_km, list_limit):
     assert {(r.probe, r.kind, r.rank, r.target): r.distance_km for r in found} == pytest.approx(expected, abs=1e-8)
 
 
-def _split(targets):
-    return ((i, day, kind, (latitude, longitude)) for i, day, kind, latitude, longitude in targets)
-
-
 def test_components_of_long_chains_and_large_stars(spark):
     random = Random(3)
     links = [(i, i + 1) for i in range(1000)]

@@ -65,9 +65,8 @@ def test_date_conditions_prune_years(spark, warehouse, plan_of):
     warehouse.facts.append(facts_frame(spark, fact("2021-06-01", 1), fact("2022-06-01", 1)))
     summer = warehouse.facts.between(DateRange(date(2022, 6, 1), date(2022, 8, 31)))
     assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2022", plan_of(summer))
-    assert re.search(
-        r"PartitionFilters: \[.*year#\d+ = 2022", plan_of(warehouse.facts.missing(facts_frame(spark, fact("2022-06-02", 1))))
-    )
+    unstored = warehouse.facts.missing(facts_frame(spark, fact("2022-06-02", 1)))
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2022", plan_of(unstored))
 
 
 def test_ranking_is_cut_before_the_shuffle(session, snapshot_dir, plan_of):

@@ -46,6 +46,14 @@ def test_insert_new_skips_stored_keys_and_can_be_repeated(spark, facts, broadcas
         assert rows_of(facts.read()) == sorted(STORED + new)
 
 
+def test_inserting_nothing_new_leaves_a_dimension_as_it_is(spark, warehouse):
+    row = frame(spark, [("GM", "Germany", "noaa")], **warehouse.countries.spec.columns)
+    warehouse.countries.insert_new(row)
+    files = data_files(warehouse.countries.path)
+    warehouse.countries.insert_new(row)
+    assert data_files(warehouse.countries.path) == files
+
+
 def test_merge_rewrites_only_years_with_changes(spark, facts):
     untouched = data_files(facts.partition_path(2021))
     batch = [STORED[0], fact("2022-06-01", None), fact("2023-01-01", 4)]
@@ -104,6 +112,14 @@ def test_quarantine_holds_each_delivery_once(spark, warehouse):
     assert rows_of(warehouse.quarantined("feed")) == [("bad_value", "2024-01-01"), ("bad_value", "2024-01-02")]
 
 
+def test_registered_tables_can_be_queried_by_name(spark, warehouse, facts, tmp_path):
+    spark.sql("CREATE DATABASE climate LOCATION {folder}", folder=str(tmp_path / "database"))
+    for _ in range(2):
+        warehouse.register_in_catalog("climate")
+    assert rows_of(spark.sql("SELECT * EXCEPT (year) FROM climate.climate_facts WHERE year = 2022")) == STORED[1:]
+    assert spark.table("climate.stations").isEmpty()
+
+
 def test_journal_returns_the_last_value(warehouse):
     assert warehouse.journal.get("a/b", "nothing") == "nothing"
     for value in ({"day": date(2024, 1, 1)}, {"day": date(2024, 1, 2)}):

@@ -14,7 +14,7 @@ from skyledger.plans.datamart import build_datamart
 from skyledger.plans.setup import add_mappings
 from skyledger.sources.day_folders import DayFolders
 from skyledger.sources.snapshot import TABLES
-from skyledger.storage.table import FactTable
+from skyledger.storage.table import DailyTable
 from skyledger.streaming import air_streams, episodes, queries, runner, weather_streams
 from tests.builders import BERLIN, Sources, Stop, air_line, data_files, fact, facts_frame, frame, rows_of, stopping_at
 from tests.comparison import assert_matches_sql
@@ -103,7 +103,7 @@ def test_datamart_changes_only_where_facts_are_new_and_survives_a_stop(spark, wa
     inbox = runner.Inbox(spark, str(tmp_path / "inbox"), ddl(TABLES["weather_raw"]))
     inbox.deliver("today", frame(spark, records, **TABLES["weather_raw"]))
     job = weather_streams.load_facts_and_datamart(inbox.stream(), warehouse, weather.period(today), "GM")
-    with stopping_at(FactTable, "append"):
+    with stopping_at(DailyTable, "append"):
         runner.drain(job)
     runner.drain(job)
 

@@ -17,7 +17,7 @@ from skyledger.plans.weather_dimensions import load_dimension
 from skyledger.sources.fixed_width import STATION_LAYOUT
 from skyledger.sources.releases import read_releases
 from skyledger.sources.year_files import YearFiles
-from skyledger.storage.table import FactTable
+from skyledger.storage.table import DailyTable
 from tests.builders import (
     BERLIN,
     JERSEY,
@@ -119,7 +119,8 @@ def test_dimensions_keep_stations_and_countries_but_update_years(sources, wareho
     ]
     assert rows_of(warehouse.inventory.read()) == [(f"noaa{BERLIN}", "noaa", "TMAX", "°C", 1876, 2022)]
     assert rows_of(warehouse.countries.read(), "country") == [("Germany",), ("United States",)]
-    assert rows_of(warehouse.quarantined("stations_file", {"line": "string"}), "line", "reason") == [("XX1", "bad_value")]
+    rejected = warehouse.quarantined("stations_file", {"line": "string"})
+    assert rows_of(rejected, "line", "reason") == [("XX1", "bad_value")]
 
 
 def test_inventory_ids_can_be_made_to_match_station_ids(sources, warehouse):
@@ -142,7 +143,7 @@ def test_daily_run_quarantines_bad_records_or_stops_in_strict_mode(spark, source
 
 def test_half_loaded_facts_do_not_move_the_watermark_of_a_restart(spark, sources, warehouse):
     sources.write("years/2021.csv.gz", record("20210210", 10), record("20210220", 20))
-    with stopping_at(FactTable, "insert_new"):
+    with stopping_at(DailyTable, "insert_new"):
         weather_loads.daily_run(spark, sources.settings(), RUN_DATE)
     warehouse.facts.append(facts_frame(spark, fact("2021-02-20", 2)))
 
@@ -163,6 +164,7 @@ def test_backfill_resumes_after_the_last_finished_year(spark, sources, warehouse
     assert weather_loads.backfill(*arguments) == [2022]
     assert rows_of(warehouse.facts.read()) == [fact("2021-01-01", 1), fact("2022-01-01", 2)]
     assert weather_loads.backfill(*arguments) == []
+    assert weather_loads.backfill(*arguments, first_date=date(2022, 1, 1), again=True) == [2022]
 
 
 def test_a_quote_that_swallows_lines_fails_the_completeness_check(spark, sources):
@@ -179,7 +181,8 @@ def test_landing_a_year_again_replaces_only_that_year(spark, sources, warehouse,
     untouched = data_files(table.partition_path(2021))
     sources.write("years/2022.csv.gz", record("20220102", '""'))
     staging.land_year_files(warehouse, files, [2022])
-    assert rows_of(table.read(), "file_year", "date_", "data_value") == [(2021, "20210101", "007"), (2022, "20220102", None)]
+    landed = rows_of(table.read(), "file_year", "date_", "data_value")
+    assert landed == [(2021, "20210101", "007"), (2022, "20220102", None)]
     assert data_files(table.partition_path(2021)) == untouched
 
 
