@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BROADCAST_LIMIT_BYTES = 4 << 20
+_BROADCAST_LIMIT_BYTES = 2 << 20
 
 
 def ddl(columns: Mapping[str, str]) -> str:

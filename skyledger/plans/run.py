@@ -38,8 +38,7 @@ def start_run(spark: SparkSession, settings: Settings, run_date: date) -> Iterat
     The folder is cleared when the run succeeds, and is left for inspection when it fails.
     """
     warehouse = Warehouse(spark, settings.warehouse, settings.strict)
-    first_year = min(settings.weather.first_date, settings.air.first_date).year
-    warehouse.create(range(first_year, run_date.year + 1))
+    warehouse.create([run_date.year])
     staging = warehouse.files.new_folder(f"{warehouse.root}/_staging", str(run_date))
     yield Run(spark, settings, run_date, warehouse, staging.path)
     staging.remove()

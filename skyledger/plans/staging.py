@@ -21,6 +21,7 @@ from skyledger.sources.day_folders import DayFolders, parse_lines, records_of
 from skyledger.sources.delimited import FULLY_QUOTED, PIPE_DELIMITED, Dialect, read_delimited, write_delimited
 from skyledger.sources.fixed_width import Layout
 from skyledger.sources.year_files import YearFiles
+from skyledger.storage.files import below
 from skyledger.storage.scratch import cached
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
@@ -43,7 +44,7 @@ def reformat_fixed_width(
 
     The files go to ``delimited/<name>`` in the warehouse, in place of an earlier conversion.
     """
-    folder = f"{warehouse.root}/delimited/{name}"
+    folder = below(warehouse.root, f"delimited/{name}")
     columns = {"modified_at": "timestamp_ntz", **text_columns(layout.fields)}
     write_delimited(layout.cut(lines).select(*columns), folder, dialect, ["modified_at"], mode="overwrite")
     return read_delimited(warehouse.spark, folder, columns, dialect).select(*columns)
@@ -57,7 +58,7 @@ def flatten_air_files(
     The files go to ``delimited/air`` in the warehouse, in place of an earlier conversion. Lines
     that are no JSON object go to quarantine.
     """
-    folder = f"{warehouse.root}/delimited/air"
+    folder = below(warehouse.root, "delimited/air")
     with cached(parse_lines(folders.lines(days))) as parsed:
         write_delimited(records_of(parsed), folder, dialect, list(day_folders.FILE), mode="overwrite")
         quarantine_lines(warehouse, parsed)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.frames import ddl, empty_frame
 from skyledger.session import concurrently
-from skyledger.storage.files import Files
+from skyledger.storage.files import Files, below
 from skyledger.storage.journal import Journal
 
 _COLUMNS = {"line": "string", "modified_at": "timestamp_ntz"}
@@ -56,7 +56,7 @@ class LocalCopies:
         self._times = Journal(Files(spark), f"{folder}/_times")
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}"
+        return below(self._folder, name)
 
     def time_of(self, name: str) -> datetime:
         noted = self._times.get(name)

@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from skyledger.errors import ConfigurationError
+
+_PLAIN_NAME = re.compile(r"\w[\w.-]*(/\w[\w.-]*)*")
+
+
+def below(folder: str, name: str) -> str:
+    """The path of something that the library names. No name can point at the folder itself or out of it."""
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ConfigurationError(f"{name!r} is not a plain name")
+    return f"{folder}/{name}"
+
 
 class Files:
     """Works alike on local folders, HDFS and object stores."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from skyledger.storage.files import Files
+from skyledger.storage.files import Files, below
 
 
 class Journal:
@@ -24,4 +24,4 @@ class Journal:
         self._files.write_text(self._path(name), json.dumps(value, default=str))
 
     def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.json"
+        return below(self._folder, f"{name}.json")

@@ -20,7 +20,7 @@ from skyledger.functions.dates import DateRange
 from skyledger.model import TableSpec
 from skyledger.operators.frames import ddl, empty_frame, never_broadcast
 from skyledger.operators.keys import UNCHANGED, compare_by_key, without_keys
-from skyledger.storage.files import Files
+from skyledger.storage.files import Files, below
 from skyledger.storage.journal import Journal
 from skyledger.storage.scratch import cached, materialize
 
@@ -35,7 +35,7 @@ class Table:
     ) -> None:
         self.spark = spark
         self.spec = spec
-        self.path = f"{root}/{spec.name}"
+        self.path = below(root, spec.name)
         self._files = files
         self._enforce_widths = enforce_widths
         self._rewrite_folder = f"{root}/_rewrites"

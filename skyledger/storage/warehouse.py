@@ -49,7 +49,7 @@ class Warehouse:
         return DailyTable(self.spark, self.files, self.root, spec, enforce_widths=self.strict)
 
     def create(self, years: Collection[int] = ()) -> None:
-        """Create the missing tables of the star schema, the facts with a partition per year."""
+        """Create the missing tables of the star schema. Years beyond those given appear as they get facts."""
         concurrently(self.spark, partial(self.facts.create, years), *(table.create for table in self.dimensions))
 
     def publish(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:

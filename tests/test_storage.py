@@ -120,6 +120,12 @@ def test_registered_tables_can_be_queried_by_name(spark, warehouse, facts, tmp_p
     assert spark.table("climate.stations").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "a/../..", "/a", "a/"])
+def test_a_table_name_cannot_lead_out_of_its_own_folder(spark, warehouse, name):
+    with pytest.raises(ConfigurationError):
+        warehouse.publish(name, spark.range(1))
+
+
 def test_journal_returns_the_last_value(warehouse):
     assert warehouse.journal.get("a/b", "nothing") == "nothing"
     for value in ({"day": date(2024, 1, 1)}, {"day": date(2024, 1, 2)}):
