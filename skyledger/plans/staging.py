@@ -22,7 +22,7 @@ from skyledger.sources.delimited import FULLY_QUOTED, PIPE_DELIMITED, Dialect, r
 from skyledger.sources.fixed_width import Layout
 from skyledger.sources.year_files import YearFiles
 from skyledger.storage.files import below
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 
@@ -59,7 +59,7 @@ def flatten_air_files(
     that are no JSON object go to quarantine.
     """
     folder = below(warehouse.root, "delimited/air")
-    with cached(parse_lines(folders.lines(days))) as parsed:
+    with computed_once(parse_lines(folders.lines(days))) as parsed:
         write_delimited(records_of(parsed), folder, dialect, list(day_folders.FILE), mode="overwrite")
         quarantine_lines(warehouse, parsed)
     records = read_delimited(warehouse.spark, folder, day_folders.COLUMNS, dialect)
@@ -73,8 +73,7 @@ def stage_air_files(warehouse: Warehouse, folders: DayFolders, days: Sequence[da
     raises if a folder is incomplete.
     """
     table = warehouse.table(AIR_STAGING)
-    with cached(parse_lines(folders.lines(days))) as parsed:
-        table.overwrite(records_of(parsed), days, rebalance=False)
+    table.overwrite(records_of(parse_lines(folders.lines(days))), days, rebalance=False)
     counts = compare_counts(folders.lines(days), table.read(days), list(day_folders.FILE), header)
     counts = warehouse.publish("completeness_report", counts)
     totals = folder_totals(counts, "folder_day")

@@ -107,8 +107,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and respells numbers. So the line is parsed inside
     an array that ends with a mark, which is only reached if the line is exactly one value, and
-    unusual numbers are quoted beforehand, which keeps their text. Store or cache the result
-    before filtering it, or the filter parses each line again.
+    unusual numbers are quoted beforehand, which keeps their text.
     """
     line = F.col("line")
     quoted = F.when(line.rlike(_UNUSUAL_NUMBER), F.regexp_replace(line, _NUMERIC_MEMBER, '":"$1"')).otherwise(line)
@@ -117,7 +116,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     is_one_object = F.expr(f"get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).end_mark <=> '{_END_MARK}'")
     # A member of an unexpected type is a fault too; skipping all members tells it from bad syntax.
     is_valid = F.col("parsed.fault").isNull() | _parse_frame("end_mark string")["fault"].isNull()
-    records = parsed.withColumn("record", F.when(is_one_object & is_valid, F.expr("get(parsed.items, 0)")))
+    record = F.when(is_one_object & is_valid, F.expr("get(parsed.items, 0)"))
+    # Later filters stop at a generator. Pushed further down, each would parse the line again.
+    records = parsed.withColumn("record", F.explode(F.array(record)))
     return records.selectExpr(
         *FILE,
         *(f"record.{member} AS {name}" for name, member in MEMBERS.items()),

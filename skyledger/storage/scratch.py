@@ -48,10 +48,15 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows for several actions. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize rows for the length of a block.
+
+    Unlike caching, this lets Spark size the last shuffle by its data, and nothing is computed
+    again when an executor goes away.
+    """
+    spark = rows.sparkSession
+    folder = Files(spark).new_folder(shared_folder(spark), "skyledger-batch")
     try:
-        yield rows
+        yield materialize(rows, f"{folder.path}/rows")
     finally:
-        rows.unpersist()
+        folder.remove()

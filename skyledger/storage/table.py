@@ -22,7 +22,7 @@ from skyledger.operators.frames import ddl, empty_frame, never_broadcast
 from skyledger.operators.keys import UNCHANGED, compare_by_key, without_keys
 from skyledger.storage.files import Files, below
 from skyledger.storage.journal import Journal
-from skyledger.storage.scratch import cached, materialize
+from skyledger.storage.scratch import computed_once, materialize
 
 Partitions = Collection[int | date | str]
 
@@ -88,30 +88,23 @@ class Table:
 
     def insert_new(self, batch: DataFrame) -> None:
         """Add the rows, one per key, whose key is not stored. Repeating this changes nothing."""
-        with cached(self.missing(batch)) as new:
+        with computed_once(self.missing(batch)) as new:
             if not new.isEmpty():
                 self.append(new)
 
-    def put(self, rows: DataFrame) -> None:
-        """Store complete rows, one per key, in place of those with the same key.
-
-        Only their partitions are rewritten. The rows are read several times, so pass cached or
-        stored ones.
-        """
-        partitions = self.partitions_of(rows)
-        kept = without_keys(self.read(partitions), rows, self.spec.key)
-        self.replace(kept.unionByName(rows.selectExpr(*self.spec.columns)), partitions, rebalance=False)
-
     def merge(self, batch: DataFrame, update: Sequence[str]) -> DataFrame:
         """Insert new keys and set the ``update`` columns of stored ones.
 
-        Returns what happened to each row of the batch, as ``compare_by_key`` describes it.
+        Only partitions with changes are rewritten. Returns what happened to each row of the
+        batch, as ``compare_by_key`` describes it.
         """
-        with cached(batch):
-            outcome = materialize(compare_by_key(batch, self.stored_near(batch), self.spec.key, update))
-        changes = outcome.where(F.col("action") != UNCHANGED)
+        with computed_once(batch) as rows:
+            outcome = materialize(compare_by_key(rows, self.stored_near(rows), self.spec.key, update))
+        changes = outcome.where(F.col("action") != UNCHANGED).selectExpr(*self.spec.columns)
         if not changes.isEmpty():
-            self.put(changes)
+            partitions = self.partitions_of(changes)
+            kept = without_keys(self.read(partitions), changes, self.spec.key)
+            self.replace(kept.unionByName(changes), partitions, rebalance=False)
         return outcome
 
     def overwrite(self, rows: DataFrame, partitions: Partitions | None = None, rebalance: bool = True) -> None:
@@ -237,8 +230,8 @@ class DailyTable(Table):
         return self.read({day.year for day in days}).where(_is_one_of(days))
 
     def insert_new(self, batch: DataFrame) -> None:
-        with cached(batch):
-            self.append(self.missing(batch))
+        with computed_once(batch) as rows:
+            self.append(self.missing(rows))
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
         """The stored rows of the batch's full days, and only the matching ones of its other days.

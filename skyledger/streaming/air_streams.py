@@ -14,7 +14,7 @@ from skyledger.operators.frames import text_columns
 from skyledger.operators.keys import aggregate_sorted, first_per_key
 from skyledger.sources import day_folders
 from skyledger.sources.day_folders import parse_lines, records_of, rejected_lines_of
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_batch
@@ -50,13 +50,13 @@ LATEST_READINGS = TableSpec("latest_readings", {**_READING, "file_name": "string
 
 def stage_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Stage the records of each new ndjson file once, and quarantine its other lines."""
-    return for_each_batch(parse_lines(lines), warehouse, "air_files", partial(stage_batch, warehouse))
+    return for_each_batch(lines, warehouse, "air_files", partial(stage_batch, warehouse))
 
 
-def stage_batch(warehouse: Warehouse, parsed: DataFrame, batch_id: int) -> None:
+def stage_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Below each day a batch has a folder of its own, which a replay writes again."""
     path = warehouse.table(STAGED_RECORDS).path
-    with cached(parsed):
+    with computed_once(parse_lines(lines)) as parsed:
         writer = records_of(parsed).withColumn("batch", F.lit(batch_id)).write.partitionBy("folder_day", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         warehouse.quarantine("air_lines", rejected_lines_of(parsed), F.lit(f"batch-{batch_id}"))
@@ -70,8 +70,8 @@ def keep_daily_means(readings: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 def add_to_means(table: Table, readings: DataFrame, batch_id: int) -> None:
     """Rows remember the last batch that they absorbed, so a replay is not counted twice."""
-    arrived = readings.groupBy(*FACT_KEY).agg(F.count("*").alias("n_readings"), F.sum("value").alias("total"))
-    with cached(arrived):
+    totals = readings.groupBy(*FACT_KEY).agg(F.count("*").alias("n_readings"), F.sum("value").alias("total"))
+    with computed_once(totals) as arrived:
         months = table.partitions_of(arrived)
         both = table.read(months).unionByName(arrived, allowMissingColumns=True)
         is_replay = f"max(last_batch) <=> {batch_id}"

@@ -14,7 +14,7 @@ from skyledger.functions.measures import is_kpi
 from skyledger.model import DECIMAL, TableSpec, by_month
 from skyledger.operators.keys import without_keys
 from skyledger.operators.runs import label_runs
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_batch
@@ -63,17 +63,19 @@ def episodes_of(high_hours: DataFrame) -> DataFrame:
 
 def add_high_hours(table: Table, hours: DataFrame, _: int) -> None:
     """Dissolve the stored episodes near a batch's hours and form them anew. A replay gives the same ones."""
-    with cached(_peaks(hours)) as arrived:
+    with computed_once(_peaks(hours)) as arrived:
         reach = arrived.groupBy("station_id").agg(
             hour_start(f"(min(epoch_hour) - {MAX_STEP_HOURS})").alias("earliest"),
             hour_start(f"(max(epoch_hour) + {MAX_STEP_HOURS})").alias("latest"),
         )
-        touched = table.read().join(reach, "station_id").where("last_hour >= earliest AND first_hour <= latest")
-        known = touched.selectExpr("station_id", "explode(epoch_hours) AS epoch_hour", "peak_value")
-        with cached(touched), cached(episodes_of(known.unionByName(arrived))) as formed:
-            months = table.partitions_of(formed.unionByName(touched.select(*formed.columns)))
+        nearby = table.read().join(reach, "station_id").where("last_hour >= earliest AND first_hour <= latest")
+        with computed_once(nearby.select(*EPISODES.columns)) as touched:
+            known = touched.selectExpr("station_id", "explode(epoch_hours) AS epoch_hour", "peak_value")
+            # An episode starts where a stored one did or with a new hour.
+            starts = touched.select("epoch_hours").union(arrived.select(F.array("epoch_hour")))
+            months = table.partitions_of(starts)
             kept = without_keys(table.read(months), touched, EPISODES.key)
-            table.replace(kept.unionByName(formed), months)
+            table.replace(kept.unionByName(episodes_of(known.unionByName(arrived))), months)
 
 
 def _peaks(hours: DataFrame) -> DataFrame:

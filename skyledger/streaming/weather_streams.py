@@ -10,10 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds import weather
 from skyledger.functions.dates import DateRange, month_start
+from skyledger.operators.keys import without_keys
 from skyledger.plans.datamart import in_country, monthly_figures
 from skyledger.plans.weather_loads import load_records, quarantine_records
 from skyledger.session import concurrently
-from skyledger.storage.scratch import cached
+from skyledger.storage.scratch import computed_once
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_batch
 
@@ -49,16 +50,18 @@ def add_facts_to_datamart(warehouse: Warehouse, facts: DataFrame, country: str)
     The datamart is written first. After a stop, the facts that are still missing then point to
     every month that could be out of date.
     """
-    with cached(facts), cached(warehouse.facts.missing(facts)) as new:
+    with computed_once(facts) as batch, computed_once(warehouse.facts.missing(batch)) as new:
         _refresh_months(warehouse, in_country(new, warehouse.stations.read(), country))
         warehouse.facts.append(new)
 
 
 def _refresh_months(warehouse: Warehouse, unstored: DataFrame) -> None:
     month = month_start("date_")
-    with cached(unstored.select("station_id", month.alias("month")).distinct()) as touched:
-        days = touched.select("month").distinct().selectExpr("explode(sequence(month, last_day(month)))")
-        stored = warehouse.facts.on_days([day for (day,) in days.collect()]).withColumn("month", month)
-        same_months = stored.join(touched, touched.columns, "left_semi").drop("month")
-        with cached(monthly_figures(same_months.unionByName(unstored))) as figures:
-            warehouse.datamart.put(figures)
+    with computed_once(unstored.select("station_id", month.alias("month")).distinct()) as touched:
+        months = touched.select("month").distinct()
+        days = [day for (day,) in months.selectExpr("explode(sequence(month, last_day(month)))").collect()]
+        stored = warehouse.facts.on_days(days).withColumn("month", month).join(touched, touched.columns, "left_semi")
+        figures = monthly_figures(stored.drop("month").unionByName(unstored))
+        years = {day.year for day in days}
+        kept = without_keys(warehouse.datamart.read(years), touched, touched.columns)
+        warehouse.datamart.replace(kept.unionByName(figures), years)
