@@ -12,6 +12,7 @@ from skyledger.feeds.weather_dimensions import STATION_DETAILS, station_entries
 from skyledger.functions.geo import cartesian, chord_of_arc, is_located
 from skyledger.functions.text import number_or_null
 from skyledger.operators.components import with_component
+from skyledger.operators.frames import broadcast_if_small
 from skyledger.operators.groups import category_count, least_of, member_count, with_group_totals
 from skyledger.operators.keys import first_per_key
 from skyledger.operators.nearest import nearest
@@ -76,14 +77,15 @@ def station_history(fields: DataFrame) -> DataFrame:
     """One row per stretch of consecutive releases of the station file in which a station stayed the same."""
     # This window sees one row per release of the file.
     in_order = Window.orderBy("modified_at")
-    releases = (
+    releases = materialize(
         fields.select("modified_at")
         .distinct()
         .withColumns({"release": F.row_number().over(in_order), "next_release": F.lead("modified_at").over(in_order)})
     )
     entries = first_per_key(station_entries(fields), ["station_id", "modified_at"], STATION_DETAILS)
+    numbered = entries.join(broadcast_if_small(releases), "modified_at")
     return (
-        label_runs(entries.join(releases, "modified_at"), ["station_id"], "release", constant=STATION_DETAILS)
+        label_runs(numbered, ["station_id"], "release", constant=STATION_DETAILS)
         .groupBy("station_id", "run", *STATION_DETAILS)
         .agg(F.min("modified_at").alias("valid_from"), F.max_by("next_release", "release").alias("valid_to"))
         .select("station_id", "valid_from", "valid_to", *STATION_DETAILS)

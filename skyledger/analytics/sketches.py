@@ -16,9 +16,10 @@ from skyledger.model import KPI
 # 2^13 HyperLogLog buckets give a standard error of about 1.2 %.
 _LOG2_BUCKETS = 13
 # The rank error of a quantile is at most the inverse of this.
-_QUANTILE_ACCURACY = 2_000
-# A frequent-items sketch with this many counters is off by less than 0.1 % of all rows.
-_COUNTERS = 5_000
+_QUANTILE_ACCURACY = 1_000
+# With this many counters per wanted item, a frequent-items sketch is off by a tenth of the cut at most.
+_COUNTERS_PER_ITEM = 32
+_MERGE_TASKS = 1024
 
 
 def monthly_station_sketches(facts: DataFrame) -> DataFrame:
@@ -62,14 +63,21 @@ def pollution_quantiles(readings: DataFrame, percents: Sequence[int] = (50, 90,
 def busiest_stations(raw: DataFrame, share: float = 0.01) -> DataFrame:
     """The stations that send at least ``share`` of the air feed, found in a single pass.
 
-    The cut lies a quarter below the share, so that the sketch's error cannot hide one of them.
+    The tasks' sketches are merged in two levels, so that no task receives them all. The cut lies a
+    quarter below the share, which is more than the sketch can be off.
     """
     cut = 0.75 * share
     most = int(1 / cut) + 1
-    return (
+    counters = _COUNTERS_PER_ITEM * most
+    branches = (
         raw.where(air.has_station())
-        .select(air.station_id().alias("station_id"))
-        .selectExpr(f"approx_top_k(station_id, {most}, {max(_COUNTERS, 32 * most)}) AS top", "count(*) AS total_rows")
-        .selectExpr("inline(top) AS (station_id, approx_rows)", "total_rows")
-        .where(F.col("approx_rows") >= cut * F.col("total_rows"))
+        .select(air.station_id().alias("station_id"), (F.spark_partition_id() % _MERGE_TASKS).alias("branch"))
+        .groupBy("branch")
+        .agg(F.expr(f"approx_top_k_accumulate(station_id, {counters}) AS sketch"), F.count("*").alias("n_rows"))
+    )
+    # Spark fails when it combines no sketch at all, which grouping by a constant rules out.
+    whole = branches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("n_rows").alias("total_rows")
     )
+    estimates = f"inline(approx_top_k_estimate(sketch, {most})) AS (station_id, approx_rows)"
+    return whole.selectExpr(estimates, "total_rows").where(F.col("approx_rows") >= cut * F.col("total_rows"))

@@ -16,7 +16,7 @@ from skyledger.config import Settings, parse_settings
 from skyledger.errors import ConfigurationError, DataQualityError
 from skyledger.feeds import air
 from skyledger.functions.dates import DateRange
-from skyledger.plans import air_loads, exports, layouts, nightly, repairs, setup, staging, weather_loads
+from skyledger.plans import air_loads, compaction, exports, nightly, repairs, setup, staging, weather_loads
 from skyledger.plans.datamart import build_datamart
 from skyledger.quality.constraints import verify_warehouse
 from skyledger.session import build_session
@@ -115,8 +115,8 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files that daily loads leave in the fact table."""
-    _log.info("compacted years: %s", layouts.compact_years(_warehouse(spark, args)))
+    """Merge the small files that daily loads leave behind."""
+    _log.info("rewritten folders: %s", ", ".join(compaction.merge_small_files(_warehouse(spark, args))))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:

@@ -18,7 +18,7 @@ from skyledger.model import AIR, SERIES
 from skyledger.plans.progress import load_unfinished
 from skyledger.plans.run import Run, start_run
 from skyledger.quality.completeness import check_counts
-from skyledger.quality.expectations import complain, enforce
+from skyledger.quality.expectations import complain, enforce, refuse_malformed
 from skyledger.session import concurrently
 from skyledger.sources.day_folders import FILE, DayFolders, parse_lines, records_of, rejected_lines_of
 from skyledger.storage.warehouse import Warehouse
@@ -112,7 +112,7 @@ def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> None:
     concurrently(
         run.spark,
         partial(check_counts, folders.lines(days), records_and_rejects, list(FILE), warehouse.strict),
-        partial(_check_locations, records, warehouse.strict),
+        partial(_check_records, records, warehouse.strict),
     )
     concurrently(
         run.spark,
@@ -122,9 +122,11 @@ def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> None:
     )
 
 
-def _check_locations(records: DataFrame, strict: bool) -> None:
+def _check_records(records: DataFrame, strict: bool) -> None:
     blanks = records.groupBy("folder_day").agg(F.count_if(is_blank("location")).alias("blank_locations"))
     enforce(blanks.withColumn("passed", F.col("blank_locations") == 0), "key check", strict)
+    if strict:
+        refuse_malformed("day_folders", records, air.requirements())
 
 
 def _store_stations_then_facts(run: Run, records: DataFrame) -> None:

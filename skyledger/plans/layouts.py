@@ -15,16 +15,13 @@ from skyledger.functions.dates import DateRange
 from skyledger.functions.measures import has_value
 from skyledger.model import DECIMAL, FACTS, KPI, SERIES, TableSpec, by_month, by_year
 from skyledger.operators.frames import broadcast_if_small, literal_frame, text_columns
-from skyledger.operators.keys import number_rows
+from skyledger.operators.keys import aggregate_sorted, number_rows
 from skyledger.session import concurrently
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 
 REJECTED = "rejected"
 
-# A year is compacted once it has this many times the files that its size calls for.
-_FRAGMENTATION = 8
-
 STATION_KEYS = TableSpec("station_keys", {"station_id": "string", "station_key": "bigint"}, key=("station_id",))
 KPI_KEYS = TableSpec("kpi_keys", {**text_columns(KPI), "kpi_key": "bigint"}, key=KPI)
 COMPACT_FACTS = TableSpec(
@@ -66,20 +63,6 @@ def store_by_year(warehouse: Warehouse, facts: DataFrame, dates: DateRange, deli
     )
 
 
-def compact_years(warehouse: Warehouse, target_file_bytes: int = 16 << 20) -> list[str]:
-    """Rewrite the years that daily loads have left in many small files; return those years."""
-    facts, files = warehouse.facts, warehouse.files
-
-    def is_fragmented(year: str) -> bool:
-        folder = facts.partition_path(year)
-        n_files = sum(name.endswith(".parquet") for name in files.names(folder))
-        return n_files > _FRAGMENTATION * (1 + files.size(folder) // target_file_bytes)
-
-    years = list(filter(is_fragmented, facts.partitions()))
-    facts.replace(facts.read(years), years)
-    return years
-
-
 def describe_years(warehouse: Warehouse, years: Sequence[int]) -> DataFrame:
     """Size and extent of each year partition, empty ones included, and of the quarantined facts."""
     stored = warehouse.facts.read(years).selectExpr("string(year(date_)) AS partition_name", "station_id", "date_")
@@ -139,7 +122,7 @@ class CountryFacts:
     def store(self, facts: DataFrame, stations: DataFrame) -> None:
         """A row's lists are as long as the number of a country's stations that report that day."""
         entries = F.expr("sort_array(collect_list(struct(station_id, double(data_value) AS data_value))) AS entries")
-        grouped = with_country(facts.where(has_value()), stations).groupBy(*COUNTRY_FACTS.key).agg(entries)
+        grouped = aggregate_sorted(with_country(facts.where(has_value()), stations), COUNTRY_FACTS.key, entries)
         self.table.replace(
             grouped.selectExpr(
                 *COUNTRY_FACTS.key,

@@ -19,7 +19,7 @@ from skyledger.plans.progress import load_unfinished
 from skyledger.plans.run import Run, start_run
 from skyledger.plans.weather_dimensions import read_dimensions, store_dimensions
 from skyledger.quality.completeness import check_counts
-from skyledger.quality.expectations import check_keys
+from skyledger.quality.expectations import check_keys, refuse_malformed
 from skyledger.session import concurrently
 from skyledger.sources.year_files import YearFiles
 from skyledger.storage.warehouse import Warehouse
@@ -89,10 +89,16 @@ def quarantine_records(warehouse: Warehouse, records: DataFrame, dates: DateRang
 def _stage_increment(run: Run) -> DataFrame:
     files = YearFiles(run.spark, run.settings.weather.year_files)
     records = run.stage("weather", files.records_since(_watermark_of(run), run.run_date))
-    check_keys("year_files", records, "id", run.warehouse.strict)
+    _check_records(records, run.warehouse.strict)
     return records
 
 
+def _check_records(records: DataFrame, strict: bool) -> None:
+    check_keys("year_files", records, "id", strict)
+    if strict:
+        refuse_malformed("year_files", records, weather.requirements())
+
+
 def _watermark_of(run: Run) -> date:
     """Fix the watermark before loading, and keep it until a run for another date follows a success.
 
@@ -112,6 +118,6 @@ def _load_years(run: Run, files: YearFiles, dates: DateRange, years: Sequence[in
     concurrently(
         run.spark,
         partial(check_counts, files.lines(years), records, ["file_year"], run.warehouse.strict),
-        partial(check_keys, "year_files", records, "id", run.warehouse.strict),
+        partial(_check_records, records, run.warehouse.strict),
     )
     load_records(run.warehouse, records, dates, F.col("file_year"), weather.OLDEST_FILE_FIRST)

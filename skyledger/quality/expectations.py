@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import DataQualityError
+from skyledger.feeds.rejects import Requirements, rejected
 from skyledger.functions.text import is_blank
 from skyledger.operators.frames import union_all
 from skyledger.storage.warehouse import Warehouse
@@ -79,6 +80,12 @@ def check_keys(name: str, rows: DataFrame, key: str, strict: bool) -> bool:
     return enforce(evaluate({name: rows}, [no_missing_key(name, key)]), "key check", strict)
 
 
+def refuse_malformed(name: str, rows: DataFrame, requirements: Requirements) -> None:
+    """Raise if any row fails a requirement, where a lenient load would quarantine it."""
+    counts = rejected(rows, requirements).groupBy("reason").agg(F.count("*").alias("n_rows"))
+    enforce(counts.withColumn("passed", F.lit(False)), f"format check of {name}", strict=True)
+
+
 def run_gate(warehouse: Warehouse, tables: Mapping[str, DataFrame], expectations: Sequence[Expectation]) -> DataFrame:
     """Store the full report as ``quality_report``, then let a strict warehouse stop on failures."""
     report = warehouse.publish("quality_report", evaluate(tables, expectations))

@@ -56,13 +56,18 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The declared columns of all or some partitions. A missing table has no rows."""
-        return self._read(None if partitions is None else self._among(partitions))
+        rewrite = self._unfinished_rewrite()
+        if rewrite is None:
+            return self._scan(self.path, partitions)
+        rewritten = self._scan(rewrite["copy"], partitions)
+        if rewrite["partitions"] is None:
+            return rewritten
+        others = set(map(str, self.partitions() if partitions is None else partitions)) - set(rewrite["partitions"])
+        return rewritten.unionByName(self._scan(self.path, others))
 
     def partitions(self) -> list[str]:
         """Values of the partition folders, as text."""
-        prefix = f"{self.spec.partitioning.column}="
-        names = self._files.names(self.path) if self._files.exists(self.path) else []
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return list(self._partition_folders(self.path))
 
     def partition_path(self, value: int | date | str) -> str:
         return f"{self.path}/{self.spec.partitioning.column}={value}"
@@ -143,31 +148,31 @@ class Table:
         self._overwrite(self._scan(rewrite["copy"]), rewrite["partitions"], rebalance=False)
         self._rewrites.put(self.spec.name, None)
 
-    def _read(self, condition: Column | None) -> DataFrame:
-        rewrite = self._unfinished_rewrite()
-        rows = self._scan(self.path if rewrite is None else rewrite["copy"])
-        if rewrite is not None and rewrite["partitions"] is not None:
-            rows = rows.unionByName(self._scan(self.path).where(~self._among(rewrite["partitions"])))
-        return (rows if condition is None else rows.where(condition)).selectExpr(*self.spec.columns)
-
     def _unfinished_rewrite(self) -> dict | None:
         rewrite = self._rewrites.get(self.spec.name)
         if rewrite is not None and not self._files.exists(rewrite["copy"]):
             raise FileNotFoundError(f"{rewrite['copy']} is needed to finish rewriting {self.path}")
         return rewrite
 
-    def _scan(self, path: str) -> DataFrame:
+    def _scan(self, path: str, partitions: Partitions | None = None) -> DataFrame:
+        """Spark gets the wanted folders rather than a filter, so it does not even list the others."""
         columns = dict(self.spec.columns)
         if self.spec.partitioning:
             columns[self.spec.partitioning.column] = self.spec.partitioning.data_type
-        if not self._files.exists(path):
-            return empty_frame(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).parquet(path)
-
-    def _among(self, partitions: Partitions) -> Column:
-        column, data_type, _ = self.spec.partitioning
-        values = ", ".join(f"CAST('{value}' AS {data_type})" for value in partitions)
-        return F.expr(f"{column} IN ({values})" if values else "false")
+        if partitions is None:
+            folders = [path] if self._files.exists(path) else []
+        else:
+            folders = list(self._partition_folders(path, partitions).values())
+        if not folders:
+            return empty_frame(self.spark, self.spec.columns)
+        rows = self.spark.read.schema(ddl(columns)).option("basePath", path).parquet(*folders)
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
+
+    def _partition_folders(self, path: str, among: Partitions | None = None) -> dict[str, str]:
+        prefix = f"{self.spec.partitioning.column}="
+        names = self._files.names(path) if self._files.exists(path) else []
+        folders = {name.removeprefix(prefix): f"{path}/{name}" for name in names if name.startswith(prefix)}
+        return folders if among is None else {value: folders[value] for value in map(str, among) if value in folders}
 
     def _no_rows_of_partition(self) -> DataFrame:
         return empty_frame(self.spark, self.spec.columns).drop(self.spec.partitioning.column)
@@ -187,20 +192,20 @@ class Table:
 
     def _checked(self, column: str) -> str:
         """The column in its declared type; a broken constraint fails the write before it commits."""
-        value = f"CAST({column} AS {self.spec.columns[column]})"
+        value = f"CAST(`{column}` AS {self.spec.columns[column]})"
         where = f"{self.spec.name}.{column}"
         if self._enforce_widths and (width := self.spec.widths.get(column)):
-            value = f"if(length({column}) > {width}, raise_error('{where} exceeds {width} characters'), {value})"
+            value = f"if(length({value}) > {width}, raise_error('{where} exceeds {width} characters'), {value})"
         if column in self.spec.required:
             value = f"coalesce({value}, raise_error('{where} must not be null'))"
-        return f"{value} AS {column}"
+        return f"{value} AS `{column}`"
 
     def _overwrite(self, rows: DataFrame, partitions: Partitions | None, rebalance: bool) -> None:
         writer = self._writer(rows, rebalance).mode("overwrite")
         if partitions is None:
             writer.option("partitionOverwriteMode", "static").parquet(self.path)
             return
-        folders = map(self.partition_path, set(map(str, partitions)).intersection(self.partitions()))
+        folders = self._partition_folders(self.path, partitions).values()
         old_files = {folder: self._files.names(folder) for folder in folders}
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Spark passes over a partition that gets no rows, which shows in its files being the same.
@@ -223,8 +228,7 @@ class DailyTable(Table):
     broadcast_limit = 16 << 20
 
     def between(self, dates: DateRange) -> DataFrame:
-        years = F.col(self.spec.partitioning.column).between(dates.first.year, dates.last.year)
-        return self._read(years).where(dates.covers("date_"))
+        return self.read(dates.years).where(dates.covers("date_"))
 
     def on_days(self, days: Collection[date]) -> DataFrame:
         return self.read({day.year for day in days}).where(_is_one_of(days))

@@ -12,13 +12,15 @@ from skyledger.storage.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# Tests are many short jobs, which gain nothing from the optimising compiler.
+# Tests are many short jobs, which gain nothing from the optimising compiler or from large buffers.
 _SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.default.parallelism": "4",
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.showConsoleProgress": "false",
-    "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "3g",
+    "spark.driver.extraJavaOptions": "-Xms3g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
 

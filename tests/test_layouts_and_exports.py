@@ -5,6 +5,7 @@ from datetime import date
 from skyledger.functions.dates import DateRange
 from skyledger.model import FACTS
 from skyledger.plans import layouts
+from skyledger.plans.compaction import merge_small_files
 from skyledger.plans.exports import Subscription
 from skyledger.plans.queries import fact_surrogate_keys
 from skyledger.storage.journal import Journal
@@ -29,7 +30,7 @@ def test_rewriting_one_year_leaves_the_others_untouched(spark, warehouse):
 def test_compaction_merges_the_files_of_fragmented_years_only(spark, warehouse):
     rows = [fact("2021-01-01", 1), *(fact(f"2022-01-{day:02}", day) for day in range(1, 31))]
     warehouse.facts.append(facts_frame(spark, *rows).repartition(12), rebalance=False)
-    assert layouts.compact_years(warehouse) == ["2022"]
+    assert merge_small_files(warehouse) == [warehouse.facts.partition_path(2022)]
     assert len(data_files(warehouse.facts.path)) == 2
     assert rows_of(warehouse.facts.read()) == rows
 

@@ -12,6 +12,7 @@ from skyledger.feeds import air
 from skyledger.functions.dates import DateRange
 from skyledger.operators.frames import broadcast_if_small
 from skyledger.plans.datamart import in_country, monthly_figures
+from skyledger.sources.day_folders import parse_lines, records_of
 from skyledger.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from tests.builders import fact, facts_frame
 
@@ -61,12 +62,18 @@ def test_datamart_drops_other_countries_before_aggregating(session, snapshot_dir
     assert "EqualTo(country_id,GM)" in plan and "Broadcast" not in plan and shuffles(plan) == 2
 
 
-def test_date_conditions_prune_years(spark, warehouse, plan_of):
-    warehouse.facts.append(facts_frame(spark, fact("2021-06-01", 1), fact("2022-06-01", 1)))
-    summer = warehouse.facts.between(DateRange(date(2022, 6, 1), date(2022, 8, 31)))
-    assert re.search(r"PartitionFilters: \[.*year#\d+ >= 2022", plan_of(summer))
-    unstored = warehouse.facts.missing(facts_frame(spark, fact("2022-06-02", 1)))
-    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2022", plan_of(unstored))
+def test_date_conditions_leave_other_years_unlisted(spark, warehouse, plan_of):
+    facts = warehouse.facts
+    facts.append(facts_frame(spark, fact("2021-06-01", 1), fact("2022-06-01", 1)))
+    summer = facts.between(DateRange(date(2022, 6, 1), date(2022, 8, 31)))
+    for rows in (summer, facts.missing(facts_frame(spark, fact("2022-06-02", 1)))):
+        assert [path.split("/")[-2] for path in rows.inputFiles()] == ["year=2022"]
+        assert re.search(r"PushedFilters: \[[^]]*\(date_,2022-06", plan_of(rows))
+
+
+def test_filtering_parsed_lines_does_not_parse_them_again(session, snapshot_dir, plan_of):
+    parsed = parse_lines(Snapshot(session, snapshot_dir)["air_lines"])
+    assert plan_of(records_of(parsed).where("city = 'Berlin'")).count("from_json") == plan_of(parsed).count("from_json")
 
 
 def test_ranking_is_cut_before_the_shuffle(session, snapshot_dir, plan_of):

@@ -141,6 +141,15 @@ def test_daily_run_quarantines_bad_records_or_stops_in_strict_mode(spark, source
     assert reasons == [("bad_date",), ("bad_value",), ("missing_key",), ("out_of_range",)]
 
 
+def test_strict_mode_refuses_malformed_numbers(spark, sources, strict_warehouse):
+    sources.write("years/2021.csv.gz", record("20210210", "T"))
+    with pytest.raises(DataQualityError, match="year_files failed: reason=bad_value, n_rows=1"):
+        weather_loads.backfill(spark, sources.settings(strict=True), RUN_DATE)
+    sources.write("stations.txt", BERLIN)
+    with pytest.raises(DataQualityError, match="stations failed: reason=bad_value"):
+        load_dimension(strict_warehouse, sources.settings().weather, "stations")
+
+
 def test_half_loaded_facts_do_not_move_the_watermark_of_a_restart(spark, sources, warehouse):
     sources.write("years/2021.csv.gz", record("20210210", 10), record("20210220", 20))
     with stopping_at(DailyTable, "insert_new"):
