@@ -18,6 +18,7 @@ LOCAL_RADIUS_KM = 50.0
 WEATHER_COLUMNS = {"TMAX": "tmax_c", "TMIN": "tmin_c", "PRCP": "prcp_mm"}
 
 _SHORTLIST = 3
+_STATION_DAY = ["station_id", "date_"]
 
 
 def weather_links(stations: DataFrame, k: int = 3, radius_km: float = 100.0) -> DataFrame:
@@ -63,10 +64,10 @@ def country_crosswalk(stations: DataFrame, countries: DataFrame, radius_km: floa
     )
 
 
-def local_weather(
-    station_days: DataFrame, facts: DataFrame, stations: DataFrame, radius_km: float = LOCAL_RADIUS_KM
+def with_local_weather(
+    rows: DataFrame, facts: DataFrame, stations: DataFrame, radius_km: float = LOCAL_RADIUS_KM
 ) -> DataFrame:
-    """The weather at each ``station_id`` and ``date_``; a day without any may give no row.
+    """Add the weather at each row's ``station_id`` on its ``date_``, or nulls where none is in reach.
 
     Each measure comes from the nearest weather station that reported it on that very day. Stations
     mostly report for months on end, so a shortlist of the nearest ones per month settles nearly
@@ -74,42 +75,23 @@ def local_weather(
     """
     places = stations.where(is_located()).select("station_id", "latitude", "longitude")
     weather_places = _located(stations, WEATHER, "station_id AS weather_station_id")
-    month = month_start("date_").alias("month")
-    days = station_days.select("station_id", "date_", month)
-    reports = facts.where(has_value() & is_kpi(*WEATHER_COLUMNS)).select(
-        F.col("station_id").alias("weather_station_id"), "date_", month, "common_kpi_name", "data_value"
+    reports = facts.where(has_value() & is_kpi(*WEATHER_COLUMNS)).selectExpr(
+        "station_id AS weather_station_id", "date_", "common_kpi_name", "data_value"
     )
+    tried = materialize(_from_shortlists(rows, reports, places, weather_places, radius_km))
 
-    series_month = ["weather_station_id", "common_kpi_name", "month"]
-    active = materialize(reports.select(*series_month).distinct().join(weather_places, "weather_station_id"))
-    months = days.drop("date_").distinct().join(places, "station_id")
-    shortlists = materialize(nearest(months, active, radius_km, _SHORTLIST, on=["month"], per=["common_kpi_name"]))
-    cut_short = (
-        shortlists.where(F.col("rank") == _SHORTLIST)
-        .groupBy("station_id", "month")
-        .agg(*(F.expr(f"bool_or(common_kpi_name = '{kpi}') AS more_{name}") for kpi, name in WEATHER_COLUMNS.items()))
-    )
-    is_open = " OR ".join(f"({name} IS NULL AND more_{name} <=> true)" for name in WEATHER_COLUMNS.values())
-    first_try = materialize(
-        days.distinct()
-        .join(_best_ranked(shortlists.join(reports, series_month)), ["station_id", "date_"], "left")
-        .join(cut_short, ["station_id", "month"], "left")
-        .selectExpr("station_id", "date_", *WEATHER_COLUMNS.values(), f"{is_open} AS is_open")
-    )
-
-    open_days = materialize(first_try.where("is_open").select("station_id", "date_").join(places, "station_id"))
-    located = reports.drop("month").join(weather_places, "weather_station_id")
-    candidates = materialize(near_any(located, open_days, radius_km, on=["date_"]))
-    searched = nearest(open_days, candidates, radius_km, on=["date_"], per=["common_kpi_name"])
-    return first_try.where("NOT is_open").drop("is_open").unionByName(_best_ranked(searched))
+    open_rows = tried.where("is_open").select(*rows.columns)
+    open_days = materialize(open_rows.select(*_STATION_DAY).distinct().join(places, "station_id"))
+    located_reports = reports.join(weather_places, "weather_station_id")
+    candidates = materialize(near_any(located_reports, open_days, radius_km, on=["date_"]))
+    searched = _best_ranked(nearest(open_days, candidates, radius_km, on=["date_"], per=["common_kpi_name"]))
+    return tried.where("NOT is_open").drop("is_open").unionByName(open_rows.join(searched, _STATION_DAY, "left"))
 
 
 def air_with_weather(facts: DataFrame, stations: DataFrame, radius_km: float = LOCAL_RADIUS_KM) -> DataFrame:
     """Every air-quality value beside the local weather of its day."""
-    values = facts.where(has_value() & (F.col("source") == AIR))
-    weather = local_weather(values, facts, stations, radius_km)
-    combined = values.join(weather, ["station_id", "date_"], "left")
-    return combined.select(*FACT_KEY, "data_value", *WEATHER_COLUMNS.values())
+    values = facts.where(has_value() & (F.col("source") == AIR)).select(*FACT_KEY, "data_value")
+    return with_local_weather(values, facts, stations, radius_km)
 
 
 def weather_correlation(combined: DataFrame, min_days: int = 30) -> DataFrame:
@@ -131,8 +113,31 @@ def weather_correlation(combined: DataFrame, min_days: int = 30) -> DataFrame:
     )
 
 
+def _from_shortlists(
+    rows: DataFrame, reports: DataFrame, places: DataFrame, weather_places: DataFrame, radius_km: float
+) -> DataFrame:
+    """Add what the monthly shortlists know, and ``is_open`` where a station beyond them might know more."""
+    kept = rows.columns
+    rows, reports = (dated.withColumn("month", month_start("date_")) for dated in (rows, reports))
+    series_month = ["weather_station_id", "common_kpi_name", "month"]
+    active = materialize(reports.select(*series_month).distinct().join(weather_places, "weather_station_id"))
+    wanted = rows.select("station_id", "month").distinct().join(places, "station_id")
+    shortlists = materialize(nearest(wanted, active, radius_km, _SHORTLIST, on=["month"], per=["common_kpi_name"]))
+    full_lists = (
+        shortlists.where(F.col("rank") == _SHORTLIST)
+        .groupBy("station_id", "month")
+        .agg(*(F.expr(f"bool_or(common_kpi_name = '{kpi}') AS full_{name}") for kpi, name in WEATHER_COLUMNS.items()))
+    )
+    is_open = " OR ".join(f"({name} IS NULL AND full_{name} <=> true)" for name in WEATHER_COLUMNS.values())
+    return (
+        rows.join(_best_ranked(shortlists.join(reports, series_month)), _STATION_DAY, "left")
+        .join(full_lists, ["station_id", "month"], "left")
+        .selectExpr(*kept, *WEATHER_COLUMNS.values(), f"{is_open} AS is_open")
+    )
+
+
 def _best_ranked(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("station_id", "date_").agg(
+    return reports.groupBy(*_STATION_DAY).agg(
         *(
             F.expr(f"min_by(data_value, rank) FILTER (WHERE common_kpi_name = '{kpi}') AS {name}")
             for kpi, name in WEATHER_COLUMNS.items()

@@ -60,7 +60,11 @@ def iso_hour(column: str) -> Column:
 
 def hour_start(epoch_hour: str) -> Column:
     """The instant at which an hour, counted from 1970-01-01 UTC, begins."""
-    return F.expr(f"timestamp_seconds({epoch_hour} * 3600L)")
+    return F.expr(f"timestamp_seconds(({epoch_hour}) * 3600L)")
+
+
+def day_of_hour(epoch_hour: str) -> Column:
+    return F.expr(f"date_from_unix_date(int(floor(({epoch_hour}) / 24)))")
 
 
 def month_start(column: str) -> Column:

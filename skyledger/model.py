@@ -26,19 +26,27 @@ FACT_KEY = ("station_id", "date_", *KPI)
 
 
 class Partitioning(NamedTuple):
-    """The folder column of a table and the SQL expression that derives it from a row."""
+    """The folder column of a table and the SQL expression that derives it from a row.
+
+    Rows that agree in ``cluster_by`` are written to the same files.
+    """
 
     column: str
     data_type: str
     expression: str
+    cluster_by: str
 
 
 def by_year(date_column: str) -> Partitioning:
-    return Partitioning("year", "int", f"year({date_column})")
+    return Partitioning("year", "int", f"year({date_column})", date_column)
+
+
+def by_month(date_column: str) -> Partitioning:
+    return Partitioning("month", "date", f"trunc({date_column}, 'month')", "month")
 
 
-def by_month(date_expression: str) -> Partitioning:
-    return Partitioning("month", "date", f"trunc({date_expression}, 'month')")
+def by_column(column: str, data_type: str) -> Partitioning:
+    return Partitioning(column, data_type, column, column)
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.neighbours import WEATHER_COLUMNS, local_weather
+from skyledger.analytics.neighbours import WEATHER_COLUMNS, with_local_weather
 from skyledger.functions.measures import is_kpi, is_plausible_temperature
 from skyledger.storage.scratch import materialize
 
@@ -64,7 +64,7 @@ def prepare_cases(facts: DataFrame, stations: DataFrame, split_date: date) -> Ca
         "station_id", "date_", "double(data_value) AS actual"
     )
     is_plausible = F.when(is_kpi("PRCP"), value.between(0, _HEAVIEST_RAIN_MM)).otherwise(is_plausible_temperature())
-    days = levels.join(local_weather(levels, facts.where(is_plausible), stations), ["station_id", "date_"], "left")
+    days = with_local_weather(levels, facts.where(is_plausible), stations)
 
     by_date = Window.partitionBy("station_id").orderBy("date_")
     past = {

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange
-from skyledger.model import COUNTRIES, FACTS, Partitioning, TableSpec
+from skyledger.model import COUNTRIES, FACTS, TableSpec, by_column
 from skyledger.operators.frames import broadcast_if_small
 from skyledger.sources.delimited import PIPE_DELIMITED, Dialect, read_delimited, write_delimited
 from skyledger.storage.warehouse import Warehouse
@@ -65,8 +65,7 @@ class Subscription:
         self._journal = warehouse.journal
         self._name = f"subscriptions/{subscriber}"
         columns = {"fetch_date": "date", **FACTS.columns, "delivery": "int"}
-        by_delivery = Partitioning("delivery", "int", "delivery")
-        self._table = warehouse.table(TableSpec(self._name, columns, partitioning=by_delivery))
+        self._table = warehouse.table(TableSpec(self._name, columns, partitioning=by_column("delivery", "int")))
 
     def fetch(self, facts: DataFrame, fetch_date: date) -> str | None:
         """Deliver the facts after the cursors up to ``fetch_date``; return their folder, if any."""

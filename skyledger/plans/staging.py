@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import DataQualityError
-from skyledger.model import Partitioning, TableSpec
+from skyledger.model import TableSpec, by_column
 from skyledger.operators.frames import text_columns, union_all
 from skyledger.plans.air_loads import quarantine_lines
 from skyledger.quality.completeness import check_counts, compare_counts, folder_totals
@@ -29,12 +29,8 @@ from skyledger.storage.warehouse import Warehouse
 APPEND = "append"
 TRUNCATE = "truncate"
 
-WEATHER_STAGING = TableSpec(
-    "staging/weather", year_files.COLUMNS, partitioning=Partitioning("file_year", "int", "file_year")
-)
-AIR_STAGING = TableSpec(
-    "staging/air", day_folders.COLUMNS, partitioning=Partitioning("folder_day", "date", "folder_day")
-)
+WEATHER_STAGING = TableSpec("staging/weather", year_files.COLUMNS, partitioning=by_column("file_year", "int"))
+AIR_STAGING = TableSpec("staging/air", day_folders.COLUMNS, partitioning=by_column("folder_day", "date"))
 
 
 def reformat_fixed_width(

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from skyledger import model
-from skyledger.model import Partitioning, TableSpec
+from skyledger.model import Partitioning, TableSpec, by_column
 from skyledger.operators.frames import ddl
 from skyledger.session import concurrently
 from skyledger.storage.files import Files
 from skyledger.storage.journal import Journal
 from skyledger.storage.table import DailyTable, Table
 
-_BY_DELIVERY = Partitioning("delivery", "string", "delivery")
+_BY_DELIVERY = by_column("delivery", "string")
 
 
 class Warehouse:

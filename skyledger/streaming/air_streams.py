@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds.air import DELIVERY_ORDER, with_epoch_hour
-from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, Partitioning, TableSpec, by_month, by_year
+from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, TableSpec, by_column, by_month, by_year
 from skyledger.operators.frames import text_columns
 from skyledger.operators.keys import aggregate_sorted, first_per_key
 from skyledger.sources import day_folders
@@ -21,9 +21,7 @@ from skyledger.streaming.runner import for_each_batch
 
 _READING = {**text_columns((*SERIES, "date_utc")), "value": DECIMAL, "folder_day": "date"}
 
-STAGED_RECORDS = TableSpec(
-    "staging/air_stream", day_folders.COLUMNS, partitioning=Partitioning("folder_day", "date", "folder_day")
-)
+STAGED_RECORDS = TableSpec("staging/air_stream", day_folders.COLUMNS, partitioning=by_column("folder_day", "date"))
 DAILY_MEANS = TableSpec(
     "running_daily_means",
     {

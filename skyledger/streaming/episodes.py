@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds.air import with_epoch_hour
-from skyledger.functions.dates import hour_start
+from skyledger.functions.dates import day_of_hour, hour_start
 from skyledger.functions.measures import is_kpi
 from skyledger.model import DECIMAL, TableSpec, by_month
 from skyledger.operators.keys import without_keys
@@ -31,10 +31,11 @@ EPISODES = TableSpec(
         "last_hour": "timestamp",
         "n_hours": "bigint",
         "peak_value": DECIMAL,
+        "first_day": "date",
         "epoch_hours": "array<int>",
     },
     key=("station_id", "first_hour"),
-    partitioning=by_month("date_from_unix_date(int(floor(array_min(epoch_hours) / 24)))"),
+    partitioning=by_month("first_day"),
 )
 
 
@@ -55,6 +56,7 @@ def episodes_of(high_hours: DataFrame) -> DataFrame:
             hour_start("max(epoch_hour)").alias("last_hour"),
             F.count("*").alias("n_hours"),
             F.max("peak_value").alias("peak_value"),
+            day_of_hour("min(epoch_hour)").alias("first_day"),
             F.sort_array(F.collect_list("epoch_hour")).alias("epoch_hours"),
         )
         .drop("run")
@@ -65,15 +67,14 @@ def add_high_hours(table: Table, hours: DataFrame, _: int) -> None:
     """Dissolve the stored episodes near a batch's hours and form them anew. A replay gives the same ones."""
     with computed_once(_peaks(hours)) as arrived:
         reach = arrived.groupBy("station_id").agg(
-            hour_start(f"(min(epoch_hour) - {MAX_STEP_HOURS})").alias("earliest"),
-            hour_start(f"(max(epoch_hour) + {MAX_STEP_HOURS})").alias("latest"),
+            hour_start(f"min(epoch_hour) - {MAX_STEP_HOURS}").alias("earliest"),
+            hour_start(f"max(epoch_hour) + {MAX_STEP_HOURS}").alias("latest"),
         )
         nearby = table.read().join(reach, "station_id").where("last_hour >= earliest AND first_hour <= latest")
         with computed_once(nearby.select(*EPISODES.columns)) as touched:
             known = touched.selectExpr("station_id", "explode(epoch_hours) AS epoch_hour", "peak_value")
             # An episode starts where a stored one did or with a new hour.
-            starts = touched.select("epoch_hours").union(arrived.select(F.array("epoch_hour")))
-            months = table.partitions_of(starts)
+            months = table.partitions_of(touched.select("first_day").union(arrived.select(day_of_hour("epoch_hour"))))
             kept = without_keys(table.read(months), touched, EPISODES.key)
             table.replace(kept.unionByName(episodes_of(known.unionByName(arrived))), months)
 
