@@ -21,6 +21,7 @@ from skyledger.plans.datamart import build_datamart
 from skyledger.quality.constraints import verify_warehouse
 from skyledger.session import build_session
 from skyledger.sources.day_folders import DayFolders
+from skyledger.sources.delimited import Dialect
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.air_streams import stage_files
 from skyledger.streaming.runner import drain
@@ -124,7 +125,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     dates = DateRange(args.first or date.min, args.last or date.max)
     tables = warehouse.facts.between(dates), warehouse.stations.read(), warehouse.countries.read()
-    exports.export_slice(*tables, exports.Slice(args.countries, dates, args.kpis, args.sources), args.folder)
+    wanted = exports.Slice(args.countries, dates, args.kpis, args.sources)
+    exports.export_slice(*tables, wanted, args.folder, Dialect(args.delimiter, args.quote))
 
 
 def _fetch(spark: SparkSession, args: Namespace) -> None:
@@ -199,6 +201,8 @@ def _parser() -> ArgumentParser:
     add("compact", _compact, config)
     export = add("export", _export, config, first, last)
     export.add_argument("folder", help="new folder for the files")
+    export.add_argument("--delimiter", default=Dialect.delimiter)
+    export.add_argument("--quote", default=Dialect.quote)
     for option in ("--countries", "--kpis", "--sources"):
         export.add_argument(option, nargs="+", default=(), help="default: all")
     add("fetch", _fetch, config, dated).add_argument("subscriber")

@@ -3,17 +3,33 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
+from pyspark.sql import Column
+
 from skyledger.errors import ConfigurationError
 from skyledger.model import WEATHER, KpiMapping
 
 FIRST_DATE = date(2021, 2, 1)
 DATAMART_COUNTRY = "GM"
 
+YEAR_FILES = "year_files"
+DAY_FOLDERS = "day_folders"
+
+
+@dataclass(frozen=True)
+class Expectation:
+    """An aggregate over the named table, as SQL text or a column, that must or must not equal a number."""
+
+    table_name: str
+    check_name: str
+    measure: str | Column
+    value: int = 0
+    must_equal: bool = True
+
 
 @dataclass(frozen=True)
 class WeatherSource:
@@ -21,6 +37,7 @@ class WeatherSource:
 
     With ``local_copies`` set, the fixed-width files are mirrored to that folder and fetched only
     when they change. An empty ``inventory_id_prefix`` makes inventory ids equal station ids.
+    ``expectations`` concern 'year_files', 'stations', 'inventory' or 'countries'.
     """
 
     year_files: str
@@ -30,6 +47,10 @@ class WeatherSource:
     first_date: date = FIRST_DATE
     local_copies: str | None = None
     inventory_id_prefix: str = WEATHER
+    expectations: tuple[Expectation, ...] = ()
+
+    def __post_init__(self) -> None:
+        _check_subjects(self.expectations, [YEAR_FILES, *self.dimension_files])
 
     @property
     def dimension_files(self) -> dict[str, str]:
@@ -42,11 +63,18 @@ class WeatherSource:
 
 @dataclass(frozen=True)
 class AirSource:
-    """Where the air-quality source publishes one folder of ndjson files per day."""
+    """Where the air-quality source publishes one folder of ndjson files per day.
+
+    ``expectations`` concern 'day_folders' and are checked for each folder.
+    """
 
     day_folders: str
     first_date: date = FIRST_DATE
     file_pattern: str = "*.ndjson*"
+    expectations: tuple[Expectation, ...] = ()
+
+    def __post_init__(self) -> None:
+        _check_subjects(self.expectations, [DAY_FOLDERS])
 
 
 @dataclass(frozen=True)
@@ -91,8 +119,8 @@ def parse_settings(text: str) -> Settings:
     try:
         members = json.loads(text)
         sources = {
-            "weather": WeatherSource(**_with_first_date(members["weather"])),
-            "air": AirSource(**_with_first_date(members["air"])),
+            "weather": WeatherSource(**_typed(members["weather"])),
+            "air": AirSource(**_typed(members["air"])),
             "extra_sources": tuple(map(_extra_source, members.get("extra_sources", ()))),
         }
         return Settings(**(members | sources))
@@ -102,10 +130,17 @@ def parse_settings(text: str) -> Settings:
         raise ConfigurationError(f"invalid settings: {error}") from error
 
 
-def _with_first_date(members: dict[str, Any]) -> dict[str, Any]:
-    if "first_date" not in members:
-        return members
-    return members | {"first_date": date.fromisoformat(members["first_date"])}
+def _check_subjects(expectations: Sequence[Expectation], deliveries: Sequence[str]) -> None:
+    for expectation in expectations:
+        if expectation.table_name not in deliveries:
+            raise ConfigurationError(f"{expectation.check_name} must concern one of {', '.join(deliveries)}")
+
+
+def _typed(source: dict[str, Any]) -> dict[str, Any]:
+    return source | {
+        "first_date": date.fromisoformat(source.get("first_date", str(FIRST_DATE))),
+        "expectations": tuple(Expectation(**members) for members in source.get("expectations", ())),
+    }
 
 
 def _extra_source(members: dict[str, Any]) -> ExtraSource:

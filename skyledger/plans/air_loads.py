@@ -9,16 +9,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.config import FIRST_DATE, Settings
+from skyledger.config import DAY_FOLDERS, FIRST_DATE, Settings
 from skyledger.feeds import air
 from skyledger.feeds.rejects import Requirements, rejected
 from skyledger.functions.dates import DateRange
-from skyledger.functions.text import is_blank
 from skyledger.model import AIR, SERIES
 from skyledger.plans.progress import load_unfinished
 from skyledger.plans.run import Run, start_run
 from skyledger.quality.completeness import check_counts
-from skyledger.quality.expectations import complain, enforce, refuse_malformed
+from skyledger.quality.expectations import check_delivery, complain
 from skyledger.session import concurrently
 from skyledger.sources.day_folders import FILE, DayFolders, parse_lines, records_of, rejected_lines_of
 from skyledger.storage.warehouse import Warehouse
@@ -111,8 +110,8 @@ def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> None:
     records = records_of(records_and_rejects)
     concurrently(
         run.spark,
-        partial(check_counts, folders.lines(days), records_and_rejects, list(FILE), warehouse.strict),
-        partial(_check_records, records, warehouse.strict),
+        partial(check_counts, folders.lines(days), records_and_rejects, list(FILE), run.settings.strict),
+        partial(_check_records, run, records),
     )
     concurrently(
         run.spark,
@@ -122,11 +121,10 @@ def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> None:
     )
 
 
-def _check_records(records: DataFrame, strict: bool) -> None:
-    blanks = records.groupBy("folder_day").agg(F.count_if(is_blank("location")).alias("blank_locations"))
-    enforce(blanks.withColumn("passed", F.col("blank_locations") == 0), "key check", strict)
-    if strict:
-        refuse_malformed("day_folders", records, air.requirements())
+def _check_records(run: Run, records: DataFrame) -> None:
+    """A record's key is missing if its location or country is blank."""
+    configured = run.settings.air.expectations
+    check_delivery(DAY_FOLDERS, records, air.requirements(), run.settings.strict, configured, per=["folder_day"])
 
 
 def _store_stations_then_facts(run: Run, records: DataFrame) -> None:

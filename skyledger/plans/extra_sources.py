@@ -15,7 +15,7 @@ from skyledger.feeds.rejects import BAD_DATE, BAD_VALUE, MISSING_KEY, accepted,
 from skyledger.functions.text import is_blank
 from skyledger.model import DECIMAL
 from skyledger.plans.setup import add_mappings
-from skyledger.quality.expectations import refuse_malformed
+from skyledger.quality.expectations import check_delivery
 from skyledger.session import concurrently
 from skyledger.storage.warehouse import Warehouse
 
@@ -40,8 +40,7 @@ def load_feed(warehouse: Warehouse, source: ExtraSource, rows: DataFrame, run_da
         BAD_DATE: F.isnotnull("date_"),
         BAD_VALUE: F.isnotnull("value"),
     }
-    if warehouse.strict:
-        refuse_malformed(source.name, readings, requirements)
+    check_delivery(source.name, readings, requirements, warehouse.strict)
     rejects = rejected(readings, requirements).select("original", "reason")
     unit = "unit" if source.unit else None
     mapped = map_kpis(accepted(readings, requirements), warehouse.kpi_names.read(), source.name, "kpi", unit)

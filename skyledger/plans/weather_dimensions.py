@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.config import WeatherSource
 from skyledger.feeds import weather_dimensions as feed
 from skyledger.feeds.rejects import Requirements, rejected
-from skyledger.quality.expectations import enforce, evaluate, no_missing_key, refuse_malformed
+from skyledger.quality.expectations import check_delivery
 from skyledger.session import concurrently
 from skyledger.sources.fixed_width import COUNTRY_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT, Layout
 from skyledger.sources.releases import LocalCopies, read_releases
@@ -54,13 +54,13 @@ def read_dimensions(
         copies = LocalCopies(warehouse.spark, source.local_copies)
         copies.refresh(paths)
         paths = {name: copies.path(name) for name in names}
-    files = {name: _DIMENSIONS[name].layout.cut(read_releases(warehouse.spark, path)) for name, path in paths.items()}
-    checks = [no_missing_key(name, _DIMENSIONS[name].layout.key) for name in names]
-    enforce(evaluate(files, checks), "key check", warehouse.strict)
-    if warehouse.strict:
-        for name, fields in files.items():
-            refuse_malformed(name, fields, _DIMENSIONS[name].requirements())
-    return files
+
+    def read_checked(name: str) -> DataFrame:
+        fields = _DIMENSIONS[name].layout.cut(read_releases(warehouse.spark, paths[name]))
+        check_delivery(name, fields, _DIMENSIONS[name].requirements(), warehouse.strict, source.expectations)
+        return fields
+
+    return dict(zip(names, concurrently(warehouse.spark, *(partial(read_checked, name) for name in names))))
 
 
 def store_dimensions(warehouse: Warehouse, source: WeatherSource, files: dict[str, DataFrame]) -> None:

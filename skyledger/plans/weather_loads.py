@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.config import Settings
+from skyledger.config import YEAR_FILES, Settings
 from skyledger.feeds import weather
 from skyledger.feeds.rejects import rejected
 from skyledger.functions.dates import DateRange
@@ -19,7 +19,7 @@ from skyledger.plans.progress import load_unfinished
 from skyledger.plans.run import Run, start_run
 from skyledger.plans.weather_dimensions import read_dimensions, store_dimensions
 from skyledger.quality.completeness import check_counts
-from skyledger.quality.expectations import check_keys, refuse_malformed
+from skyledger.quality.expectations import check_delivery
 from skyledger.session import concurrently
 from skyledger.sources.year_files import YearFiles
 from skyledger.storage.warehouse import Warehouse
@@ -88,15 +88,19 @@ def quarantine_records(warehouse: Warehouse, records: DataFrame, dates: DateRang
 
 def _stage_increment(run: Run) -> DataFrame:
     files = YearFiles(run.spark, run.settings.weather.year_files)
-    records = run.stage("weather", files.records_since(_watermark_of(run), run.run_date))
-    _check_records(records, run.warehouse.strict)
+    watermark = _watermark_of(run)
+    years = range(min(watermark, run.run_date).year, run.run_date.year + 1)
+    records, _ = concurrently(
+        run.spark,
+        partial(run.stage, "weather", files.records_since(watermark, run.run_date)),
+        partial(check_counts, files.lines(years), files.records(years), ["file_year"], run.settings.strict),
+    )
+    _check_records(run, records)
     return records
 
 
-def _check_records(records: DataFrame, strict: bool) -> None:
-    check_keys("year_files", records, "id", strict)
-    if strict:
-        refuse_malformed("year_files", records, weather.requirements())
+def _check_records(run: Run, records: DataFrame) -> None:
+    check_delivery(YEAR_FILES, records, weather.requirements(), run.settings.strict, run.settings.weather.expectations)
 
 
 def _watermark_of(run: Run) -> date:
@@ -117,7 +121,7 @@ def _load_years(run: Run, files: YearFiles, dates: DateRange, years: Sequence[in
     records = run.stage("weather", files.records(years))
     concurrently(
         run.spark,
-        partial(check_counts, files.lines(years), records, ["file_year"], run.warehouse.strict),
-        partial(_check_records, records, run.warehouse.strict),
+        partial(check_counts, files.lines(years), records, ["file_year"], run.settings.strict),
+        partial(_check_records, run, records),
     )
     load_records(run.warehouse, records, dates, F.col("file_year"), weather.OLDEST_FILE_FIRST)

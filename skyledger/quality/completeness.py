@@ -18,8 +18,8 @@ def compare_counts(lines: DataFrame, staged: DataFrame, file: Sequence[str], hea
     return counts.selectExpr("*", "n_lines - n_staged AS n_missing", "n_lines = n_staged AS file_complete")
 
 
-def check_counts(lines: DataFrame, staged: DataFrame, file: Sequence[str], strict: bool) -> bool:
-    return enforce(compare_counts(lines, staged, file), "completeness check", strict, passed="file_complete")
+def check_counts(lines: DataFrame, staged: DataFrame, file: Sequence[str], strict: bool) -> None:
+    enforce(compare_counts(lines, staged, file), "completeness check", strict, passed="file_complete")
 
 
 def folder_totals(counts: DataFrame, folder: str) -> DataFrame:

@@ -1,16 +1,16 @@
-"""Expectations: aggregates of a table that must, or must not, equal a given number."""
+"""Evaluating expectations, and acting on the ones that fail."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.config import Expectation
 from skyledger.errors import DataQualityError
-from skyledger.feeds.rejects import Requirements, rejected
+from skyledger.feeds.rejects import MISSING_KEY, Requirements
 from skyledger.functions.text import is_blank
 from skyledger.operators.frames import union_all
 from skyledger.storage.warehouse import Warehouse
@@ -20,70 +20,58 @@ _log = logging.getLogger(__name__)
 _FAILURES_IN_MESSAGE = 25
 
 
-@dataclass(frozen=True)
-class Expectation:
-    """``measure`` is an aggregate over the named table, as a column or as SQL text."""
-
-    table_name: str
-    check_name: str
-    measure: Column | str
-    value: int = 0
-    must_equal: bool = True
-
-    def outcome(self) -> Column:
-        observed = (F.expr(self.measure) if isinstance(self.measure, str) else self.measure).cast("bigint")
-        return F.struct(
-            F.lit(self.table_name).alias("table_name"),
-            F.lit(self.check_name).alias("check_name"),
-            observed.alias("observed"),
-            F.lit(self.must_equal).alias("must_equal"),
-            (observed.eqNullSafe(self.value) == self.must_equal).alias("passed"),
-        )
-
-
 def no_missing_key(table_name: str, key: str) -> Expectation:
-    return Expectation(table_name, "missing_key", F.count_if(is_blank(key)))
+    return Expectation(table_name, MISSING_KEY, F.count_if(is_blank(key)))
 
 
 def not_empty(table_name: str) -> Expectation:
     return Expectation(table_name, "row_count", "count(*)", must_equal=False)
 
 
-def evaluate(tables: Mapping[str, DataFrame], expectations: Sequence[Expectation]) -> DataFrame:
-    """One row per expectation. All expectations on a table share one pass over it."""
+def evaluate(
+    tables: Mapping[str, DataFrame], expectations: Sequence[Expectation], per: Sequence[str] = ()
+) -> DataFrame:
+    """One row per expectation and value of the ``per`` columns. A table is read once for all of its own."""
     outcomes: dict[str, list[Column]] = {}
     for expectation in expectations:
-        outcomes.setdefault(expectation.table_name, []).append(expectation.outcome())
+        outcomes.setdefault(expectation.table_name, []).append(_outcome(expectation))
     return union_all(
-        tables[name].agg(F.array(*columns).alias("outcomes")).select(F.inline("outcomes"))
+        tables[name].groupBy(*per).agg(F.array(*columns).alias("outcomes")).select(*per, F.inline("outcomes"))
         for name, columns in outcomes.items()
     )
 
 
-def enforce(report: DataFrame, subject: str, strict: bool, passed: str = "passed") -> bool:
-    """Whether every row of a report passed. Failures raise in strict mode and are logged otherwise."""
+def enforce(report: DataFrame, subject: str, strict: bool, passed: str = "passed") -> None:
+    """Complain about the rows of a report that did not pass."""
     failures = report.where(~F.col(passed)).drop(passed).take(_FAILURES_IN_MESSAGE)
     if failures:
         details = "; ".join(", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in failures)
         complain(f"{subject} failed: {details}", strict)
-    return not failures
 
 
 def complain(message: str, strict: bool) -> None:
+    """Raise in strict mode, and log a warning otherwise."""
     if strict:
         raise DataQualityError(message)
     _log.warning(message)
 
 
-def check_keys(name: str, rows: DataFrame, key: str, strict: bool) -> bool:
-    """The check that precedes every load: no row may have a blank key."""
-    return enforce(evaluate({name: rows}, [no_missing_key(name, key)]), "key check", strict)
+def check_delivery(
+    name: str,
+    rows: DataFrame,
+    requirements: Requirements,
+    strict: bool,
+    configured: Sequence[Expectation] = (),
+    per: Sequence[str] = (),
+) -> None:
+    """The check that precedes every load: no blank keys, and what is ``configured`` for this delivery.
 
-
-def refuse_malformed(name: str, rows: DataFrame, requirements: Requirements) -> None:
-    """Raise if any row fails a requirement, where a lenient load would quarantine it."""
-    counts = rejected(rows, requirements).groupBy("reason").agg(F.count("*").alias("n_rows"))
-    enforce(counts.withColumn("passed", F.lit(False)), f"format check of {name}", strict=True)
+    Strict mode also refuses the malformed rows that would otherwise go to quarantine.
+    """
+    reasons = requirements if strict else [MISSING_KEY]
+    expectations = [Expectation(name, reason, F.count_if(~requirements[reason])) for reason in reasons]
+    expectations += [expectation for expectation in configured if expectation.table_name == name]
+    enforce(evaluate({name: rows}, expectations, per), "delivery check", strict)
 
 
 def run_gate(warehouse: Warehouse, tables: Mapping[str, DataFrame], expectations: Sequence[Expectation]) -> DataFrame:
@@ -91,3 +79,15 @@ def run_gate(warehouse: Warehouse, tables: Mapping[str, DataFrame], expectations
     report = warehouse.publish("quality_report", evaluate(tables, expectations))
     enforce(report, "quality gate", warehouse.strict)
     return report
+
+
+def _outcome(expectation: Expectation) -> Column:
+    measure = expectation.measure
+    observed = (F.expr(measure) if isinstance(measure, str) else measure).cast("bigint")
+    return F.struct(
+        F.lit(expectation.table_name).alias("table_name"),
+        F.lit(expectation.check_name).alias("check_name"),
+        observed.alias("observed"),
+        F.lit(expectation.must_equal).alias("must_equal"),
+        (observed.eqNullSafe(expectation.value) == expectation.must_equal).alias("passed"),
+    )

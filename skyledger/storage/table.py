@@ -179,14 +179,16 @@ class Table:
 
     def _writer(self, rows: DataFrame, rebalance: bool) -> DataFrameWriter:
         rows = rows.selectExpr(*map(self._checked, self.spec.columns))
-        partitioning = self.spec.partitioning
+        folders, clusters = [], []
+        if partitioning := self.spec.partitioning:
+            rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+            folders, clusters = [partitioning.column], [partitioning.cluster_by]
         if rebalance:
             # Unlike repartition, this splits a large cluster over many tasks and merges small ones.
-            rows = rows.hint("rebalance", partitioning.cluster_by) if partitioning else rows.hint("rebalance")
-        if partitioning is None:
-            return (rows.sortWithinPartitions(*self.spec.sort_by) if self.spec.sort_by else rows).write
-        rows = rows.withColumn(partitioning.column, F.expr(partitioning.expression))
-        return rows.sortWithinPartitions(partitioning.column, *self.spec.sort_by).write.partitionBy(partitioning.column)
+            rows = rows.hint("rebalance", *clusters)
+        if self.spec.sort_by:
+            rows = rows.sortWithinPartitions(*folders, *self.spec.sort_by)
+        return rows.write.partitionBy(folders)
 
     def _checked(self, column: str) -> str:
         """The column in its declared type; a broken constraint fails the write before it commits."""

@@ -49,7 +49,7 @@ def test_daily_run_turns_yesterdays_folder_into_stations_and_means(spark, source
     )
     sources.write(f"air/{DAY}/index.html", "<html>")
     sources.write(f"air/{RUN_DATE}/still-growing.ndjson", air_line("2021-02-02T00", 1))
-    with pytest.raises(DataQualityError, match="blank_locations=1"):
+    with pytest.raises(DataQualityError, match="folder_day=2021-02-01, .*check_name=missing_key, observed=1"):
         air_loads.daily_run(spark, sources.settings(strict=True), RUN_DATE)
     assert warehouse.stations.read().isEmpty()
 

@@ -89,11 +89,11 @@ def test_a_repeated_key_fails_the_verification(spark, sources, warehouse):
 def test_single_commands_work_on_one_warehouse(spark, config, warehouse, tmp_path, capsys):
     for command in ("setup", "backfill", "weather", "air", "catch-up"):
         assert main([command, *config, "--run-date", str(RUN_DATE)]) == 0
-    export = ["export", str(tmp_path / "slice"), "--countries", "GM", "--from", "2021-02-01"]
+    export = ["export", str(tmp_path / "slice"), "--countries", "GM", "--from", "2021-02-01", "--delimiter", ";"]
     for command in (["verify"], ["compact"], ["datamart"], ["fetch", "lab"], export):
         assert main([*command, *config]) == 0
     (exported,) = (tmp_path / "slice").glob("part-*")
-    assert exported.read_text().splitlines()[1].endswith("|Germany")
+    assert exported.read_text().splitlines()[1].endswith(";Germany")
 
     capsys.readouterr()
     main(["sql", "SELECT concat(count(*), ' facts') FROM climate_facts JOIN stations USING (station_id)", *config])
@@ -126,6 +126,21 @@ def test_invalid_settings_are_reported(spark, tmp_path, text):
     assert main(["setup", "--config", str(tmp_path / "settings.json")]) == 1
 
 
+def test_a_configured_expectation_stops_a_strict_load(spark, sources, warehouse, caplog):
+    members = asdict(sources.settings(strict=True))
+    members["air"]["expectations"] = [{"table_name": "day_folders", "check_name": "tiny", "measure": "count(*) < 10"}]
+    path = sources.write("strict.json", json.dumps(members, default=str))
+    assert main(["air", "--config", str(path), "--run-date", str(RUN_DATE)]) == 1
+    assert "check_name=tiny" in caplog.text and warehouse.facts.read().isEmpty()
+    with pytest.raises(ConfigurationError, match="tiny must concern"):
+        parse_settings(path.read_text().replace('"table_name": "day_folders"', '"table_name": "stations"'))
+
+
+def test_the_example_settings_are_valid():
+    settings = parse_settings((Path(__file__).parents[1] / "examples" / "settings.json").read_text(encoding="utf-8"))
+    assert settings.extra_sources[0].mappings[0].source == "buoys"
+
+
 def test_setup_completes_the_lookup_and_keeps_stored_rows(spark, data_dir):
     snapshot = str(data_dir / "sf0.001")
     stored = rows_of(Snapshot(spark, snapshot)["kpi_names"])

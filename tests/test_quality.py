@@ -2,10 +2,11 @@ from __future__ import annotations
 
 import pytest
 
+from skyledger.config import Expectation
 from skyledger.errors import DataQualityError
 from skyledger.quality.completeness import compare_counts
 from skyledger.quality.constraints import check_widths, constraint_report, verify_warehouse
-from skyledger.quality.expectations import Expectation, evaluate, no_missing_key, not_empty, run_gate
+from skyledger.quality.expectations import evaluate, no_missing_key, not_empty, run_gate
 from tests.builders import fact, facts_frame, frame, rows_of
 
 

@@ -143,10 +143,10 @@ def test_daily_run_quarantines_bad_records_or_stops_in_strict_mode(spark, source
 
 def test_strict_mode_refuses_malformed_numbers(spark, sources, strict_warehouse):
     sources.write("years/2021.csv.gz", record("20210210", "T"))
-    with pytest.raises(DataQualityError, match="year_files failed: reason=bad_value, n_rows=1"):
+    with pytest.raises(DataQualityError, match="table_name=year_files, check_name=bad_value, observed=1"):
         weather_loads.backfill(spark, sources.settings(strict=True), RUN_DATE)
     sources.write("stations.txt", BERLIN)
-    with pytest.raises(DataQualityError, match="stations failed: reason=bad_value"):
+    with pytest.raises(DataQualityError, match="table_name=stations, check_name=bad_value, observed=1"):
         load_dimension(strict_warehouse, sources.settings().weather, "stations")
 
 
@@ -176,10 +176,11 @@ def test_backfill_resumes_after_the_last_finished_year(spark, sources, warehouse
     assert weather_loads.backfill(*arguments, first_date=date(2022, 1, 1), again=True) == [2022]
 
 
-def test_a_quote_that_swallows_lines_fails_the_completeness_check(spark, sources):
+@pytest.mark.parametrize("job", [weather_loads.backfill, weather_loads.daily_run])
+def test_a_quote_that_swallows_lines_fails_the_completeness_check(spark, sources, job):
     sources.write("years/2021.csv.gz", record("20210101", 1, rest='",,,'), record("20210102", 2, rest='",,,'))
     with pytest.raises(DataQualityError, match="n_lines=2, n_staged=1"):
-        weather_loads.backfill(spark, sources.settings(strict=True), RUN_DATE)
+        job(spark, sources.settings(strict=True), RUN_DATE)
 
 
 def test_landing_a_year_again_replaces_only_that_year(spark, sources, warehouse, tmp_path):
