@@ -19,7 +19,8 @@ from skyledger.plans.run import Run, start_run
 from skyledger.quality.completeness import check_counts
 from skyledger.quality.expectations import check_delivery, complain
 from skyledger.session import concurrently
-from skyledger.sources.day_folders import FILE, DayFolders, parse_lines, records_of, rejected_lines_of
+from skyledger.sources.day_folders import FILE, DayFolders
+from skyledger.sources.ndjson import parse_lines, records_of, rejected_lines_of
 from skyledger.storage.warehouse import Warehouse
 
 DAYS_PER_BATCH = 31

@@ -16,10 +16,11 @@ from skyledger.plans.air_loads import quarantine_lines
 from skyledger.quality.completeness import check_counts, compare_counts, folder_totals
 from skyledger.quality.expectations import enforce
 from skyledger.session import concurrently
-from skyledger.sources import day_folders, year_files
-from skyledger.sources.day_folders import DayFolders, parse_lines, records_of
+from skyledger.sources import ndjson, year_files
+from skyledger.sources.day_folders import FILE, DayFolders
 from skyledger.sources.delimited import FULLY_QUOTED, PIPE_DELIMITED, Dialect, read_delimited, write_delimited
 from skyledger.sources.fixed_width import Layout
+from skyledger.sources.ndjson import parse_lines, records_of
 from skyledger.sources.year_files import YearFiles
 from skyledger.storage.files import below
 from skyledger.storage.scratch import computed_once
@@ -30,7 +31,7 @@ APPEND = "append"
 TRUNCATE = "truncate"
 
 WEATHER_STAGING = TableSpec("staging/weather", year_files.COLUMNS, partitioning=by_column("file_year", "int"))
-AIR_STAGING = TableSpec("staging/air", day_folders.COLUMNS, partitioning=by_column("folder_day", "date"))
+AIR_STAGING = TableSpec("staging/air", ndjson.COLUMNS, partitioning=by_column("folder_day", "date"))
 
 
 def reformat_fixed_width(
@@ -56,10 +57,10 @@ def flatten_air_files(
     """
     folder = below(warehouse.root, "delimited/air")
     with computed_once(parse_lines(folders.lines(days))) as parsed:
-        write_delimited(records_of(parsed), folder, dialect, list(day_folders.FILE), mode="overwrite")
+        write_delimited(records_of(parsed), folder, dialect, list(FILE), mode="overwrite")
         quarantine_lines(warehouse, parsed)
-    records = read_delimited(warehouse.spark, folder, day_folders.COLUMNS, dialect)
-    return records.fillna({"file_name": ""}).select(*day_folders.COLUMNS)
+    records = read_delimited(warehouse.spark, folder, ndjson.COLUMNS, dialect)
+    return records.fillna({"file_name": ""}).select(*ndjson.COLUMNS)
 
 
 def stage_air_files(warehouse: Warehouse, folders: DayFolders, days: Sequence[date], header: bool = False) -> DataFrame:
@@ -70,7 +71,7 @@ def stage_air_files(warehouse: Warehouse, folders: DayFolders, days: Sequence[da
     """
     table = warehouse.table(AIR_STAGING)
     table.overwrite(records_of(parse_lines(folders.lines(days))), days, rebalance=False)
-    counts = compare_counts(folders.lines(days), table.read(days), list(day_folders.FILE), header)
+    counts = compare_counts(folders.lines(days), table.read(days), list(FILE), header)
     counts = warehouse.publish("completeness_report", counts)
     totals = folder_totals(counts, "folder_day")
     enforce(totals, "completeness check", warehouse.strict, passed="folder_complete")

@@ -9,10 +9,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+# Results do not depend on these, and any of them can be set differently with spark-submit.
+_PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins against tables that grow carry no hint: adaptive execution broadcasts a side whose
-    # measured size allows it, and otherwise splits the partitions of hot keys.
+    # Joins against tables that grow carry no broadcast hint: adaptive execution broadcasts a side
+    # whose measured size allows it, and otherwise splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,15 +24,18 @@ SESSION_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "2m",
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.files.maxPartitionBytes": "32m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` to spark-submit on a cluster."""
-    builder = SparkSession.builder.appName("skyledger").config(map={**SESSION_SETTINGS, **(overrides or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("skyledger").config(map={**_STARTUP_SETTINGS, **(overrides or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in _PREFERRED_SETTINGS.items():
+        if not chosen.contains(name) and name not in (overrides or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

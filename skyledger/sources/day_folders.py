@@ -6,7 +6,6 @@ Gzip cannot be split, so a large file may also be a subfolder ``file_name=<name>
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,47 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange
-from skyledger.operators.frames import empty_frame, text_columns
+from skyledger.operators.frames import empty_frame
 from skyledger.storage.files import Files
 
-# The fifteen staging fields, each with the JSON member that it comes from.
-MEMBERS = {
-    "date_utc": "date.utc",
-    "date_local": "date.local",
-    "parameter": "parameter",
-    "value": "value",
-    "unit": "unit",
-    "location": "location",
-    "city": "city",
-    "country": "country",
-    "latitude": "coordinates.latitude",
-    "longitude": "coordinates.longitude",
-    "source_name": "sourceName",
-    "source_type": "sourceType",
-    "mobile": "mobile",
-    "averaging_unit": "averagingPeriod.unit",
-    "averaging_value": "averagingPeriod.value",
-}
-FIELDS = tuple(MEMBERS)
 FILE = {"folder_day": "date", "file_name": "string"}
-COLUMNS = {**FILE, **text_columns(FIELDS)}
-
-_RECORD_SCHEMA = """
-    date struct<utc string, local string>,
-    parameter string, value string, unit string, location string, city string, country string,
-    coordinates struct<latitude string, longitude string>,
-    sourceName string, sourceType string, mobile string,
-    averagingPeriod struct<unit string, value string>
-"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_NUMERIC_MEMBER = r'"(?<=[a-z]")[ \t\r]*:[ \t\r]*(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=[ \t\r]*[,}])'
-# A member's number that the parser might not write back as it came, such as 1e-05 or 27.90.
-_PLAIN_NUMBER = r"0|-?[1-9]\d*+|-?(?!0\.000)\d{1,7}+\.(?:0|\d{1,8}+(?<!0))"
-_UNUSUAL_NUMBER = rf':(?<=[" \t\r]:)[ \t\r]*+(?=[-\d])(?!(?:{_PLAIN_NUMBER})[ \t\r,}}])'
-_END_MARK = uuid.uuid4().hex
+
 _DAY_FOLDER = re.compile(r"\d{4}-\d\d-\d\d")
 _PARTS_PREFIX = "file_name="
-_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DayFolders:
@@ -102,59 +68,20 @@ class DayFolders:
         draft.remove()
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Flatten each line to the fifteen text fields; ``rejected_line`` holds one that is no JSON object.
-
-    Spark's parser stops after the first value and respells numbers. So the line is parsed inside
-    an array that ends with a mark, which is only reached if the line is exactly one value, and
-    unusual numbers are quoted beforehand, which keeps their text.
-    """
-    line = F.col("line")
-    quoted = F.when(line.rlike(_UNUSUAL_NUMBER), F.regexp_replace(line, _NUMERIC_MEMBER, '":"$1"')).otherwise(line)
-    framed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"end_mark":"{_END_MARK}"}}]}}'))
-    parsed = lines.withColumn("framed", framed).withColumn("parsed", _parse_frame(f"{_RECORD_SCHEMA}, end_mark string"))
-    is_one_object = F.expr(f"get(parsed.items, 0) IS NOT NULL AND get(parsed.items, 1).end_mark <=> '{_END_MARK}'")
-    # A member of an unexpected type is a fault too; skipping all members tells it from bad syntax.
-    is_valid = F.col("parsed.fault").isNull() | _parse_frame("end_mark string")["fault"].isNull()
-    record = F.when(is_one_object & is_valid, F.expr("get(parsed.items, 0)"))
-    # Later filters stop at a generator. Pushed further down, each would parse the line again.
-    records = parsed.withColumn("record", F.explode(F.array(record)))
-    return records.selectExpr(
-        *FILE,
-        *(f"record.{member} AS {name}" for name, member in MEMBERS.items()),
-        "if(record IS NULL, line, NULL) AS rejected_line",
+def _with_file(text: DataFrame) -> DataFrame:
+    """Take day and name from a path that ends in ``<day>/<name>`` or ``<day>/file_name=<name>/<part>``."""
+    last, second, third = (
+        F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1) for from_end in (1, 2, 3)
     )
-
-
-def records_of(parsed: DataFrame) -> DataFrame:
-    return parsed.where("rejected_line IS NULL").drop("rejected_line")
-
-
-def rejected_lines_of(parsed: DataFrame) -> DataFrame:
-    return parsed.where("rejected_line IS NOT NULL").selectExpr(
-        *FILE, "rejected_line AS line", "'not_a_json_object' AS reason"
+    is_part = second.startswith(_PARTS_PREFIX)
+    # The path is a URI, and Spark has also escaped the value in a folder name.
+    folder_value = _unescaped(_unescaped(F.substring_index(second, "=", -1)))
+    return text.select(
+        F.when(is_part, third).otherwise(second).cast("date").alias("folder_day"),
+        F.when(~is_part, _unescaped(last)).otherwise(F.replace(folder_value, F.lit(_EMPTY_VALUE))).alias("file_name"),
+        F.col("value").alias("line"),
     )
 
 
-def _parse_frame(members: str) -> Column:
-    return F.from_json("framed", f"items array<struct<{members}>>, fault string", _STRICT_JSON)
-
-
-def _with_file(text: DataFrame) -> DataFrame:
-    def step(from_end: int) -> str:
-        return f"substring_index(substring_index(_metadata.file_path, '/', -{from_end}), '/', 1)"
-
-    def decoded(escaped: str) -> str:
-        return f"if(contains({escaped}, '%'), url_decode(replace({escaped}, '+', '%2B')), {escaped})"
-
-    in_parts = f"startswith({step(2)}, '{_PARTS_PREFIX}')"
-    located = text.selectExpr(
-        f"date(if({in_parts}, {step(3)}, {step(2)})) AS folder_day",
-        f"{in_parts} AS in_parts",
-        f"{decoded(f'if({in_parts}, {step(2)}, {step(1)})')} AS name",
-        "value AS line",
-    )
-    folder_value = decoded(f"substr(name, {len(_PARTS_PREFIX) + 1})")
-    return located.selectExpr(
-        "folder_day", f"if(in_parts, replace({folder_value}, '{_EMPTY_FOLDER_VALUE}'), name) AS file_name", "line"
-    )
+def _unescaped(text: Column) -> Column:
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)

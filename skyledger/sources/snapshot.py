@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.model import STAR_SCHEMA
 from skyledger.operators.frames import ddl
-from skyledger.sources import day_folders, year_files
+from skyledger.sources import day_folders, ndjson, year_files
 from skyledger.storage.warehouse import Warehouse
 
 # The run date that queries on a snapshot assume unless they are given another.
@@ -20,7 +20,7 @@ _RELEASE_LINES = {"line_id": "bigint", "modified_at": "timestamp_ntz", "line": "
 TABLES = {
     **{spec.name: spec.columns for spec in STAR_SCHEMA},
     "weather_raw": {**year_files.COLUMNS, "published_on": "date"},
-    "air_raw": day_folders.COLUMNS,
+    "air_raw": ndjson.COLUMNS,
     "air_lines": {"line_id": "bigint", **day_folders.FILE, "line": "string"},
     "station_lines": _RELEASE_LINES,
     "inventory_lines": _RELEASE_LINES,

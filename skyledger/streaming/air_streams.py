@@ -12,8 +12,8 @@ from skyledger.feeds.air import DELIVERY_ORDER, with_epoch_hour
 from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, TableSpec, by_column, by_month, by_year
 from skyledger.operators.frames import text_columns
 from skyledger.operators.keys import aggregate_sorted, first_per_key
-from skyledger.sources import day_folders
-from skyledger.sources.day_folders import parse_lines, records_of, rejected_lines_of
+from skyledger.sources import ndjson
+from skyledger.sources.ndjson import parse_lines, records_of, rejected_lines_of
 from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
@@ -21,7 +21,7 @@ from skyledger.streaming.runner import for_each_batch
 
 _READING = {**text_columns((*SERIES, "date_utc")), "value": DECIMAL, "folder_day": "date"}
 
-STAGED_RECORDS = TableSpec("staging/air_stream", day_folders.COLUMNS, partitioning=by_column("folder_day", "date"))
+STAGED_RECORDS = TableSpec("staging/air_stream", ndjson.COLUMNS, partitioning=by_column("folder_day", "date"))
 DAILY_MEANS = TableSpec(
     "running_daily_means",
     {

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from skyledger.model import MICROGRAMS, STANDARD_MAPPINGS
-from skyledger.sources.day_folders import MEMBERS
+from skyledger.sources.ndjson import MEMBERS
 from skyledger.sources.snapshot import TABLES
 
 _ARROW_TYPES = {

@@ -12,8 +12,9 @@ from skyledger.errors import DataQualityError
 from skyledger.functions.dates import DateRange
 from skyledger.model import MICROGRAMS, STANDARD_MAPPINGS, TableSpec
 from skyledger.plans import air_loads, setup, staging
-from skyledger.sources.day_folders import FIELDS, DayFolders
+from skyledger.sources.day_folders import DayFolders
 from skyledger.sources.delimited import Dialect
+from skyledger.sources.ndjson import FIELDS
 from skyledger.storage.table import DailyTable
 from tests.builders import ALPHA, Sources, air_line, rows_of, stopping_at
 

@@ -12,7 +12,7 @@ from skyledger.feeds import air
 from skyledger.functions.dates import DateRange
 from skyledger.operators.frames import broadcast_if_small
 from skyledger.plans.datamart import in_country, monthly_figures
-from skyledger.sources.day_folders import parse_lines, records_of
+from skyledger.sources.ndjson import parse_lines, records_of
 from skyledger.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from tests.builders import fact, facts_frame
 

@@ -10,9 +10,10 @@ from random import Random
 import pytest
 
 from skyledger.operators.frames import text_columns
-from skyledger.sources.day_folders import DayFolders, parse_lines, records_of, rejected_lines_of
+from skyledger.sources.day_folders import DayFolders
 from skyledger.sources.delimited import Dialect, read_delimited, write_delimited
 from skyledger.sources.fixed_width import STATION_LAYOUT, Layout
+from skyledger.sources.ndjson import parse_lines, records_of, rejected_lines_of
 from skyledger.sources.releases import LocalCopies, read_releases
 from skyledger.sources.year_files import YearFiles
 from tests.builders import BERLIN, Sources, data_files, frame, rows_of, station_line
