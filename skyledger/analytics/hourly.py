@@ -18,6 +18,7 @@ from skyledger.operators.runs import label_runs
 
 
 def daily_statistics(readings: DataFrame) -> DataFrame:
+    """Count, extremes, exact median and mean per series and day. Repeats and error codes count."""
     figures = aggregate_with_median(
         readings.select(*FACT_KEY, "value"),
         FACT_KEY,

@@ -9,6 +9,7 @@ from skyledger.functions.dates import month_start
 from skyledger.functions.geo import degree_cell, distance_km_to, is_located
 from skyledger.functions.measures import double_mean, has_value, is_kpi, is_plausible_temperature
 from skyledger.model import KPI, SERIES
+from skyledger.operators.frames import broadcast_if_few
 
 _CELL = ("cell_lat", "cell_lon")
 _SIDES = ((1, 0), (-1, 0), (0, 1), (0, -1))
@@ -26,7 +27,7 @@ def surroundings(
     closest = F.min(F.struct("distance_km", "station_id", "data_value"))
     return (
         facts.where(has_value())
-        .join(nearby, "station_id")
+        .join(broadcast_if_few(nearby), "station_id")
         .groupBy("date_", *KPI)
         .agg(
             F.count("*").alias("n_stations"),

@@ -27,6 +27,7 @@ WIDE_COLUMNS = {
 
 
 def monthly_summary(facts: DataFrame) -> DataFrame:
+    """Per series and month, the number of facts and of values, and the values' mean, extremes and total."""
     return facts.groupBy(*SERIES, month_start("date_").alias("month")).agg(
         F.count("*").alias("n_facts"),
         F.count("data_value").alias("n_values"),

@@ -46,10 +46,12 @@ def is_hourly() -> Column:
 
 
 def station_requirements() -> Requirements:
+    """To vouch for a station, a record needs a location, a country and a real day."""
     return {MISSING_KEY: has_station(), BAD_DATE: has_iso_day("date_utc")}
 
 
 def requirements() -> Requirements:
+    """To be a measurement, it also needs a numeric value."""
     return {**station_requirements(), BAD_VALUE: is_number("value")}
 
 

@@ -22,6 +22,7 @@ _YEAR = r"^\d{4}\z"
 
 
 def station_requirements() -> Requirements:
+    """A station needs an id and three numbers, whose ranges are left to the audits."""
     return {
         MISSING_KEY: ~is_blank("id"),
         BAD_VALUE: is_number("latitude") & is_number("longitude") & is_number("elevation"),
@@ -29,6 +30,7 @@ def station_requirements() -> Requirements:
 
 
 def inventory_requirements() -> Requirements:
+    """An entry needs an id and two years of four digits, in any order."""
     return {
         MISSING_KEY: ~is_blank("id"),
         BAD_VALUE: F.col("from_year").rlike(_YEAR) & F.col("until_year").rlike(_YEAR),
@@ -67,6 +69,7 @@ def inventory(fields: DataFrame, kpi_names: DataFrame, id_prefix: str = WEATHER)
 
 
 def countries(fields: DataFrame) -> DataFrame:
+    """Within a release, the name that sorts first wins."""
     entries = accepted(fields, country_requirements())
     first = first_per_key(entries, ["country_id"], ["modified_at", "country"], ["country"])
     return first.withColumn("source", F.lit(WEATHER))

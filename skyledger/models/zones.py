@@ -18,6 +18,8 @@ _MAX_ITERATIONS = 100
 
 
 class Zones(NamedTuple):
+    """The zone of each station, and the size and mean profile of each zone."""
+
     stations: DataFrame
     profiles: DataFrame
 

@@ -1,4 +1,4 @@
-"""Building and combining frames."""
+"""Building and combining frames, and deciding which of them to broadcast."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BROADCAST_LIMIT_BYTES = 2 << 20
+# The most that may be broadcast: as compressed files, and as measured rows in memory.
+_FILE_BYTES_LIMIT = 2 << 20
+_ROW_BYTES_LIMIT = 64 << 20
+_BYTES_PER_FIELD = 16
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -38,7 +41,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind a frame are small enough for it to be broadcast. This starts no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _BROADCAST_LIMIT_BYTES
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _FILE_BYTES_LIMIT
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -46,6 +49,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether rows picked from a large table are few enough to be broadcast, which takes a job to measure.
+
+    Spark would find that out too, but only after it has shuffled the other side of the join.
+    """
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in rows.columns))
+    size = rows.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(rows.columns))).first()[0]
+    return (size or 0) <= _ROW_BYTES_LIMIT
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if are_few(rows) else rows
+
+
 def never_broadcast(measurements: DataFrame) -> DataFrame:
     """Measurements compress to a byte or two per row, so their file size would mislead Spark."""
     return measurements.hint("merge")

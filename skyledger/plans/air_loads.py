@@ -74,6 +74,7 @@ def load_stations(warehouse: Warehouse, records: DataFrame, first_date: date = F
 
 
 def load_countries(warehouse: Warehouse, records: DataFrame, first_date: date = FIRST_DATE) -> None:
+    """Add the country codes of staged records that are new for the air source."""
     warehouse.countries.insert_new(air.countries(records, first_date))
 
 

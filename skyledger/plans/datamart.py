@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import month_start
 from skyledger.functions.measures import double_mean
+from skyledger.operators.frames import are_few
 from skyledger.storage.table import Table
 
 # What the datamart shows for a month without any temperature, and without any precipitation.
@@ -14,8 +15,8 @@ NO_TEMPERATURE = -9999.0
 NO_PRECIPITATION = 0.0
 
 
-def in_country(rows: DataFrame, stations: DataFrame, country: str) -> DataFrame:
-    return rows.join(stations.where(F.col("country_id") == country), "station_id", "left_semi")
+def station_ids_in(stations: DataFrame, country: str) -> DataFrame:
+    return stations.where(F.col("country_id") == country).select("station_id")
 
 
 def monthly_figures(facts: DataFrame) -> DataFrame:
@@ -33,13 +34,21 @@ def monthly_figures(facts: DataFrame) -> DataFrame:
     )
 
 
+def country_figures(facts: DataFrame, stations: DataFrame, country: str) -> DataFrame:
+    """The monthly figures of one country, for which the facts are never shuffled one by one.
+
+    If its stations can be broadcast, other facts are dropped at once. Otherwise all are condensed first.
+    """
+    members = station_ids_in(stations, country)
+    if are_few(members):
+        return monthly_figures(facts.join(F.broadcast(members), "station_id", "left_semi"))
+    return monthly_figures(facts).join(members, "station_id", "left_semi")
+
+
 def build_datamart(
     target: Table, facts: DataFrame, stations: DataFrame, country: str, keep_existing: bool = False
 ) -> DataFrame:
-    """Replace the datamart, unless one exists and is to be kept, and return it as stored.
-
-    Other countries' facts are dropped before the aggregation, not after it.
-    """
+    """Replace the datamart, unless one exists and is to be kept, and return it as stored."""
     if not (keep_existing and target.exists()):
-        target.replace(monthly_figures(in_country(facts, stations, country)))
+        target.replace(country_figures(facts, stations, country))
     return target.read()

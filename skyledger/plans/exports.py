@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange
 from skyledger.model import COUNTRIES, FACTS, TableSpec, by_column
-from skyledger.operators.frames import broadcast_if_small
+from skyledger.operators.frames import broadcast_if_few, broadcast_if_small
 from skyledger.sources.delimited import PIPE_DELIMITED, Dialect, read_delimited, write_delimited
 from skyledger.storage.warehouse import Warehouse
 
@@ -36,7 +36,7 @@ def select_slice(facts: DataFrame, stations: DataFrame, countries: DataFrame, wa
         .join(broadcast_if_small(countries), list(COUNTRIES.key), "left")
         .select("station_id", *_STATION_DETAILS)
     )
-    chosen = facts.where(wanted.dates.covers("date_")).join(details, "station_id")
+    chosen = facts.where(wanted.dates.covers("date_")).join(broadcast_if_few(details), "station_id")
     return chosen.select(*FACTS.columns, *_STATION_DETAILS)
 
 

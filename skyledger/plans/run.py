@@ -16,6 +16,8 @@ from skyledger.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Run:
+    """A job's settings, warehouse and private staging folder, as ``start_run`` provides them."""
+
     spark: SparkSession
     settings: Settings
     run_date: date

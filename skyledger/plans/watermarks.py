@@ -16,6 +16,8 @@ _RECENT_YEARS = 2
 
 
 class Watermark(NamedTuple):
+    """A source's latest stored date, if any, and the first date that it still has to load."""
+
     source: str
     latest_date: date | None
     watermark: date

@@ -19,6 +19,7 @@ def compare_counts(lines: DataFrame, staged: DataFrame, file: Sequence[str], hea
 
 
 def check_counts(lines: DataFrame, staged: DataFrame, file: Sequence[str], strict: bool) -> None:
+    """Complain, with both counts, about every file whose lines and rows differ."""
     enforce(compare_counts(lines, staged, file), "completeness check", strict, passed="file_complete")
 
 

@@ -14,8 +14,8 @@ _STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDeb
 # Results do not depend on these, and any of them can be set differently with spark-submit.
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Joins against tables that grow carry no broadcast hint: adaptive execution broadcasts a side
-    # whose measured size allows it, and otherwise splits the partitions of hot keys.
+    # Where a join carries no hint, adaptive execution broadcasts a side whose measured size allows
+    # it, and otherwise splits the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",

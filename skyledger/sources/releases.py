@@ -25,6 +25,7 @@ _NO_COPY = datetime(1900, 1, 1)
 
 
 def release_times(spark: SparkSession, path: str) -> list[datetime]:
+    """When the file was published, oldest first. This needs only a listing."""
     files = Files(spark)
     if files.is_file(path):
         return [files.modified_at(path)]

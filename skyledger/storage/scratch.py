@@ -30,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in shared storage that is removed when the application ends."""
     folder = Files(spark).new_folder(shared_folder(spark), f"skyledger-{label}")
     folder.remove_at_exit()
     return folder.path

@@ -25,7 +25,8 @@ class Inbox:
     def prepare(self, name: str, records: DataFrame) -> Callable[[], None]:
         """Write a delivery out of the stream's sight; return the step that hands it over.
 
-        That step shows all records at once, so that no batch gets only a part of them.
+        That step renames a folder, so no batch gets only a part of the records. Object stores
+        rename file by file; there, hand over while the stream is not running.
         """
         files = Files(self._spark)
         draft = files.new_folder(self._folder, "_draft")

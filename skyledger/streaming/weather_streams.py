@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds import weather
 from skyledger.functions.dates import DateRange, month_start
+from skyledger.operators.frames import broadcast_if_small
 from skyledger.operators.keys import without_keys
-from skyledger.plans.datamart import in_country, monthly_figures
+from skyledger.plans.datamart import monthly_figures, station_ids_in
 from skyledger.plans.weather_loads import load_records, quarantine_records
 from skyledger.session import concurrently
 from skyledger.storage.scratch import computed_once
@@ -51,7 +52,8 @@ def add_facts_to_datamart(warehouse: Warehouse, facts: DataFrame, country: str)
     every month that could be out of date.
     """
     with computed_once(facts) as batch, computed_once(warehouse.facts.missing(batch)) as new:
-        _refresh_months(warehouse, in_country(new, warehouse.stations.read(), country))
+        members = station_ids_in(warehouse.stations.read(), country)
+        _refresh_months(warehouse, new.join(members, "station_id", "left_semi"))
         warehouse.facts.append(new)
 
 
@@ -60,8 +62,9 @@ def _refresh_months(warehouse: Warehouse, unstored: DataFrame) -> None:
     with computed_once(unstored.select("station_id", month.alias("month")).distinct()) as touched:
         months = touched.select("month").distinct()
         days = [day for (day,) in months.selectExpr("explode(sequence(month, last_day(month)))").collect()]
-        stored = warehouse.facts.on_days(days).withColumn("month", month).join(touched, touched.columns, "left_semi")
-        figures = monthly_figures(stored.drop("month").unionByName(unstored))
+        stored = warehouse.facts.on_days(days).withColumn("month", month)
+        same_months = stored.join(broadcast_if_small(touched), touched.columns, "left_semi")
+        figures = monthly_figures(same_months.drop("month").unionByName(unstored))
         years = {day.year for day in days}
         kept = without_keys(warehouse.datamart.read(years), touched, touched.columns)
         warehouse.datamart.replace(kept.unionByName(figures), years)

@@ -11,10 +11,10 @@ from skyledger.analytics import queries as analytics
 from skyledger.feeds import air
 from skyledger.functions.dates import DateRange
 from skyledger.operators.frames import broadcast_if_small
-from skyledger.plans.datamart import in_country, monthly_figures
+from skyledger.plans.datamart import country_figures
 from skyledger.sources.ndjson import parse_lines, records_of
 from skyledger.sources.snapshot import SNAPSHOT_DATE, Snapshot
-from tests.builders import fact, facts_frame
+from tests.builders import fact, facts_frame, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -55,11 +55,18 @@ def test_a_large_lookup_is_not_broadcast(session, plan_of):
     assert "Broadcast" not in plan_of(session.range(10).join(broadcast_if_small(session.range(10**9)), "id"))
 
 
-def test_datamart_drops_other_countries_before_aggregating(session, snapshot_dir, plan_of):
+def test_datamart_never_shuffles_single_facts(session, snapshot_dir, plan_of, monkeypatch):
     snapshot = Snapshot(session, snapshot_dir)
-    plan = plan_of(monthly_figures(in_country(snapshot["climate_facts"], snapshot["stations"], "GM")))
-    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
-    assert "EqualTo(country_id,GM)" in plan and "Broadcast" not in plan and shuffles(plan) == 2
+    small_country = country_figures(snapshot["climate_facts"], snapshot["stations"], "GM")
+    plan = plan_of(small_country)
+    assert plan.rindex("HashAggregate") < plan.index("BroadcastHashJoin")
+    assert "EqualTo(country_id,GM)" in plan and shuffles(plan) == 1
+
+    monkeypatch.setattr("skyledger.operators.frames._ROW_BYTES_LIMIT", 10)
+    large_country = country_figures(snapshot["climate_facts"], snapshot["stations"], "GM")
+    plan = plan_of(large_country)
+    assert plan.index("LeftSemi") < plan.index("HashAggregate") and "Broadcast" not in plan
+    assert rows_of(large_country) == rows_of(small_country)
 
 
 def test_date_conditions_leave_other_years_unlisted(spark, warehouse, plan_of):

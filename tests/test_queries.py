@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -45,3 +47,8 @@ def outcomes(request, spark, snapshots):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes: dict[tuple[str, str], Future], name, snapshot):
     outcomes[name, snapshot].result()
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE)) == sorted(QUERIES)
