@@ -89,7 +89,7 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 
 def _repair_air(spark: SparkSession, args: Namespace) -> None:
-    """Recompute air-quality means from a range of folders and complete the air dimensions."""
+    """Recompute air-quality means from the folders up to yesterday's and complete the air dimensions."""
     warehouse, folders = _warehouse(spark, args), _day_folders(spark, args)
     days = folders.days(_folder_days(args))
     staging.stage_air_files(warehouse, folders, days)
@@ -192,7 +192,7 @@ def _parser() -> ArgumentParser:
     add("backfill", _backfill, config, dated, first, again)
     add("air", _air, config, dated)
     add("catch-up", _catch_up, config, dated, first, last, again)
-    add("repair-air", _repair_air, config, dated, first, last)
+    add("repair-air", _repair_air, config, dated, first).set_defaults(last=None)
     add("stream-air", _stream_air, config)
     datamart = add("datamart", _datamart, config, output)
     datamart.add_argument("--country", help="default: the configured country")

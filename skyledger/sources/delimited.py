@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.operators.frames import ddl
 
@@ -14,6 +15,8 @@ from skyledger.operators.frames import ddl
 # fixed choice would also swallow real values, and the default swallows quoted empty text.
 _NULL_MARK = uuid.uuid4().hex
 
+_LINES_PER_BLOCK = 10_000
+
 
 @dataclass(frozen=True)
 class Dialect:
@@ -64,6 +67,20 @@ def read_delimited(
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
+def read_delimited_lines(
+    spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = PIPE_DELIMITED
+) -> DataFrame:
+    """Read one large gzip file that has a record on each line and no header.
+
+    One task has to unzip it, but that is a tenth of the work. It hands blocks of lines to other
+    tasks, which parse them.
+    """
+    lines = spark.read.text(path).withColumn("block", F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK))
+    record = F.from_csv("value", ddl(columns), {**dialect.options, "nullValue": _NULL_MARK})
+    # Later filters stop at a generator. Pushed further down, they would parse in the unzipping task.
+    return lines.hint("rebalance", "block").select(F.inline(F.array(record)))
+
+
 def write_delimited(
     rows: DataFrame,
     folder: str,

@@ -1,6 +1,7 @@
 """The weather source's records: headerless, comma-separated gzip files named ``<year>.csv.gz``.
 
-Gzip cannot be split, so a year may also be a folder of that name with any number of parts.
+Gzip cannot be split, so a year may also be a folder of that name with any number of parts. The
+source's single files have one record per line; in parts, a quoted field may span lines.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.dates import compact_text
 from skyledger.operators.frames import empty_frame, text_columns, union_all
-from skyledger.sources.delimited import Dialect, read_delimited, write_delimited
+from skyledger.sources.delimited import Dialect, read_delimited, read_delimited_lines, write_delimited
 from skyledger.storage.files import Files
 
 # The fields of a year file, in file order.
@@ -46,12 +47,7 @@ class YearFiles:
 
     def records(self, years: Iterable[int]) -> DataFrame:
         """The eight text fields and ``file_year``. No other year's file is opened."""
-        per_year = (
-            read_delimited(self._spark, self.path(year), text_columns(FIELDS), _DIALECT).withColumn(
-                "file_year", F.lit(year)
-            )
-            for year in self.years(years)
-        )
+        per_year = (self._read(year).withColumn("file_year", F.lit(year)) for year in self.years(years))
         return union_all([empty_frame(self._spark, COLUMNS), *per_year])
 
     def lines(self, years: Iterable[int]) -> DataFrame:
@@ -81,3 +77,7 @@ class YearFiles:
             column, _, year = name.partition("=")
             if column == "file_year":
                 self._files.rename(f"{self._folder}/{name}", self.path(int(year)))
+
+    def _read(self, year: int) -> DataFrame:
+        read = read_delimited_lines if self._files.is_file(self.path(year)) else read_delimited
+        return read(self._spark, self.path(year), text_columns(FIELDS), _DIALECT)

@@ -77,6 +77,18 @@ def test_increment_has_whole_past_years_and_new_records_of_the_run_year(spark, t
     assert [day for (day,) in rows_of(selected, "date_")] == expected
 
 
+def test_damage_in_a_single_year_file_stays_on_its_line(spark, tmp_path):
+    lines = ['A,1,"TMAX,5,,,,', 'B,2,TMAX,"",,,,0700\r', "C,3", "D,4,TMAX, 7,,,,,extra"]
+    Sources(tmp_path).write("years/2021.csv.gz", *lines)
+    records = YearFiles(spark, str(tmp_path / "years")).records([2021])
+    assert rows_of(records, "id", "data_value", "observ_time") == [
+        ("A", None, None),
+        ("B", "", "0700"),
+        ("C", None, None),
+        ("D", " 7", None),
+    ]
+
+
 def test_only_lines_that_are_exactly_one_object_become_records(spark, tmp_path):
     objects = ["{}", ' {"value":1}\r', '{"date":"soon","value":1}', '{"value":1,"value":1}', '{"fault":"x"}']
     others = ["", " ", "null", "12", '""', "[{}]", "{}{}", "{},{}", "{} x", "{}]}", '{},"x":1', "{'value':1}"]

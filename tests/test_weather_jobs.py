@@ -178,7 +178,7 @@ def test_backfill_resumes_after_the_last_finished_year(spark, sources, warehouse
 
 @pytest.mark.parametrize("job", [weather_loads.backfill, weather_loads.daily_run])
 def test_a_quote_that_swallows_lines_fails_the_completeness_check(spark, sources, job):
-    sources.write("years/2021.csv.gz", record("20210101", 1, rest='",,,'), record("20210102", 2, rest='",,,'))
+    sources.write("years/2021.csv.gz/part.gz", record("20210101", 1, rest='",,,'), record("20210102", 2, rest='",,,'))
     with pytest.raises(DataQualityError, match="n_lines=2, n_staged=1"):
         job(spark, sources.settings(strict=True), RUN_DATE)
 
