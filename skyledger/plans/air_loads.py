@@ -59,9 +59,9 @@ def load_folders(
     fact decides it. The batch size therefore affects only how much a restart has to repeat.
     """
     folders = _folders(run)
-    sizes = {day: folders.size(day) for day in folders.days(folder_days)}
+    days = folders.days(folder_days)
     load = partial(_load_batch, run, folders)
-    return load_unfinished(run.warehouse.journal, _FINISHED_FOLDERS, sizes, days_per_batch, load, again)
+    return load_unfinished(run.warehouse.journal, _FINISHED_FOLDERS, days, folders.size, load, days_per_batch, again)
 
 
 def load_stations(warehouse: Warehouse, records: DataFrame, first_date: date = FIRST_DATE) -> None:

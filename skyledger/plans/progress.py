@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import TypeVar
 
@@ -10,26 +10,36 @@ from skyledger.storage.journal import Journal
 
 Delivery = TypeVar("Delivery", int, date)
 
+# Only this many of the newest deliveries are watched for growth, so a run does not list all history.
+_MAY_STILL_GROW = 14
+
 
 def load_unfinished(
     journal: Journal,
     name: str,
-    sizes: Mapping[Delivery, int],
-    per_batch: int,
+    deliveries: Sequence[Delivery],
+    size_of: Callable[[Delivery], int],
     load: Callable[[Sequence[Delivery]], None],
+    per_batch: int,
     again: bool = False,
 ) -> list[Delivery]:
-    """Load deliveries oldest first, ``per_batch`` at a time, and note each batch once it is done.
+    """Load deliveries, given oldest first, ``per_batch`` at a time; return those that were loaded.
 
-    A delivery is noted with its size in bytes, so one that has grown since is loaded again.
-    With ``again`` all are, for example to pick up a KPI that was mapped later. Returns the
-    deliveries that were loaded.
+    Once a batch is done, each of its deliveries is noted with its size in bytes, and a recent one
+    that has grown since is loaded again. With ``again`` all are, for example to pick up a KPI that
+    was mapped later.
     """
     finished = journal.get(name, {})
-    waiting = sorted(delivery for delivery, size in sizes.items() if again or finished.get(str(delivery)) != size)
+    recent = deliveries[-_MAY_STILL_GROW:]
+
+    def is_finished(delivery: Delivery) -> bool:
+        return str(delivery) in finished and (delivery not in recent or finished[str(delivery)] == size_of(delivery))
+
+    waiting = [delivery for delivery in deliveries if again or not is_finished(delivery)]
     for start in range(0, len(waiting), per_batch):
         batch = waiting[start : start + per_batch]
+        sizes = {str(delivery): size_of(delivery) for delivery in batch}
         load(batch)
-        finished |= {str(delivery): sizes[delivery] for delivery in batch}
+        finished |= sizes
         journal.put(name, finished)
     return waiting

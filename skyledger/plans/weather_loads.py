@@ -49,10 +49,10 @@ def backfill(
     """
     dates = weather.period(run_date, first_date or settings.weather.first_date)
     files = YearFiles(spark, settings.weather.year_files)
-    sizes = {year: files.size(year) for year in files.years(dates.years)}
+    years = files.years(dates.years)
     with start_run(spark, settings, run_date) as run:
         load = partial(_load_years, run, files, dates)
-        return load_unfinished(run.warehouse.journal, _FINISHED_YEARS, sizes, years_per_batch, load, again)
+        return load_unfinished(run.warehouse.journal, _FINISHED_YEARS, years, files.size, load, years_per_batch, again)
 
 
 def load_increment(run: Run) -> None:

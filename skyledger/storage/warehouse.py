@@ -61,7 +61,7 @@ class Warehouse:
     def quarantine(self, feed: str, rejected: DataFrame, delivery: Column) -> None:
         """Keep rejected rows, which carry a ``reason``, under the delivery that brought them.
 
-        Handling a delivery again replaces its rows, so restarts do not inflate the quarantine.
+        They take the place of that delivery's earlier ones, so restarts do not inflate the quarantine.
         """
         rows = rejected.withColumn(_BY_DELIVERY.column, delivery.cast("string"))
         spec = TableSpec(f"quarantine/{feed}", dict(rows.dtypes), partitioning=_BY_DELIVERY)

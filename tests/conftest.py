@@ -25,8 +25,9 @@ _SMALL_JOBS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", _SMALL_JOBS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("local[*]", _SMALL_JOBS | catalog)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
