@@ -14,6 +14,8 @@ _FILE_BYTES_LIMIT = 2 << 20
 _ROW_BYTES_LIMIT = 64 << 20
 _BYTES_PER_FIELD = 16
 
+_LINES_PER_BLOCK = 2_000
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
@@ -39,6 +41,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Deal out what few tasks read from gzip files to many tasks, in blocks of consecutive lines.
+
+    A file is read in the same order every time, so a repeated task deals out the same blocks.
+    """
+    blocks = lines.withColumn("block", F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK))
+    return blocks.hint("rebalance", "block").drop("block")
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind a frame are small enough for it to be broadcast. This starts no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _FILE_BYTES_LIMIT

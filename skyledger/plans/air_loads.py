@@ -108,7 +108,7 @@ def _folders(run: Run) -> DayFolders:
 
 def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> None:
     warehouse = run.warehouse
-    records_and_rejects = run.stage("air", parse_lines(folders.lines(days)))
+    records_and_rejects = run.stage("air", parse_lines(folders.lines_for_parsing(days)))
     records = records_of(records_and_rejects)
     concurrently(
         run.spark,

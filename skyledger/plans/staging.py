@@ -56,7 +56,7 @@ def flatten_air_files(
     that are no JSON object go to quarantine.
     """
     folder = below(warehouse.root, "delimited/air")
-    with computed_once(parse_lines(folders.lines(days))) as parsed:
+    with computed_once(parse_lines(folders.lines_for_parsing(days))) as parsed:
         write_delimited(records_of(parsed), folder, dialect, list(FILE), mode="overwrite")
         quarantine_lines(warehouse, parsed)
     records = read_delimited(warehouse.spark, folder, ndjson.COLUMNS, dialect)
@@ -70,7 +70,7 @@ def stage_air_files(warehouse: Warehouse, folders: DayFolders, days: Sequence[da
     raises if a folder is incomplete.
     """
     table = warehouse.table(AIR_STAGING)
-    table.overwrite(records_of(parse_lines(folders.lines(days))), days, rebalance=False)
+    table.overwrite(records_of(parse_lines(folders.lines_for_parsing(days))), days, rebalance=False)
     counts = compare_counts(folders.lines(days), table.read(days), list(FILE), header)
     counts = warehouse.publish("completeness_report", counts)
     totals = folder_totals(counts, "folder_day")

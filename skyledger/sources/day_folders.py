@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange
-from skyledger.operators.frames import empty_frame
+from skyledger.operators.frames import empty_frame, spread
 from skyledger.storage.files import Files
 
 FILE = {"folder_day": "date", "file_name": "string"}
@@ -49,6 +49,11 @@ class DayFolders:
             return empty_frame(self._spark, {**FILE, "line": "string"})
         return _with_file(self._spark.read.options(**self._options).text([self.path(day) for day in days]))
 
+    def lines_for_parsing(self, days: Sequence[date]) -> DataFrame:
+        """The same lines, spread over more tasks if there are too few files to keep the cluster busy."""
+        lines = self.lines(days)
+        return spread(lines) if 2 * len(lines.inputFiles()) < self._spark.sparkContext.defaultParallelism else lines
+
     def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The same columns as a stream that takes each file once."""
         reader = self._spark.readStream.options(**self._options)

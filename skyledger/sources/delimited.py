@@ -9,14 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import ddl
+from skyledger.operators.frames import ddl, spread
 
 # Spark's reader turns an unquoted empty field into this text and then this text into null. Any
 # fixed choice would also swallow real values, and the default swallows quoted empty text.
 _NULL_MARK = uuid.uuid4().hex
 
-_LINES_PER_BLOCK = 10_000
-
 
 @dataclass(frozen=True)
 class Dialect:
@@ -75,10 +73,9 @@ def read_delimited_lines(
     One task has to unzip it, but that is a tenth of the work. It hands blocks of lines to other
     tasks, which parse them.
     """
-    lines = spark.read.text(path).withColumn("block", F.floor(F.monotonically_increasing_id() / _LINES_PER_BLOCK))
     record = F.from_csv("value", ddl(columns), {**dialect.options, "nullValue": _NULL_MARK})
     # Later filters stop at a generator. Pushed further down, they would parse in the unzipping task.
-    return lines.hint("rebalance", "block").select(F.inline(F.array(record)))
+    return spread(spark.read.text(path)).select(F.inline(F.array(record)))
 
 
 def write_delimited(
