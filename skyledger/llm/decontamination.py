@@ -127,6 +127,8 @@ def _document_windows(docs: DataFrame, widths: Sequence[int], bloom: np.ndarray)
                 keys = _keys(tokens, width)
                 word = bloom[keys & len(bloom) - 1]
                 places = np.flatnonzero(word >> (keys >> 32 & 63) & word >> (keys >> 40 & 63) & 1)
+                offsets = tokens.symbols.offsets
+                places = places[places + width <= offsets[np.searchsorted(offsets, places, side="right")]]
                 if len(places):
                     yield _windows(ids, codes, template, tokens, width, places, keys[places])
 
