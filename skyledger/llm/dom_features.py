@@ -63,9 +63,10 @@ class NodeTable:
 
         core = self._densest_container(own_prose)
         columns.append((self._numbers >= self._ends[core]).astype(int) - (self._ends <= core))
+        columns.append(depth - is_text - depth[core])
         columns.append(self._before(self._chars) / chars[self._roots])
         columns.append(self._before(self._hints & _TITLE > 0))
-        return np.column_stack(columns).astype(float)
+        return np.column_stack(columns).astype(np.float32)
 
     def labels(self) -> np.ndarray:
         """1 if a node holds main text, 0 if not, and -1 on a page that does not tell.

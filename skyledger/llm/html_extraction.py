@@ -2,84 +2,68 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.boosting import Tree, fit_trees, log_odds
 from skyledger.llm.dom import parse
 from skyledger.llm.dom_features import NodeTable
 from skyledger.llm.page_layouts import Layout
+from skyledger.llm.steps import Steps
 from skyledger.llm.texts import row_blocks, text_blocks, text_or_empty
-from skyledger.storage.scratch import materialize, scratch_folder
+from skyledger.storage.files import Files
 
 _BLOCK_BYTES = 1 << 19
 
-# Boosting runs several short jobs per tree on the bounded sample, so more tasks would only add overhead.
-_TRAINING_TASKS = 4
-
 
 @dataclass(frozen=True)
-class Boosting:
+class Training:
     """The trees learn from at most ``max_pages`` distinct pages of up to ``max_page_bytes``, chosen by hash.
 
-    To those that tell their main text come about ``layouts`` random layouts of the sample's words.
+    Of these, pages that tell their main text are used if they have up to ``max_page_nodes`` nodes.
+    To them come about ``layouts`` random layouts of the whole sample's words.
     """
 
-    max_pages: int = 400
-    max_page_bytes: int = 1 << 20
-    layouts: int = 1200
-    trees: int = 25
-    depth: int = 7
-    step_size: float = 0.4
-
-
-class Tree(NamedTuple):
-    """Arrays over the nodes of a decision tree. A leaf is its own child, and its ``value`` is in log-odds."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    value: np.ndarray
+    max_pages: int = 300
+    max_page_bytes: int = 1 << 19
+    max_page_nodes: int = 1500
+    layouts: int = 1500
+    trees: int = 80
+    depth: int = 6
+    step_size: float = 0.3
 
 
-def train_extractor(pages: DataFrame, path: str | None = None, boosting: Boosting = Boosting()) -> list[Tree]:
-    """Fit the trees on a sample of the ``html`` column, and keep the model at ``path`` if one is given.
+def train_extractor(pages: DataFrame, training: Training = Training()) -> list[Tree]:
+    """Fit the trees on a sample of the ``html`` column.
 
-    If the sample has no text, there are no trees and nothing is saved; all visible text is then extracted.
+    If the sample has no text there are no trees, and all visible text is then extracted.
     """
-    examples = training_nodes(pages, boosting)
-    if examples.isEmpty():
+    examples = sorted(_labelled_nodes(pages, training).collect())
+    if not examples:
         return []
-    booster = GBTClassifier(
-        maxIter=boosting.trees, maxDepth=boosting.depth, stepSize=boosting.step_size, minInstancesPerNode=5, seed=0
-    )
-    model = booster.fit(examples.withColumn("features", array_to_vector("features")).coalesce(_TRAINING_TASKS))
-    path = path or f"{scratch_folder(pages.sparkSession, 'extractor')}/model"
-    model.save(path)
-    return load_extractor(pages.sparkSession, path)
+    nodes = np.concatenate([np.frombuffer(row.nodes, np.float32).reshape(row.n_nodes, -1) for row in examples])
+    features, labels = np.ascontiguousarray(nodes[:, :-1]), nodes[:, -1]
+    return fit_trees(features, labels, training.trees, training.depth, training.step_size)
+
+
+def save_extractor(spark: SparkSession, trees: list[Tree], path: str) -> None:
+    """Write the trees as one JSON file to a path that is still free."""
+    files = Files(spark)
+    if files.exists(path):
+        raise FileExistsError(path)
+    files.write_text(path, json.dumps([[part.tolist() for part in tree] for tree in trees]))
 
 
 def load_extractor(spark: SparkSession, path: str) -> list[Tree]:
-    """Read a saved model as arrays, so that nodes are scored in the task that parsed them, without a shuffle."""
-    weights = {tree: weight for tree, _, weight in spark.read.parquet(f"{path}/treesMetadata").collect()}
-    nodes = {tree: [] for tree in sorted(weights)}
-    for tree, node in sorted(spark.read.parquet(f"{path}/data").collect(), key=lambda row: row.nodeData.id):
-        if node.leftChild < 0:
-            nodes[tree].append((0, 0.0, node.id, node.id, 2 * weights[tree] * node.prediction))
-        else:
-            threshold = node.split.leftCategoriesOrThreshold[0]
-            nodes[tree].append((node.split.featureIndex, threshold, node.leftChild, node.rightChild, 0.0))
-    return [Tree(*map(np.array, zip(*rows))) for rows in nodes.values()]
+    return [Tree(*map(np.array, tree)) for tree in json.loads(Files(spark).read_text(path))]
 
 
 def main_text(html: Column | str, trees: list[Tree]) -> Column:
@@ -102,42 +86,6 @@ def with_main_text(pages: DataFrame, trees: list[Tree]) -> DataFrame:
     return pages.withColumn("text", main_text("html", trees))
 
 
-def training_nodes(pages: DataFrame, boosting: Boosting = Boosting()) -> DataFrame:
-    """``features`` and ``label`` of the nodes that the trees learn from."""
-    eligible = pages.select(text_or_empty("html").alias("text"))
-    eligible = eligible.where(F.octet_length("text").between(1, boosting.max_page_bytes))
-    keyed = eligible.withColumn("key", F.xxhash64("text"))
-    lowest = keyed.select("key").distinct().orderBy("key").limit(boosting.max_pages)
-    count, last = lowest.agg(F.count("*"), F.max("key")).first()
-    sample = keyed.where(F.col("key") <= F.lit(last)).dropDuplicates(["key"])
-    layouts_per_page = math.ceil(boosting.layouts / max(count, 1))
-
-    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in row_blocks(batches):
-            for key, page in zip(rows["key"].to_pylist(), map(parse, block)):
-                if words := [word for node in page for word in node.text.split()]:
-                    layouts = (Layout(words, key + number).page() for number in range(layouts_per_page))
-                    table = NodeTable([page, *map(parse, layouts)])
-                    labels = table.labels()
-                    columns = {"features": list(table.features()[labels >= 0]), "label": labels[labels >= 0]}
-                    yield pa.record_batch(columns, pa.schema({"features": pa.list_(pa.float64()), "label": pa.int64()}))
-
-    spread = sample.orderBy("key").limit(boosting.max_pages).repartition(_TRAINING_TASKS)
-    return materialize(spread.mapInArrow(label, "features array<double>, label long"))
-
-
-def log_odds(features: np.ndarray, trees: list[Tree]) -> np.ndarray:
-    """How much likelier than not each node holds main text."""
-    cells, starts = features.ravel(), np.arange(len(features)) * features.shape[1]
-    total = np.zeros(len(features))
-    for tree in trees:
-        at = np.zeros(len(features), int)
-        while (tree.left[at] != at).any():
-            at = np.where(cells[starts + tree.feature[at]] <= tree.threshold[at], tree.left[at], tree.right[at])
-        total += tree.value[at]
-    return total
-
-
 def decode(parents: list[int], scores: list[float]) -> list[bool]:
     """The choice of nodes with the highest total score in which no node is kept without its parent.
 
@@ -153,6 +101,29 @@ def decode(parents: list[int], scores: list[float]) -> list[bool]:
     return kept
 
 
+def _labelled_nodes(pages: DataFrame, training: Training) -> DataFrame:
+    """Per sampled page a matrix of the features and the label of its own nodes and of its layouts' nodes."""
+    eligible = pages.select(text_or_empty("html").alias("text"))
+    eligible = eligible.where(F.octet_length("text").between(1, training.max_page_bytes))
+    keyed = eligible.withColumn("key", F.xxhash64("text"))
+    lowest = keyed.select("key").distinct().orderBy("key").limit(training.max_pages)
+    count, last = lowest.agg(F.count("*"), F.max("key")).first()
+    sample = keyed.where(F.col("key") <= F.lit(last)).dropDuplicates(["key"])
+    layouts_per_page = math.ceil(training.layouts / max(count, 1))
+
+    def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in row_blocks(batches):
+            for key, page in zip(rows["key"].to_pylist(), map(parse, block)):
+                if words := [word for node in page for word in node.text.split()]:
+                    layouts = [parse(Layout(words, key + number).page()) for number in range(layouts_per_page)]
+                    table = NodeTable([page if len(page) <= training.max_page_nodes else parse(""), *layouts])
+                    nodes = np.column_stack((table.features(), table.labels())).astype(np.float32)
+                    if len(nodes := nodes[nodes[:, -1] >= 0]):
+                        yield pa.record_batch({"key": [key], "n_nodes": [len(nodes)], "nodes": [nodes.tobytes()]})
+
+    return Steps(pages.sparkSession, count).fit(sample).mapInArrow(label, "key long, n_nodes long, nodes binary")
+
+
 def _main_texts(pages: list[str], trees: list[Tree]) -> Iterator[str]:
     table = NodeTable([parse(page) for page in pages])
     kept = decode(table.parents.tolist(), log_odds(table.features(), trees).tolist())

@@ -33,18 +33,25 @@ class Layout:
         self._tagged, self._named = self._random.choice([(1, 1), (0.7, 1), (0.5, 0.9), (0, 1), (0, 0.7), (0, 0)])
 
     def page(self) -> str:
+        if self._chance(0.06):
+            fragments = [self._article, self._menu, self._footer, lambda: self._main_block("p")]
+            return self._random.choice(fragments)()
         beside = self._some(0.5, self._sidebar, self._advert)
         middle = self._some(0.15, self._menu, self._notice, self._advert) + self._article()
         middle += self._some(0.35, self._related, self._comments, self._form, self._advert)
         if self._chance(0.5):
             middle = self._box("content", middle)
-        middle = beside + middle if self._chance(0.4) else middle + beside
-        if self._chance(0.4):
+        columns = [beside, middle] if self._chance(0.4) else [middle, beside]
+        in_table = not self._tagged and self._chance(0.15)
+        middle = ("<td>" if in_table else "").join(columns)
+        if not in_table and self._chance(0.4):
             wrapper = self._random.choice(["wrap", "page", "row", "content", "container", "with-sidebar"])
             middle = f'<div class="{wrapper}">{middle}</div>'
         top = self._some(0.6, self._header, self._menu, self._notice, self._advert)
         bottom = self._some(0.2, self._comments, self._related, self._form) + self._some(0.9, self._footer)
-        return f"<html><body>{top}{middle}{bottom}{self._some(0.2, self._notice)}</body></html>"
+        if in_table:
+            return f"<table><tr><td>{top}<tr><td>{middle}<tr><td>{bottom}</table>"
+        return f"{'<html><body>' if self._chance(0.8) else ''}{top}{middle}{bottom}{self._some(0.2, self._notice)}"
 
     def _article(self) -> str:
         tag = "div" if self._chance(0.1) else "p"
