@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.ragged import has_twin, run_starts
-from skyledger.llm.steps import gathered
+from skyledger.llm.steps import Steps, gathered
 
 _ENTRIES_PER_BLOCK = 1 << 20
 _ENTRIES_PER_RANGE = 1 << 18
@@ -41,7 +41,7 @@ def shared_buckets(sketches: DataFrame, count: int, bands: int) -> DataFrame:
 
     packed = sketches.select("id", "buckets").mapInArrow(pack, "range long, shared boolean, entries binary")
     per_range = packed.groupBy("range", "shared").agg(F.collect_list("entries").alias("entries"))
-    return per_range.mapInArrow(_unpack_shared, "bucket long, id long")
+    return Steps(sketches.sparkSession, count).fit(per_range).mapInArrow(_unpack_shared, "bucket long, id long")
 
 
 def _sorted_entries(batch: pa.RecordBatch) -> np.ndarray:

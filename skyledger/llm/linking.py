@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.buckets import shared_buckets
 from skyledger.llm.ragged import has_twin, run_starts
 from skyledger.llm.sketches import Similarity
-from skyledger.llm.steps import number_lookup
+from skyledger.llm.steps import Steps
 from skyledger.llm.texts import row_blocks
 from skyledger.llm.union_find import components, unite, with_component
 from skyledger.storage.scratch import materialize
@@ -52,29 +52,30 @@ def similar_groups(
     both may repeat. ``known_links`` ``(a, b)`` are taken on trust.
     """
     members = materialize(shared_buckets(sketches, count, similarity.bands))
-    pivots = number_lookup(members.groupBy("bucket").agg(F.min("id").alias("pivot")))
+    steps = Steps(sketches.sparkSession, max(count, members.count()))
+    pivots = steps.lookup(members.groupBy("bucket").agg(F.min("id").alias("pivot")))
     members = members.join(pivots, "bucket")
-    stars = number_lookup(members.select("pivot", "id").distinct())
+    stars = steps.lookup(members.select("pivot", "id").distinct())
     places = F.expr(f"greatest(1L, ceil(octet_length(text) / {_BYTES_PER_PLACE}))")
-    texts = materialize(texts.join(stars, "id", "left_semi").distinct().withColumn("places", places))
+    texts = steps.store(texts.join(stars, "id", "left_semi").distinct().withColumn("places", places))
 
     sizes = stars.join(texts, "id").groupBy("pivot").agg(F.ceil(F.sum("places") / texts_per_tile).alias("slices"))
-    large = number_lookup(sizes.where("slices > 1"))
-    links = _confirmed_links(_tiles_around_pivots(stars, large), texts, similarity)
-    labels = components(links if known_links is None else links.unionByName(known_links))
+    large = steps.lookup(sizes.where("slices > 1"))
+    links = _confirmed_links(_tiles_around_pivots(stars, large), texts, similarity, steps)
+    labels = components(links if known_links is None else links.unionByName(known_links), steps)
     if large.isEmpty():
         return labels
 
     crowded = members.join(large, "pivot", "left_semi").where("id != pivot")
-    unsettled = materialize(_in_mixed_buckets(materialize(with_component(crowded, labels))))
+    unsettled = _in_mixed_buckets(with_component(crowded, labels), steps)
     if unsettled.isEmpty():
         return labels
-    unsettled = _in_mixed_buckets(materialize(_able_to_match(unsettled, texts, similarity)))
-    unsettled = materialize(unsettled.select("pivot", "id", "component").distinct().join(texts.drop("text"), "id"))
+    unsettled = _in_mixed_buckets(_able_to_match(unsettled, texts, similarity, steps), steps)
+    unsettled = steps.store(unsettled.select("pivot", "id", "component").distinct().join(texts.drop("text"), "id"))
     if unsettled.isEmpty():
         return labels
-    links = _confirmed_links(_tiles_between_groups(unsettled, texts_per_tile), texts, similarity)
-    return components(links.unionByName(labels.toDF("a", "b")))
+    links = _confirmed_links(_tiles_between_groups(unsettled, texts_per_tile, steps), texts, similarity, steps)
+    return components(links.unionByName(labels.toDF("a", "b")), steps)
 
 
 def overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -100,7 +101,7 @@ def _tiles_around_pivots(stars: DataFrame, large: DataFrame) -> DataFrame:
     return sized.selectExpr("pivot", "id", f"explode({tiles}) AS tile")
 
 
-def _tiles_between_groups(stars: DataFrame, texts_per_tile: int) -> DataFrame:
+def _tiles_between_groups(stars: DataFrame, texts_per_tile: int, steps: Steps) -> DataFrame:
     """A grid per star, in which each slice of those outside its largest group meets each slice of all."""
     groups = stars.groupBy("pivot", "component").agg(F.sum("places").alias("places"))
     grids = groups.groupBy("pivot").agg(
@@ -111,15 +112,16 @@ def _tiles_between_groups(stars: DataFrame, texts_per_tile: int) -> DataFrame:
     column = "transform(sequence(0L, height - 1), y -> y * width + pmod(xxhash64(id), width))"
     row = "transform(sequence(0L, width - 1), x -> pmod(xxhash64(id), height) * width + x)"
     tiles = f"if(component = largest, {column}, array_union({column}, {row}))"
-    return stars.join(number_lookup(grids), "pivot").selectExpr("pivot", "id", f"explode({tiles}) AS tile")
+    return stars.join(steps.lookup(grids), "pivot").selectExpr("pivot", "id", f"explode({tiles}) AS tile")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+def _in_mixed_buckets(members: DataFrame, steps: Steps) -> DataFrame:
+    members = steps.store(members)
     mixed = members.groupBy("bucket").agg(F.expr("min(component) != max(component) AS mixed")).where("mixed")
-    return members.join(number_lookup(mixed.select("bucket")), "bucket", "left_semi")
+    return members.join(steps.lookup(mixed.select("bucket")), "bucket", "left_semi")
 
 
-def _able_to_match(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _able_to_match(members: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
     """Drop members that cannot reach the threshold with another group's member of their bucket.
 
     Sets x and y reach the threshold t only if they have t / (1 + t) * (|x| + |y|) shingles in common.
@@ -130,24 +132,23 @@ def _able_to_match(members: DataFrame, texts: DataFrame, similarity: Similarity)
     def spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in row_blocks(batches):
             sets = similarity.shingles(block).as_sets()
-            yield rows.drop_columns("text").append_column("shingles", sets.to_arrow())
+            yield rows.select(["id", "component"]).append_column("shingles", sets.to_arrow())
 
-    involved = texts.join(number_lookup(members.select("id", "component").distinct()), "id")
-    spread = involved.select("id", "component", "text").hint("rebalance", "id")
-    sets = materialize(spread.mapInArrow(spell_out, "id long, component long, shingles array<long>"))
+    involved = texts.join(steps.lookup(members.select("id", "component").distinct()), "id")
+    sets = steps.store(involved.mapInArrow(spell_out, "id long, component long, shingles array<long>"))
     uses = sets.selectExpr("id", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     common = uses.groupBy("shingle").agg(F.expr("min(component) != max(component) AS common")).where("common")
-    shared = uses.join(number_lookup(common.select("shingle")), "shingle", "left_semi")
-    counts = number_lookup(shared.groupBy("id").agg(F.min("size").alias("size"), F.count("*").alias("shared")))
+    shared = uses.join(steps.lookup(common.select("shingle")), "shingle", "left_semi")
+    counts = steps.lookup(shared.groupBy("id").agg(F.min("size").alias("size"), F.count("*").alias("shared")))
 
     counted = members.join(counts, "id")
-    least = number_lookup(counted.groupBy("bucket").agg(F.min("size").alias("least")))
+    least = steps.lookup(counted.groupBy("bucket").agg(F.min("size").alias("least")))
     top, bottom = similarity.ratio()
     possible = f"shared * {bottom} >= size * {top} AND shared * {top + bottom} >= (size + least) * {top}"
     return counted.join(least, "bucket").where(possible).select(members.columns)
 
 
-def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
     """Links ``(a, b)`` that span the similar texts of each tile, at most one per text."""
     top, bottom = similarity.ratio()
 
@@ -169,4 +170,4 @@ def _confirmed_links(tiles: DataFrame, texts: DataFrame, similarity: Similarity)
 
     filled = tiles.join(texts, "id").select("pivot", "tile", "id", "text")
     together = filled.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile")
-    return together.mapInArrow(compare, "a long, b long")
+    return steps.fit(together).mapInArrow(compare, "a long, b long")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.linking import TEXTS_PER_TILE, similar_groups
 from skyledger.llm.ragged import Ragged
 from skyledger.llm.sketches import Similarity
-from skyledger.llm.steps import number_lookup
+from skyledger.llm.steps import Steps, number_lookup
 from skyledger.llm.texts import code_points, row_blocks, spaced_words, text_or_empty
 from skyledger.llm.union_find import with_component
 from skyledger.storage.scratch import materialize
@@ -46,17 +46,19 @@ def near_duplicate_groups(
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_or_empty("text").alias("text"))
     sketches = materialize(texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, buckets array<long>"))
+    count = sketches.count()
+    steps = Steps(docs.sparkSession, count)
 
     # Equal sets are linked at once, and only the first of them goes into the buckets.
     comparable = sketches.where("id IS NOT NULL AND n_shingles > 0")
     firsts = comparable.groupBy("digest").agg(F.min("id").alias("b"), F.max("id").alias("last"))
-    repeated = materialize(firsts.where("b != last"))
-    copies = materialize(comparable.join(repeated, "digest").where("id != b").select("id", "b", "digest"))
-    copied = number_lookup(copies.select("id", F.xxhash64("digest").alias("set")))
+    repeated = steps.store(firsts.where("b != last"))
+    copies = steps.store(comparable.join(repeated, "digest").where("id != b").select("id", "b", "digest"))
+    copied = steps.lookup(copies.select("id", F.xxhash64("digest").alias("set")))
     originals = comparable.withColumn("set", F.xxhash64("digest")).join(copied, ["id", "set"], "left_anti")
 
     known_links = copies.selectExpr("id AS a", "b")
-    labels = similar_groups(originals, sketches.count(), texts, similarity, known_links, texts_per_tile)
+    labels = similar_groups(originals, count, texts, similarity, known_links, texts_per_tile)
     return with_component(sketches, labels).selectExpr(
         "id AS doc_id", "n_shingles", "component AS component_id", "id <=> component AS kept"
     )

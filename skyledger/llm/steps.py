@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.storage.scratch import materialize
@@ -13,6 +13,28 @@ from skyledger.storage.scratch import materialize
 # At eight bytes a cell, this bounds a broadcast of numbers to 8 MB before Spark's own overhead.
 _BROADCAST_CELLS = 1_000_000
 
+_ROWS_PER_TASK = 100_000
+
+
+class Steps:
+    """A chain of intermediate results that have at most about ``rows`` rows each.
+
+    A session's shuffle partitions suit the corpus. Links and candidates are far fewer, and a task and
+    a file for each partition would cost more than their work, so a task takes several in turn.
+    """
+
+    def __init__(self, spark: SparkSession, rows: int) -> None:
+        self._tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+
+    def fit(self, rows: DataFrame) -> DataFrame:
+        return rows.coalesce(self._tasks)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return materialize(self.fit(rows))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        return number_lookup(self.fit(rows))
+
 
 def number_lookup(rows: DataFrame) -> DataFrame:
     """Store rows of numbers that are about to be joined by key, and broadcast them if they are few.

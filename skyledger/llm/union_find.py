@@ -9,13 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.steps import gathered, number_lookup
-from skyledger.storage.scratch import materialize
+from skyledger.llm.steps import Steps, gathered
 
 _LINKS_PER_FOREST = 1_000_000
 
 
-def components(links: DataFrame, links_per_forest: int = _LINKS_PER_FOREST) -> DataFrame:
+def components(links: DataFrame, steps: Steps, links_per_forest: int = _LINKS_PER_FOREST) -> DataFrame:
     """``id`` and ``component``, the least id reachable, for both ends of all links ``(a, b)``.
 
     Direction, repeats and loops do not matter. A task builds one forest from at most about
@@ -24,16 +23,16 @@ def components(links: DataFrame, links_per_forest: int = _LINKS_PER_FOREST) -> D
     """
     passes = []
     while True:
-        forests = materialize(_forests(links, links_per_forest, seed=len(passes)))
-        passes.append(number_lookup(forests.groupBy("id").agg(F.min("root").alias("component"))))
+        forests = steps.store(_forests(links, steps, links_per_forest, seed=len(passes)))
+        passes.append(steps.lookup(forests.groupBy("id").agg(F.min("root").alias("component"))))
         between_roots = forests.join(passes[-1], "id").where("root != component")
-        links = materialize(between_roots.selectExpr("root AS a", "component AS b").distinct())
+        links = steps.store(between_roots.selectExpr("root AS a", "component AS b").distinct())
         if links.isEmpty():
             break
     labels = passes.pop()
     for earlier in reversed(passes):
         labels = with_component(earlier.toDF("member", "id"), labels).selectExpr("member AS id", "component")
-    return number_lookup(labels) if passes else labels
+    return steps.lookup(labels) if passes else labels
 
 
 def with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -55,7 +54,7 @@ def unite(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[parent]
 
 
-def _forests(links: DataFrame, links_per_forest: int, seed: int) -> DataFrame:
+def _forests(links: DataFrame, steps: Steps, links_per_forest: int, seed: int) -> DataFrame:
     """Each link goes to its end of lower random rank, so even a chain shrinks by a third in a pass.
 
     Rebalancing splits the links of a hot node over several tasks, which only costs another pass.
@@ -67,4 +66,4 @@ def _forests(links: DataFrame, links_per_forest: int, seed: int) -> DataFrame:
 
     ranked = links.selectExpr("a", "b", f"least(xxhash64(a, {seed}), xxhash64(b, {seed})) AS rank")
     neighbours_together = ranked.hint("rebalance", "rank").sortWithinPartitions("rank")
-    return neighbours_together.mapInArrow(build, "id long, root long")
+    return steps.fit(neighbours_together).mapInArrow(build, "id long, root long")
