@@ -7,3 +7,11 @@ class DataQualityError(ValueError):
 
 class ConfigurationError(ValueError):
     """The settings are incomplete or contradict the environment."""
+
+
+class IncompleteDelivery(DataQualityError):
+    """Not every line of a delivery became a record."""
+
+    def __init__(self, delivery: object, n_lines: int, n_staged: int) -> None:
+        super().__init__(f"completeness check failed for {delivery}: n_lines={n_lines}, n_staged={n_staged}")
+        self.delivery, self.n_lines, self.n_staged = delivery, n_lines, n_staged

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ _ROW_BYTES_LIMIT = 64 << 20
 _BYTES_PER_FIELD = 16
 
 _LINES_PER_BLOCK = 2_000
+_LARGE_GZIP_BYTES = 4 << 20
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -50,6 +51,15 @@ def spread(lines: DataFrame) -> DataFrame:
     return blocks.hint("rebalance", "block").drop("block")
 
 
+def spread_large_files(text: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``describe`` the lines of a text scan, and ``spread`` those of large gzip files.
+
+    Spark applies a condition on file sizes to its listing, so every file is still opened only once.
+    """
+    large = F.col("_metadata.file_name").endswith(".gz") & (F.col("_metadata.file_size") > _LARGE_GZIP_BYTES)
+    return describe(text.where(~large)).union(spread(describe(text.where(large))))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind a frame are small enough for it to be broadcast. This starts no job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _FILE_BYTES_LIMIT

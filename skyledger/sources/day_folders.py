@@ -13,12 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import DateRange
-from skyledger.operators.frames import empty_frame, spread
+from skyledger.operators.frames import empty_frame, spread_large_files
+from skyledger.sources.listings import list_files
 from skyledger.storage.files import Files
 
 FILE = {"folder_day": "date", "file_name": "string"}
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "365000d"}
+
 _DAY_FOLDER = re.compile(r"\d{4}-\d\d-\d\d")
+_GLOB_CHARACTER = re.compile(r"[\\{}\[\]*?]")
 _PARTS_PREFIX = "file_name="
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,23 +45,26 @@ class DayFolders:
         found = map(date.fromisoformat, filter(_DAY_FOLDER.fullmatch, self._files.names(self._root)))
         return list(filter(within.includes, found))
 
-    def size(self, day: date) -> int:
-        return self._files.size(self.path(day))
+    def listing(self, days: Sequence[date]) -> DataFrame:
+        """The ``list_files`` of some days, each with ``folder_day``, ``file_name`` and its day as ``delivery``."""
+        files = list_files(self._spark, [self.path(day) for day in days], self._options["pathGlobFilter"])
+        return files.select("*", *_file_of("uri")).withColumn("delivery", F.col("folder_day").cast("string"))
 
     def lines(self, days: Sequence[date]) -> DataFrame:
         """Every ``line`` of the given folders with its ``folder_day`` and ``file_name``."""
-        if not days:
-            return empty_frame(self._spark, {**FILE, "line": "string"})
-        return _with_file(self._spark.read.options(**self._options).text([self.path(day) for day in days]))
+        return _with_file(self._text([self.path(day) for day in days])) if days else self._no_lines()
 
     def lines_for_parsing(self, days: Sequence[date]) -> DataFrame:
-        """The same lines, spread over more tasks if there are too few files to keep the cluster busy."""
-        lines = self.lines(days)
-        return spread(lines) if 2 * len(lines.inputFiles()) < self._spark.sparkContext.defaultParallelism else lines
+        """The same lines, with those of large gzip files spread over many tasks."""
+        return self._spread_lines([self.path(day) for day in days])
+
+    def lines_of_files(self, paths: Sequence[str]) -> DataFrame:
+        """Like ``lines_for_parsing``, for some ``path`` values of the listing."""
+        return self._spread_lines([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths])
 
     def line_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The same columns as a stream that takes each file once."""
-        reader = self._spark.readStream.options(**self._options)
+        reader = self._spark.readStream.options(**self._options, **ANY_FILE_AGE)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _with_file(reader.text(f"{self._root}/????-??-??"))
@@ -72,19 +80,29 @@ class DayFolders:
                 self._files.rename(f"{folders}/{name}", self.path(date.fromisoformat(day)))
         draft.remove()
 
+    def _text(self, paths: list[str]) -> DataFrame:
+        return self._spark.read.options(**self._options).text(paths)
+
+    def _spread_lines(self, paths: list[str]) -> DataFrame:
+        return spread_large_files(self._text(paths), _with_file) if paths else self._no_lines()
+
+    def _no_lines(self) -> DataFrame:
+        return empty_frame(self._spark, {**FILE, "line": "string"})
+
 
 def _with_file(text: DataFrame) -> DataFrame:
+    return text.select(*_file_of("_metadata.file_path"), F.col("value").alias("line"))
+
+
+def _file_of(uri: str) -> tuple[Column, Column]:
     """Take day and name from a path that ends in ``<day>/<name>`` or ``<day>/file_name=<name>/<part>``."""
-    last, second, third = (
-        F.substring_index(F.substring_index("_metadata.file_path", "/", -from_end), "/", 1) for from_end in (1, 2, 3)
-    )
+    last, second, third = (F.substring_index(F.substring_index(uri, "/", -from_end), "/", 1) for from_end in (1, 2, 3))
     is_part = second.startswith(_PARTS_PREFIX)
     # The path is a URI, and Spark has also escaped the value in a folder name.
     folder_value = _unescaped(_unescaped(F.substring_index(second, "=", -1)))
-    return text.select(
+    return (
         F.when(is_part, third).otherwise(second).cast("date").alias("folder_day"),
         F.when(~is_part, _unescaped(last)).otherwise(F.replace(folder_value, F.lit(_EMPTY_VALUE))).alias("file_name"),
-        F.col("value").alias("line"),
     )
 
 

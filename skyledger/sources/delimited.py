@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.frames import ddl, spread
+from skyledger.operators.frames import ddl, text_columns
+
+OPEN_QUOTE = "open_quote"
+TOO_FEW_FIELDS = "too_few_fields"
+TOO_MANY_FIELDS = "too_many_fields"
 
 # Spark's reader turns an unquoted empty field into this text and then this text into null. Any
 # fixed choice would also swallow real values, and the default swallows quoted empty text.
@@ -20,7 +25,8 @@ _NULL_MARK = uuid.uuid4().hex
 class Dialect:
     """How fields are separated and quoted. Quotes inside a field are doubled.
 
-    ``compression`` applies to writing; a reader goes by each file's extension.
+    ``compression`` applies to writing; a reader goes by each file's extension. With ``multi_line``
+    quoted fields may hold line breaks, at the price that even a plain file is read by a single task.
     """
 
     delimiter: str = "|"
@@ -29,6 +35,7 @@ class Dialect:
     quote_all: bool = False
     compression: str = "none"
     line_separator: str = "\n"
+    multi_line: bool = True
 
     @property
     def options(self) -> dict[str, str | bool]:
@@ -57,25 +64,68 @@ def read_delimited(
 ) -> DataFrame:
     """Read plain or compressed files, folders or globs by position into the declared columns.
 
-    Quoted fields may hold line breaks, so each file is read by one task.
+    Damaged records are not detected here; ``audit_delimited`` finds them.
     """
     reader = spark.read.schema(ddl(columns)).options(
-        **dialect.options, multiLine=True, nullValue=_NULL_MARK, pathGlobFilter=file_pattern
+        **dialect.options, multiLine=dialect.multi_line, nullValue=_NULL_MARK, pathGlobFilter=file_pattern
     )
     return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
-def read_delimited_lines(
-    spark: SparkSession, path: str, columns: Mapping[str, str], dialect: Dialect = PIPE_DELIMITED
+def audit_delimited(
+    spark: SparkSession, path: str, fields: Sequence[str], dialect: Dialect, file_pattern: str = "*"
 ) -> DataFrame:
-    """Read one large gzip file that has a record on each line and no header.
+    """Per ``file`` its ``n_records``, and whether it is ``sound``.
 
-    One task has to unzip it, but that is a tenth of the work. It hands blocks of lines to other
-    tasks, which parse them.
+    It is not if a record has the wrong number of fields, if a quote stays open, or if the records do not
+    account for all lines. Lines and quotes are counted in the plain text, without the parser.
     """
-    record = F.from_csv("value", ddl(columns), {**dialect.options, "nullValue": _NULL_MARK})
-    # Later filters stop at a generator. Pushed further down, they would parse in the unzipping task.
-    return spread(spark.read.text(path)).select(F.inline(F.array(record)))
+    file = F.col("_metadata.file_path").alias("file")
+    text = spark.read.text(path, lineSep=dialect.line_separator, pathGlobFilter=file_pattern)
+    odd_lines = F.count_if(_has_open_quote(F.col("value"), dialect))
+    in_text = text.groupBy(file).agg(
+        (F.count("*") - int(dialect.header)).alias("n_lines"),
+        (odd_lines % 2 if dialect.multi_line else odd_lines).alias("n_open_quotes"),
+    )
+    damaged = spark.conf.get("spark.sql.columnNameOfCorruptRecord")
+    records = read_delimited(spark, path, text_columns([*fields, damaged]), dialect, file_pattern)
+    breaks = _occurrences(F.concat_ws(dialect.delimiter, *fields), dialect.line_separator)
+    parsed = records.groupBy(file).agg(
+        F.count("*").alias("n_records"), F.sum(breaks + 1).alias("n_lines_read"), F.count(damaged).alias("n_damaged")
+    )
+    counts = in_text.join(parsed, "file", "full").fillna(0)
+    return counts.withColumn("sound", F.expr("n_lines = n_lines_read AND n_open_quotes = 0 AND n_damaged = 0"))
+
+
+def split_lines(lines: DataFrame, fields: Sequence[str], dialect: Dialect) -> DataFrame:
+    """Replace the column ``line`` by its text fields, judging each line by itself.
+
+    A line with an open quote or the wrong number of fields has null fields. It keeps its ``raw_line``
+    and gets a ``reason``; both are null for a sound line.
+    """
+    delimiter, quote = re.escape(dialect.delimiter), re.escape(dialect.quote)
+    line = F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)")
+    field = F.lit(f"((?:[^{delimiter}{quote}]++|{quote}[^{quote}]*+{quote})*+){delimiter}")
+    parts = F.when(~line.contains(dialect.quote), F.split(line, delimiter)).when(
+        ~_has_open_quote(line, dialect), F.regexp_extract_all(F.concat(line, F.lit(dialect.delimiter)), field)
+    )
+    count = F.array_size("parts")
+    reason = F.when(count.isNull(), OPEN_QUOTE).when(count < len(fields), TOO_FEW_FIELDS)
+    reason = reason.when(count > len(fields), TOO_MANY_FIELDS)
+
+    def value(part: Column) -> Column:
+        inner = F.regexp_replace(part, f"{quote}((?:[^{quote}]++|{quote}{quote})*+){quote}", "$1")
+        unquoted = F.replace(inner, F.lit(dialect.quote * 2), F.lit(dialect.quote))
+        plain = F.when(part.contains(dialect.quote), unquoted).otherwise(part)
+        return F.when((count == len(fields)) & (part != ""), plain)
+
+    # Later filters stop at a generator. Pushed further down, each would split the line again.
+    return lines.withColumn("parts", F.explode(F.array(parts))).select(
+        *(name for name in lines.columns if name != "line"),
+        *(value(F.get("parts", place)).alias(name) for place, name in enumerate(fields)),
+        F.when(reason.isNotNull(), F.col("line")).alias("raw_line"),
+        reason.alias("reason"),
+    )
 
 
 def write_delimited(
@@ -84,7 +134,21 @@ def write_delimited(
     dialect: Dialect = PIPE_DELIMITED,
     folder_columns: Sequence[str] = (),
     mode: str = "errorifexists",
+    keep_other_folders: bool = False,
 ) -> None:
-    """Write rows with a Spark save mode, in one subfolder per value of ``folder_columns``."""
+    """Write rows with a Spark save mode, in one subfolder per value of ``folder_columns``.
+
+    With ``keep_other_folders``, overwriting spares the subfolders that get no rows.
+    """
     writer = rows.write.mode(mode).partitionBy(list(folder_columns)).options(**dialect.options)
+    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_other_folders else "static")
     writer.csv(folder, quoteAll=dialect.quote_all, emptyValue=dialect.quote * 2, compression=dialect.compression)
+
+
+def _has_open_quote(line: Column, dialect: Dialect) -> Column:
+    return _occurrences(line, dialect.quote) % 2 == 1
+
+
+def _occurrences(text: Column, wanted: str) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(wanted)))
+    return (removed / len(wanted.encode())).cast("bigint")

@@ -1,7 +1,7 @@
 """The weather source's records: headerless, comma-separated gzip files named ``<year>.csv.gz``.
 
-Gzip cannot be split, so a year may also be a folder of that name with any number of parts. The
-source's single files have one record per line; in parts, a quoted field may span lines.
+Gzip cannot be split, so a year may also be a folder of that name with any number of parts. Either way
+each line is one record, so damage never spreads beyond its line.
 """
 
 from __future__ import annotations
@@ -9,22 +9,27 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.dates import compact_text
-from skyledger.operators.frames import empty_frame, text_columns, union_all
-from skyledger.sources.delimited import Dialect, read_delimited, read_delimited_lines, write_delimited
+from skyledger.operators.frames import empty_frame, spread_large_files, text_columns, union_all
+from skyledger.sources.delimited import Dialect, split_lines
+from skyledger.sources.listings import list_files
 from skyledger.storage.files import Files
 
 # The fields of a year file, in file order.
 FIELDS = ("id", "date_", "element", "data_value", "m_flag", "q_flag", "s_flag", "observ_time")
 COLUMNS = {"file_year": "int", **text_columns(FIELDS)}
 
-_DIALECT = Dialect(delimiter=",", header=False, compression="gzip")
+_DIALECT = Dialect(delimiter=",", header=False, multi_line=False)
 _FILE_NAME = re.compile(r"(-?\d+)\.csv\.gz")
 
+# The format has no way to write a line feed in a field. Files written here use this Unicode noncharacter.
+_LINE_FEED = "\ufdd0"
+
 
 class YearFiles:
     """The year files in one folder."""
@@ -42,42 +47,81 @@ class YearFiles:
         found = {int(match[1]) for match in map(_FILE_NAME.fullmatch, self._files.names(self._folder)) if match}
         return sorted(found if among is None else found.intersection(among))
 
-    def size(self, year: int) -> int:
-        return self._files.size(self.path(year))
-
-    def records(self, years: Iterable[int]) -> DataFrame:
-        """The eight text fields and ``file_year``. No other year's file is opened."""
-        per_year = (self._read(year).withColumn("file_year", F.lit(year)) for year in self.years(years))
-        return union_all([empty_frame(self._spark, COLUMNS), *per_year])
+    def listing(self, years: Iterable[int]) -> DataFrame:
+        """The ``list_files`` of some years, each with its year as ``delivery``."""
+        files = list_files(self._spark, [self.path(year) for year in years])
+        return files.withColumn("delivery", F.regexp_extract("path", rf"/{_FILE_NAME.pattern}(/[^/]*)?$", 1))
 
     def lines(self, years: Iterable[int]) -> DataFrame:
-        """One row with ``file_year`` per line, found without the CSV parser."""
-        per_year = (
-            self._spark.read.text(self.path(year), lineSep="\n").select(F.lit(year).alias("file_year"))
-            for year in self.years(years)
-        )
-        return union_all([empty_frame(self._spark, {"file_year": "int"}), *per_year])
+        """Every ``line`` with its ``file_year``. No other year's file is opened."""
+        return self._together(_with_year(year, self._text(year)) for year in self.years(years))
+
+    def parsed(self, years: Iterable[int]) -> DataFrame:
+        """One row per line, as ``split_lines`` describes it, with its ``file_year``."""
+        lines = (spread_large_files(self._text(year), partial(_with_year, year)) for year in self.years(years))
+        restored = {name: F.replace(name, F.lit(_LINE_FEED), F.lit("\n")) for name in FIELDS}
+        return split_lines(self._together(lines), FIELDS, _DIALECT).withColumns(restored)
+
+    def records(self, years: Iterable[int]) -> DataFrame:
+        """The eight text fields and ``file_year`` of the sound lines."""
+        return sound_records(self.parsed(years))
 
     def records_since(self, watermark: date, run_date: date) -> DataFrame:
-        """What an incremental run needs.
-
-        Files of past years are taken whole from the watermark's year on. Of the run year's file
-        only records dated from the watermark on are taken, unless the watermark opens a year.
-        """
-        past = self.records(range(watermark.year, run_date.year))
-        current = self.records([run_date.year])
-        if watermark != date(watermark.year, 1, 1):
-            current = current.where(F.col("date_") >= compact_text(watermark))
-        return past.unionByName(current)
-
-    def write(self, records: DataFrame) -> None:
-        """Lay records out by ``file_year`` in a new folder, each year as a folder of parts."""
-        write_delimited(records.select(*COLUMNS), self._folder, _DIALECT, ["file_year"])
-        for name in self._files.names(self._folder):
+        """What an incremental run needs."""
+        return self.records(years_since(watermark, run_date)).where(is_new(watermark, run_date))
+
+    def write(self, records: DataFrame, single_files: bool = False) -> None:
+        """Lay records out by ``file_year`` in a new folder, as ``write_lines`` does."""
+        self.write_lines(records.withColumn("line", F.concat_ws(",", *map(_written, FIELDS))), single_files)
+
+    def write_lines(self, lines: DataFrame, single_files: bool = False) -> None:
+        """Each year becomes a folder of parts, or with ``single_files`` one file if a task can write it."""
+        lines = lines.select("file_year", "line")
+        lines = lines.hint("rebalance", "file_year") if single_files else lines
+        draft = self._files.new_folder(self._folder, "_draft")
+        lines.write.partitionBy("file_year").text(f"{draft.path}/years", compression="gzip")
+        for name in self._files.names(f"{draft.path}/years"):
             column, _, year = name.partition("=")
             if column == "file_year":
-                self._files.rename(f"{self._folder}/{name}", self.path(int(year)))
+                folder = f"{draft.path}/years/{name}"
+                parts = [f"{folder}/{part}" for part in self._files.names(folder)]
+                self._files.rename(parts[0] if single_files and len(parts) == 1 else folder, self.path(int(year)))
+        draft.remove()
+
+    def _text(self, year: int) -> DataFrame:
+        return self._spark.read.text(self.path(year), lineSep="\n")
+
+    def _together(self, lines: Iterable[DataFrame]) -> DataFrame:
+        return union_all([empty_frame(self._spark, {"file_year": "int", "line": "string"}), *lines])
+
+
+def sound_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NULL").select(*COLUMNS)
+
+
+def damaged_lines(parsed: DataFrame) -> DataFrame:
+    return parsed.where("reason IS NOT NULL").select("file_year", "raw_line", "reason")
+
+
+def years_since(watermark: date, run_date: date) -> range:
+    """The years whose files an incremental run reads."""
+    return range(min(watermark, run_date).year, run_date.year + 1)
+
+
+def is_new(watermark: date, run_date: date) -> Column:
+    """Past years are taken whole, and the run year from the watermark on, unless the watermark opens a year."""
+    if watermark == date(watermark.year, 1, 1):
+        return F.lit(True)
+    return (F.col("file_year") < run_date.year) | (F.col("date_") >= compact_text(watermark))
+
+
+def _with_year(year: int, text: DataFrame) -> DataFrame:
+    return text.selectExpr(f"{year} AS file_year", "value AS line")
+
 
-    def _read(self, year: int) -> DataFrame:
-        read = read_delimited_lines if self._files.is_file(self.path(year)) else read_delimited
-        return read(self._spark, self.path(year), text_columns(FIELDS), _DIALECT)
+def _written(field: str) -> Column:
+    """Null is nothing; empty text and text with a comma, quote or carriage return are quoted."""
+    text = F.replace(field, F.lit("\n"), F.lit(_LINE_FEED))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    special = (text == "") | text.contains(",") | text.contains('"') | text.contains("\r")
+    return F.when(special, quoted).otherwise(F.coalesce(text, F.lit("")))

@@ -77,15 +77,19 @@ def test_increment_has_whole_past_years_and_new_records_of_the_run_year(spark, t
     assert [day for (day,) in rows_of(selected, "date_")] == expected
 
 
-def test_damage_in_a_single_year_file_stays_on_its_line(spark, tmp_path):
-    lines = ['A,1,"TMAX,5,,,,', 'B,2,TMAX,"",,,,0700\r', "C,3", "D,4,TMAX, 7,,,,,extra"]
-    Sources(tmp_path).write("years/2021.csv.gz", *lines)
-    records = YearFiles(spark, str(tmp_path / "years")).records([2021])
-    assert rows_of(records, "id", "data_value", "observ_time") == [
-        ("A", None, None),
-        ("B", "", "0700"),
-        ("C", None, None),
-        ("D", " 7", None),
+@pytest.mark.parametrize("name", ["2021.csv.gz", "2021.csv.gz/part.gz"])
+def test_damage_in_a_year_file_is_named_and_stays_on_its_line(spark, tmp_path, name):
+    # The damage is made up for the test.
+    lines = ['A,1,"TMAX,5,,,,', 'B,2,TMAX,"",,,,0700\r', "C,3", "D,4,TMAX, 7,,,,,extra", 'E,5,T," 7,""\\",,,,', ""]
+    Sources(tmp_path).write(f"years/{name}", *lines)
+    parsed = YearFiles(spark, str(tmp_path / "years")).parsed([2021])
+    assert rows_of(parsed, "raw_line", "reason", "id", "data_value", "observ_time") == [
+        (None, None, "B", "", "0700"),
+        (None, None, "E", ' 7,"\\', None),
+        ("", "too_few_fields", None, None, None),
+        (lines[0], "open_quote", None, None, None),
+        (lines[2], "too_few_fields", None, None, None),
+        (lines[3], "too_many_fields", None, None, None),
     ]
 
 
