@@ -11,7 +11,8 @@ from typing import Any
 from pyspark.sql import Column
 
 from skyledger.errors import ConfigurationError
-from skyledger.model import WEATHER, KpiMapping
+from skyledger.model import AIR, WEATHER, KpiMapping
+from skyledger.sources.delimited import PIPE_DELIMITED, Dialect
 
 FIRST_DATE = date(2021, 2, 1)
 DATAMART_COUNTRY = "GM"
@@ -65,13 +66,15 @@ class WeatherSource:
 class AirSource:
     """Where the air-quality source publishes one folder of ndjson files per day.
 
-    ``expectations`` concern 'day_folders' and are checked for each folder.
+    ``expectations`` concern 'day_folders' and are checked for each folder. With ``require_complete``
+    a folder with a line that is no record stops the load even outside strict mode.
     """
 
     day_folders: str
     first_date: date = FIRST_DATE
     file_pattern: str = "*.ndjson*"
     expectations: tuple[Expectation, ...] = ()
+    require_complete: bool = False
 
     def __post_init__(self) -> None:
         _check_subjects(self.expectations, [DAY_FOLDERS])
@@ -98,12 +101,27 @@ class ExtraSource:
     options: Mapping[str, str] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class AddedKpi:
+    """A further measure of a built-in source. Weather values are divided by ``divisor``."""
+
+    mapping: KpiMapping
+    divisor: int = 1
+
+    def __post_init__(self) -> None:
+        if self.mapping.source not in (WEATHER, AIR):
+            raise ConfigurationError(f"{self.mapping.source} is not a built-in source")
+        if self.divisor < 1 or (self.divisor != 1 and self.mapping.source != WEATHER):
+            raise ConfigurationError("a divisor is a positive whole number, and only weather measures have one")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything a job needs besides its run date.
 
     In ``strict`` mode a failed check stops the job before it loads anything from the delivery;
-    otherwise the failure is logged and the offending rows go to quarantine.
+    otherwise the failure is logged and the offending rows go to quarantine. ``dialect`` and
+    ``delimited_pattern`` describe the delimited files that staging jobs write and bulk-load.
     """
 
     warehouse: str
@@ -112,6 +130,9 @@ class Settings:
     extra_sources: tuple[ExtraSource, ...] = ()
     datamart_country: str = DATAMART_COUNTRY
     strict: bool = False
+    added_kpis: tuple[AddedKpi, ...] = ()
+    dialect: Dialect = PIPE_DELIMITED
+    delimited_pattern: str = "*.csv*"
 
 
 def parse_settings(text: str) -> Settings:
@@ -122,6 +143,8 @@ def parse_settings(text: str) -> Settings:
             "weather": WeatherSource(**_typed(members["weather"])),
             "air": AirSource(**_typed(members["air"])),
             "extra_sources": tuple(map(_extra_source, members.get("extra_sources", ()))),
+            "added_kpis": tuple(map(_added_kpi, members.get("added_kpis", ()))),
+            "dialect": Dialect(**members.get("dialect", {})),
         }
         return Settings(**(members | sources))
     except KeyError as error:
@@ -146,3 +169,7 @@ def _typed(source: dict[str, Any]) -> dict[str, Any]:
 def _extra_source(members: dict[str, Any]) -> ExtraSource:
     mappings = tuple(KpiMapping(source=members["name"], **row) for row in members["mappings"])
     return ExtraSource(**(members | {"mappings": mappings}))
+
+
+def _added_kpi(members: dict[str, Any]) -> AddedKpi:
+    return AddedKpi(**(members | {"mapping": KpiMapping(**members["mapping"])}))

@@ -21,7 +21,7 @@ def map_kpis(rows: DataFrame, kpi_names: DataFrame, source: str, name: str, unit
 def with_is_mapped(rows: DataFrame, kpi_names: DataFrame, source: str, name: str, unit: str | None = None) -> DataFrame:
     """Keep every row once and add the boolean ``is_mapped``."""
     terms = _terms(name, unit)
-    known = _lookup(kpi_names, source, terms).drop(*KPI).distinct().withColumn("is_mapped", F.lit(True))
+    known = _lookup(kpi_names, source, terms).select(*terms.values()).distinct().withColumn("is_mapped", F.lit(True))
     flagged = rows.join(broadcast_if_small(known), list(terms.values()), "left")
     return flagged.withColumn("is_mapped", F.col("is_mapped").isNotNull())
 
@@ -31,4 +31,5 @@ def _terms(name: str, unit: str | None) -> dict[str, str]:
 
 
 def _lookup(kpi_names: DataFrame, source: str, terms: dict[str, str]) -> DataFrame:
-    return kpi_names.where(F.col("source") == source).select(*terms, *KPI).withColumnsRenamed(terms)
+    carried = [name for name in kpi_names.columns if name in (*KPI, "divisor")]
+    return kpi_names.where(F.col("source") == source).select(*terms, *carried).withColumnsRenamed(terms)

@@ -54,9 +54,14 @@ def mapped_records(raw: DataFrame, kpi_names: DataFrame, dates: DateRange | None
 
 
 def facts(raw: DataFrame, kpi_names: DataFrame, dates: DateRange, precedence: Sequence[str] = ()) -> DataFrame:
-    """One fact per key, from the record that ranks first. Flagged records count like any other."""
-    records = mapped_records(raw, kpi_names, dates)
-    winners = first_per_key(records, FACT_KEY, (*precedence, *_TIE_BREAK), keep=("data_value", "observ_time"))
-    value = F.col("data_value")
-    in_common_unit = F.when(F.col("common_kpi_name").isin(*IN_TENTHS), (value / 10).cast(DECIMAL)).otherwise(value)
+    """One fact per key, from the record that ranks first. Flagged records count like any other.
+
+    If the lookup has a ``divisor`` for a mapping, that takes the place of the standard one.
+    """
+    standard = F.when(F.col("common_kpi_name").isin(*IN_TENTHS), 10).otherwise(1)
+    divisor = F.coalesce("divisor", standard) if "divisor" in kpi_names.columns else standard
+    records = mapped_records(raw, kpi_names.withColumn("divisor", divisor), dates)
+    kept = ("data_value", "divisor", "observ_time")
+    winners = first_per_key(records, FACT_KEY, (*precedence, *_TIE_BREAK), kept)
+    in_common_unit = F.expr(f"if(divisor = 1, data_value, CAST(data_value / divisor AS {DECIMAL}))")
     return winners.withColumns({"source": F.lit(WEATHER), "data_value": in_common_unit}).selectExpr(*FACTS.columns)

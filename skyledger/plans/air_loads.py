@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import DAY_FOLDERS, FIRST_DATE, Settings
+from skyledger.errors import IncompleteDelivery
 from skyledger.feeds import air
 from skyledger.feeds.rejects import Requirements, rejected
 from skyledger.functions.dates import DateRange
 from skyledger.model import AIR, SERIES
 from skyledger.plans.progress import load_unfinished
 from skyledger.plans.run import Run, start_run
-from skyledger.quality.completeness import check_counts
+from skyledger.quality.completeness import compare_counts
 from skyledger.quality.expectations import check_delivery, complain
 from skyledger.session import concurrently
 from skyledger.sources.day_folders import FILE, DayFolders
@@ -25,7 +26,8 @@ from skyledger.storage.warehouse import Warehouse
 
 DAYS_PER_BATCH = 31
 
-_FINISHED_FOLDERS = "finished_air_folders"
+# The journal entry that has ``n_lines`` and ``n_staged`` for each finished folder.
+FINISHED_FOLDERS = "finished_air_folders"
 
 
 def daily_run(spark: SparkSession, settings: Settings, run_date: date) -> None:
@@ -61,7 +63,8 @@ def load_folders(
     folders = _folders(run)
     days = folders.days(folder_days)
     load = partial(_load_batch, run, folders)
-    return load_unfinished(run.warehouse.journal, _FINISHED_FOLDERS, days, folders.size, load, days_per_batch, again)
+    listing = folders.listing(days)
+    return load_unfinished(run.warehouse.journal, FINISHED_FOLDERS, days, listing, load, days_per_batch, again)
 
 
 def load_stations(warehouse: Warehouse, records: DataFrame, first_date: date = FIRST_DATE) -> None:
@@ -94,33 +97,50 @@ def load_staged_facts(warehouse: Warehouse, records: DataFrame, days: DateRange)
     )
 
 
-def quarantine_lines(warehouse: Warehouse, parsed: DataFrame) -> None:
-    warehouse.quarantine("air_lines", rejected_lines_of(parsed), F.col("folder_day"))
+def quarantine_lines(warehouse: Warehouse, parsed: DataFrame, days: Sequence[date]) -> None:
+    warehouse.quarantine("air_lines", rejected_lines_of(parsed), F.col("folder_day"), days)
 
 
-def quarantine_records(warehouse: Warehouse, records: DataFrame) -> None:
-    _quarantine(warehouse, "air_records", records, air.requirements())
+def quarantine_records(warehouse: Warehouse, records: DataFrame, days: Sequence[date] | None = None) -> None:
+    _quarantine(warehouse, "air_records", records, air.requirements(), days)
 
 
 def _folders(run: Run) -> DayFolders:
     return DayFolders(run.spark, run.settings.air.day_folders, run.settings.air.file_pattern)
 
 
-def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> None:
+def _load_batch(run: Run, folders: DayFolders, days: Sequence[date]) -> dict[date, dict]:
     warehouse = run.warehouse
-    records_and_rejects = run.stage("air", parse_lines(folders.lines_for_parsing(days)))
-    records = records_of(records_and_rejects)
-    concurrently(
-        run.spark,
-        partial(check_counts, folders.lines(days), records_and_rejects, list(FILE), run.settings.strict),
-        partial(_check_records, run, records),
+    parsed = run.stage("air", parse_lines(folders.lines_for_parsing(days)))
+    records = records_of(parsed)
+    _, counts = concurrently(
+        run.spark, partial(_check_records, run, records), partial(_check_completeness, run, folders, days, parsed)
     )
     concurrently(
         run.spark,
-        partial(quarantine_lines, warehouse, records_and_rejects),
-        partial(quarantine_records, warehouse, records),
+        partial(quarantine_lines, warehouse, parsed, days),
+        partial(quarantine_records, warehouse, records, days),
         partial(_store_stations_then_facts, run, records),
     )
+    return counts
+
+
+def _check_completeness(run: Run, folders: DayFolders, days: Sequence[date], parsed: DataFrame) -> dict[date, dict]:
+    """Every line must be staged or rejected, and where the gate is on, none may be rejected."""
+    rejects = rejected_lines_of(parsed).groupBy("folder_day").agg(F.count("*").alias("n_rejected"))
+    report = compare_counts(folders.lines(days), records_of(parsed), ["folder_day"]).join(rejects, "folder_day", "left")
+    counts = dict.fromkeys(days, {"n_lines": 0, "n_staged": 0})
+    for folder in sorted(report.fillna(0).collect()):
+        counts[folder.folder_day] = {"n_lines": folder.n_lines, "n_staged": folder.n_staged}
+        if folder.file_complete:
+            continue
+        failure = IncompleteDelivery(folder.folder_day, folder.n_lines, folder.n_staged)
+        if run.settings.strict or run.settings.air.require_complete or folder.n_missing != folder.n_rejected:
+            if len(days) == 1:
+                quarantine_lines(run.warehouse, parsed, days)
+            raise failure
+        complain(str(failure), strict=False)
+    return counts
 
 
 def _check_records(run: Run, records: DataFrame) -> None:
@@ -137,5 +157,9 @@ def _store_stations_then_facts(run: Run, records: DataFrame) -> None:
     warehouse.facts.insert_new(air.first_folder_means(readings))
 
 
-def _quarantine(warehouse: Warehouse, feed: str, records: DataFrame, requirements: Requirements) -> None:
-    warehouse.quarantine(feed, rejected(records, requirements), F.col("folder_day"))
+def _quarantine(
+    warehouse: Warehouse, feed: str, records: DataFrame, requirements: Requirements, days: Sequence[date] | None = None
+) -> None:
+    if days is None:
+        days = [day for (day,) in records.select("folder_day").distinct().collect()]
+    warehouse.quarantine(feed, rejected(records, requirements), F.col("folder_day"), days)

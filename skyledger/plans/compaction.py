@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
+
+from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 
-# A folder is rewritten once it has this many times the files that its size calls for.
-_FRAGMENTATION = 8
+TARGET_BYTES = 128 << 20
+
+
+def merge_small_files(
+    warehouse: Warehouse, years: Collection[int] | None = None, target_bytes: int = TARGET_BYTES
+) -> list[str]:
+    """Rewrite fragmented fact years into files near the target size; return the rewritten folders.
+
+    Without ``years``, all years and the dimensions are looked at. A folder is compact if it is one file,
+    or if it outweighs the target and has at most twice the files that its size calls for.
+    """
+    facts = warehouse.facts
+    wanted = [year for year in facts.partitions() if years is None or int(year) in years]
+    places = [(facts, facts.partition_path(year), [year]) for year in wanted]
+    if years is None:
+        places += [(table, table.path, None) for table in warehouse.dimensions if table.exists()]
 
+    def compact(table: Table, folder: str, partitions: list[str] | None) -> bool:
+        """Merging also shrinks a folder, which may then call for still fewer files."""
+        table.recover()
+        n_files = math.ceil(warehouse.files.size(folder) / target_bytes)
+        if count_data_files(warehouse, folder) <= (2 * n_files if n_files > 1 else 1):
+            return False
+        table.compact(n_files, partitions)
+        compact(table, folder, partitions)
+        return True
 
-def merge_small_files(warehouse: Warehouse, usual_file_bytes: int = 4 << 20) -> list[str]:
-    """Rewrite fragmented fact years and dimensions without changing a row; return their folders."""
-    facts, files = warehouse.facts, warehouse.files
+    return [folder for table, folder, partitions in places if compact(table, folder, partitions)]
 
-    def is_fragmented(folder: str) -> bool:
-        n_files = sum(name.endswith(".parquet") for name in files.names(folder))
-        return n_files > _FRAGMENTATION * (1 + files.size(folder) // usual_file_bytes)
 
-    years = [year for year in facts.partitions() if is_fragmented(facts.partition_path(year))]
-    facts.replace(facts.read(years), years)
-    dimensions = [table for table in warehouse.dimensions if table.exists() and is_fragmented(table.path)]
-    for table in dimensions:
-        table.replace(table.read())
-    return [*map(facts.partition_path, years), *(table.path for table in dimensions)]
+def count_data_files(warehouse: Warehouse, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in warehouse.files.names(folder))

@@ -13,6 +13,7 @@ from skyledger.functions.dates import DateRange
 from skyledger.model import COUNTRIES, FACTS, TableSpec, by_column
 from skyledger.operators.frames import broadcast_if_few, broadcast_if_small
 from skyledger.sources.delimited import PIPE_DELIMITED, Dialect, read_delimited, write_delimited
+from skyledger.storage.table import DailyTable
 from skyledger.storage.warehouse import Warehouse
 
 _STATION_DETAILS = ("name", "latitude", "longitude", "elevation", "country")
@@ -83,6 +84,21 @@ class Subscription:
         self._journal.put(self._name, {"n_deliveries": delivery, "cursors": cursors | reached})
         return self._table.partition_path(delivery)
 
+    def fetch_stored(self, facts: DailyTable, fetch_date: date) -> str | None:
+        """``fetch`` from the fact table, opening only the years that can hold something new.
+
+        A year that an earlier fetch has seen to its end stays closed until something is written to it,
+        such as the history of a new source.
+        """
+        note = f"{self._name}/exhausted_years"
+        exhausted = self._journal.get(note, {})
+        versions = {year: version for year, version in facts.versions().items() if int(year) <= fetch_date.year}
+        years = [year for year, version in versions.items() if exhausted.get(year) != version]
+        folder = self.fetch(facts.read(years), fetch_date)
+        ended = {year: versions[year] for year in years if date(int(year), 12, 31) <= fetch_date}
+        self._journal.put(note, exhausted | ended)
+        return folder
+
     def delivered(self) -> DataFrame:
         """The facts of all finished deliveries, each with its ``fetch_date``."""
         n_deliveries, _ = self._state()

@@ -13,14 +13,17 @@ from skyledger.analytics.countries import with_country
 from skyledger.feeds.rejects import OUT_OF_RANGE, accepted, rejected
 from skyledger.functions.dates import DateRange
 from skyledger.functions.measures import has_value
-from skyledger.model import DECIMAL, FACTS, KPI, SERIES, TableSpec, by_month, by_year
-from skyledger.operators.frames import broadcast_if_small, literal_frame, text_columns
+from skyledger.model import DECIMAL, FACTS, KPI, SERIES, TableSpec, by_column, by_year
+from skyledger.operators.frames import broadcast_if_few, broadcast_if_small, literal_frame, text_columns
+from skyledger.operators.groups import member_count, with_group_totals
 from skyledger.operators.keys import aggregate_sorted, number_rows
 from skyledger.session import concurrently
+from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 
 REJECTED = "rejected"
+STATIONS_PER_PART = 200_000
 
 STATION_KEYS = TableSpec("station_keys", {"station_id": "string", "station_key": "bigint"}, key=("station_id",))
 KPI_KEYS = TableSpec("kpi_keys", {**text_columns(KPI), "kpi_key": "bigint"}, key=KPI)
@@ -42,13 +45,14 @@ COUNTRY_FACTS = TableSpec(
     {
         "date_": "date",
         **text_columns((*KPI, "source", "country_id")),
+        "part": "int",
         "n_stations": "bigint",
         "station_ids": "array<string>",
         "data_values": "array<double>",
     },
-    key=("date_", *KPI, "source", "country_id"),
-    partitioning=by_month("date_"),
-    sort_by=("date_", "common_kpi_name", "country_id"),
+    key=("date_", *KPI, "source", "country_id", "part"),
+    partitioning=by_column("date_", "date"),
+    sort_by=("common_kpi_name", "country_id"),
 )
 
 
@@ -97,7 +101,7 @@ class CompactFacts:
             partial(_extend_mapping, self.kpi_keys, "kpi_key", facts),
         )
         encoded = facts.join(broadcast_if_small(self.kpi_keys.read()), list(KPI))
-        self.table.replace(encoded.join(self.station_keys.read(), "station_id"), rebalance=False)
+        self.table.replace(encoded.join(broadcast_if_few(self.station_keys.read()), "station_id"), rebalance=False)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the text columns that the keys of the rows stand for."""
@@ -114,28 +118,32 @@ class CompactFacts:
 
 
 class CountryFacts:
-    """The facts as one row per date, KPI and country, which holds all of its stations' values."""
+    """The facts as lists of stations and values, by date, KPI and country."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table(COUNTRY_FACTS)
 
-    def store(self, facts: DataFrame, stations: DataFrame) -> None:
-        """A row's lists are as long as the number of a country's stations that report that day."""
+    def store(self, facts: DataFrame, stations: DataFrame, stations_per_part: int = STATIONS_PER_PART) -> None:
+        """A country has one ``part`` for about every ``stations_per_part`` stations, which bounds a row."""
+        facts = facts.where(has_value())
+        reporting = with_country(facts.select("station_id").distinct(), stations)
+        sized = with_group_totals(reporting, ["country_id"], "station_id", n_members=member_count())
+        part = f"int(pmod(hash(station_id), ceil(n_members / {stations_per_part}))) AS part"
         entries = F.expr("sort_array(collect_list(struct(station_id, double(data_value) AS data_value))) AS entries")
-        grouped = aggregate_sorted(with_country(facts.where(has_value()), stations), COUNTRY_FACTS.key, entries)
-        self.table.replace(
-            grouped.selectExpr(
-                *COUNTRY_FACTS.key,
-                "size(entries) AS n_stations",
-                "entries.station_id AS station_ids",
-                "entries.data_value AS data_values",
+        with computed_once(sized.selectExpr("station_id", "country_id", part)) as parts:
+            grouped = aggregate_sorted(facts.join(broadcast_if_few(parts), "station_id"), COUNTRY_FACTS.key, entries)
+            self.table.replace(
+                grouped.selectExpr(
+                    *COUNTRY_FACTS.key,
+                    "size(entries) AS n_stations",
+                    "entries.station_id AS station_ids",
+                    "entries.data_value AS data_values",
+                )
             )
-        )
 
     def look_up(self, day: date, kpi: str, country: str) -> DataFrame:
-        """Opens one month's folder, where the sort order lets Parquet skip to the key."""
-        is_wanted = (F.col("date_") == day) & (F.col("common_kpi_name") == kpi) & (F.col("country_id") == country)
-        return self.table.read([day.replace(day=1)]).where(is_wanted)
+        """Opens only the day's folder, where the sort order lets Parquet skip to the key."""
+        return self.table.read([day]).where((F.col("common_kpi_name") == kpi) & (F.col("country_id") == country))
 
 
 def _extend_mapping(mapping: Table, number: str, facts: DataFrame) -> None:

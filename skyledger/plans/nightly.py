@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.config import Settings
 from skyledger.functions.dates import DateRange
 from skyledger.model import STANDARD_MAPPINGS
-from skyledger.operators.frames import union_all
+from skyledger.operators.frames import literal_frame, union_all
 from skyledger.plans import air_loads, extra_sources, weather_loads
 from skyledger.plans.datamart import build_datamart
 from skyledger.plans.run import start_run
@@ -19,6 +20,8 @@ from skyledger.quality.constraints import verify_warehouse
 from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
+_FACT_COUNTS = "fact_counts"
+
 
 def refresh(spark: SparkSession, settings: Settings, run_date: date, folder_days: DateRange | None = None) -> DataFrame:
     """Bring the warehouse up to date; return each table's rows per source before and after.
@@ -34,16 +37,29 @@ def refresh(spark: SparkSession, settings: Settings, run_date: date, folder_days
         air_loads.load_folders(run, folder_days or DateRange(settings.air.first_date, run.yesterday))
         for source in settings.extra_sources:
             extra_sources.load_feed(warehouse, source, extra_sources.read_feed(spark, source), run_date)
-        verify_warehouse(warehouse)
+        verify_warehouse(warehouse, only_written=True)
         build_datamart(warehouse.datamart, warehouse.facts.read(), warehouse.stations.read(), settings.datamart_country)
         report = before.join(_row_counts(warehouse, "rows_after"), ["table_name", "source"], "right").fillna(0)
         return warehouse.publish("refresh_report", report)
 
 
 def _row_counts(warehouse: Warehouse, column: str) -> DataFrame:
-    counts = {table: table.read().groupBy("source").count() for table in warehouse.star_schema}
+    counts = {table: table.read().groupBy("source").count() for table in warehouse.dimensions}
+    counts[warehouse.facts] = _fact_counts(warehouse)
     counts[warehouse.datamart] = warehouse.datamart.read().selectExpr("'all' AS source", "count(*) AS count")
     return union_all(
         rows.select(F.lit(table.spec.name).alias("table_name"), "source", F.col("count").alias(column))
         for table, rows in counts.items()
     )
+
+
+def _fact_counts(warehouse: Warehouse) -> DataFrame:
+    """Facts per source. A year is counted again only if it was written to since it was last counted."""
+    versions, noted = warehouse.facts.versions(), warehouse.journal.get(_FACT_COUNTS, {})
+    written = [year for year, version in versions.items() if noted.get(year, {}).get("version") != version]
+    noted |= {year: {"version": versions[year], "sources": {}} for year in written}
+    for year, source, count in warehouse.facts.read(written).groupBy(F.year("date_"), "source").count().collect():
+        noted[str(year)]["sources"][source] = count
+    warehouse.journal.put(_FACT_COUNTS, noted)
+    totals = sum((Counter(noted[year]["sources"]) for year in versions), Counter())
+    return literal_frame(warehouse.spark, totals.items(), {"source": "string", "count": "bigint"})

@@ -2,44 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.errors import DataQualityError
 from skyledger.storage.journal import Journal
 
 Delivery = TypeVar("Delivery", int, date)
 
-# Only this many of the newest deliveries are watched for growth, so a run does not list all history.
-_MAY_STILL_GROW = 14
-
 
 def load_unfinished(
     journal: Journal,
     name: str,
     deliveries: Sequence[Delivery],
-    size_of: Callable[[Delivery], int],
-    load: Callable[[Sequence[Delivery]], None],
+    listing: DataFrame,
+    load: Callable[[Sequence[Delivery]], Mapping[Delivery, dict] | None],
     per_batch: int,
     again: bool = False,
 ) -> list[Delivery]:
     """Load deliveries, given oldest first, ``per_batch`` at a time; return those that were loaded.
 
-    Once a batch is done, each of its deliveries is noted with its size in bytes, and a recent one
-    that has grown since is loaded again. With ``again`` all are, for example to pick up a KPI that
-    was mapped later.
+    A finished delivery is noted with what ``load`` returns for it and with a digest of the path, length
+    and modification time of each of its files in the ``listing``. However old it is, it is loaded again
+    once a file is added, replaced or removed. With ``again`` all are.
+
+    A batch that fails is halved until the first failing delivery stands alone. All deliveries before it
+    are thus stored and noted, whatever the batch size.
     """
     finished = journal.get(name, {})
-    recent = deliveries[-_MAY_STILL_GROW:]
-
-    def is_finished(delivery: Delivery) -> bool:
-        return str(delivery) in finished and (delivery not in recent or finished[str(delivery)] == size_of(delivery))
-
-    waiting = [delivery for delivery in deliveries if again or not is_finished(delivery)]
+    digest = F.sum(F.xxhash64("path", "length", "modified_at").cast("decimal(38,0)")).cast("string")
+    digests = dict(listing.groupBy("delivery").agg(digest).collect())
+
+    def is_finished(delivery: str) -> bool:
+        note = finished.get(delivery)
+        return isinstance(note, dict) and note["files"] == digests.get(delivery)
+
+    def load_and_note(batch: Sequence[Delivery]) -> None:
+        try:
+            notes = load(batch) or {}
+        except (DataQualityError, PySparkException, Py4JJavaError):
+            if len(batch) == 1:
+                raise
+        else:
+            finished.update({str(done): {"files": digests.get(str(done)), **notes.get(done, {})} for done in batch})
+            journal.put(name, finished)
+            return
+        load_and_note(batch[: len(batch) // 2])
+        load_and_note(batch[len(batch) // 2 :])
+
+    waiting = [delivery for delivery in deliveries if again or not is_finished(str(delivery))]
     for start in range(0, len(waiting), per_batch):
-        batch = waiting[start : start + per_batch]
-        sizes = {str(delivery): size_of(delivery) for delivery in batch}
-        load(batch)
-        finished |= sizes
-        journal.put(name, finished)
+        load_and_note(waiting[start : start + per_batch])
     return waiting

@@ -6,30 +6,53 @@ A query returns what its job has written, read back from storage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.config import DATAMART_COUNTRY, FIRST_DATE
+from skyledger.config import DATAMART_COUNTRY, FIRST_DATE, AddedKpi
 from skyledger.feeds import air, weather
 from skyledger.functions.dates import DateRange
 from skyledger.functions.text import is_number
-from skyledger.model import AIR, FACT_KEY, FACTS, KPI_NAMES, WEATHER, TableSpec
-from skyledger.operators.frames import empty_frame, literal_frame, union_all
+from skyledger.model import AIR, CELSIUS, FACT_KEY, FACTS, KPI, KPI_NAMES, MICROGRAMS, WEATHER, KpiMapping, TableSpec
+from skyledger.operators.frames import broadcast_if_small, ddl, empty_frame, literal_frame, union_all
 from skyledger.operators.keys import INSERTED
-from skyledger.plans import air_loads, exports, layouts, nightly, repairs, setup, staging, watermarks, weather_loads
+from skyledger.plans import (
+    air_loads,
+    compaction,
+    exports,
+    layouts,
+    new_kpis,
+    nightly,
+    repairs,
+    setup,
+    staging,
+    watermarks,
+    weather_loads,
+    weather_staging,
+)
 from skyledger.plans.datamart import build_datamart
 from skyledger.plans.weather_dimensions import load_dimension
 from skyledger.quality.completeness import compare_counts
 from skyledger.sandbox import DIMENSION_FILES, STORED_TABLES, Sandbox
 from skyledger.session import concurrently
 from skyledger.sources.delimited import PIPE_DELIMITED, Dialect, write_delimited
-from skyledger.sources.fixed_width import STATION_LAYOUT
+from skyledger.sources.fixed_width import INVENTORY_LAYOUT, STATION_LAYOUT
 from skyledger.sources.releases import LocalCopies, read_releases
 from skyledger.sources.snapshot import SNAPSHOT_DATE
 from skyledger.sources.year_files import YearFiles
+from skyledger.storage.warehouse import Warehouse
+
+# Measures that both sources deliver but the standard mappings leave out.
+FURTHER_KPIS = (
+    AddedKpi(KpiMapping("TAVG", "1/10°C", "TAVG", CELSIUS, WEATHER, "Mean air temperature of the day"), 10),
+    AddedKpi(KpiMapping("TOBS", "1/10°C", "TOBS", CELSIUS, WEATHER, "Air temperature when observed"), 10),
+    AddedKpi(KpiMapping("AWND", "1/10m/s", "AWND", "m/s", WEATHER, "Mean wind speed of the day"), 10),
+    AddedKpi(KpiMapping("bc", MICROGRAMS, "BC", MICROGRAMS, AIR, "Black carbon")),
+)
 
 
 def warehouse_setup(spark: SparkSession, snapshot_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
@@ -91,6 +114,34 @@ def weather_corrections_merge(spark: SparkSession, snapshot_dir: str, run_date:
     return repairs.merge_weather_corrections(sandbox.warehouse, records, weather.period(run_date))
 
 
+def weather_flagged_facts_withdrawal(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """The facts that leave the fact table because their source has since flagged them as faulty."""
+    sandbox = Sandbox(spark, snapshot_dir, "climate_facts", "kpi_names")
+    repairs.withdraw_flagged_facts(sandbox.warehouse, sandbox.snapshot["weather_raw"])
+    return sandbox.warehouse.table(repairs.WITHDRAWN_FACTS).read()
+
+
+def kpi_mapping_backfill(
+    spark: SparkSession, snapshot_dir: str, run_date: date = SNAPSHOT_DATE, added: Sequence[AddedKpi] = FURTHER_KPIS
+) -> DataFrame:
+    """The facts that earlier deliveries give for measures that are mapped only now."""
+    sandbox = Sandbox(spark, snapshot_dir, "climate_facts", "station_inventory", "kpi_names")
+    snapshot, settings = sandbox.snapshot, replace(sandbox.settings, added_kpis=tuple(added))
+    delivered = snapshot["weather_raw"], INVENTORY_LAYOUT.cut(snapshot["inventory_lines"]), snapshot["air_raw"]
+    new_kpis.backfill_added_kpis(sandbox.warehouse, settings, run_date, *delivered)
+    return sandbox.added_facts().withColumn("data_value", F.col("data_value").cast("double"))
+
+
+def air_daily_extreme_facts(spark: SparkSession, snapshot_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+    """The daily minima, maxima and medians that the staged air records add as facts of their own."""
+    sandbox = Sandbox(spark, snapshot_dir, "climate_facts", "kpi_names")
+    new_kpis.extend_lookup(sandbox.warehouse)
+    new_kpis.load_aggregated_facts(sandbox.warehouse, sandbox.snapshot["air_raw"], air.period(run_date))
+    lookup = sandbox.warehouse.table(new_kpis.EXTENDED_LOOKUP).read().where("aggregation != 'mean'")
+    named = broadcast_if_small(lookup.select(*KPI, "aggregation").distinct())
+    return _air_facts(sandbox.added_facts()).join(named, list(KPI)).select(*FACTS.columns, "aggregation")
+
+
 def air_daily_run(spark: SparkSession, snapshot_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
     """All air-quality facts after loading yesterday's folder."""
     sandbox = Sandbox(spark, snapshot_dir, "climate_facts", "stations", "kpi_names", "air_lines")
@@ -205,10 +256,7 @@ def air_completeness_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
 
 
 def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str, dialect: Dialect = PIPE_DELIMITED) -> DataFrame:
-    """Two staging tables fed from the same delimited day folders, one appending and one truncating.
-
-    Each table first takes the backlog of earlier folders in a single load, then the newest folder.
-    """
+    """Two staging tables fed from the same delimited day folders, one appending and one truncating."""
     sandbox = Sandbox(spark, snapshot_dir)
     root = f"{sandbox.folder}/delimited"
     records = sandbox.snapshot["air_raw"].drop("file_name")
@@ -218,8 +266,8 @@ def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str, dialect: Diale
 
     def load(mode: str) -> DataFrame:
         table = sandbox.warehouse.table(TableSpec(f"staging/air_{mode}", dict(records.dtypes)))
-        for delivery in filter(None, (folders[:-1], folders[-1:])):
-            staging.bulk_load(table, dict(delivery), mode, dialect, file_pattern="*.csv*")
+        for day, folder in folders:
+            staging.bulk_load(table, {day: folder}, mode, dialect, file_pattern="*.csv*")
         return table.read().select(F.lit(mode).alias("load_mode"), "*")
 
     return union_all(concurrently(spark, partial(load, staging.APPEND), partial(load, staging.TRUNCATE)))
@@ -227,12 +275,20 @@ def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str, dialect: Diale
 
 def weather_year_files_landing(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """The staging table that holds every record of every year file."""
-    sandbox = Sandbox(spark, snapshot_dir, "weather_raw")
+    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox.year_files.write(sandbox.snapshot["weather_raw"], single_files=True)
     return staging.land_year_files(sandbox.warehouse, sandbox.year_files, sandbox.year_files.years()).read()
 
 
+def weather_staging_load(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Each row of the weather source's four inputs as staged, or as refused for a missing or overlong field."""
+    sandbox = Sandbox(spark, snapshot_dir, *DIMENSION_FILES, "weather_raw")
+    weather_staging.load_staging(sandbox.warehouse, sandbox.settings.weather, sandbox.settings.dialect)
+    return weather_staging.outcomes(sandbox.warehouse)
+
+
 def weather_completeness_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """For each year file, its lines beside the records read from it. A stray quote makes them differ."""
+    """For each year file, its lines beside the records read from it. A damaged line makes them differ."""
     files = Sandbox(spark, snapshot_dir, "weather_raw").year_files
     return compare_counts(files.lines(files.years()), files.records(files.years()), ["file_year"])
 
@@ -262,20 +318,39 @@ def fact_year_partitions(spark: SparkSession, snapshot_dir: str, run_date: date
     return layouts.describe_years(sandbox.warehouse, dates.years)
 
 
-def fact_surrogate_keys(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """Totals per series, computed on the compact fact table and decoded through its key mappings."""
+def fact_compaction(spark: SparkSession, snapshot_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """The facts, stored with one file a day and then compacted, with each year's files before and after."""
     sandbox = Sandbox(spark, snapshot_dir)
+    warehouse, facts = sandbox.warehouse, sandbox.snapshot["climate_facts"]
+    days = [day for (day,) in facts.select("date_").distinct().collect()]
+    numbered = facts.join(F.broadcast(literal_frame(spark, enumerate(days), {"file": "int", "date_": "date"})), "date_")
+    warehouse.facts.append(numbered.repartitionById(max(len(days), 1), "file"), rebalance=False)
+
+    years = sorted({day.year for day in days})
+    folders = [warehouse.facts.partition_path(year) for year in years]
+    before = [compaction.count_data_files(warehouse, folder) for folder in folders]
+    compaction.merge_small_files(warehouse, years, target_bytes)
+    after = [compaction.count_data_files(warehouse, folder) for folder in folders]
+    columns = {"partition_year": "int", "files_before": "bigint", "files_after": "bigint"}
+    counts = F.broadcast(literal_frame(spark, zip(years, before, after), columns))
+    stored = spark.read.schema(ddl({**FACTS.columns, "year": "int"})).parquet(warehouse.facts.path)
+    return stored.join(counts, F.col("year") == F.col("partition_year")).drop("year")
+
+
+def fact_surrogate_keys(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
+    """Totals per series, computed on the compact fact table and decoded through its key mappings."""
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     compact = layouts.CompactFacts(sandbox.warehouse)
     compact.store(sandbox.snapshot["climate_facts"])
     return compact.series_totals()
 
 
-def country_keyed_facts(spark: SparkSession, snapshot_dir: str) -> DataFrame:
-    """The facts regrouped so that one date, KPI and country is a single row."""
-    sandbox = Sandbox(spark, snapshot_dir)
+def country_keyed_facts(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
+    """The facts regrouped so that one date, KPI and country is a single row, or for a vast country a few."""
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     keyed = layouts.CountryFacts(sandbox.warehouse)
     keyed.store(sandbox.snapshot["climate_facts"], sandbox.snapshot["stations"])
-    return keyed.table.read()
+    return keyed.table.read().drop("part")
 
 
 def fact_slice_export(
@@ -300,10 +375,10 @@ def fact_incremental_export(
     fetch_dates: Sequence[date] = (date(2022, 12, 31), date(2023, 11, 30), SNAPSHOT_DATE),
 ) -> DataFrame:
     """Everything that a subscriber receives by fetching on the given dates."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, "climate_facts")
     subscription = exports.Subscription(sandbox.warehouse, "researcher")
     for fetch_date in fetch_dates:
-        subscription.fetch(sandbox.snapshot["climate_facts"], fetch_date)
+        subscription.fetch_stored(sandbox.warehouse.facts, fetch_date)
     return subscription.delivered()
 
 

@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.neighbours import borrowed_elevations
 from skyledger.feeds import air, weather
 from skyledger.functions.dates import DateRange
-from skyledger.model import FACT_KEY
-from skyledger.operators.keys import UNCHANGED, aggregate_sorted
+from skyledger.functions.text import is_blank
+from skyledger.model import FACT_KEY, FACTS, WEATHER
+from skyledger.operators.frames import broadcast_if_few
+from skyledger.operators.keys import UNCHANGED, aggregate_sorted, without_keys
 from skyledger.plans import air_loads
+from skyledger.storage.scratch import computed_once
 from skyledger.storage.warehouse import Warehouse
 
+WITHDRAWN_FACTS = replace(
+    FACTS, name="withdrawn_facts", columns={**FACTS.columns, "flagged_on": "date", "q_flag": "string"}
+)
+
 
 def merge_weather_corrections(warehouse: Warehouse, records: DataFrame, dates: DateRange) -> DataFrame:
     """Give each fact the value and time of its last published record; return what changed."""
-    latest = weather.facts(records, warehouse.kpi_names.read(), dates, weather.LAST_PUBLISHED_FIRST)
+    latest = weather.facts(records, warehouse.lookup(), dates, weather.LAST_PUBLISHED_FIRST)
     outcome = warehouse.facts.merge(latest, update=["data_value", "observ_time"])
     return outcome.where(F.col("action") != UNCHANGED).selectExpr(
         *FACT_KEY, "action", "old_data_value AS old_value", "data_value AS new_value", "observ_time"
     )
 
 
+def withdraw_flagged_facts(warehouse: Warehouse, records: DataFrame) -> None:
+    """Move weather facts to ``withdrawn_facts`` if all their last published records failed a quality test.
+
+    The audit table is written first, so a stop loses no fact and the next run completes the move.
+    """
+    unflagged_on = F.max(F.when(is_blank("q_flag"), F.col("published_on"))).alias("unflagged_on")
+    least_flag = F.expr("min_by(q_flag, struct(-unix_date(published_on), q_flag)) AS q_flag")
+    mapped = weather.mapped_records(records, warehouse.kpi_names.read())
+    current = aggregate_sorted(mapped, FACT_KEY, F.max("published_on").alias("flagged_on"), unflagged_on, least_flag)
+    with computed_once(current.where("NOT unflagged_on <=> flagged_on").drop("unflagged_on")) as flagged:
+        stored = warehouse.facts.stored_near(flagged).where(F.col("source") == WEATHER)
+        with computed_once(stored.join(flagged, list(FACT_KEY))) as withdrawn:
+            warehouse.daily_table(WITHDRAWN_FACTS).insert_new(withdrawn)
+            years = warehouse.facts.partitions_of(withdrawn)
+            kept = without_keys(warehouse.facts.read(years), broadcast_if_few(withdrawn.select(*FACT_KEY)), FACT_KEY)
+            warehouse.facts.replace(kept, years, rebalance=False)
+
+
 def recompute_air_means(warehouse: Warehouse, records: DataFrame, days: DateRange) -> DataFrame:
     """Recompute daily means from the last delivery of each measurement; return the merge's outcome.
 

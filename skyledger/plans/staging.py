@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.errors import DataQualityError
+from skyledger.functions.dates import DateRange
 from skyledger.model import TableSpec, by_column
-from skyledger.operators.frames import text_columns, union_all
-from skyledger.plans.air_loads import quarantine_lines
+from skyledger.operators.frames import empty_frame, text_columns, union_all
+from skyledger.plans import air_loads, weather_loads
 from skyledger.quality.completeness import check_counts, compare_counts, folder_totals
 from skyledger.quality.expectations import enforce
-from skyledger.session import concurrently
 from skyledger.sources import ndjson, year_files
 from skyledger.sources.day_folders import FILE, DayFolders
-from skyledger.sources.delimited import FULLY_QUOTED, PIPE_DELIMITED, Dialect, read_delimited, write_delimited
+from skyledger.sources.delimited import (
+    FULLY_QUOTED,
+    PIPE_DELIMITED,
+    Dialect,
+    audit_delimited,
+    read_delimited,
+    write_delimited,
+)
 from skyledger.sources.fixed_width import Layout
 from skyledger.sources.ndjson import parse_lines, records_of
-from skyledger.sources.year_files import YearFiles
+from skyledger.sources.year_files import YearFiles, sound_records
 from skyledger.storage.files import below
 from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
@@ -32,6 +38,7 @@ TRUNCATE = "truncate"
 
 WEATHER_STAGING = TableSpec("staging/weather", year_files.COLUMNS, partitioning=by_column("file_year", "int"))
 AIR_STAGING = TableSpec("staging/air", ndjson.COLUMNS, partitioning=by_column("folder_day", "date"))
+BULK_STAGING = TableSpec("staging/air_bulk", {"folder_day": "date", **text_columns(ndjson.FIELDS)})
 
 
 def reformat_fixed_width(
@@ -52,17 +59,25 @@ def flatten_air_files(
 ) -> DataFrame:
     """Convert each ndjson file to delimited text with the fifteen fields, and read that back.
 
-    The files go to ``delimited/air`` in the warehouse, in place of an earlier conversion. Lines
-    that are no JSON object go to quarantine.
+    The files go to ``delimited/air`` in the warehouse, in place of an earlier conversion of the same
+    files; all others stay. Lines that are no JSON object go to quarantine.
     """
     folder = below(warehouse.root, "delimited/air")
     with computed_once(parse_lines(folders.lines_for_parsing(days))) as parsed:
-        write_delimited(records_of(parsed), folder, dialect, list(FILE), mode="overwrite")
-        quarantine_lines(warehouse, parsed)
-    records = read_delimited(warehouse.spark, folder, ndjson.COLUMNS, dialect)
+        write_delimited(records_of(parsed), folder, dialect, list(FILE), mode="overwrite", keep_other_folders=True)
+        air_loads.quarantine_lines(warehouse, parsed, days)
+    records = read_delimited(warehouse.spark, folder, ndjson.COLUMNS, dialect).where(F.col("folder_day").isin(*days))
     return records.fillna({"file_name": ""}).select(*ndjson.COLUMNS)
 
 
+def flattened_folders(warehouse: Warehouse, days: DateRange) -> dict[date, str]:
+    """Where ``flatten_air_files`` has put the files of each day, as ``bulk_load`` takes them."""
+    root = below(warehouse.root, "delimited/air")
+    names = (name for name in warehouse.files.names(root) if name.startswith("folder_day="))
+    folders = {date.fromisoformat(name.partition("=")[2]): f"{root}/{name}/*" for name in names}
+    return {day: folder for day, folder in folders.items() if days.includes(day)}
+
+
 def stage_air_files(warehouse: Warehouse, folders: DayFolders, days: Sequence[date], header: bool = False) -> DataFrame:
     """Stage the records of day folders; return each file's lines beside its staged records.
 
@@ -81,12 +96,18 @@ def stage_air_files(warehouse: Warehouse, folders: DayFolders, days: Sequence[da
 def land_year_files(warehouse: Warehouse, files: YearFiles, years: Sequence[int]) -> Table:
     """Unzip year files once into a table that Spark can split, replacing only those years.
 
-    Empty fields become null. Each year's rows are checked against the lines of its file.
+    Empty fields become null. A damaged line goes to quarantine and makes its year incomplete; a strict
+    warehouse then stages nothing. Each year's staged and quarantined rows must add up to its lines.
     """
     table = warehouse.table(WEATHER_STAGING)
-    records = files.records(years).selectExpr("file_year", *(f"nullif({f}, '') AS {f}" for f in year_files.FIELDS))
-    table.overwrite(records, years, rebalance=False)
-    check_counts(files.lines(years), table.read(years), ["file_year"], warehouse.strict)
+    with computed_once(files.parsed(years)) as parsed, computed_once(files.lines(years).drop("line")) as lines:
+        records = sound_records(parsed)
+        check_counts(lines, records, ["file_year"], warehouse.strict)
+        table.overwrite(records.replace("", None), years, rebalance=False)
+        weather_loads.quarantine_lines(warehouse, parsed, years)
+        set_aside = warehouse.quarantined("weather_lines", {"file_year": "int"}).where(F.col("file_year").isin(*years))
+        stored = table.read(years).select("file_year").union(set_aside.select("file_year"))
+        check_counts(lines, stored, ["file_year"], strict=True)
     return table
 
 
@@ -103,24 +124,42 @@ def bulk_load(
     mode: str = TRUNCATE,
     dialect: Dialect = PIPE_DELIMITED,
     file_pattern: str = "*",
+    partition: int | None = None,
 ) -> int:
     """Load the matching delimited files of each day's folder; return the number of records.
 
     The table has a ``folder_day`` and otherwise the fields of the files, as text and in file order.
-    Its rows are replaced or kept, depending on the mode. The records are counted in a pass of their
-    own, and the table must have gained as many rows.
+    Its rows are replaced or kept, depending on the mode; given a ``partition``, only that is loaded.
+    A file with a wrong field count, an open quote or an unread line is refused before anything is
+    written, and the table must gain as many rows as the files have records.
     """
     if mode not in (APPEND, TRUNCATE):
         raise ValueError(f"mode must be '{APPEND}' or '{TRUNCATE}', not {mode!r}")
-    fields = text_columns(name for name in table.spec.columns if name != "folder_day")
-    records = union_all(
-        read_delimited(table.spark, folder, fields, dialect, file_pattern).withColumn("folder_day", F.lit(day))
-        for day, folder in folders.items()
-    )
-    n_kept = table.read().count() if mode == APPEND else 0
-    write = table.append if mode == APPEND else table.overwrite
-    n_records, _ = concurrently(table.spark, records.count, partial(write, records, rebalance=False))
-    n_loaded = table.read().count() - n_kept
+    constants = {} if partition is None else {table.spec.partitioning.column: F.lit(partition)}
+    partitions = None if partition is None else [partition]
+    fields = [name for name in table.spec.columns if name not in ("folder_day", *constants)]
+    n_records = _count_sound_records(table, list(folders.values()), fields, dialect, file_pattern) if folders else 0
+
+    def read(day: date, folder: str) -> DataFrame:
+        rows = read_delimited(table.spark, folder, text_columns(fields), dialect, file_pattern)
+        return rows.select(*fields).withColumns({"folder_day": F.lit(day), **constants})
+
+    records = union_all([empty_frame(table.spark, table.spec.columns), *map(read, folders, folders.values())])
+    n_kept = 0
+    if mode == APPEND:
+        n_kept = table.read(partitions).count()
+        table.append(records, rebalance=False)
+    else:
+        table.overwrite(records, partitions, rebalance=False)
+    n_loaded = table.read(partitions).count() - n_kept
     if n_loaded != n_records:
         raise DataQualityError(f"{table.spec.name} gained {n_loaded} rows from {n_records} records")
     return n_loaded
+
+
+def _count_sound_records(table: Table, paths: list[str], fields: list[str], dialect: Dialect, file_pattern: str) -> int:
+    audit = union_all(audit_delimited(table.spark, path, fields, dialect, file_pattern) for path in paths)
+    n_records, n_unsound = audit.agg(F.sum("n_records"), F.count_if(~F.col("sound"))).first()
+    if n_unsound:
+        enforce(audit, f"bulk load of {table.spec.name}", strict=True, passed="sound")
+    return n_records or 0

@@ -13,6 +13,7 @@ from skyledger.storage.journal import Journal
 from skyledger.storage.table import DailyTable
 
 _RECENT_YEARS = 2
+_DAY = timedelta(days=1)
 
 
 class Watermark(NamedTuple):
@@ -29,11 +30,14 @@ COLUMNS = dict(zip(Watermark._fields, ("string", "date", "date")))
 def find_watermarks(
     table: DataFrame, date_column: str, conditions: Mapping[str, Column | str], first_date: date
 ) -> list[Watermark]:
-    """For each named row condition, the day after its latest date, or ``first_date`` without rows."""
+    """For each named row condition, the day after its latest date, or ``first_date`` without rows.
+
+    The last day of the calendar has no day after it and is its own watermark.
+    """
     columns = (F.expr(condition) if isinstance(condition, str) else condition for condition in conditions.values())
     latest_dates = table.agg(*(F.max(F.when(condition, F.col(date_column))) for condition in columns)).first()
     return [
-        Watermark(source, latest, latest + timedelta(days=1) if latest else first_date)
+        Watermark(source, latest, min(latest, date.max - _DAY) + _DAY if latest else first_date)
         for source, latest in zip(conditions, latest_dates)
     ]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.config import WeatherSource
 from skyledger.feeds import weather_dimensions as feed
 from skyledger.feeds.rejects import Requirements, rejected
+from skyledger.quality.constraints import WEATHER_FIELD_WIDTHS, check_widths
 from skyledger.quality.expectations import check_delivery
 from skyledger.session import concurrently
 from skyledger.sources.fixed_width import COUNTRY_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT, Layout
@@ -33,22 +34,23 @@ def _store_countries(warehouse: Warehouse, source: WeatherSource, fields: DataFr
 
 
 class _Dimension(NamedTuple):
+    table_name: str
     layout: Layout
     requirements: Callable[[], Requirements]
     store: Callable[[Warehouse, WeatherSource, DataFrame], None]
 
 
-_DIMENSIONS = {
-    "stations": _Dimension(STATION_LAYOUT, feed.station_requirements, _store_stations),
-    "inventory": _Dimension(INVENTORY_LAYOUT, feed.inventory_requirements, _store_inventory),
-    "countries": _Dimension(COUNTRY_LAYOUT, feed.country_requirements, _store_countries),
+DIMENSIONS = {
+    "stations": _Dimension("station_lines", STATION_LAYOUT, feed.station_requirements, _store_stations),
+    "inventory": _Dimension("inventory_lines", INVENTORY_LAYOUT, feed.inventory_requirements, _store_inventory),
+    "countries": _Dimension("country_lines", COUNTRY_LAYOUT, feed.country_requirements, _store_countries),
 }
 
 
 def read_dimensions(
-    warehouse: Warehouse, source: WeatherSource, names: Sequence[str] = tuple(_DIMENSIONS)
+    warehouse: Warehouse, source: WeatherSource, names: Sequence[str] = tuple(DIMENSIONS)
 ) -> dict[str, DataFrame]:
-    """Cut the named files into their fields and check them for blank keys."""
+    """Cut the named files into their fields and check them for blank keys and, in strict mode, overlong fields."""
     paths = {name: source.dimension_files[name] for name in names}
     if source.local_copies:
         copies = LocalCopies(warehouse.spark, source.local_copies)
@@ -56,8 +58,10 @@ def read_dimensions(
         paths = {name: copies.path(name) for name in names}
 
     def read_checked(name: str) -> DataFrame:
-        fields = _DIMENSIONS[name].layout.cut(read_releases(warehouse.spark, paths[name]))
-        check_delivery(name, fields, _DIMENSIONS[name].requirements(), warehouse.strict, source.expectations)
+        fields = DIMENSIONS[name].layout.cut(read_releases(warehouse.spark, paths[name]))
+        check_delivery(name, fields, DIMENSIONS[name].requirements(), warehouse.strict, source.expectations)
+        if warehouse.strict:
+            check_widths({DIMENSIONS[name].table_name: fields}, WEATHER_FIELD_WIDTHS, strict=True)
         return fields
 
     return dict(zip(names, concurrently(warehouse.spark, *(partial(read_checked, name) for name in names))))
@@ -68,7 +72,7 @@ def store_dimensions(warehouse: Warehouse, source: WeatherSource, files: dict[st
     release = F.date_format("modified_at", "yyyyMMdd-HHmmss")
     steps = []
     for name, fields in files.items():
-        dimension = _DIMENSIONS[name]
+        dimension = DIMENSIONS[name]
         rejected_lines = rejected(fields, dimension.requirements()).select("line", "modified_at", "reason")
         steps.append(partial(warehouse.quarantine, f"{name}_file", rejected_lines, release))
         steps.append(partial(dimension.store, warehouse, source, fields))

@@ -19,9 +19,11 @@ from skyledger.plans.progress import load_unfinished
 from skyledger.plans.run import Run, start_run
 from skyledger.plans.weather_dimensions import read_dimensions, store_dimensions
 from skyledger.quality.completeness import check_counts
-from skyledger.quality.expectations import check_delivery
+from skyledger.quality.constraints import WEATHER_FIELD_WIDTHS, check_widths
+from skyledger.quality.expectations import check_delivery, complain
 from skyledger.session import concurrently
-from skyledger.sources.year_files import YearFiles
+from skyledger.sources.year_files import YearFiles, damaged_lines, is_new, sound_records, years_since
+from skyledger.storage.table import Partitions
 from skyledger.storage.warehouse import Warehouse
 
 _DAILY_RUN = "weather_daily_run"
@@ -39,20 +41,21 @@ def backfill(
     settings: Settings,
     run_date: date,
     first_date: date | None = None,
-    years_per_batch: int = 16,
+    years_per_batch: int = 1,
     again: bool = False,
 ) -> list[int]:
     """Load all year files from the first date's year on; return the years that needed loading.
 
-    The files of a batch are unzipped side by side. Where two files hold one fact, the older file
-    wins, so the batch size does not affect the result.
+    Progress is noted after each batch, and the files of a batch are unzipped side by side. Where two
+    files hold one fact, the older file wins, so the batch size does not affect the result.
     """
     dates = weather.period(run_date, first_date or settings.weather.first_date)
     files = YearFiles(spark, settings.weather.year_files)
     years = files.years(dates.years)
     with start_run(spark, settings, run_date) as run:
         load = partial(_load_years, run, files, dates)
-        return load_unfinished(run.warehouse.journal, _FINISHED_YEARS, years, files.size, load, years_per_batch, again)
+        listing = files.listing(years)
+        return load_unfinished(run.warehouse.journal, _FINISHED_YEARS, years, listing, load, years_per_batch, again)
 
 
 def load_increment(run: Run) -> None:
@@ -65,44 +68,64 @@ def load_increment(run: Run) -> None:
     concurrently(
         run.spark,
         partial(store_dimensions, warehouse, source, dimensions),
-        partial(load_records, warehouse, records, dates, F.lit(run.run_date)),
+        partial(load_records, warehouse, records, dates, F.lit(run.run_date), loaded=[run.run_date]),
     )
     warehouse.journal.put(_DAILY_RUN, {"run_date": run.run_date, "finished": True})
 
 
 def load_records(
-    warehouse: Warehouse, records: DataFrame, dates: DateRange, delivery: Column, precedence: Sequence[str] = ()
+    warehouse: Warehouse,
+    records: DataFrame,
+    dates: DateRange,
+    delivery: Column,
+    precedence: Sequence[str] = (),
+    loaded: Partitions = (),
 ) -> None:
     """Add the facts whose key is new, and quarantine malformed and out-of-range records."""
-    facts = weather.facts(records, warehouse.kpi_names.read(), dates, precedence)
+    facts = weather.facts(records, warehouse.lookup(), dates, precedence)
     concurrently(
         warehouse.spark,
-        partial(quarantine_records, warehouse, records, dates, delivery),
+        partial(quarantine_records, warehouse, records, dates, delivery, loaded),
         partial(warehouse.facts.insert_new, facts),
     )
 
 
-def quarantine_records(warehouse: Warehouse, records: DataFrame, dates: DateRange, delivery: Column) -> None:
-    warehouse.quarantine("weather_records", rejected(records, weather.requirements(dates)), delivery)
+def quarantine_records(
+    warehouse: Warehouse, records: DataFrame, dates: DateRange, delivery: Column, loaded: Partitions = ()
+) -> None:
+    warehouse.quarantine("weather_records", rejected(records, weather.requirements(dates)), delivery, loaded)
+
+
+def quarantine_lines(warehouse: Warehouse, parsed: DataFrame, years: Sequence[int]) -> None:
+    warehouse.quarantine("weather_lines", damaged_lines(parsed), F.col("file_year"), years)
 
 
 def _stage_increment(run: Run) -> DataFrame:
     files = YearFiles(run.spark, run.settings.weather.year_files)
     watermark = _watermark_of(run)
-    years = range(min(watermark, run.run_date).year, run.run_date.year + 1)
-    records, _ = concurrently(
+    needed = years_since(watermark, run.run_date)
+    years = files.years(needed)
+    for year in sorted(set(needed) - set(years)):
+        complain(f"the weather file of {year} is missing", run.settings.strict)
+    return _stage(run, files, years, is_new(watermark, run.run_date), per=[])
+
+
+def _stage(run: Run, files: YearFiles, years: Sequence[int], wanted: Column, per: Sequence[str]) -> DataFrame:
+    """Parse the files once, check what was staged, and return the ``wanted`` records of the sound lines."""
+    strict, configured = run.settings.strict, run.settings.weather.expectations
+    parsed = run.stage("weather", files.parsed(years))
+    records = sound_records(parsed).where(wanted)
+    concurrently(
         run.spark,
-        partial(run.stage, "weather", files.records_since(watermark, run.run_date)),
-        partial(check_counts, files.lines(years), files.records(years), ["file_year"], run.settings.strict),
+        partial(check_counts, files.lines(years), sound_records(parsed), ["file_year"], strict),
+        partial(check_delivery, YEAR_FILES, records, weather.requirements(), strict, configured, per),
     )
-    _check_records(run, records)
+    if strict:
+        check_widths({"weather_raw": records}, WEATHER_FIELD_WIDTHS, strict)
+    quarantine_lines(run.warehouse, parsed, years)
     return records
 
 
-def _check_records(run: Run, records: DataFrame) -> None:
-    check_delivery(YEAR_FILES, records, weather.requirements(), run.settings.strict, run.settings.weather.expectations)
-
-
 def _watermark_of(run: Run) -> date:
     """Fix the watermark before loading, and keep it until a run for another date follows a success.
 
@@ -118,10 +141,5 @@ def _watermark_of(run: Run) -> date:
 
 
 def _load_years(run: Run, files: YearFiles, dates: DateRange, years: Sequence[int]) -> None:
-    records = run.stage("weather", files.records(years))
-    concurrently(
-        run.spark,
-        partial(check_counts, files.lines(years), records, ["file_year"], run.settings.strict),
-        partial(_check_records, run, records),
-    )
-    load_records(run.warehouse, records, dates, F.col("file_year"), weather.OLDEST_FILE_FIRST)
+    records = _stage(run, files, years, F.lit(True), per=["file_year"])
+    load_records(run.warehouse, records, dates, F.col("file_year"), weather.OLDEST_FILE_FIRST, years)

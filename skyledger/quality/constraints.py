@@ -73,22 +73,23 @@ def constraint_report(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return evaluate({spec.name: per_key}, expectations)
 
 
-def verify_warehouse(warehouse: Warehouse) -> None:
+def verify_warehouse(warehouse: Warehouse, only_written: bool = False) -> None:
     """Raise if a table of the star schema breaks its constraints. Widths count only in strict mode.
 
-    The date is part of the fact key, so years are independent, and a year whose files have kept
-    their size since it last passed is not read again.
+    The date is part of the fact key, so years are independent. With ``only_written``, a year is not
+    read if nothing was written to it since it passed the same checks.
     """
     facts = warehouse.facts
-    sizes = {year: warehouse.files.size(facts.partition_path(year)) for year in facts.partitions()}
-    verified = warehouse.journal.get(_VERIFIED_YEARS, {})
-    changed = [year for year, size in sizes.items() if verified.get(year) != size]
+    note = f"{_VERIFIED_YEARS}/{'strict' if warehouse.strict else 'lenient'}"
+    versions = facts.versions()
+    verified = warehouse.journal.get(note, {}) if only_written else {}
+    years = [year for year, version in versions.items() if verified.get(year) != version]
     dimensions = (constraint_report(table.spec, table.read()) for table in warehouse.dimensions)
-    report = union_all([constraint_report(facts.spec, facts.read(changed)), *dimensions])
+    report = union_all([constraint_report(facts.spec, facts.read(years)), *dimensions])
     if not warehouse.strict:
         report = report.where(F.col("check_name") != _WIDTH_CHECK)
     enforce(report, "warehouse verification", strict=True)
-    warehouse.journal.put(_VERIFIED_YEARS, sizes)
+    warehouse.journal.put(note, versions)
 
 
 def _width_report(table_name: str, rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:

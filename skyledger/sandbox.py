@@ -26,9 +26,12 @@ class Sandbox:
 
     ``restore`` names the snapshot's tables to start from. Stored tables are copied into the
     warehouse, and deliveries are laid out unchanged as the files in which they once arrived.
+    A query that only derives tables and models can ``keep_in`` a lasting warehouse what it makes.
     """
 
-    def __init__(self, spark: SparkSession, snapshot_dir: str, *restore: str) -> None:
+    def __init__(self, spark: SparkSession, snapshot_dir: str, *restore: str, keep_in: Warehouse | None = None) -> None:
+        if restore and keep_in:
+            raise ValueError("a snapshot is never restored into a lasting warehouse")
         self.spark = spark
         self.snapshot = Snapshot(spark, snapshot_dir)
         self.folder = scratch_folder(spark, "sandbox")
@@ -42,7 +45,7 @@ class Sandbox:
             ),
             air=AirSource(day_folders=f"{self.folder}/air", file_pattern="*"),
         )
-        self.warehouse = Warehouse(spark, self.settings.warehouse)
+        self.warehouse = keep_in or Warehouse(spark, self.settings.warehouse)
         self.year_files = YearFiles(spark, self.settings.weather.year_files)
         self.day_folders = DayFolders(spark, self.settings.air.day_folders)
         concurrently(spark, *(partial(self._restore, table) for table in restore))

@@ -53,6 +53,10 @@ class Files:
         system, location = self._locate(path)
         return datetime(1970, 1, 1) + timedelta(milliseconds=system.getFileStatus(location).getModificationTime())
 
+    def set_modified_at(self, path: str, moment: datetime) -> None:
+        system, location = self._locate(path)
+        system.setTimes(location, (moment - datetime(1970, 1, 1)) // timedelta(milliseconds=1), -1)
+
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

@@ -6,9 +6,10 @@ A table has one writer at a time, and any tool can read its folder as ordinary P
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 from bisect import bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from itertools import accumulate
 from operator import itemgetter
@@ -16,6 +17,7 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.errors import DataQualityError
 from skyledger.functions.dates import DateRange
 from skyledger.model import TableSpec
 from skyledger.operators.frames import ddl, empty_frame, never_broadcast
@@ -69,6 +71,13 @@ class Table:
         """Values of the partition folders, as text."""
         return list(self._partition_folders(self.path))
 
+    def versions(self) -> dict[str, str]:
+        """For each partition a mark that changes with every write to it, because writers never reuse a file name."""
+        names = {value: self._files.names(folder) for value, folder in self._partition_folders(self.path).items()}
+        if rewrite := self._unfinished_rewrite():
+            names |= dict.fromkeys([*names, *self._partition_folders(rewrite["copy"])], [rewrite["copy"]])
+        return {value: hashlib.sha256("/".join(own).encode()).hexdigest() for value, own in names.items()}
+
     def partition_path(self, value: int | date | str) -> str:
         return f"{self.path}/{self.spec.partitioning.column}={value}"
 
@@ -132,22 +141,37 @@ class Table:
         if not self._files.exists(self.path):
             self.append(rows, rebalance)
             return
-        folder = self._files.new_folder(self._rewrite_folder, "copy")
-        copy = f"{folder.path}/rows"
-        self._writer(rows, rebalance).parquet(copy)
-        listed = None if partitions is None else [str(value) for value in partitions]
-        self._rewrites.put(self.spec.name, {"copy": copy, "partitions": listed})
+        self._rewrite(rows, partitions, rebalance)
+
+    def compact(self, n_files: int, partitions: Partitions | None = None) -> None:
+        """``replace`` rows by themselves in so many files, after checking that the copy holds the same rows."""
         self.recover()
-        folder.remove()
+        rows = self.read(partitions).repartitionByRange(n_files, *dict.fromkeys((*self.spec.sort_by, *self.spec.key)))
+        self._rewrite(rows, partitions, rebalance=False, n_files=n_files)
 
     def recover(self) -> None:
         """Finish the noted replacement, if there is one."""
         rewrite = self._unfinished_rewrite()
         if rewrite is None:
             return
-        self._overwrite(self._scan(rewrite["copy"]), rewrite["partitions"], rebalance=False)
+        rows = self._scan(rewrite["copy"])
+        rows = rows.coalesce(rewrite["n_files"]) if rewrite.get("n_files") else rows
+        self._overwrite(rows, rewrite["partitions"], rebalance=False)
         self._rewrites.put(self.spec.name, None)
 
+    def _rewrite(
+        self, rows: DataFrame, partitions: Partitions | None, rebalance: bool, n_files: int | None = None
+    ) -> None:
+        folder = self._files.new_folder(self._rewrite_folder, "copy")
+        copy = f"{folder.path}/rows"
+        self._writer(rows, rebalance).parquet(copy)
+        if n_files and _checksum(self._scan(copy)) != _checksum(self.read(partitions)):
+            raise DataQualityError(f"the compacted copy of {self.spec.name} differs from the table")
+        listed = None if partitions is None else [str(value) for value in partitions]
+        self._rewrites.put(self.spec.name, {"copy": copy, "partitions": listed, "n_files": n_files})
+        self.recover()
+        folder.remove()
+
     def _unfinished_rewrite(self) -> dict | None:
         rewrite = self._rewrites.get(self.spec.name)
         if rewrite is not None and not self._files.exists(rewrite["copy"]):
@@ -231,28 +255,41 @@ class DailyTable(Table):
         return self.read(dates.years).where(dates.covers("date_"))
 
     def on_days(self, days: Collection[date]) -> DataFrame:
-        return self.read({day.year for day in days}).where(_is_one_of(days))
+        return self.read({day.year for day in days}).where(is_one_of(days))
 
     def insert_new(self, batch: DataFrame) -> None:
         with computed_once(batch) as rows:
             self.append(self.missing(rows))
 
     def stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored rows of the batch's full days, and only the matching ones of its other days.
-
-        A delivery has a few full days and stragglers for hundreds of others. Broadcasting the
-        keys of the thinnest days keeps all that history out of the shuffle.
-        """
-        key = list(self.spec.key)
-        key_bytes = F.sum(F.octet_length(F.concat(*(name for name in key if name != "date_"))) + 4)
-        sizes = sorted(batch.groupBy("date_").agg(key_bytes).collect(), key=itemgetter(1))
-        days = [day for day, _ in sizes]
-        n_thin = bisect_right(list(accumulate(size for _, size in sizes)), self.broadcast_limit)
-        stragglers = F.broadcast(batch.where(_is_one_of(days[:n_thin])).select(*key))
-        matches = self.on_days(days[:n_thin]).join(stragglers, key, "left_semi")
-        return never_broadcast(self.on_days(days[n_thin:]).unionByName(matches))
-
-
-def _is_one_of(days: Collection[date]) -> Column:
+        return rows_near(batch, self.on_days, self.spec.key, self.broadcast_limit)
+
+
+def rows_near(
+    batch: DataFrame,
+    on_days: Callable[[Collection[date]], DataFrame],
+    key: Sequence[str],
+    broadcast_limit: int = DailyTable.broadcast_limit,
+) -> DataFrame:
+    """The stored rows of the batch's full days, and only the matching ones of its other days.
+
+    A delivery has a few full days and stragglers for hundreds of others. Broadcasting the
+    keys of the thinnest days keeps all that history out of the shuffle.
+    """
+    key_bytes = F.sum(F.octet_length(F.concat(*(name for name in key if name != "date_"))) + 4)
+    sizes = sorted(batch.groupBy("date_").agg(key_bytes).collect(), key=itemgetter(1))
+    days = [day for day, _ in sizes]
+    n_thin = bisect_right(list(accumulate(size for _, size in sizes)), broadcast_limit)
+    stragglers = F.broadcast(batch.where(is_one_of(days[:n_thin])).select(*key))
+    matches = on_days(days[:n_thin]).join(stragglers, list(key), "left_semi")
+    return never_broadcast(on_days(days[n_thin:]).unionByName(matches))
+
+
+def is_one_of(days: Collection[date]) -> Column:
     listed = ", ".join(f"DATE'{day}'" for day in days)
     return F.expr(f"date_ IN ({listed})" if days else "false")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    hashed = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return tuple(rows.agg(F.count("*"), F.sum(hashed.cast("decimal(38,0)"))).first())

@@ -6,16 +6,18 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger import model
-from skyledger.model import Partitioning, TableSpec, by_column
+from skyledger.model import KpiMapping, Partitioning, TableSpec, by_column
 from skyledger.operators.frames import ddl
 from skyledger.session import concurrently
 from skyledger.storage.files import Files
 from skyledger.storage.journal import Journal
-from skyledger.storage.table import DailyTable, Table
+from skyledger.storage.table import DailyTable, Partitions, Table
 
 _BY_DELIVERY = by_column("delivery", "string")
+_DIVISORS = "kpi_divisors"
 
 
 class Warehouse:
@@ -52,20 +54,33 @@ class Warehouse:
         """Create the missing tables of the star schema. Years beyond those given appear as they get facts."""
         concurrently(self.spark, partial(self.facts.create, years), *(table.create for table in self.dimensions))
 
+    def lookup(self) -> DataFrame:
+        """``kpi_names`` with the ``divisor`` of each mapping that was given one."""
+        divisor = F.lit(None).cast("int")
+        for *key, own in self.journal.get(_DIVISORS, []):
+            divisor = F.when(F.array(*model.KPI_NAMES.key) == F.lit(key), own).otherwise(divisor)
+        return self.kpi_names.read().withColumn("divisor", divisor)
+
+    def set_divisor(self, mapping: KpiMapping, divisor: int) -> None:
+        key = [mapping.orig_kpi_name, mapping.orig_unit, mapping.source]
+        others = [entry for entry in self.journal.get(_DIVISORS, []) if entry[:-1] != key]
+        self.journal.put(_DIVISORS, [*others, [*key, divisor]])
+
     def publish(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> DataFrame:
         """Store a derived table in place of its earlier version and return it as stored."""
         table = self.table(TableSpec(name, dict(rows.dtypes), partitioning=partitioning))
         table.replace(rows, rebalance=partitioning is not None)
         return table.read()
 
-    def quarantine(self, feed: str, rejected: DataFrame, delivery: Column) -> None:
+    def quarantine(self, feed: str, rejected: DataFrame, delivery: Column, loaded: Partitions = ()) -> None:
         """Keep rejected rows, which carry a ``reason``, under the delivery that brought them.
 
         They take the place of that delivery's earlier ones, so restarts do not inflate the quarantine.
+        Of the deliveries being ``loaded``, those that were repaired meanwhile end up with none.
         """
         rows = rejected.withColumn(_BY_DELIVERY.column, delivery.cast("string"))
         spec = TableSpec(f"quarantine/{feed}", dict(rows.dtypes), partitioning=_BY_DELIVERY)
-        self.table(spec).overwrite(rows, partitions=())
+        self.table(spec).overwrite(rows, loaded)
 
     def quarantined(self, feed: str, columns: dict[str, str] | None = None) -> DataFrame:
         """The given raw columns, the reason and the delivery of a feed's rejected rows."""

@@ -59,16 +59,27 @@ def test_totals_of_the_compact_table_equal_those_of_the_facts(spark, data_dir):
     assert_matches_sql(fact_surrogate_keys(spark, snapshot).drop("station_key", "kpi_key"), snapshot, totals)
 
 
-def test_country_lookup_opens_only_its_month(spark, warehouse, tmp_path):
+def test_country_lookup_opens_only_its_date(spark, warehouse, tmp_path):
     stations = frame(spark, [(BERLIN, "GM"), (JERSEY, "GM")], station_id="string", country_id="string")
     keyed = layouts.CountryFacts(warehouse)
-    keyed.store(facts_frame(spark, fact("2021-06-01", 2, JERSEY), *FACTS_OF_TWO_YEARS), stations)
-    for path in tmp_path.glob("warehouse/country_facts/month=2022-06-01/part-*"):
-        path.write_bytes(b"reading this file would fail")
+    keyed.store(facts_frame(spark, fact("2021-06-01", 2, JERSEY), fact("2021-06-02", 5), *FACTS_OF_TWO_YEARS), stations)
+    (path,) = tmp_path.glob("warehouse/country_facts/date_=2021-06-02/part-*")
+    path.write_bytes(b"reading this file would fail")
     found = keyed.look_up(date(2021, 6, 1), "TMAX", "GM")
     assert rows_of(found, "station_ids", "data_values") == [([BERLIN, JERSEY], [1.0, 2.0])]
 
 
+def test_a_dominant_country_is_stored_in_parts_that_lose_no_value(spark, warehouse):
+    values = {f"US{number}": number for number in range(1000)}
+    stations = frame(spark, ((station, "US") for station in values), station_id="string", country_id="string")
+    keyed = layouts.CountryFacts(warehouse)
+    facts = facts_frame(spark, *(fact("2021-06-01", value, station) for station, value in values.items()))
+    keyed.store(facts, stations, stations_per_part=100)
+    parts = keyed.look_up(date(2021, 6, 1), "TMAX", "US").collect()
+    assert max(part.n_stations for part in parts) < 150
+    assert sorted(pair for part in parts for pair in zip(part.station_ids, part.data_values)) == sorted(values.items())
+
+
 def test_fetches_neither_lose_nor_repeat_facts(spark, warehouse):
     subscription = Subscription(warehouse, "lab")
     facts = facts_frame(spark, *FACTS_OF_TWO_YEARS)

@@ -8,7 +8,7 @@ import pytest
 
 from skyledger.plans.progress import load_unfinished
 from skyledger.session import concurrently
-from tests.builders import Stop
+from tests.builders import Stop, frame
 
 
 def test_the_session_splits_hot_join_keys(spark):
@@ -30,20 +30,16 @@ def test_a_failing_step_is_reported_only_after_the_others_have_ended(spark):
     assert ended == ["slow"]
 
 
-def test_old_deliveries_are_not_measured_again_but_late_ones_are_loaded(warehouse):
-    sizes = dict.fromkeys(range(1901, 2001), 1)
-    measured, batches = set(), []
-
-    def size_of(year: int) -> int:
-        measured.add(year)
-        return sizes[year]
+def test_a_delivery_of_any_age_is_loaded_again_when_its_files_change(spark, warehouse):
+    sizes, batches = dict.fromkeys(range(1901, 2001), 1), []
 
     def run() -> list[int]:
-        measured.clear()
-        return load_unfinished(warehouse.journal, "years", sorted(sizes), size_of, batches.append, per_batch=60)
+        files = ((str(year), f"{year}.gz", size, 0) for year, size in sizes.items())
+        listing = frame(spark, files, delivery="string", path="string", length="long", modified_at="long")
+        return load_unfinished(warehouse.journal, "years", sorted(sizes), listing, batches.append, per_batch=60)
 
     assert run() == sorted(sizes)
     assert list(map(len, batches)) == [60, 40]
-    sizes |= {1900: 1, 2000: 2}
-    assert run() == [1900, 2000]
-    assert 1950 not in measured
+    sizes |= {1900: 1, 1901: 2, 2000: 2}
+    assert run() == [1900, 1901, 2000]
+    assert run() == []

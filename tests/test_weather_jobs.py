@@ -167,7 +167,7 @@ def test_backfill_resumes_after_the_last_finished_year(spark, sources, warehouse
     sources.write("years/2021.csv.gz", record("20210101", 10))
     sources.write("years/2022.csv.gz", record("20210101", 0), record("20220101", 20))
     arguments = (spark, sources.settings(), date(2022, 6, 1))
-    with stopping_at(YearFiles, "records", when=lambda files, years: years == [2022]):
+    with stopping_at(YearFiles, "parsed", when=lambda files, years: years == [2022]):
         weather_loads.backfill(*arguments, years_per_batch=1)
 
     assert weather_loads.backfill(*arguments) == [2022]
@@ -177,8 +177,8 @@ def test_backfill_resumes_after_the_last_finished_year(spark, sources, warehouse
 
 
 @pytest.mark.parametrize("job", [weather_loads.backfill, weather_loads.daily_run])
-def test_a_quote_that_swallows_lines_fails_the_completeness_check(spark, sources, job):
-    sources.write("years/2021.csv.gz/part.gz", record("20210101", 1, rest='",,,'), record("20210102", 2, rest='",,,'))
+def test_an_open_quote_fails_the_completeness_check(spark, sources, job):
+    sources.write("years/2021.csv.gz/part.gz", record("20210101", 1, rest='",,,'), record("20210102", 2))
     with pytest.raises(DataQualityError, match="n_lines=2, n_staged=1"):
         job(spark, sources.settings(strict=True), RUN_DATE)
 
