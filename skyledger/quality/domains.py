@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.model import AIR, COUNTRIES, FACTS, INVENTORY, KPI, KPI_NAMES, STATIONS, WEATHER, TableSpec
-from skyledger.operators.frames import broadcast_if_small, union_all
+from skyledger.operators.frames import broadcast_if_few, broadcast_if_small, union_all
+from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
 
 
@@ -50,10 +51,10 @@ def _rules(tables: Mapping[str, DataFrame], sources: Sequence[str]) -> list[_Rul
     found = F.lit(True)
     kpis = broadcast_if_small(tables[KPI_NAMES.name].select(*KPI, found.alias("has_kpi")).distinct())
     countries = broadcast_if_small(tables[COUNTRIES.name].select(*COUNTRIES.key, found.alias("has_country")))
-    stations = tables[STATIONS.name].select(F.col("station_id").alias("linked_id"), found.alias("has_station"))
+    stations = tables[STATIONS.name].select(F.col("station_id").alias("linked_id"))
 
     source = {"source": ~F.col("source").isin(*sources)}
-    links = source | {"kpi": F.isnull("has_kpi"), "station": F.isnull("has_station")}
+    links = source | {"kpi": F.isnull("has_kpi"), "station": F.isnotnull("is_unknown")}
     places = source | {
         "latitude": F.expr("abs(latitude) > 90"),
         "longitude": F.expr("abs(longitude) > 180"),
@@ -62,7 +63,10 @@ def _rules(tables: Mapping[str, DataFrame], sources: Sequence[str]) -> list[_Rul
 
     def linked(spec: TableSpec, station_id: Column) -> _Rules:
         rows = tables[spec.name].withColumn("linked_id", station_id)
-        return _Rules(spec, rows.join(kpis, list(KPI), "left").join(stations, "linked_id", "left"), links)
+        # Unknown ids are few, however many stations there are, so the rows need not be shuffled to meet them.
+        unknown = materialize(rows.select("linked_id").distinct().join(stations, "linked_id", "left_anti"))
+        unknown = broadcast_if_few(unknown.withColumn("is_unknown", found))
+        return _Rules(spec, rows.join(kpis, list(KPI), "left").join(unknown, "linked_id", "left"), links)
 
     return [
         linked(FACTS, F.col("station_id")),

@@ -14,9 +14,10 @@ from skyledger.feeds.rejects import OUT_OF_RANGE, Requirements, first_failure
 from skyledger.functions.dates import DateRange
 from skyledger.functions.text import as_decimal, is_number
 from skyledger.model import AIR, FACT_KEY, WEATHER
-from skyledger.operators.frames import never_broadcast
+from skyledger.operators.frames import broadcast_if_few
 from skyledger.operators.keys import aggregate_sorted, without_keys
 from skyledger.storage.scratch import materialize
+from skyledger.storage.table import is_one_of, rows_near
 
 LATE_AFTER_DAYS = 2
 
@@ -92,7 +93,7 @@ def records_behind_watermark(
     """
     since_first_year = DateRange(date(first_date.year, 1, 1))
     records = weather.mapped_records(raw, kpi_names, since_first_year).where("date_ <= published_on")
-    arrivals = records.groupBy(*FACT_KEY).agg(F.min("published_on").alias("first_published"))
+    arrivals = materialize(records.groupBy(*FACT_KEY).agg(F.min("published_on").alias("first_published")))
 
     stored = facts.where(F.col("source") == WEATHER).select(F.lit(None).cast("date").alias("first_published"), "date_")
     dates = stored.unionByName(arrivals.select(*stored.columns))
@@ -102,8 +103,9 @@ def records_behind_watermark(
     watermark = F.coalesce(F.date_add(F.max("latest").over(earlier_days), 1), F.lit(first_date))
     watermarks = latest_per_day.select("first_published", watermark.alias("watermark"))
 
-    late = arrivals.join(F.broadcast(watermarks), "first_published").where("date_ < watermark")
-    return without_keys(late, never_broadcast(facts), FACT_KEY).selectExpr(
+    late = materialize(arrivals.join(F.broadcast(watermarks), "first_published").where("date_ < watermark"))
+    same_keys = rows_near(late, lambda days: facts.where(is_one_of(days)), FACT_KEY)
+    return without_keys(late, same_keys, FACT_KEY).selectExpr(
         *FACT_KEY, "first_published", "watermark", "datediff(first_published, date_) AS days_late"
     )
 
@@ -125,7 +127,7 @@ def air_redeliveries(raw: DataFrame) -> DataFrame:
         .groupBy("first.folder_day", "country", corrected.alias("corrected"))
         .count()
     )
-    first_values = firsts.where("corrected IS NOT NULL").select("corrected")
+    first_values = broadcast_if_few(firsts.where("corrected IS NOT NULL").select("corrected"))
     totals = (
         rows.join(first_values, measurement == F.col("corrected.measurement"), "left")
         .groupBy(*cell)

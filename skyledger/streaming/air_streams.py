@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds.air import DELIVERY_ORDER, with_epoch_hour
-from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, TableSpec, by_column, by_month, by_year
-from skyledger.operators.frames import text_columns
-from skyledger.operators.keys import aggregate_sorted, first_per_key
+from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, TableSpec, by_column, by_year
+from skyledger.operators.frames import broadcast_if_few, spread, text_columns
+from skyledger.operators.keys import aggregate_sorted, first_per_key, without_keys
 from skyledger.sources import ndjson
 from skyledger.sources.ndjson import parse_lines, records_of, rejected_lines_of
 from skyledger.storage.scratch import computed_once
@@ -34,7 +34,7 @@ DAILY_MEANS = TableSpec(
         "last_batch": "bigint",
     },
     key=FACT_KEY,
-    partitioning=by_month("date_"),
+    partitioning=by_column("date_", "date"),
 )
 FIRST_DELIVERIES = TableSpec(
     "first_deliveries",
@@ -54,7 +54,7 @@ def stage_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def stage_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
     """Below each day a batch has a folder of its own, which a replay writes again."""
     path = warehouse.table(STAGED_RECORDS).path
-    with computed_once(parse_lines(lines)) as parsed:
+    with computed_once(parse_lines(spread(lines))) as parsed:
         writer = records_of(parsed).withColumn("batch", F.lit(batch_id)).write.partitionBy("folder_day", "batch")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
         warehouse.quarantine("air_lines", rejected_lines_of(parsed), F.lit(f"batch-{batch_id}"))
@@ -67,11 +67,12 @@ def keep_daily_means(readings: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def add_to_means(table: Table, readings: DataFrame, batch_id: int) -> None:
-    """Rows remember the last batch that they absorbed, so a replay is not counted twice."""
+    """Merge the touched keys of the touched days. Rows remember their last batch, so a replay is not counted twice."""
     totals = readings.groupBy(*FACT_KEY).agg(F.count("*").alias("n_readings"), F.sum("value").alias("total"))
     with computed_once(totals) as arrived:
-        months = table.partitions_of(arrived)
-        both = table.read(months).unionByName(arrived, allowMissingColumns=True)
+        days = table.partitions_of(arrived)
+        stored, keys = table.read(days), broadcast_if_few(arrived.select(*FACT_KEY))
+        both = stored.join(keys, list(FACT_KEY), "left_semi").unionByName(arrived, allowMissingColumns=True)
         is_replay = f"max(last_batch) <=> {batch_id}"
         merged = both.groupBy(*FACT_KEY).agg(
             *(
@@ -80,7 +81,8 @@ def add_to_means(table: Table, readings: DataFrame, batch_id: int) -> None:
             ),
             F.expr(f"max(coalesce(last_batch, {batch_id})) AS last_batch"),
         )
-        table.replace(merged.withColumn("data_value", F.expr("double(total) / n_readings")), months)
+        merged = merged.withColumn("data_value", F.expr("double(total) / n_readings")).hint("rebalance", "date_")
+        table.replace(without_keys(stored, keys, FACT_KEY).unionByName(merged), days, rebalance=False)
 
 
 def pass_first_deliveries(readings: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

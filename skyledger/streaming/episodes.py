@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skyledger.feeds.air import with_epoch_hour
 from skyledger.functions.dates import day_of_hour, hour_start
 from skyledger.functions.measures import is_kpi
-from skyledger.model import DECIMAL, TableSpec, by_month
+from skyledger.model import DECIMAL, TableSpec, by_column
+from skyledger.operators.frames import broadcast_if_small
 from skyledger.operators.keys import without_keys
 from skyledger.operators.runs import label_runs
 from skyledger.storage.scratch import computed_once
@@ -23,6 +24,7 @@ HIGH_LEVEL = 50
 MAX_STEP_HOURS = 3
 
 # An episode lists its high hours, counted from 1970, so that a redelivered hour is recognised.
+# Its folder is named for its first and last month, like 2023-12_2024-01, which tells what time it can touch.
 EPISODES = TableSpec(
     "pollution_episodes",
     {
@@ -31,11 +33,11 @@ EPISODES = TableSpec(
         "last_hour": "timestamp",
         "n_hours": "bigint",
         "peak_value": DECIMAL,
-        "first_day": "date",
+        "months": "string",
         "epoch_hours": "array<int>",
     },
     key=("station_id", "first_hour"),
-    partitioning=by_month("first_day"),
+    partitioning=by_column("months", "string"),
 )
 
 
@@ -56,7 +58,7 @@ def episodes_of(high_hours: DataFrame) -> DataFrame:
             hour_start("max(epoch_hour)").alias("last_hour"),
             F.count("*").alias("n_hours"),
             F.max("peak_value").alias("peak_value"),
-            day_of_hour("min(epoch_hour)").alias("first_day"),
+            _months("min(epoch_hour)", "max(epoch_hour)"),
             F.sort_array(F.collect_list("epoch_hour")).alias("epoch_hours"),
         )
         .drop("run")
@@ -65,18 +67,35 @@ def episodes_of(high_hours: DataFrame) -> DataFrame:
 
 def add_high_hours(table: Table, hours: DataFrame, _: int) -> None:
     """Dissolve the stored episodes near a batch's hours and form them anew. A replay gives the same ones."""
-    with computed_once(_peaks(hours)) as arrived:
-        reach = arrived.groupBy("station_id").agg(
-            hour_start(f"min(epoch_hour) - {MAX_STEP_HOURS}").alias("earliest"),
-            hour_start(f"max(epoch_hour) + {MAX_STEP_HOURS}").alias("latest"),
-        )
-        nearby = table.read().join(reach, "station_id").where("last_hour >= earliest AND first_hour <= latest")
-        with computed_once(nearby.select(*EPISODES.columns)) as touched:
+    with computed_once(_peaks(hours)) as arrived, computed_once(_reach(arrived)) as reach:
+        spans = [months.split("_") for months in table.partitions_of(reach)]
+        table.recover()
+        folders = [months for months in table.partitions() if any(_overlap(months.split("_"), span) for span in spans)]
+        is_near = F.expr("station_id = reached_id AND last_hour >= earliest AND first_hour <= latest")
+        with computed_once(table.read(folders).join(broadcast_if_small(reach), is_near, "left_semi")) as touched:
             known = touched.selectExpr("station_id", "explode(epoch_hours) AS epoch_hour", "peak_value")
-            # An episode starts where a stored one did or with a new hour.
-            months = table.partitions_of(touched.select("first_day").union(arrived.select(day_of_hour("epoch_hour"))))
-            kept = without_keys(table.read(months), touched, EPISODES.key)
-            table.replace(kept.unionByName(episodes_of(known.unionByName(arrived))), months)
+            with computed_once(episodes_of(known.unionByName(arrived))) as formed:
+                changed = table.partitions_of(touched.unionByName(formed))
+                kept = without_keys(table.read(changed), touched, EPISODES.key)
+                table.replace(kept.unionByName(formed), changed)
+
+
+def _reach(hours: DataFrame) -> DataFrame:
+    """For each run of new hours, the time within which a stored episode would join it."""
+    first, last = f"min(epoch_hour) - {MAX_STEP_HOURS}", f"max(epoch_hour) + {MAX_STEP_HOURS}"
+    runs = label_runs(hours, ["station_id"], "epoch_hour", max_step=MAX_STEP_HOURS)
+    return runs.groupBy(F.col("station_id").alias("reached_id"), "run").agg(
+        hour_start(first).alias("earliest"), hour_start(last).alias("latest"), _months(first, last)
+    )
+
+
+def _months(first_hour: str, last_hour: str) -> Column:
+    ends = (F.date_format(day_of_hour(hour), "yyyy-MM") for hour in (first_hour, last_hour))
+    return F.concat_ws("_", *ends).alias("months")
+
+
+def _overlap(one: list[str], other: list[str]) -> bool:
+    return one[0] <= other[1] and other[0] <= one[1]
 
 
 def _peaks(hours: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def stream_latest_air_readings(spark: SparkSession, snapshot_dir: str, n_waves:
 def stream_pollution_episodes(spark: SparkSession, snapshot_dir: str, n_waves: int = WAVES) -> DataFrame:
     """Every stretch of high fine-dust pollution at every station."""
     found = _replay_air(spark, snapshot_dir, n_waves, episodes.keep_episodes, episodes.EPISODES)
-    return found.drop("first_day", "epoch_hours")
+    return found.drop("months", "epoch_hours")
 
 
 def stream_weather_facts_load(

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from skyledger.functions.dates import DateRange
+from skyledger.sources.day_folders import ANY_FILE_AGE
 from skyledger.storage.files import Files
 from skyledger.storage.scratch import materialize
 from skyledger.storage.warehouse import Warehouse
@@ -42,7 +43,8 @@ class Inbox:
         self.prepare(name, records)()
 
     def stream(self) -> DataFrame:
-        return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True).parquet(self._folder)
+        reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        return reader.parquet(self._folder)
 
 
 def for_each_batch(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.errors import ConfigurationError
 from skyledger.feeds import weather
 from skyledger.functions.dates import DateRange, month_start
 from skyledger.operators.frames import broadcast_if_small
@@ -19,6 +20,8 @@ from skyledger.storage.scratch import computed_once
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming.runner import for_each_batch
 
+_CHOSEN_STREAM = "weather_stream"
+
 
 def load_facts(records: DataFrame, warehouse: Warehouse, dates: DateRange) -> DataStreamWriter:
     """Add every record to the facts however late it is; the first published version of a key stays."""
@@ -26,7 +29,7 @@ def load_facts(records: DataFrame, warehouse: Warehouse, dates: DateRange) -> Da
     def load(batch: DataFrame, batch_id: int) -> None:
         load_records(warehouse, batch, dates, F.lit(f"batch-{batch_id}"), weather.FIRST_PUBLISHED_FIRST)
 
-    return for_each_batch(records, warehouse, "weather_facts", load)
+    return for_each_batch(records, warehouse, _claim(warehouse, "weather_facts"), load)
 
 
 def load_facts_and_datamart(
@@ -35,14 +38,14 @@ def load_facts_and_datamart(
     """Like ``load_facts``, and keep up a datamart that was current when the stream began."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        facts = weather.facts(batch, warehouse.kpi_names.read(), dates, weather.FIRST_PUBLISHED_FIRST)
+        facts = weather.facts(batch, warehouse.lookup(), dates, weather.FIRST_PUBLISHED_FIRST)
         concurrently(
             warehouse.spark,
             partial(quarantine_records, warehouse, batch, dates, F.lit(f"batch-{batch_id}")),
             partial(add_facts_to_datamart, warehouse, facts, country),
         )
 
-    return for_each_batch(records, warehouse, "weather_facts", load)
+    return for_each_batch(records, warehouse, _claim(warehouse, "weather_facts_and_datamart"), load)
 
 
 def add_facts_to_datamart(warehouse: Warehouse, facts: DataFrame, country: str) -> None:
@@ -57,6 +60,15 @@ def add_facts_to_datamart(warehouse: Warehouse, facts: DataFrame, country: str)
         warehouse.facts.append(new)
 
 
+def _claim(warehouse: Warehouse, name: str) -> str:
+    """Facts that one of the two streams has stored are not new to the other, whose datamart would miss them."""
+    chosen = warehouse.journal.get(_CHOSEN_STREAM, name)
+    if chosen != name:
+        raise ConfigurationError(f"this warehouse is fed by the stream {chosen}; {name} cannot run beside it")
+    warehouse.journal.put(_CHOSEN_STREAM, name)
+    return name
+
+
 def _refresh_months(warehouse: Warehouse, unstored: DataFrame) -> None:
     month = month_start("date_")
     with computed_once(unstored.select("station_id", month.alias("month")).distinct()) as touched:

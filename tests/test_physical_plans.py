@@ -12,6 +12,8 @@ from skyledger.feeds import air
 from skyledger.functions.dates import DateRange
 from skyledger.operators.frames import broadcast_if_small
 from skyledger.plans.datamart import country_figures
+from skyledger.quality import domains
+from skyledger.quality.queries import weather_records_behind_watermark
 from skyledger.sources.ndjson import parse_lines, records_of
 from skyledger.sources.snapshot import SNAPSHOT_DATE, Snapshot
 from tests.builders import fact, facts_frame, rows_of
@@ -78,6 +80,18 @@ def test_date_conditions_leave_other_years_unlisted(spark, warehouse, plan_of):
         assert re.search(r"PushedFilters: \[[^]]*\(date_,2022-06", plan_of(rows))
 
 
+def test_the_domain_check_never_shuffles_facts(session, snapshot_dir, plan_of):
+    fact_rules = domains._rules(Snapshot(session, snapshot_dir), ["noaa"])[0]
+    plan = plan_of(fact_rules.violations())
+    assert "Exchange" not in plan[: plan.index("climate_facts.parquet")]
+
+
+def test_late_records_meet_only_the_facts_with_their_keys(session, snapshot_dir, plan_of):
+    plan = plan_of(weather_records_behind_watermark(session, snapshot_dir))
+    assert plan.count("climate_facts.parquet") == 1
+    assert re.search(r"BroadcastHashJoin .*LeftSemi(?:(?!Exchange).|\n)*climate_facts.parquet", plan)
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(session, snapshot_dir, plan_of):
     parsed = parse_lines(Snapshot(session, snapshot_dir)["air_lines"])
     assert plan_of(records_of(parsed).where("city = 'Berlin'")).count("from_json") == plan_of(parsed).count("from_json")
