@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.feeds.air import with_epoch_hour
 from skyledger.functions.dates import hour_start, iso_hour
 from skyledger.functions.measures import double_mean
+from skyledger.functions.text import number_or_null
 from skyledger.model import FACT_KEY, SERIES
 from skyledger.operators.median import aggregate_with_median
 from skyledger.operators.runs import label_runs
@@ -78,3 +79,33 @@ def stuck_sensors(readings: DataFrame, min_hours: int = 12) -> DataFrame:
             "stuck_value",
         )
     )
+
+
+def time_weighted_days(records: DataFrame) -> DataFrame:
+    """Daily means of mapped records of any averaging period, in which every covered minute weighs the same.
+
+    Readings become changes of a running sum and count at the minutes where they begin and end, so the
+    window sees at most one row per minute of a series' day.
+    """
+    unit = "translate(averaging_unit, 'EHIMNORSTU', 'ehimnorstu')"
+    minutes = number_or_null("averaging_value") * F.expr(f"CASE {unit} WHEN 'minutes' THEN 1 WHEN 'hours' THEN 60 END")
+    timed = with_epoch_hour(records.where("value >= 0")).withColumn("minutes", minutes)
+    spans = (
+        timed.where("minutes BETWEEN 1 AND 1440 AND minutes = floor(minutes)")
+        .groupBy(*FACT_KEY, F.expr("pmod(epoch_hour, 24) * 60 AS start"), F.expr("int(minutes) AS minutes"))
+        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+    )
+    pieces = spans.selectExpr("*", "explode(sequence(0, int(start + minutes > 1440))) AS day")
+    edges = "1, greatest(start - 1440 * day, 0), -1, least(start + minutes - 1440 * day, 1440)"
+    changes = (
+        pieces.selectExpr(*SERIES, "date_add(date_, day) AS date_", "total", "n", f"stack(2, {edges}) AS (sign, minute)")
+        .groupBy(*FACT_KEY, "minute")
+        .agg(F.expr("sum(if(sign > 0, total, -total)) AS total"), F.expr("sum(sign * n) AS n"))
+    )
+    in_order = Window.partitionBy(*FACT_KEY).orderBy("minute")
+    level = F.try_divide(F.sum("total").over(in_order).cast("double"), F.sum("n").over(in_order))
+    length = F.lead("minute").over(in_order) - F.col("minute")
+    stretches = changes.select(*FACT_KEY, level.alias("level"), length.alias("length")).where("level IS NOT NULL")
+    return stretches.groupBy(*FACT_KEY).agg(
+        F.expr("int(sum(length)) AS covered_minutes"), F.expr("sum(level * length) / sum(length) AS mean_value")
+    )

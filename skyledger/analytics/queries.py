@@ -6,18 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import countries, hourly, identity, maps, neighbours, series, sketches
+from skyledger.analytics import countries, hourly, identity, maps, neighbours, series, sketches, smog
 from skyledger.feeds import air
-from skyledger.model import by_year
+from skyledger.feeds.lookup import map_kpis
+from skyledger.model import AIR, by_year
 from skyledger.plans.repairs import fill_air_elevations
 from skyledger.sandbox import Sandbox
 from skyledger.sources.fixed_width import STATION_LAYOUT
 from skyledger.sources.snapshot import SNAPSHOT_DATE, Snapshot
+from skyledger.storage.warehouse import Warehouse
 
 
-def monthly_kpi_summary(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def monthly_kpi_summary(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """Count, mean, extremes and total of every series by month."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     return sandbox.warehouse.publish("monthly_summary", series.monthly_summary(sandbox.snapshot["climate_facts"]))
 
 
@@ -63,6 +65,19 @@ def air_daily_statistics(spark: SparkSession, snapshot_dir: str, run_date: date
     return hourly.daily_statistics(_readings(spark, snapshot_dir, run_date))
 
 
+def air_time_weighted_days(spark: SparkSession, snapshot_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+    """Daily means that also use the readings whose averaging period is not one hour."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    records = air.well_formed(snapshot["air_raw"].where(air.is_dated_within(air.period(run_date))))
+    return hourly.time_weighted_days(map_kpis(records, snapshot["kpi_names"], AIR, "parameter", "unit"))
+
+
+def regional_smog_events(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """How long each fine-dust event lasted and how many stations it reached."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return smog.smog_events(snapshot["climate_facts"], snapshot["stations"])
+
+
 def air_diurnal_profile(spark: SparkSession, snapshot_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
     """The typical course of each air series over the local day."""
     return hourly.diurnal_profile(_readings(spark, snapshot_dir, run_date))
@@ -98,9 +113,9 @@ def temperature_grid_fill(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return maps.filled_temperature_grid(snapshot["climate_facts"], snapshot["stations"])
 
 
-def nearest_weather_stations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def nearest_weather_stations(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """The three nearest weather stations within 100 km of each air station."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     return sandbox.warehouse.publish("weather_links", neighbours.weather_links(sandbox.snapshot["stations"]))
 
 
@@ -109,16 +124,16 @@ def air_station_elevation_fill(spark: SparkSession, snapshot_dir: str) -> DataFr
     return fill_air_elevations(Sandbox(spark, snapshot_dir, "stations").warehouse)
 
 
-def country_code_crosswalk(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def country_code_crosswalk(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """Which country code of the weather source each air-quality code means."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     crosswalk = neighbours.country_crosswalk(sandbox.snapshot["stations"], sandbox.snapshot["countries"])
     return sandbox.warehouse.publish("country_crosswalk", crosswalk)
 
 
-def air_weather_daily(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def air_weather_daily(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """Every daily air-quality value with the temperatures and rain measured nearby that day."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     combined = neighbours.air_with_weather(sandbox.snapshot["climate_facts"], sandbox.snapshot["stations"])
     return sandbox.warehouse.publish("air_with_weather", combined, by_year("date_"))
 
@@ -147,9 +162,9 @@ def station_release_history(spark: SparkSession, snapshot_dir: str) -> DataFrame
     return sandbox.warehouse.publish("station_history", history)
 
 
-def approx_reporting_stations(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def approx_reporting_stations(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """About how many stations report each KPI per month, per year and overall."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     monthly = sketches.monthly_station_sketches(sandbox.snapshot["climate_facts"])
     return sketches.reporting_stations(sandbox.warehouse.publish("monthly_station_sketches", monthly))
 
