@@ -14,22 +14,46 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.catalog import all_queries
 from skyledger.config import Settings, parse_settings
 from skyledger.errors import ConfigurationError, DataQualityError
-from skyledger.feeds import air
+from skyledger.feeds import air, weather
 from skyledger.functions.dates import DateRange
-from skyledger.plans import air_loads, compaction, exports, nightly, repairs, setup, staging, weather_loads
+from skyledger.operators.frames import ddl
+from skyledger.plans import (
+    air_loads,
+    compaction,
+    exports,
+    new_kpis,
+    nightly,
+    repairs,
+    setup,
+    staging,
+    weather_loads,
+    weather_staging,
+)
+from skyledger.plans.air_imports import AirImports
 from skyledger.plans.datamart import build_datamart
 from skyledger.quality.constraints import verify_warehouse
 from skyledger.session import build_session
 from skyledger.sources.day_folders import DayFolders
 from skyledger.sources.delimited import Dialect
+from skyledger.sources.fixed_width import INVENTORY_LAYOUT
+from skyledger.sources.releases import read_releases
+from skyledger.sources.snapshot import TABLES
+from skyledger.sources.year_files import YearFiles
 from skyledger.storage.warehouse import Warehouse
-from skyledger.streaming.air_streams import stage_files
-from skyledger.streaming.runner import drain
+from skyledger.streaming import air_streams, episodes, weather_streams
+from skyledger.streaming.runner import Inbox, drain
 
 _log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_AIR_STREAMS = {
+    "daily-means": air_streams.keep_daily_means,
+    "first-deliveries": air_streams.pass_first_deliveries,
+    "latest-readings": air_streams.keep_latest_readings,
+    "episodes": episodes.keep_episodes,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command; return 1 if the settings are invalid or a check stops the job."""
@@ -71,7 +95,7 @@ def _weather(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load all unfinished year files."""
     _setup(spark, args)
-    loaded = weather_loads.backfill(spark, _settings(args), args.run_date, args.first, again=args.again)
+    loaded = weather_loads.backfill(spark, _settings(args), args.run_date, args.first, args.per_batch, args.again)
     _log.info("loaded years: %s", ", ".join(map(str, loaded)))
 
 
@@ -90,16 +114,91 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
 
 def _repair_air(spark: SparkSession, args: Namespace) -> None:
     """Recompute air-quality means from the folders up to yesterday's and complete the air dimensions."""
-    warehouse, folders = _warehouse(spark, args), _day_folders(spark, args)
-    days = folders.days(_folder_days(args))
-    staging.stage_air_files(warehouse, folders, days)
     period = air.period(args.run_date, _settings(args).air.first_date)
-    repairs.repair_air(warehouse, warehouse.table(staging.AIR_STAGING).read(days), period)
+    repairs.repair_air(_warehouse(spark, args), _staged_air(spark, args), period)
 
 
 def _stream_air(spark: SparkSession, args: Namespace) -> None:
     """Stage the air-quality files that have appeared since this command last ran."""
-    drain(stage_files(_day_folders(spark, args).line_stream(), _warehouse(spark, args)))
+    lines = _day_folders(spark, args).line_stream(args.max_files_per_batch)
+    drain(air_streams.stage_files(lines, _warehouse(spark, args)))
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Feed a table with the Parquet records that have reached an inbox since this command last ran."""
+    settings, warehouse = _settings(args), _warehouse(spark, args)
+    records = Inbox(spark, args.inbox, ddl(TABLES["air_raw" if args.name in _AIR_STREAMS else "weather_raw"])).stream()
+    dates = weather.period(args.run_date, settings.weather.first_date)
+    if args.name in _AIR_STREAMS:
+        readings = air.readings(records, warehouse.kpi_names.read(), air.period(args.run_date, settings.air.first_date))
+        drain(_AIR_STREAMS[args.name](readings, warehouse))
+    elif args.name == "weather-facts":
+        drain(weather_streams.load_facts(records, warehouse, dates))
+    else:
+        drain(weather_streams.load_facts_and_datamart(records, warehouse, dates, settings.datamart_country))
+
+
+def _reformat(spark: SparkSession, args: Namespace) -> None:
+    """Convert the three fixed-width weather files to quoted delimited text."""
+    weather_staging.reformat_dimensions(_warehouse(spark, args), _settings(args).weather, _settings(args).dialect)
+
+
+def _stage_weather(spark: SparkSession, args: Namespace) -> None:
+    """Load the four weather inputs into staging tables that enforce required fields and widths."""
+    weather_staging.load_staging(_warehouse(spark, args), _settings(args).weather, _settings(args).dialect)
+
+
+def _flatten(spark: SparkSession, args: Namespace) -> None:
+    """Convert air-quality folders to delimited text, by default up to yesterday's."""
+    folders = _day_folders(spark, args)
+    days = folders.days(_folder_days(args))
+    staging.flatten_air_files(_warehouse(spark, args), folders, days, _settings(args).dialect)
+
+
+def _bulk_load(spark: SparkSession, args: Namespace) -> None:
+    """Load flattened air-quality folders into a staging table."""
+    settings, warehouse = _settings(args), _warehouse(spark, args)
+    table, folders = warehouse.table(staging.BULK_STAGING), staging.flattened_folders(warehouse, _folder_days(args))
+    n_records = staging.bulk_load(table, folders, args.mode, settings.dialect, settings.delimited_pattern)
+    _log.info("loaded records: %s", n_records)
+
+
+def _import_air(spark: SparkSession, args: Namespace) -> None:
+    """Flatten and bulk-load every air-quality file that was not taken before, however old its folder."""
+    settings, imports = _settings(args), AirImports(_warehouse(spark, args))
+    run_no = imports.run(_day_folders(spark, args), settings.dialect, settings.delimited_pattern)
+    _log.info("import: %s", run_no or "nothing new")
+
+
+def _add_kpis(spark: SparkSession, args: Namespace) -> None:
+    """Map the configured further measures and load their history from all delivered files."""
+    settings, warehouse = _settings(args), _warehouse(spark, args)
+    files = YearFiles(spark, settings.weather.year_files)
+    years = files.years(weather.period(args.run_date, settings.weather.first_date).years)
+    records = staging.land_year_files(warehouse, files, years).read(years)
+    inventory = INVENTORY_LAYOUT.cut(read_releases(spark, settings.weather.inventory_file))
+    new_kpis.backfill_added_kpis(warehouse, settings, args.run_date, records, inventory, _staged_air(spark, args))
+
+
+def _air_extremes(spark: SparkSession, args: Namespace) -> None:
+    """Store the daily minimum, maximum and median of the air-quality folders up to yesterday's."""
+    warehouse, days = _warehouse(spark, args), air.period(args.run_date, _settings(args).air.first_date)
+    new_kpis.extend_lookup(warehouse, args.aggregations)
+    new_kpis.load_aggregated_facts(warehouse, _staged_air(spark, args), days)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Move the facts that the year files now flag as faulty to an audit table."""
+    warehouse, files = _warehouse(spark, args), YearFiles(spark, _settings(args).weather.year_files)
+    years = files.years(weather.period(args.run_date, args.first or _settings(args).weather.first_date).years)
+    records = staging.land_year_files(warehouse, files, years).read(years)
+    repairs.withdraw_flagged_facts(warehouse, records.withColumn("published_on", F.lit(args.run_date)))
+
+
+def _build(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on the warehouse and keep the tables and models that it makes there."""
+    warehouse = _warehouse(spark, args)
+    return all_queries()[args.name](spark, warehouse.root, keep_in=warehouse)
 
 
 def _datamart(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -117,7 +216,8 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that daily loads leave behind."""
-    _log.info("rewritten folders: %s", ", ".join(compaction.merge_small_files(_warehouse(spark, args))))
+    rewritten = compaction.merge_small_files(_warehouse(spark, args), args.years, args.target_mib << 20)
+    _log.info("rewritten folders: %s", ", ".join(rewritten))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +232,7 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Deliver the facts that a subscriber has not had yet."""
     warehouse = _warehouse(spark, args)
-    folder = exports.Subscription(warehouse, args.subscriber).fetch(warehouse.facts.read(), args.run_date)
+    folder = exports.Subscription(warehouse, args.subscriber).fetch_stored(warehouse.facts, args.run_date)
     _log.info("delivery: %s", folder or "nothing new")
 
 
@@ -161,6 +261,13 @@ def _day_folders(spark: SparkSession, args: Namespace) -> DayFolders:
     return DayFolders(spark, source.day_folders, source.file_pattern)
 
 
+def _staged_air(spark: SparkSession, args: Namespace) -> DataFrame:
+    warehouse, folders = _warehouse(spark, args), _day_folders(spark, args)
+    days = folders.days(_folder_days(args))
+    staging.stage_air_files(warehouse, folders, days)
+    return warehouse.table(staging.AIR_STAGING).read(days)
+
+
 def _folder_days(args: Namespace) -> DateRange:
     return DateRange(args.first or _settings(args).air.first_date, args.last or args.run_date - timedelta(days=1))
 
@@ -189,16 +296,34 @@ def _parser() -> ArgumentParser:
     add("setup", _setup, config, dated)
     add("refresh", _refresh, config, dated, output)
     add("weather", _weather, config, dated)
-    add("backfill", _backfill, config, dated, first, again)
+    backfill = add("backfill", _backfill, config, dated, first, again)
+    backfill.add_argument("--per-batch", type=int, default=8, help="years to unzip side by side")
     add("air", _air, config, dated)
     add("catch-up", _catch_up, config, dated, first, last, again)
     add("repair-air", _repair_air, config, dated, first).set_defaults(last=None)
-    add("stream-air", _stream_air, config)
+    add("stream-air", _stream_air, config).add_argument("--max-files-per-batch", type=int, default=10_000)
+    stream = add("stream", _stream, config, dated)
+    stream.add_argument("name", choices=[*_AIR_STREAMS, "weather-facts", "weather-datamart"])
+    stream.add_argument("inbox", help="folder in which staged records arrive as Parquet")
+    add("reformat", _reformat, config)
+    add("stage-weather", _stage_weather, config)
+    add("flatten", _flatten, config, dated, first, last)
+    bulk_load = add("bulk-load", _bulk_load, config, dated, first, last)
+    bulk_load.add_argument("--mode", choices=[staging.TRUNCATE, staging.APPEND], default=staging.TRUNCATE)
+    add("import-air", _import_air, config)
+    add("add-kpis", _add_kpis, config, dated).set_defaults(first=None, last=None)
+    extremes = add("air-extremes", _air_extremes, config, dated, first, last)
+    extremes.add_argument("--aggregations", nargs="+", choices=new_kpis.AGGREGATIONS, default=new_kpis.AGGREGATIONS)
+    add("withdraw", _withdraw, config, dated, first)
+    lasting = [name for name, query in all_queries().items() if "keep_in" in inspect.signature(query).parameters]
+    add("build", _build, config, output).add_argument("name", choices=lasting)
     datamart = add("datamart", _datamart, config, output)
     datamart.add_argument("--country", help="default: the configured country")
     datamart.add_argument("--keep-existing", action="store_true", help="build it only if it is missing")
     add("verify", _verify, config)
-    add("compact", _compact, config)
+    compact = add("compact", _compact, config)
+    compact.add_argument("--years", nargs="+", type=int, help="default: all years and the dimensions")
+    compact.add_argument("--target-mib", type=int, default=compaction.TARGET_BYTES >> 20, help="size of a file")
     export = add("export", _export, config, first, last)
     export.add_argument("folder", help="new folder for the files")
     export.add_argument("--delimiter", default=Dialect.delimiter)

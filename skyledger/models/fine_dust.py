@@ -6,6 +6,7 @@ past levels, the season and the local weather, of which rain matters most.
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import date
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from skyledger.analytics.neighbours import WEATHER_COLUMNS, with_local_weather
 from skyledger.functions.measures import is_kpi, is_plausible_temperature
 from skyledger.storage.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 DAILY_LIMIT = 25
 HIGHEST_LEVEL = 1000
 
@@ -101,6 +104,7 @@ def backtest_forecast(cases: Cases, model_folder: str) -> DataFrame:
         fit_forecast(cases.learning, model_folder)
         forecasts = forecast(cases.later, model_folder)
     else:
+        _log.warning("the earlier cases do not vary, so no model is saved and yesterday's level is the forecast")
         forecasts = cases.later.withColumn("predicted", F.col("previous_value"))
     return forecasts.select("station_id", "date_", "actual", "previous_value", "predicted")
 
@@ -139,6 +143,7 @@ def backtest_warning(cases: Cases, model_folder: str) -> DataFrame:
         fit_warning(cases.learning, model_folder)
         warnings = warn(cases.later, model_folder)
     else:
+        _log.warning("the earlier cases lack an outcome, so no model is saved and the odds follow yesterday's level")
         odds = F.pow(F.col("previous_value") / DAILY_LIMIT, 4)
         warnings = cases.later.withColumn("probability", odds / (odds + 1))
     return warnings.selectExpr("station_id", "date_", f"actual > {DAILY_LIMIT} AS exceeded", "probability")

@@ -27,17 +27,17 @@ def temperature_seasonal_trend(spark: SparkSession, snapshot_dir: str) -> DataFr
     return trend.seasonal_trends(Snapshot(spark, snapshot_dir)["climate_facts"])
 
 
-def station_climate_zones(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def station_climate_zones(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """The climate zone of every station that has temperatures for all months of the year."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     found = zones.climate_zones(zones.temperature_profiles(sandbox.snapshot["climate_facts"]))
     sandbox.warehouse.publish("climate_zone_profiles", found.profiles)
     return found.stations
 
 
-def temperature_gap_imputation(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+def temperature_gap_imputation(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse | None = None) -> DataFrame:
     """Estimates for missing daily maxima, among them known days hidden to measure the error."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     warehouse = sandbox.warehouse
     values = imputation.daily_maxima(sandbox.snapshot["climate_facts"])
     filled = warehouse.publish("filled_maxima", imputation.fill_with_holdout(values, sandbox.snapshot["stations"]))
@@ -45,28 +45,41 @@ def temperature_gap_imputation(spark: SparkSession, snapshot_dir: str) -> DataFr
     return filled.drop("last_value")
 
 
-def pm25_next_day_forecast(spark: SparkSession, snapshot_dir: str, split_date: date = BACKTEST_FROM) -> DataFrame:
+def pm25_next_day_forecast(
+    spark: SparkSession, snapshot_dir: str, split_date: date = BACKTEST_FROM, keep_in: Warehouse | None = None
+) -> DataFrame:
     """Fine-dust forecasts for the days from ``split_date`` on, by a model of the days before."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     warehouse = sandbox.warehouse
     cases = fine_dust.prepare_cases(sandbox.snapshot["climate_facts"], sandbox.snapshot["stations"], split_date)
-    forecasts = fine_dust.backtest_forecast(cases, f"{warehouse.root}/models/fine_dust_level/{split_date}")
-    _report(warehouse, "fine_dust_level", fine_dust.forecast_quality(forecasts))
+    folder = _new_model_folder(warehouse, "fine_dust_level", split_date)
+    forecasts = fine_dust.backtest_forecast(cases, folder)
+    _report(warehouse, "fine_dust_level", fine_dust.forecast_quality(forecasts), folder)
     return forecasts
 
 
-def pm25_exceedance_classifier(spark: SparkSession, snapshot_dir: str, split_date: date = BACKTEST_FROM) -> DataFrame:
+def pm25_exceedance_classifier(
+    spark: SparkSession, snapshot_dir: str, split_date: date = BACKTEST_FROM, keep_in: Warehouse | None = None
+) -> DataFrame:
     """The chance of too much fine dust on each day from ``split_date`` on, by a model of the days before."""
-    sandbox = Sandbox(spark, snapshot_dir)
+    sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     warehouse = sandbox.warehouse
     cases = fine_dust.prepare_cases(sandbox.snapshot["climate_facts"], sandbox.snapshot["stations"], split_date)
-    warnings = fine_dust.backtest_warning(cases, f"{warehouse.root}/models/fine_dust_warning/{split_date}")
+    folder = _new_model_folder(warehouse, "fine_dust_warning", split_date)
+    warnings = fine_dust.backtest_warning(cases, folder)
     quality = fine_dust.warning_quality(warnings, fine_dust.exceedance_share(cases.learning))
-    _report(warehouse, "fine_dust_warning", quality)
+    _report(warehouse, "fine_dust_warning", quality, folder)
     return warnings
 
 
-def _report(warehouse: Warehouse, model: str, quality: DataFrame) -> None:
+def _new_model_folder(warehouse: Warehouse, model: str, split_date: date) -> str:
+    return warehouse.files.new_folder(f"{warehouse.root}/models/{model}", str(split_date)).path + "/model"
+
+
+def _report(warehouse: Warehouse, model: str, quality: DataFrame, folder: str | None = None) -> None:
+    """The journal entry ``models/<model>`` names the folder of the newest saved model."""
+    if folder and warehouse.files.exists(folder):
+        warehouse.journal.put(f"models/{model}", folder)
     figures = quality.first().asDict()
     warehouse.journal.put(f"model_quality/{model}", figures)
     _log.info("quality of %s: %s", model, figures)

@@ -8,6 +8,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 
 from skyledger.cli import main
 from skyledger.config import parse_settings
@@ -16,6 +17,7 @@ from skyledger.model import STANDARD_MAPPINGS, KpiMapping
 from skyledger.plans import air_loads, nightly, setup
 from skyledger.plans.queries import warehouse_setup
 from skyledger.sources.snapshot import Snapshot
+from skyledger.storage.warehouse import Warehouse
 from tests.builders import BERLIN, Sources, air_line, fact, facts_frame, rows_of, stopping_at
 
 RUN_DATE = date(2021, 2, 3)
@@ -118,6 +120,38 @@ def test_repair_takes_corrections_and_completes_the_air_dimensions(spark, source
     assert spark.read.parquet(f"{warehouse.root}/staging/air_stream").count() == 4
 
 
+def test_staging_commands_use_the_configured_dialect(spark, sources, warehouse):
+    members = asdict(sources.settings()) | {"dialect": {"delimiter": ";"}}
+    members["added_kpis"] = [{"mapping": BUOYS["mappings"][0] | {"source": "noaa"}, "divisor": 10}]
+    config = ["--config", str(sources.write("settings.json", json.dumps(members, default=str)))]
+    for command in ("reformat", "stage-weather", "import-air"):
+        assert main([command, *config]) == 0
+    for command in ("setup", "flatten", "bulk-load", "add-kpis", "air-extremes", "withdraw"):
+        assert main([command, *config, "--run-date", str(RUN_DATE)]) == 0
+    assert all(";" in path.read_text() for path in Path(warehouse.root, "delimited").rglob("part-*"))
+    tables = ("weather_raw", "station_lines", "air_imports", "air_bulk")
+    assert [spark.read.parquet(f"{warehouse.root}/staging/{table}").count() for table in tables] == [1, 1, 2, 1]
+    assert rows_of(warehouse.facts.read(), "common_kpi_name") == [("O3_MAX",), ("O3_MEDIAN",), ("O3_MIN",)]
+    assert rows_of(warehouse.lookup().where("divisor = 10"), "common_kpi_name") == [("SST",)]
+
+
+def test_built_tables_and_models_stay_in_the_warehouse(spark, config, warehouse, data_dir, tmp_path):
+    snapshot = Snapshot(spark, str(data_dir / "sf0.001"))
+    for table in (warehouse.facts, warehouse.stations, warehouse.kpi_names):
+        table.append(snapshot[table.spec.name])
+    keys = []
+    for _ in range(2):
+        assert main(["build", "fact_surrogate_keys", *config]) == 0
+        keys.append(rows_of(spark.read.parquet(f"{warehouse.root}/station_keys")))
+    assert keys[0] == keys[1] != []
+    assert main(["build", "pm25_next_day_forecast", *config]) == 0
+    assert LinearRegressionModel.load(Warehouse(spark, warehouse.root).journal.get("models/fine_dust_level")).numFeatures
+
+    snapshot["air_raw"].write.parquet(str(tmp_path / "inbox"))
+    assert main(["stream", "latest-readings", str(tmp_path / "inbox"), *config]) == 0
+    assert spark.read.parquet(f"{warehouse.root}/latest_readings").count() > 0
+
+
 @pytest.mark.parametrize("text", ["", "{}", '{"warehouse": "w", "weather": {"colour": 1}, "air": {}}'])
 def test_invalid_settings_are_reported(spark, tmp_path, text):
     with pytest.raises(ConfigurationError):
