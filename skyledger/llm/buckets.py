@@ -55,7 +55,8 @@ def _sorted_entries(batch: pa.RecordBatch) -> np.ndarray:
 def _packed(entries: np.ndarray, ranges: np.ndarray, shared: bool) -> pa.RecordBatch:
     starts = np.flatnonzero(run_starts(ranges))
     offsets = (np.append(starts, len(entries)) * _ENTRY_BYTES).astype(np.int32)
-    blobs = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(entries.ravel())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(entries.ravel())]
+    blobs = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
     return pa.record_batch([ranges[starts], np.full(len(starts), shared), blobs], ["range", "shared", "entries"])
 
 

@@ -23,7 +23,9 @@ from skyledger.llm.texts import code_points, row_blocks, text_or_empty
 from skyledger.operators.frames import broadcast_if_few
 from skyledger.storage.scratch import materialize
 
-_WINDOWS = "id long, template boolean, key long, width long, place long, tokens long, start long, end long, slots array<long>"
+_WINDOWS = """
+    id long, template boolean, key long, width long, place long, tokens long, start long, end long, slots array<long>
+"""
 
 # The Bloom filter has up to eight 64-bit words for each window of the benchmark, and never more than 32 MB.
 _MAX_FILTER_WORDS = 1 << 22

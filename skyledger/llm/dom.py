@@ -37,7 +37,9 @@ _INLINE = frozenset(
     "small span strike strong sub sup time tt u var".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # Open elements that a start tag ends. Every block also ends a paragraph, a heading and the head.
 _ALWAYS_ENDED = frozenset("p h1 h2 h3 h4 h5 h6 head".split())

@@ -11,7 +11,13 @@ _CONTENT = HINT_BITS["article"] | HINT_BITS["content"]
 _TITLE = HINT_BITS["title"]
 _FURNITURE = sum(HINT_BITS.values()) & ~_CONTENT & ~_TITLE
 
-_TAG_GROUPS = ("p", "h1 h2 h3 h4 h5 h6", "ul ol li dl dt dd", "table tbody thead tr td th", "blockquote pre figure figcaption")
+_TAG_GROUPS = (
+    "p",
+    "h1 h2 h3 h4 h5 h6",
+    "ul ol li dl dt dd",
+    "table tbody thead tr td th",
+    "blockquote pre figure figcaption",
+)
 _GROUP_OF_TAG = {tag: group for group, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _ANCESTOR_LEVELS = 3
 

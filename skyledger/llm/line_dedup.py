@@ -18,6 +18,7 @@ from skyledger.operators.frames import broadcast_if_few
 from skyledger.storage.scratch import materialize
 
 _BLANKS = " \t\v\f\r"
+_SKETCHES = "doc_id long, text_hash long, line int, id long, buckets array<long>"
 
 
 def _characters(lines: list[str]) -> Ragged:
@@ -45,10 +46,10 @@ def repeated_lines(
             sketched = rows.drop_columns("text").append_column("buckets", buckets.to_arrow())
             yield sketched.filter(buckets.lengths() > 0)
 
-    named = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "xxhash64(text) AS text_hash", "text")
+    named = docs.where("doc_id IS NOT NULL").select(*_document(), "text")
     lines = named.select("doc_id", "text_hash", F.posexplode(_lines()).alias("line", "text"))
     lines = lines.withColumn("id", F.xxhash64("text"))
-    sketches = materialize(lines.mapInArrow(sketch, "doc_id long, text_hash long, line int, id long, buckets array<long>"))
+    sketches = materialize(lines.mapInArrow(sketch, _SKETCHES))
     labels = similar_groups(sketches, sketches.count(), lines.select("id", "text"), similarity, None, texts_per_tile)
 
     place = F.struct("doc_id", "line", "text_hash")
@@ -72,7 +73,7 @@ def drop_repeated_lines(
     key, numbers = spare_name(docs, "key"), spare_name(docs, "numbers")
     repeats = repeated_lines(docs, similarity, texts_per_tile)
     per_document = repeats.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(F.collect_set("line").alias(numbers))
-    own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    own_key = F.struct(*_document())
     marked = docs.withColumn(key, own_key).join(broadcast_if_few(materialize(per_document)), key, "left")
 
     lines = spare_name(docs, "lines")
@@ -86,5 +87,10 @@ def drop_repeated_lines(
     return marked.withColumn(lines, _lines()).withColumns(edits).drop(key, numbers, lines)
 
 
+def _document() -> tuple[Column, Column]:
+    """With the hash, the line numbers of one text are never applied to another that has the same id."""
+    return F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+
+
 def _lines() -> Column:
     return F.split(F.make_valid_utf8("text"), "\n")

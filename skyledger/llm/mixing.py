@@ -35,6 +35,7 @@ def weigh_by_name(sources: DataFrame, weights: Mapping[str | None, float], defau
 def weigh_in_turn(sources: DataFrame, weights: Sequence[float]) -> DataFrame:
     """Add the ``weight`` of each source, dealing the weights out again and again by code point, null last."""
     # Sources may be as many as web domains, so they are numbered within sorted ranges and not in one window.
+    # Only the ranges' counts, one row per shuffle partition, meet in one task and are broadcast.
     name = F.asc_nulls_last("source")
     ranged = materialize(sources.repartitionByRange(name).withColumn("range", F.spark_partition_id()))
     earlier = F.sum("count").over(Window.orderBy("range")) - F.col("count")

@@ -8,6 +8,7 @@ furniture inside the article, which makes it learn from density and position too
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from html import escape
 
 from skyledger.llm.dom import HINTS, LABEL_ATTRIBUTE
@@ -54,6 +55,9 @@ class Layout:
         return f"{'<html><body>' if self._chance(0.8) else ''}{top}{middle}{bottom}{self._some(0.2, self._notice)}"
 
     def _article(self) -> str:
+        if self._chance(0.07):
+            title = self._some(0.6, lambda: f"<h1>{self._text(1, 12)}</h1>")
+            return self._box("article", title + self._text(1, 300)).replace(">", f" {LABEL_ATTRIBUTE}>", 1)
         tag = "div" if self._chance(0.1) else "p"
         blocks = [self._main_block(tag) for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 9, 14]))]
         for furniture in (self._advert, self._related, self._form, self._sidebar, self._notice):
@@ -91,7 +95,8 @@ class Layout:
         return self._box("menu", self._links(2))
 
     def _sidebar(self) -> str:
-        return self._box("sidebar", self._heading() + self._some(0.6, self._prose, lambda: self._links(8), self._advert))
+        boxes = self._some(0.6, self._prose, lambda: self._links(8), self._advert)
+        return self._box("sidebar", self._heading() + boxes)
 
     def _related(self) -> str:
         tag = "article" if self._chance(0.3 * self._tagged) else "div"
@@ -151,7 +156,7 @@ class Layout:
         start = self._random.randrange(len(self._words))
         return escape(" ".join(self._words[(start + step) % len(self._words)] for step in self._times(least, most)))
 
-    def _some(self, chance: float, *parts) -> str:
+    def _some(self, chance: float, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._chance(chance))
 
     def _times(self, least: int, most: int) -> range:

@@ -164,10 +164,10 @@ class TokenCounter:
 
     def _kinds_of(self, codes: np.ndarray) -> np.ndarray:
         """Unicode versions disagree on what is a letter, so the tokenizer library is asked once per character."""
-        splitter = ByteLevel(add_prefix_space=False)
+        split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+        samples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
         for code in np.unique(codes[self._kinds[codes] == _UNKNOWN]).tolist():
-            samples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}
-            alike = (kind for kind, sample in samples.items() if len(splitter.pre_tokenize_str(sample + chr(code))) == 1)
+            alike = (kind for kind, sample in samples.items() if len(split(sample + chr(code))) == 1)
             self._kinds[code] = next(alike, _SPACE)
         return self._kinds[codes]
 

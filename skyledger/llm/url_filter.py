@@ -89,7 +89,7 @@ def listed_rule(url: Column, rules: Sequence[ListedRule]) -> Column:
 def policy_labels(
     pages: DataFrame, rules: Sequence[ListedRule], unwanted_words: Sequence[str] = UNWANTED_HOST_WORDS
 ) -> DataFrame:
-    """Weak labels for a crawl that nobody has judged: the listed verdict, else whether the host has an unwanted word."""
+    """Weak labels for an unjudged crawl: the listed verdict, else whether the host has an unwanted word."""
     url = F.col("url")
     words = F.array(*(F.lit(word) for word in unwanted_words)).cast("array<string>")
     unwanted = F.arrays_overlap(F.split(url_host(url), r"\P{L}+"), words)

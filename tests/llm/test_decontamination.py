@@ -9,7 +9,7 @@ from tests.llm import corpus
 from tests.llm.corpus import documents, frame, prose
 
 # These questions are made up for the test.
-QUESTION = "{} walks {} {} to the market and gives {} {} apples. How many apples has {} left after another {} {} with {}?"
+QUESTION = "{} walks {} {} to the market and gives {} {} apples. How many apples has {} left after {} {} with {}?"
 ORIGINAL = QUESTION.format("Maria", 3, "km", "Tom", 12, "Maria", 2, "km", "Tom")
 SHORT = "why do cats purr loudly"
 
@@ -62,10 +62,11 @@ def test_planted_fragments_leak_exactly_when_they_are_long_enough(spark):
 
 def test_odd_rows(spark):
     long = prose(random.Random(7), 60_000)
-    clean = [*enumerate(corpus.ODD_TEXTS), (20, "why do cats"), (21, "purr loudly"), (None, "yes"), (30, "fine"), (31, long)]
+    clean = [*enumerate([*corpus.ODD_TEXTS, "why do cats", "purr loudly", long]), (None, "yes"), (30, "fine")]
     leaking = [(None, ORIGINAL), (30, SHORT), (32, f"{long} {SHORT}"), (33, ORIGINAL), (33, ORIGINAL)]
     docs = corpus.with_clashing_columns(frame(spark, clean + leaking, "doc_id long, text string").coalesce(1))
-    kept = drop_contaminated(docs, corpus.with_clashing_columns(benchmark(spark, ORIGINAL, ORIGINAL, SHORT, None, "", "yes")))
+    items = corpus.with_clashing_columns(benchmark(spark, ORIGINAL, ORIGINAL, SHORT, None, "", "yes"))
+    kept = drop_contaminated(docs, items)
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted(clean, key=str)
     corpus.assert_clashing_columns_survive(kept)
 

@@ -28,17 +28,21 @@ THIRD = "Forecasters expect no rain for two weeks, although storms in the mounta
 ARTICLE = f"{TITLE} {FIRST} {SECOND} {THIRD}"
 PARAGRAPHS = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/w">World</a><li><a href="/s">Sport</a></ul>'
-REMARK = "I have lived by this river all my life, and I have never seen anything like it, not even in the great drought."
+REMARK = "I have lived by this river all my life, and I have never seen anything like it, not even in a drought."
+MARKUP = [*"<>/&#;!-[]='\" x1", "<p>", "</p>", "<a>", "<li>", "<svg>", "<div hidden>", "</div>"]
 
 LAYOUTS = {
-    "semantic": f"""<header><h1>Valley Post</h1><nav>{LINKS}</nav></header><main><article><header><h1>{TITLE}</h1></header>
+    "semantic": f"""<header><h1>Valley Post</h1><nav>{LINKS}</nav></header>
+        <main><article><header><h1>{TITLE}</h1></header>
         <p>{FIRST}</p><div class="ad-slot">Buy two boats, get one free.</div><p>{SECOND}</p><p>{THIRD}</p>
         <section id="comments"><h3>Comments</h3><article><p>{REMARK}</p></article></section></article>
-        <aside><p>{REMARK}</p></aside></main><form><label>Email</label><button>Go</button></form><footer>© Post</footer>""",
+        <aside><p>{REMARK}</p></aside></main>
+        <form><label>Email</label><button>Go</button></form><footer>© Post</footer>""",
     "classes": f"""<div id="cookieBanner">We use cookies to improve this site.</div><div class="top-menu">{LINKS}</div>
         <div class="wrap has-sidebar"><div class="post"><h1>{TITLE}</h1><div class="post-body">{PARAGRAPHS}</div></div>
         <div class="comment-list">{f'<div class="comment"><b>Ann</b><p>{REMARK}</p></div>' * 8}</div>
-        <div class="sidebar"><h3>About</h3><p>{REMARK}</p></div></div><div class="site-footer">All rights reserved.</div>""",
+        <div class="sidebar"><h3>About</h3><p>{REMARK}</p></div></div>
+        <div class="site-footer">All rights reserved.</div>""",
     "bare": f"""<div>{LINKS}</div><div><div><h1>{TITLE}</h1>{PARAGRAPHS}</div><div><h3>More</h3>{LINKS}</div></div>
         <div>© Valley Post</div>""",
     "table": f"""<table><tr><td colspan=2><a href=/>Valley Post</a><tr><td>{LINKS}<td><h1>{TITLE}</h1>{PARAGRAPHS}
@@ -52,7 +56,7 @@ def trees(spark, data_dir):
 
 
 def extracted(spark, trees, pages) -> list[str]:
-    return [row.text for row in with_main_text(frame(spark, [(page,) for page in pages], "html string"), trees).collect()]
+    return [row.text for row in with_main_text(frame(spark, zip(pages), "html string"), trees).collect()]
 
 
 @pytest.mark.parametrize(
@@ -71,7 +75,7 @@ def test_text_blocks_of_broken_markup(page, blocks):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&#;!-[]='\" x1", "<p>", "</p>", "<a>", "<li>", "<svg>", "<div hidden>", "</div>"])))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_no_markup_is_an_error(pieces):
     assert np.isfinite(NodeTable([parse("".join(pieces))]).features()).all()
 
@@ -127,4 +131,5 @@ def test_odd_rows(spark, trees):
     whole = TITLE + f" {FIRST} {SECOND} {THIRD}" * 3000
     assert extracted(spark, trees, pages) == ["", "", "", "", "", ARTICLE, ARTICLE, whole]
     assert extracted(spark, trees, [FIRST, f"<p>{FIRST}</p>", "<article>Hi</article>"]) == [FIRST, FIRST, "Hi"]
-    corpus.assert_clashing_columns_survive(with_main_text(corpus.with_clashing_columns(frame(spark, [("",)], "html string")), trees))
+    wide = corpus.with_clashing_columns(frame(spark, [("",)], "html string"))
+    corpus.assert_clashing_columns_survive(with_main_text(wide, trees))

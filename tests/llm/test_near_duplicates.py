@@ -47,9 +47,10 @@ def test_blank_texts_stay_apart_and_short_ones_are_one_shingle(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A b"), (2, "A b"), (None, "a b"), (3, "z"), (3, "y"), (4, "z"), (5, None), (5, None)]
+    rows = [(1, "a b"), (2, "A b"), (5, None)] * 2 + [(None, "a b"), (3, "z"), (3, "y"), (4, "z")]
     docs = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, text string").select("text", "doc_id"))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == [(1, "a b"), (3, "y"), (5, None), (None, "a b")]
+    found = [(row.doc_id, row.text) for row in kept.collect()]
+    assert sorted(found, key=str) == [(1, "a b"), (3, "y"), (5, None), (None, "a b")]
     corpus.assert_clashing_columns_survive(kept)

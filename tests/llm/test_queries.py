@@ -41,7 +41,7 @@ def write_corpus(spark, folder: Path, **tables) -> str:
 def folders(spark, data_dir, tmp_path_factory) -> dict[str, str]:
     sources = [None, "", "a", "B", "é"]
     awkward = {
-        "documents": [(number - 3, text, None, sources[number % 5], None) for number, text in enumerate(corpus.ODD_TEXTS * 2)],
+        "documents": [(at - 3, text, None, sources[at % 5], None) for at, text in enumerate(corpus.ODD_TEXTS * 2)],
         "pages": [(0, None, None), (1, "", ""), (2, "HTTP://A.Example.NET/en/", "<p>"), (3, "://net/?#", "x")],
     }
     return {
@@ -66,7 +66,8 @@ def test_near_duplicates_match_sql(spark, folder):
 
 
 def test_listed_url_verdicts_match_sql(spark, folder):
-    listed = queries.url_verdicts(spark, folder).selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict")
+    judged = queries.url_verdicts(spark, folder)
+    listed = judged.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) AS verdict")
     assert_matches_sql(listed, folder, statement("listed_url_verdicts"))
 
 
@@ -79,9 +80,11 @@ def test_source_targets_match_sql(spark, folder):
 def test_the_shard_manifest_describes_every_document(spark, folder):
     texts = {row.doc_id: (row.text or "").encode() for row in read_table(spark, folder, "documents").collect()}
     manifest = queries.document_shards(spark, folder).collect()
-    assert sorted(row[:3] for row in manifest) == sorted((doc, len(text) + 1, zlib.crc32(text)) for doc, text in texts.items())
+    digests = [(doc, len(text) + 1, zlib.crc32(text)) for doc, text in texts.items()]
+    assert sorted(row[:3] for row in manifest) == sorted(digests)
     counts = Counter(row.shard for row in manifest)
-    assert {(row.shard, row.slot) for row in manifest} == {(shard, slot) for shard in range(8) for slot in range(counts[shard])}
+    places = {(shard, slot) for shard in range(8) for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in manifest} == places
 
 
 def test_toxicity_is_predicted_for_held_out_documents(spark, data_dir):
@@ -100,7 +103,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     toxic = [f"{prose(rng, 30)} zork" for _ in range(40)]
     copies = [clean[2], clean[2].upper(), *(edited(rng, text, 1) for text in clean[3:11])]
     leaking = [f"{prose(rng, 60)} {item} {prose(rng, 60)}" for _ in range(10)]
-    rows = [(doc, text, None, ["a", "b", None][doc % 3], None) for doc, text in enumerate(clean + leaking + copies + toxic)]
+    texts = clean + leaking + copies + toxic
+    rows = [(doc, text, None, ["a", "b", None][doc % 3], None) for doc, text in enumerate(texts)]
     labels = [(doc, None, int(doc >= 120)) for doc in range(0, 160, 2)]
     folder = write_corpus(spark, tmp_path, documents=rows + rows[5:6], labels=labels, benchmark=[(0, item), (1, None)])
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from skyledger.llm.sharding import SlotMap, SlotMapStore, plan_shards, rebalance, slot_bytes, with_shards, write_shards
@@ -11,7 +12,7 @@ from tests.llm.corpus import documents, frame, prose
 
 
 def loads(slot_map: SlotMap, sizes: list[int]) -> list[int]:
-    return [sum(size for size, owner in zip(sizes, slot_map.owners) if owner == shard) for shard in range(slot_map.shards)]
+    return np.bincount(slot_map.owners, sizes, slot_map.shards).tolist()
 
 
 def assert_gapless(rows) -> None:
@@ -78,7 +79,7 @@ def test_every_version_is_kept_and_none_is_overwritten(spark, tmp_path):
 
 def test_odd_rows(spark, tmp_path):
     rows = [*enumerate(corpus.ODD_TEXTS), (None, "x"), (None, None)] * 3
-    docs = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, text string").selectExpr("*", "'old' AS shard"))
+    docs = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, text string").selectExpr("*", "'' AS shard"))
     written = write_shards(docs, plan_shards(docs, 4), str(tmp_path / "shards"))
     assert Counter((row.doc_id, row.text) for row in written.collect()) == Counter(rows)
     assert {row.shard for row in written.collect()} == {0, 1, 2, 3}

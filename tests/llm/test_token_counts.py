@@ -14,7 +14,7 @@ from skyledger.llm.tables import read_table
 from skyledger.llm.token_counts import TokenCounter, read_vocabulary, with_token_counts
 from tests.llm import corpus
 
-PIECES = [*" \n\t\r'!.1é\u00a0\x1c\x85\u0558😀", "  ", "s", "t", "re", "ll", "ve", "a", "aaa", "The", "<|endoftext|>", "<|"]
+PIECES = [*" \n\t\r'!.1é\u00a0\x1c\x85\u0558😀", "  ", *"s t re ll ve a aaa The <|endoftext|> <|".split()]
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,8 @@ def test_counts_of_a_corpus_equal_the_librarys(spark, data_dir, library_count):
 
 def test_odd_rows(spark, path, library_count):
     one_word = corpus.prose(random.Random(11), 5000).replace(" ", "")
-    docs = corpus.with_clashing_columns(corpus.documents(spark, [*corpus.ODD_TEXTS, "a" * 100_001, " " * 9999, one_word]))
+    texts = [*corpus.ODD_TEXTS, "a" * 100_001, " " * 9999, one_word]
+    docs = corpus.with_clashing_columns(corpus.documents(spark, texts))
     counted = with_token_counts(docs.union(docs), read_vocabulary(path))
     rows = counted.collect()
     assert len(rows) == 2 * docs.count()

@@ -5,7 +5,14 @@ import random
 import numpy as np
 import pytest
 
-from skyledger.llm.toxicity import Training, drop_toxic, load_toxicity_model, save_toxicity_model, toxicity, train_toxicity
+from skyledger.llm.toxicity import (
+    Training,
+    drop_toxic,
+    load_toxicity_model,
+    save_toxicity_model,
+    toxicity,
+    train_toxicity,
+)
 from tests.llm import corpus
 from tests.llm.corpus import documents, frame
 

@@ -24,31 +24,34 @@ def urls(spark, *addresses):
 def labelled() -> list[tuple[str, bool, set[str]]]:
     rng, rows = random.Random(15), []
     for number in range(900):
-        a, b, path = rng.choice(["free", "city", "old"]), rng.choice(["chips", "news", "maps"]), rng.choice(["win", "read"])
+        a, b, path = map(rng.choice, (["free", "city", "old"], ["chips", "news", "maps"], ["win", "read"]))
         blocked = (a, b) == ("free", "chips") or (a, b, path) == ("old", "maps", "win") or rng.random() < 0.05
-        rows.append((f"http://{a}-{b}.test/{path}/{number}", blocked, {f"host:{a}", f"host:{b}", "host:test", f"path:{path}"}))
+        tokens = {f"host:{a}", f"host:{b}", "host:test", f"path:{path}"}
+        rows.append((f"http://{a}-{b}.test/{path}/{number}", blocked, tokens))
     return rows
 
 
 @pytest.fixture(scope="module")
 def mined(spark, labelled):
-    rows = [row[:2] for row in labelled] + [("http://rare.example/", True)] * 9 + [(None, True), ("http://x.example", None)]
-    return mine_rules(frame(spark, rows, LABELLED))
+    ignored = [("http://rare.example/", True)] * 9 + [(None, True), ("http://x.example", None)]
+    return mine_rules(frame(spark, [row[:2] for row in labelled] + ignored, LABELLED))
 
 
 def test_rules_equal_those_found_by_counting_every_combination(mined, labelled):
     confident = {}
-    for antecedent in {part for _, _, tokens in labelled for size in (1, 2, 3) for part in combinations(sorted(tokens), size)}:
+    baskets = [sorted(tokens) for _, _, tokens in labelled]
+    for antecedent in {part for basket in baskets for size in (1, 2, 3) for part in combinations(basket, size)}:
         fitting = [blocked for _, blocked, tokens in labelled if tokens.issuperset(antecedent)]
         if sum(fitting) >= 3 and sum(fitting) / len(fitting) >= 0.95:
             confident[antecedent] = (sum(fitting), sum(fitting) / len(fitting))
-    shortest = {rule: figures for rule, figures in confident.items() if not any(set(other) < set(rule) for other in confident)}
+    shortest = {rule: confident[rule] for rule in confident if not any(set(other) < set(rule) for other in confident)}
     assert set(shortest) == {("host:chips", "host:free"), ("host:maps", "host:old", "path:win")}
     assert {tuple(row.antecedent): (row.support, row.confidence) for row in mined.collect()} == shortest
 
 
 def test_unseen_urls_are_blocked_by_combinations_unless_a_listed_rule_decides(spark, mined):
-    pages = urls(spark, "https://CHIPS.for.free.test/x", "http://free.test/chips", "http://chips.test", "http://free-chips.org/fr/")
+    addresses = ["CHIPS.for.free.test/x", "free.test/chips", "chips.test", "free-chips.org/fr/"]
+    pages = urls(spark, *(f"http://{address}" for address in addresses))
     judged = judge_urls(pages, mined, LISTED_RULES)
     assert [row.verdict for row in judged.collect()] == ["block", "allow", "allow", "allow"]
     assert judged.first().mined_rule == "host:chips & host:free"
@@ -91,5 +94,6 @@ def test_a_frequent_long_url_does_not_explode_the_search(spark):
 
 
 def test_weak_labels_come_from_listed_rules_and_then_from_host_words(spark):
-    pages = urls(spark, "http://casino.org/fr/", "http://my-casino.test/", "http://alphabet.test/casino", "http://a.net/", None)
+    addresses = ["casino.org/fr/", "my-casino.test/", "alphabet.test/casino", "a.net/"]
+    pages = urls(spark, *(f"http://{address}" for address in addresses), None)
     assert [row.blocked for row in policy_labels(pages, LISTED_RULES).collect()] == [False, True, False, True, False]
