@@ -98,7 +98,8 @@ def time_weighted_days(records: DataFrame) -> DataFrame:
     pieces = spans.selectExpr("*", "explode(sequence(0, int(start + minutes > 1440))) AS day")
     edges = "1, greatest(start - 1440 * day, 0), -1, least(start + minutes - 1440 * day, 1440)"
     changes = (
-        pieces.selectExpr(*SERIES, "date_add(date_, day) AS date_", "total", "n", f"stack(2, {edges}) AS (sign, minute)")
+        pieces.withColumn("date_", F.expr("date_add(date_, day)"))
+        .selectExpr(*FACT_KEY, "total", "n", f"stack(2, {edges}) AS (sign, minute)")
         .groupBy(*FACT_KEY, "minute")
         .agg(F.expr("sum(if(sign > 0, total, -total)) AS total"), F.expr("sum(sign * n) AS n"))
     )

@@ -12,7 +12,7 @@ _COLUMNS = {"path": "string", "uri": "string", "length": "bigint", "modified_at"
 
 
 def list_files(spark: SparkSession, paths: Sequence[str], file_pattern: str = "*") -> DataFrame:
-    """``path``, ``uri``, ``length`` and ``modified_at`` of all non-empty files at or below the paths. None is opened."""
+    """``path``, ``uri``, ``length`` and ``modified_at`` of the non-empty files at or below the paths, unopened."""
     if not paths:
         return empty_frame(spark, _COLUMNS)
     files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True, pathGlobFilter=file_pattern)

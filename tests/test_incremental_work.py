@@ -31,7 +31,7 @@ def spoil(folder: str) -> None:
 
 
 def weather_records(spark, *records):
-    rows = ((2022, BERLIN, day, element, "55", None, flag, None, None, published) for day, element, flag, published in records)
+    rows = ((2022, BERLIN, day, kpi, "55", None, flag, None, None, seen) for day, kpi, flag, seen in records)
     return frame(spark, rows, **TABLES["weather_raw"])
 
 
@@ -52,7 +52,8 @@ def test_running_means_touch_only_the_days_of_a_batch(spark, warehouse):
     table = warehouse.table(air_streams.DAILY_MEANS)
 
     def add(batch_id: int, *readings: tuple) -> None:
-        air_streams.add_to_means(table, facts_frame(spark, *readings).withColumnRenamed("data_value", "value"), batch_id)
+        batch = facts_frame(spark, *readings).withColumnRenamed("data_value", "value")
+        air_streams.add_to_means(table, batch, batch_id)
 
     add(0, fact("2022-06-01", 1), fact("2022-06-01", 7, "other"), fact("2022-06-02", 1))
     spoil(table.partition_path("2022-06-02"))
@@ -64,8 +65,8 @@ def test_a_late_hour_touches_only_the_episodes_around_it_however_long_they_are(s
     table = warehouse.table(episodes.EPISODES)
 
     def add(*hours: int) -> None:
-        rows = frame(spark, (("s", hour, 60) for hour in hours), station_id="string", epoch_hour="int", peak_value=DECIMAL)
-        episodes.add_high_hours(table, rows, 0)
+        rows = (("s", hour, 60) for hour in hours)
+        episodes.add_high_hours(table, frame(spark, rows, station_id="string", epoch_hour="int", peak_value=DECIMAL), 0)
 
     add(*range(10, 2000, 2), 4000, 8000)
     spoil(table.partition_path("1970-06_1970-06"))

@@ -17,7 +17,6 @@ from skyledger.model import STANDARD_MAPPINGS, KpiMapping
 from skyledger.plans import air_loads, nightly, setup
 from skyledger.plans.queries import warehouse_setup
 from skyledger.sources.snapshot import Snapshot
-from skyledger.storage.warehouse import Warehouse
 from tests.builders import BERLIN, Sources, air_line, fact, facts_frame, rows_of, stopping_at
 
 RUN_DATE = date(2021, 2, 3)
@@ -145,7 +144,7 @@ def test_built_tables_and_models_stay_in_the_warehouse(spark, config, warehouse,
         keys.append(rows_of(spark.read.parquet(f"{warehouse.root}/station_keys")))
     assert keys[0] == keys[1] != []
     assert main(["build", "pm25_next_day_forecast", *config]) == 0
-    assert LinearRegressionModel.load(Warehouse(spark, warehouse.root).journal.get("models/fine_dust_level")).numFeatures
+    assert LinearRegressionModel.load(warehouse.journal.get("models/fine_dust_level")).numFeatures
 
     snapshot["air_raw"].write.parquet(str(tmp_path / "inbox"))
     assert main(["stream", "latest-readings", str(tmp_path / "inbox"), *config]) == 0

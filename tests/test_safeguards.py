@@ -97,7 +97,8 @@ def test_damaged_lines_give_no_fact_and_block_no_later_one(spark, sources, wareh
     }
     sources.write(f"years/{name}", *damaged.values(), f"{BERLIN},20210201,TMAX,,,,S,")
     files = YearFiles(spark, sources.settings().weather.year_files)
-    assert rows_of(compare_counts(files.lines([2021]), files.records([2021]), ["file_year"])) == [(2021, 4, 1, 3, False)]
+    counts = compare_counts(files.lines([2021]), files.records([2021]), ["file_year"])
+    assert rows_of(counts) == [(2021, 4, 1, 3, False)]
 
     parses, parsed = [], YearFiles.parsed
     monkeypatch.setattr(YearFiles, "parsed", lambda self, years: parses.append(years) or parsed(self, years))
