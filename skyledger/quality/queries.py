@@ -12,6 +12,7 @@ from skyledger.feeds.rejects import rejected
 from skyledger.model import STAR_SCHEMA
 from skyledger.operators.frames import union_all
 from skyledger.quality import constraints, domains, expectations, fact_audits, feed_audits
+from skyledger.quality.neighbour_check import compare_with_neighbours
 from skyledger.sandbox import Sandbox
 from skyledger.session import concurrently
 from skyledger.sources.fixed_width import COUNTRY_LAYOUT, INVENTORY_LAYOUT, STATION_LAYOUT
@@ -86,6 +87,12 @@ def warehouse_domain_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return domains.check_domains(sandbox.warehouse, {spec.name: sandbox.snapshot[spec.name] for spec in STAR_SCHEMA})
 
 
+def temperature_neighbour_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Every daily temperature with the median of its neighbours, and whether it is far from that."""
+    snapshot = Snapshot(spark, snapshot_dir)
+    return compare_with_neighbours(snapshot["climate_facts"], snapshot["stations"])
+
+
 def warehouse_constraint_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     """Whether each stored table keeps its required columns, its unique key and its text widths."""
     snapshot = Snapshot(spark, snapshot_dir)
