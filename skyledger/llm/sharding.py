@@ -136,7 +136,8 @@ def with_positions(sharded: DataFrame, stripes: int = 2048) -> DataFrame:
     """Add ``position``, a row's place in its shard: gapless from 0, in a fixed pseudo-random order.
 
     A shard is numbered in ``stripes`` by ``doc_id``, so no task receives a whole shard or group of
-    copies. Rows that agree in ``doc_id`` and ``text`` take neighbouring places in any order.
+    copies. Rows that agree in ``doc_id`` and ``text`` take neighbouring places in any order. The input
+    is read twice and must give the same rows both times.
     """
     stripe, start = spare_name(sharded, "stripe"), spare_name(sharded, "start")
     identity = F.coalesce(F.col("doc_id").cast("long"), _text_hash())

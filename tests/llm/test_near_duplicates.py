@@ -15,8 +15,9 @@ def components_of(spark, texts, **options) -> dict[int, int]:
     return {row.doc_id: row.component_id for row in groups}
 
 
-@pytest.mark.parametrize("texts_per_tile", [3, 200])
-def test_groups_equal_brute_force_whatever_the_tile_size(spark, texts_per_tile):
+@pytest.mark.parametrize(("texts_per_tile", "broadcast_cells"), [(3, 0), (200, 1_000_000)])
+def test_groups_equal_brute_force_whatever_the_plan(spark, monkeypatch, texts_per_tile, broadcast_cells):
+    monkeypatch.setattr("skyledger.llm.steps._BROADCAST_CELLS", broadcast_cells)
     rng = random.Random(2)
     original, passage = prose(rng, 200), prose(rng, 80)
     texts = [edited(rng, original, rng.randint(0, 9)) for _ in range(120)]
