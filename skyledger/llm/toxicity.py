@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.ragged import Ragged, find, mix
-from skyledger.llm.steps import number_lookup
+from skyledger.llm.ragged import Ragged, find, mix, offsets_of
+from skyledger.llm.steps import Steps, number_lookup
 from skyledger.llm.texts import code_points, plain_words, row_blocks, text_blocks, text_or_empty
 from skyledger.storage.scratch import materialize
 
@@ -36,6 +36,7 @@ class Training:
     max_examples: int = 40_000
     max_features: int = 1 << 17
     examples_per_shard: int = 4_000
+    bytes_per_shard: int = 32 << 20
     epochs: int = 8
     alpha: float = 4.0
     beta: float = 1.0
@@ -59,15 +60,15 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     text is toxic. Without examples every text scores 0.01; with one class, about that class's share.
     """
     examples = materialize(_examples(docs, labels, training.max_examples))
-    count, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    count, toxic, size = examples.selectExpr("count(*)", "count_if(toxic = 1)", "sum(octet_length(text))").first()
     prior = math.log((toxic + 0.01) / (count - toxic + 0.99))
 
     uses = examples.where("toxic = 1").mapInArrow(_distinct_features, "feature long")
     frequent = uses.groupBy("feature").count().where("count > 1").orderBy(F.desc("count"), "feature")
     admitted = np.sort(frequent.limit(training.max_features).toArrow()["feature"].to_numpy().view(np.uint64))
 
-    shards = max(1, math.ceil(count / training.examples_per_shard))
-    encoded = materialize(_encoded(examples, admitted).withColumn("shard", F.pmod("key", F.lit(shards))))
+    shards = math.ceil(max(1, count / training.examples_per_shard, (size or 0) / training.bytes_per_shard))
+    encoded = materialize(_encoded_shards(examples, admitted, shards))
     z, n = np.zeros((2, len(admitted) + 1))
     for epoch in range(training.epochs if len(admitted) else 0):
         changes = _epoch(encoded, z, n, prior, training, epoch)
@@ -143,7 +144,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     per_document = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = number_lookup(per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     labelled = docs.select("doc_id", text_or_empty("text").alias("text")).join(sample, "doc_id")
-    return labelled.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return Steps(docs.sparkSession, limit).fit(distinct).withColumn("key", F.xxhash64("text"))
 
 
 def _distinct_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,36 +153,45 @@ def _distinct_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch([hashed_features(block).as_sets().values.view(np.int64)], ["feature"])
 
 
-def _encoded(examples: DataFrame, admitted: np.ndarray) -> DataFrame:
+def _encoded_shards(examples: DataFrame, admitted: np.ndarray, shards: int) -> DataFrame:
+    """One row per shard, so that an epoch shuffles no example. ``places`` are its examples' packed features."""
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(admitted)
+        lookup, parts = _Lookup(admitted), []
         for rows, block in row_blocks(batches):
-            yield rows.drop_columns("text").append_column("places", lookup.places(block).to_arrow())
+            found = lookup.places(block)
+            parts.append((rows["key"].to_pylist(), rows["toxic"].to_pylist(), found.lengths(), np.int32(found.values)))
+        if parts:
+            keys, toxic, lengths, places = map(np.concatenate, zip(*parts))
+            yield pa.record_batch({"key": [keys], "toxic": [toxic], "length": [lengths], "places": [places.tobytes()]})
 
-    return examples.mapInArrow(encode, "toxic int, key long, places array<long>")
+    dealt = examples.repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
+    return dealt.mapInArrow(encode, "key array<long>, toxic array<long>, length array<long>, places binary")
 
 
 def _epoch(encoded: DataFrame, z: np.ndarray, n: np.ndarray, prior: float, training: Training, seed: int) -> pa.Table:
     """The shards' summed changes to each coordinate's ``z`` (adjusted gradients) and ``n`` (squared gradients)."""
 
-    def learn(shard: pa.Table) -> pa.Table:
+    def learn(shard: dict) -> pa.RecordBatch:
         own_z, own_n = z.copy(), n.copy()
-        examples, toxic = shard["places"].combine_chunks(), shard["toxic"].to_numpy()
-        for row in np.argsort(mix(shard["key"].to_numpy().view(np.uint64) + seed)).tolist():
-            places = np.append(examples[row].values.to_numpy(), len(z) - 1)
+        examples = Ragged(np.frombuffer(shard["places"], np.int32), offsets_of(shard["length"])).rows()
+        for row in np.argsort(mix(np.array(shard["key"]).view(np.uint64) + seed)).tolist():
+            places = np.append(examples[row], len(z) - 1)
             squares = own_n[places]
             weights = _weights(own_z[places], squares, training)
-            gradient = _sigmoid(prior + weights.sum()) - toxic[row]
+            gradient = _sigmoid(prior + weights.sum()) - shard["toxic"][row]
             slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / training.alpha
             own_z[places] += gradient - slowdown * weights
             own_n[places] = squares + gradient**2
         changed = np.flatnonzero(own_z != z)
-        return pa.table({"place": changed, "z": (own_z - z)[changed], "n": (own_n - n)[changed]})
+        return pa.record_batch({"place": changed, "z": (own_z - z)[changed], "n": (own_n - n)[changed]})
+
+    def learn_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (learn(shard) for batch in batches for shard in batch.to_pylist())
 
     # Sums of whole numbers do not depend on the order in which tasks finish, so every run learns the same weights.
     totals = (F.expr(f"sum(bigint({name} * 1e9)) / 1e9 AS {name}") for name in ("z", "n"))
-    changes = encoded.groupBy("shard").applyInArrow(learn, "place long, z double, n double")
-    return changes.groupBy("place").agg(*totals).toArrow()
+    return encoded.mapInArrow(learn_each, "place long, z double, n double").groupBy("place").agg(*totals).toArrow()
 
 
 def _weights(z: np.ndarray, n: np.ndarray, training: Training) -> np.ndarray:
