@@ -31,6 +31,8 @@ class Training:
 
     A feature is admitted if two toxic examples have it, up to the ``max_features`` most frequent,
     which also bounds the model. Its learning rate is ``alpha / (beta + sqrt(its squared gradients))``.
+    Its value is the log ratio of its shares in the two classes (Wang and Manning, ACL 2012), less
+    ``doubt`` standard errors, so that the many chance words of a long text do not outweigh one insult.
     """
 
     max_examples: int = 40_000
@@ -38,10 +40,11 @@ class Training:
     examples_per_shard: int = 4_000
     bytes_per_shard: int = 32 << 20
     epochs: int = 8
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
     l1: float = 5.0
     l2: float = 0.01
+    doubt: float = 2.0
 
 
 class ToxicityModel(NamedTuple):
@@ -69,13 +72,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
 
     shards = math.ceil(max(1, count / training.examples_per_shard, (size or 0) / training.bytes_per_shard))
     encoded = materialize(_encoded_shards(examples, admitted, shards))
-    z, n = np.zeros((2, len(admitted) + 1))
+    values = _feature_values(encoded, len(admitted), (count - toxic, toxic), training.doubt)
+    z, n = np.zeros((2, len(values)))
     for epoch in range(training.epochs if len(admitted) else 0):
-        changes = _epoch(encoded, z, n, prior, training, epoch)
+        changes = _epoch(encoded, values, z, n, prior, training, epoch)
         places = changes["place"].to_numpy()
         z[places] += changes["z"].to_numpy() / shards
         n[places] += changes["n"].to_numpy() / shards
-    weights = _weights(z, n, training)
+    weights = _weights(z, n, training) * values
     used = np.flatnonzero(weights[:-1])
     return ToxicityModel(admitted[used], weights[used], prior + float(weights[-1]))
 
@@ -169,7 +173,24 @@ def _encoded_shards(examples: DataFrame, admitted: np.ndarray, shards: int) -> D
     return dealt.mapInArrow(encode, "key array<long>, toxic array<long>, length array<long>, places binary")
 
 
-def _epoch(encoded: DataFrame, z: np.ndarray, n: np.ndarray, prior: float, training: Training, seed: int) -> pa.Table:
+def _feature_values(encoded: DataFrame, features: int, class_sizes: tuple[int, int], doubt: float) -> np.ndarray:
+    """What each admitted feature counts for in a text that has it, followed by 1 for the bias."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            classes = np.repeat(shard["toxic"], shard["length"])
+            cells, uses = np.unique(classes * features + np.frombuffer(shard["places"], np.int32), return_counts=True)
+            yield pa.record_batch({"cell": cells, "uses": uses})
+
+    counted = encoded.mapInArrow(count, "cell long, uses long").groupBy("cell").agg(F.sum("uses")).toArrow()
+    uses = np.bincount(counted[0].to_numpy(), counted[1].to_numpy(), 2 * features).reshape(2, features) + 0.5
+    clean, toxic = np.log(uses / (np.array(class_sizes)[:, None] + 0.5))
+    return np.append(np.maximum(abs(toxic - clean) - doubt * np.sqrt((1 / uses).sum(axis=0)), 0), 1)
+
+
+def _epoch(
+    encoded: DataFrame, values: np.ndarray, z: np.ndarray, n: np.ndarray, prior: float, training: Training, seed: int
+) -> pa.Table:
     """The shards' summed changes to each coordinate's ``z`` (adjusted gradients) and ``n`` (squared gradients)."""
 
     def learn(shard: dict) -> pa.RecordBatch:
@@ -177,9 +198,9 @@ def _epoch(encoded: DataFrame, z: np.ndarray, n: np.ndarray, prior: float, train
         examples = Ragged(np.frombuffer(shard["places"], np.int32), offsets_of(shard["length"])).rows()
         for row in np.argsort(mix(np.array(shard["key"]).view(np.uint64) + seed)).tolist():
             places = np.append(examples[row], len(z) - 1)
-            squares = own_n[places]
+            squares, inputs = own_n[places], values[places]
             weights = _weights(own_z[places], squares, training)
-            gradient = _sigmoid(prior + weights.sum()) - shard["toxic"][row]
+            gradient = (_sigmoid(prior + (weights * inputs).sum()) - shard["toxic"][row]) * inputs
             slowdown = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / training.alpha
             own_z[places] += gradient - slowdown * weights
             own_n[places] = squares + gradient**2

@@ -55,6 +55,16 @@ def test_training_does_not_depend_on_partitions_and_survives_saving(spark, label
     assert all(map(np.array_equal, load_toxicity_model(spark, str(tmp_path / "model")), model))
 
 
+def test_chance_words_of_long_texts_do_not_hide_the_insults(spark):
+    rng = random.Random(11)
+    vocabulary, insults = corpus.words(rng, 5000), corpus.words(rng, 6)
+    texts = [" ".join(rng.choices(vocabulary, k=rng.choice([20, 200, 2000]))) for _ in range(700)]
+    docs = documents(spark, [text if at % 7 else f"{text} {rng.choice(insults)}" for at, text in enumerate(texts)])
+    learned = train_toxicity(docs, frame(spark, [(at, int(at % 7 == 0)) for at in range(350)], LABELS))
+    kept = {row.doc_id for row in drop_toxic(docs.where("doc_id >= 350"), learned).collect()}
+    assert len(kept ^ {at for at in range(350, 700) if at % 7}) <= 3
+
+
 def test_odd_rows(spark, model):
     texts = [*corpus.ODD_TEXTS, "you", "blit", "you", "hm " * 100_000 + "ZORK!"]
     docs = corpus.with_clashing_columns(documents(spark, texts).coalesce(1))
