@@ -43,9 +43,9 @@ class Mining:
     """A rule says that URLs with all of up to ``max_length`` tokens are blocked.
 
     It must hold for ``min_count`` URLs and for the share ``min_support`` of all blocked ones, and be
-    right for the share ``min_confidence`` of the labelled URLs that it fits. FP-growth is shown the
-    ``basket_size`` most telling tokens of each blocked URL, because it lists every subset of a frequent
-    basket. Support and confidence are then counted on all tokens of all URLs.
+    right for the share ``min_confidence`` of the labelled URLs that it fits. FP-growth lists every
+    subset of a frequent basket, so a URL of more than ``basket_size`` tokens is shown to it as several
+    baskets that together hold each of its combinations. That size changes the cost, never the rules.
     """
 
     min_support: float = 0.002
@@ -54,6 +54,10 @@ class Mining:
     max_length: int = 3
     basket_size: int = 6
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_length <= self.basket_size:
+            raise ValueError("max_length must be positive and no greater than basket_size")
+
 
 def url_host(url: Column) -> Column:
     """From the first ``://`` to ``/``, ``?``, ``#`` or the end, with A to Z lower-cased; otherwise empty."""
@@ -100,8 +104,9 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rules from rows of ``url`` and ``blocked``: ``antecedent``, ``support``, ``confidence`` and ``anchor``.
 
     The anchor is the antecedent's rarest token, under which the rule is indexed. A rule that only adds
-    tokens to another is left out. Rows with a null are ignored. A repeated URL counts once, as
-    blocked if any of its labels says so. Without blocked URLs there are no rules.
+    tokens to another is left out. Of tokens that occur in exactly the same URLs, the first by name stands
+    for all in combinations. Rows with a null are ignored. A repeated URL counts once, as blocked if any of
+    its labels says so. Without blocked URLs there are no rules.
     """
     known = labelled.selectExpr("url", "boolean(blocked) AS blocked").dropna()
     per_url = known.groupBy("url").agg(F.max("blocked").alias("blocked"))
@@ -113,20 +118,23 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     blocked = baskets.agg(F.sum("blocked")).first()[0] or 0
     least = max(mining.min_count, math.ceil(mining.min_support * blocked), 1)
 
-    uses = baskets.withColumn("token", F.explode("tokens"))
-    counts = uses.groupBy("token").agg(F.sum("urls").alias("seen"), F.sum("blocked").alias("seen_blocked"))
+    numbered = baskets.withColumn("basket", F.xxhash64("tokens"))
+    uses = numbered.select("basket", "urls", "blocked", F.explode("tokens").alias("token"))
+    counts = uses.groupBy("token").agg(
+        F.sum("urls").alias("seen"), F.sum("blocked").alias("seen_blocked"), F.bit_xor("basket").alias("seen_in")
+    )
     frequent = materialize(counts.where(F.col("seen_blocked") >= least))
     if frequent.isEmpty():
         return empty_frame(labelled.sparkSession, _RULE_COLUMNS)
-    frequent = broadcast_if_few(frequent)
 
-    itemsets = _frequent_itemsets(uses.where("blocked > 0").join(frequent, "token"), least, mining)
-    members = itemsets.withColumn("token", F.explode("antecedent")).join(frequent, "token")
+    itemsets = _frequent_itemsets(_short_baskets(uses, frequent, mining), least, mining)
+    members = itemsets.withColumn("token", F.explode("antecedent")).join(broadcast_if_few(frequent), "token")
     candidates = members.groupBy("antecedent").agg(F.min(F.struct("seen", "token"))["token"].alias("anchor"))
     measured = _matches(baskets, materialize(candidates)).groupBy("anchor", "antecedent").agg(
         F.sum("blocked").alias("support"), (F.sum("blocked") / F.sum("urls")).alias("confidence")
     )
-    confident = materialize(measured.where(F.col("confidence") >= mining.min_confidence))
+    supported = measured.where(F.col("support") >= least)
+    confident = materialize(supported.where(F.col("confidence") >= mining.min_confidence))
     extended = _matches(confident.selectExpr("antecedent AS tokens"), confident).where("tokens != antecedent")
     shortest = confident.join(extended.selectExpr("tokens AS antecedent"), "antecedent", "left_anti")
     return materialize(shortest.select(*_RULE_COLUMNS))
@@ -157,15 +165,33 @@ def judge_urls(pages: DataFrame, mined: DataFrame, listed: Sequence[ListedRule]
     return pages.join(broadcast_if_few(hits), url == F.col(key), "left").withColumns(verdicts).drop(key, hit)
 
 
-def _frequent_itemsets(uses: DataFrame, least: int, mining: Mining) -> DataFrame:
-    most_telling_first = F.struct((-F.col("seen_blocked") / F.col("seen")).alias("order"), "token")
-    items = F.slice(F.array_sort(F.collect_list(most_telling_first))["token"], 1, mining.basket_size)
-    baskets = uses.groupBy("tokens", "blocked").agg(items.alias("items"))
+def _short_baskets(uses: DataFrame, frequent: DataFrame, mining: Mining) -> DataFrame:
+    """``items`` and how many ``blocked`` URLs have them. Every possible rule of a URL lies in one of its baskets.
 
+    A token that is a rule by itself is a basket by itself. A URL's other tokens are cut into pieces, and
+    each choice of ``max_length`` pieces is a basket. Baskets overlap, so they can only overstate support.
+    """
+    decisive = F.col("seen_blocked") / F.col("seen") >= mining.min_confidence
+    alone = frequent.where(decisive).selectExpr("array(token) AS items", "seen_blocked AS blocked")
+    combinable = frequent.where(~decisive).groupBy("seen_in", "seen").agg(F.min("token").alias("token"))
+    per_url = uses.where("blocked > 0").join(broadcast_if_few(combinable), "token").groupBy("basket", "blocked")
+    whole = per_url.agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+
+    width = mining.basket_size // mining.max_length
+    baskets = whole.groupBy("tokens").agg(F.sum("blocked").alias("blocked"))
+    baskets = baskets.withColumns({"items": F.array().cast("array<string>"), "piece": F.lit(-1)})
+    for missing in range(mining.max_length, 0, -1):
+        first, last = F.col("piece") + 1, F.ceil(F.size("tokens") / width).cast("int") - missing
+        baskets = baskets.withColumn("piece", F.explode(F.sequence(first, F.greatest(first, last))))
+        baskets = baskets.withColumn("items", F.concat("items", F.slice("tokens", F.col("piece") * width + 1, width)))
+    return baskets.select("items", "blocked").unionByName(alone)
+
+
+def _frequent_itemsets(baskets: DataFrame, least: int, mining: Mining) -> DataFrame:
     # A basket that occurs ``least`` times is frequent already, so further repeats would change nothing.
     repeats = baskets.groupBy("items").agg(F.least(F.sum("blocked"), F.lit(least)).cast("int").alias("times"))
     transactions = materialize(repeats.select(F.explode(F.array_repeat("items", F.col("times"))).alias("items")))
-    partitions = int(uses.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     miner = FPGrowth(minSupport=min(1.0, (least - 0.5) / transactions.count()), numPartitions=partitions)
     itemsets = miner.fit(transactions).freqItemsets.where(F.size("items") <= mining.max_length)
     return itemsets.select(F.array_sort("items").alias("antecedent"))

@@ -37,14 +37,18 @@ def mined(spark, labelled):
     return mine_rules(frame(spark, [row[:2] for row in labelled] + ignored, LABELLED))
 
 
-def test_rules_equal_those_found_by_counting_every_combination(mined, labelled):
+def rules_by_counting(labelled) -> dict[tuple[str, ...], tuple[int, float]]:
     confident = {}
     baskets = [sorted(tokens) for _, _, tokens in labelled]
     for antecedent in {part for basket in baskets for size in (1, 2, 3) for part in combinations(basket, size)}:
         fitting = [blocked for _, blocked, tokens in labelled if tokens.issuperset(antecedent)]
         if sum(fitting) >= 3 and sum(fitting) / len(fitting) >= 0.95:
             confident[antecedent] = (sum(fitting), sum(fitting) / len(fitting))
-    shortest = {rule: confident[rule] for rule in confident if not any(set(other) < set(rule) for other in confident)}
+    return {rule: confident[rule] for rule in confident if not any(set(other) < set(rule) for other in confident)}
+
+
+def test_rules_equal_those_found_by_counting_every_combination(mined, labelled):
+    shortest = rules_by_counting(labelled)
     assert set(shortest) == {("host:chips", "host:free"), ("host:maps", "host:old", "path:win")}
     assert {tuple(row.antecedent): (row.support, row.confidence) for row in mined.collect()} == shortest
 
@@ -90,7 +94,24 @@ def test_tokens_are_marked_with_their_part(spark):
 def test_a_frequent_long_url_does_not_explode_the_search(spark):
     path = corpus.prose(random.Random(16), 60).replace(" ", "/")
     rules = mine_rules(frame(spark, [(f"http://a.test/{path}/{number}", True) for number in range(50)], LABELLED))
-    assert rules.count() == Mining().basket_size
+    tokens = {"host:a", "host:test", *(f"path:{word}" for word in path.split("/"))}
+    assert sorted(row.antecedent for row in rules.collect()) == sorted([token] for token in tokens)
+
+
+def test_a_long_path_that_all_urls_share_does_not_explode_the_search(spark):
+    path = corpus.prose(random.Random(17), 2000).replace(" ", "/")
+    hosts = ["a.x", "a.y", "b.x", "b.y"] * 4
+    rows = [(f"http://{host}/{path}/{number}", host == "a.x") for number, host in enumerate(hosts)]
+    assert [row.antecedent for row in mine_rules(frame(spark, rows, LABELLED)).collect()] == [["host:a", "host:x"]]
+
+
+@pytest.mark.parametrize("basket_size", [3, 6, 12])
+def test_urls_of_many_tokens_lose_no_rule(spark, basket_size):
+    rng = random.Random(18)
+    paths = {tuple(sorted(rng.sample("abcdefghijklmnopqrst", rng.randint(1, 11)))) for _ in range(60)}
+    rows = [(f"x:///{'/'.join(path)}", rng.random() < 0.5, {f"path:{word}" for word in path}) for path in sorted(paths)]
+    rules = mine_rules(frame(spark, [row[:2] for row in rows], LABELLED), Mining(basket_size=basket_size))
+    assert {tuple(row.antecedent): (row.support, row.confidence) for row in rules.collect()} == rules_by_counting(rows)
 
 
 def test_weak_labels_come_from_listed_rules_and_then_from_host_words(spark):
