@@ -30,19 +30,28 @@ _WINDOWS = """
 # The Bloom filter has up to eight 64-bit words for each window of the benchmark, and never more than 32 MB.
 _MAX_FILTER_WORDS = 1 << 22
 
+_WINDOW_KEY = ["template", "key", "width"]
+_ITEM_READING = ["item_id", "template", "tokens"]
+_ITEM_PLACES = "sequence(item_place, item_place + width - 1)"
+
 
 @dataclass(frozen=True)
 class Matching:
     """A document leaks an item if windows cover ``min_coverage`` of its tokens, or ``min_tokens`` at one offset.
 
     An item shorter than a ``window`` must occur whole. A window with fewer than ``min_words`` words that
-    are not slots says too little and is ignored, and so is an item of fewer words.
+    are not slots says too little and is ignored, and so is an item of fewer words. A window that the benchmark
+    has more than ``stock_uses`` times is a stock phrase. That number changes the cost, never the leaks.
     """
 
     window: int = 8
     min_words: int = 4
     min_coverage: float = 0.5
     min_tokens: int = 13
+    stock_uses: int = 16
+
+    def is_leak(self, coverage: Column, aligned: Column) -> Column:
+        return (coverage >= self.min_coverage) | (aligned >= self.min_tokens)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -58,11 +67,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = item_windows.selectExpr(
         "template", "key", "width", "id AS item_id", "place AS item_place", "tokens", "slots AS item_slots"
     )
-    hits = doc_windows.drop("tokens").join(broadcast_if_few(items), ["template", "key", "width"])
+    hits = _hits(doc_windows.drop("tokens"), items, matching)
 
     offset = (F.col("place") - F.col("item_place")).alias("offset")
     alignments = hits.groupBy("id", "item_id", "template", "tokens", offset).agg(
-        _union("sequence(item_place, item_place + width - 1)").alias("covered"),
+        _union(_ITEM_PLACES).alias("covered"),
         _union("filter(arrays_zip(item_slots, slots), pair -> pair.slots != 0)").alias("bindings"),
         *_extent(),
     )
@@ -74,9 +83,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         F.max(F.size("covered")).alias("aligned"),
         *_extent(),
     )
-    enough = (F.col("coverage") >= matching.min_coverage) | (F.col("aligned") >= matching.min_tokens)
     pairs = readings.groupBy(F.col("id").alias("doc_id"), "item_id").agg(
-        F.max(enough).alias("leaked"),
+        F.max(matching.is_leak(F.col("coverage"), F.col("aligned"))).alias("leaked"),
         F.max("coverage").alias("coverage"),
         F.expr("max(coverage) > max(if(template, 0, coverage)) AS reparameterised"),
         *_extent(),
@@ -92,6 +100,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return docs.join(leaking, F.xxhash64(docs["doc_id"], docs["text"]) == leaking["doc_id"], "left_anti")
 
 
+def _hits(doc_windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of a document beside the equal windows of all items that the document may leak.
+
+    A stock phrase would pair every document that has it with every item that has it. Where an item's stock
+    phrases are too short to be a leak, they only meet the documents that another of its windows has found.
+    """
+    phrases = items.groupBy(_WINDOW_KEY).count().where(F.col("count") > matching.stock_uses)
+    if phrases.isEmpty():
+        return doc_windows.join(broadcast_if_few(items), _WINDOW_KEY)
+    stock = items.join(phrases, _WINDOW_KEY, "left_semi")
+    reach = stock.groupBy(_ITEM_READING).agg(F.size(_union(_ITEM_PLACES)).alias("reach"))
+    harmless = reach.where(~matching.is_leak(F.col("reach") / F.col("tokens"), F.col("reach")))
+    deferred = materialize(stock.join(harmless, _ITEM_READING, "left_semi"))
+    telling = materialize(items.join(deferred, [*_ITEM_READING, "key", "width"], "left_anti"))
+
+    # A struct joins with its equal even if the id in it is null.
+    doc_windows = materialize(doc_windows).withColumn("document", F.struct("id"))
+    direct = doc_windows.join(broadcast_if_few(telling), _WINDOW_KEY)
+    wanted = direct.select("document", "item_id").distinct().join(broadcast_if_few(deferred), "item_id")
+    return direct.unionByName(doc_windows.join(wanted, ["document", *_WINDOW_KEY])).drop("document")
+
+
 def _texts(rows: DataFrame, identifier: str) -> DataFrame:
     return rows.select(F.col(identifier).cast("long").alias("id"), text_or_empty("text").alias("text"))
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from skyledger.llm.decontamination import drop_contaminated, find_leaks
+from skyledger.llm.decontamination import Matching, drop_contaminated, find_leaks
 from skyledger.llm.templates import NAME, NUMBER, UNIT, WORD, Canonicaliser
 from skyledger.llm.texts import code_points
 from tests.llm import corpus
@@ -12,6 +12,7 @@ from tests.llm.corpus import documents, frame, prose
 QUESTION = "{} walks {} {} to the market and gives {} {} apples. How many apples has {} left after {} {} with {}?"
 ORIGINAL = QUESTION.format("Maria", 3, "km", "Tom", 12, "Maria", 2, "km", "Tom")
 SHORT = "why do cats purr loudly"
+STOCK_PHRASE = "which of the following statements best describes the role of"
 
 
 def benchmark(spark, *texts):
@@ -60,6 +61,26 @@ def test_planted_fragments_leak_exactly_when_they_are_long_enough(spark):
     assert {(row.doc_id, row.item_id) for row in leaks.collect()} == expected
 
 
+def test_deferring_stock_phrases_changes_no_leak(spark):
+    rng = random.Random(19)
+    items = [f"{STOCK_PHRASE} {prose(rng, rng.choice([3, 12, 30]))}" for _ in range(40)] + [ORIGINAL] * 20
+    texts = [" ".join(rng.choice(items).split()[: rng.randint(6, 24)]) for _ in range(80)]
+    docs = frame(spark, [*enumerate(texts), (None, max(items, key=len))], "doc_id long, text string")
+    deferred, direct = (
+        sorted(find_leaks(docs, benchmark(spark, *items), Matching(stock_uses=uses)).collect(), key=str)
+        for uses in (2, 1000)
+    )
+    assert deferred == direct != []
+
+
+def test_a_stock_phrase_does_not_pair_all_documents_with_all_items(spark):
+    rng = random.Random(20)
+    items = [f"{STOCK_PHRASE} {word} {prose(rng, 14)}" for word in sorted(set(corpus.words(rng, 5000)))]
+    texts = [" ".join(items[7].split()[:13]), *(f"{STOCK_PHRASE} x {prose(rng, 5)}" for _ in range(20_000))]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, *items))
+    assert [(row.doc_id, row.item_id, row.coverage) for row in leaks.collect()] == [(0, 7, 13 / 25)]
+
+
 def test_odd_rows(spark):
     long = prose(random.Random(7), 60_000)
     clean = [*enumerate([*corpus.ODD_TEXTS, "why do cats", "purr loudly", long]), (None, "yes"), (30, "fine")]
