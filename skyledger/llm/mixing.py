@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.steps import spare_name
-from skyledger.operators.frames import broadcast_if_few
+from skyledger.operators.frames import are_few, broadcast_if_few
 from skyledger.storage.scratch import materialize
 
 _UNIFORM_BITS = 53
 
+# A source outside this many largest ones holds less than a ten-thousandth of the corpus.
+_LARGEST_SOURCES = 10_000
+
 
 def word_count(text: Column | str = "text") -> Column:
     """Runs of characters other than space and U+0009 to U+000D. A null text has none."""
@@ -76,9 +79,15 @@ def plan_mix(sources: DataFrame, scale: float = 1.0, max_rate: float = 4.0) -> D
 
 
 def with_plan(docs: DataFrame, plan: DataFrame, column: str) -> DataFrame:
-    """Add the plan's row for each ``source`` as a struct. Rows of a source that the plan lacks are left out."""
-    rows = broadcast_if_few(plan.select(F.struct("*").alias(column)))
-    return docs.join(rows, docs["source"].eqNullSafe(rows[column]["source"]))
+    """Add the plan's row for each ``source`` as a struct. Rows of a source that the plan lacks are left out.
+
+    Of a plan that is too large to be broadcast, the largest sources still are, so no hot source is shuffled.
+    """
+    rows, same_source = plan.select(F.struct("*").alias(column)), F.col("source").eqNullSafe(F.col(column)["source"])
+    if are_few(rows):
+        return docs.join(F.broadcast(rows), same_source)
+    largest = broadcast_if_few(materialize(rows.orderBy(F.col(column)["source_size"].desc()).limit(_LARGEST_SOURCES)))
+    return docs.join(largest, same_source).union(docs.join(largest, same_source, "left_anti").join(rows, same_source))
 
 
 def mix(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:

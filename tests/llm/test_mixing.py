@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.mixing import mix, plan_mix, source_sizes, weigh_by_name, weigh_in_turn, word_count
+from skyledger.operators import frames
 from tests.llm import corpus
 from tests.llm.corpus import frame
 
@@ -46,6 +47,22 @@ def test_documents_are_repeated_floor_or_ceiling_times_and_reruns_agree(spark):
     assert "hashpartitioning" not in corpus.plan_of(mixed)
 
 
+def test_a_hot_source_is_not_shuffled_when_the_plan_is_too_large_to_broadcast(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS source"
+    docs = session.range(0, 60_000, 1, 12).selectExpr("id AS doc_id", "'a b' AS text", sources)
+    plan = plan_mix(weigh_in_turn(source_sizes(docs, word_count()), (5, 2, 1)), scale=1.5, max_rate=2)
+    by_broadcast = sorted(mix(docs, plan).select("doc_id").collect())
+
+    monkeypatch.setattr(frames, "_ROW_BYTES_LIMIT", 600_000)
+    by_shuffle = mix(docs, plan)
+    assert "SortMergeJoin" in corpus.plan_of(by_shuffle)
+    mixed = by_shuffle.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:1] for row in mixed) == by_broadcast
+    assert all(len({row.task for row in mixed if row.source == source}) == 12 for source in ("hot", None))
+
+
 def test_odd_rows(spark):
     rows = [(number, text, None) for number, text in enumerate(corpus.ODD_TEXTS)] + [(None, "x", "a")] * 2
     docs = corpus.with_clashing_columns(frame(spark, [*rows, (99, "", "wordless")], DOCS))
