@@ -123,6 +123,18 @@ def rebalance(slot_map: SlotMap, sizes: Sequence[int], shards: int | None = None
     return replace(slot_map, version=slot_map.version + 1, shards=shards, owners=owners)
 
 
+def update_map(store: SlotMapStore, docs: DataFrame, shards: int) -> SlotMap:
+    """The stored map that suits these rows: a first one, or the newest, rebalanced if it no longer does."""
+    if not store.versions():
+        store.save(plan_shards(docs, shards))
+        return store.load()
+    newest = store.load()
+    edited = rebalance(newest, slot_bytes(docs, newest), shards)
+    if edited.shards != newest.shards or edited.moved_since(newest):
+        store.save(edited)
+    return store.load()
+
+
 def with_shards(docs: DataFrame, slot_map: SlotMap) -> DataFrame:
     """Every input row with ``virtual_slot`` and ``shard`` added, without a shuffle.
 

@@ -6,7 +6,16 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from skyledger.llm.sharding import SlotMap, SlotMapStore, plan_shards, rebalance, slot_bytes, with_shards, write_shards
+from skyledger.llm.sharding import (
+    SlotMap,
+    SlotMapStore,
+    plan_shards,
+    rebalance,
+    slot_bytes,
+    update_map,
+    with_shards,
+    write_shards,
+)
 from tests.llm import corpus
 from tests.llm.corpus import documents, frame, prose
 
@@ -77,6 +86,17 @@ def test_every_version_is_kept_and_none_is_overwritten(spark, tmp_path):
         store.save(first)
 
 
+def test_a_stored_map_gets_a_new_version_only_when_it_no_longer_suits(spark, texts, tmp_path):
+    store, early, late = SlotMapStore(spark, str(tmp_path)), documents(spark, texts[:2000]), documents(spark, texts)
+    first = update_map(store, early, 8)
+    assert update_map(store, early, 8) == first == plan_shards(early, 8)
+    second = update_map(store, late, 8)
+    sizes = loads(second, slot_bytes(late, second))
+    assert store.versions() == [1, 2]
+    assert max(sizes) < 1.03 * min(sizes)
+    assert len(second.moved_since(first)) < 100
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [*enumerate(corpus.ODD_TEXTS), (None, "x"), (None, None)] * 3
     docs = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, text string").selectExpr("*", "'' AS shard"))
