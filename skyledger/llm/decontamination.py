@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.ragged import Ragged, mix, offsets_of, window_hashes
-from skyledger.llm.steps import number_lookup
+from skyledger.llm.steps import number_lookup, spare_name
 from skyledger.llm.templates import NAME, WORD, Canonicaliser, Tokens
 from skyledger.llm.texts import code_points, row_blocks, text_or_empty
 from skyledger.operators.frames import broadcast_if_few
@@ -92,12 +92,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     return pairs.where("leaked").drop("leaked")
 
 
+def with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Every input row with ``leaks`` added: what ``find_leaks`` says of each item that it leaks, by ``item_id``.
+
+    Each row is judged by its own ``text``, even if its id is null or repeated. A clean one gets an empty list.
+    """
+    key, found = spare_name(docs, "key"), spare_name(docs, "found")
+    leak = F.struct("item_id", "coverage", "reparameterised", "start", "end")
+    leaks = find_leaks(docs.select(_row_key().alias("doc_id"), "text"), benchmark, matching)
+    per_row = materialize(leaks.groupBy("doc_id").agg(F.array_sort(F.collect_list(leak))).toDF(key, found))
+    marked = docs.join(broadcast_if_few(per_row), _row_key() == F.col(key), "left")
+    return marked.withColumn("leaks", F.coalesce(found, F.array())).drop(key, found)
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows whose ``text`` leaks no item. Each is judged by its own text, even if its id is null or repeated."""
-    row = F.xxhash64("doc_id", "text")
-    leaks = find_leaks(docs.select(row.alias("doc_id"), "text"), benchmark, matching)
-    leaking = number_lookup(leaks.select("doc_id").distinct())
-    return docs.join(leaking, F.xxhash64(docs["doc_id"], docs["text"]) == leaking["doc_id"], "left_anti")
+    key = spare_name(docs, "key")
+    leaks = find_leaks(docs.select(_row_key().alias("doc_id"), "text"), benchmark, matching)
+    return docs.join(number_lookup(leaks.select("doc_id").distinct().toDF(key)), _row_key() == F.col(key), "left_anti")
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
 def _hits(doc_windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:

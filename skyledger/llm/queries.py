@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.errors import ConfigurationError
 from skyledger.llm import mixing, sharding, toxicity, url_filter
-from skyledger.llm.decontamination import find_leaks
+from skyledger.llm.decontamination import with_leaks
 from skyledger.llm.html_extraction import train_extractor, with_main_text
 from skyledger.llm.line_dedup import drop_repeated_lines
 from skyledger.llm.near_duplicates import near_duplicate_groups
@@ -50,16 +50,12 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, as they are or with other numbers, names or units."""
-    docs = read_table(spark, sf_dir, "documents")
-    leak = F.struct("item_id", "coverage", "reparameterised", "start", "end")
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    per_document = leaks.groupBy("doc_id").agg(F.array_sort(F.collect_list(leak)).alias("leaks"))
-    return docs.join(per_document, "doc_id", "left").selectExpr(
+    return with_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark")).selectExpr(
         "doc_id",
-        "leaks IS NOT NULL AS contaminated",
-        "bigint(coalesce(array_size(leaks), 0)) AS n_items",
+        "array_size(leaks) > 0 AS contaminated",
+        "bigint(array_size(leaks)) AS n_items",
         "coalesce(array_max(leaks.coverage), 0) AS coverage",
-        "coalesce(leaks, array()) AS leaks",
+        "leaks",
     )
 
 
@@ -90,19 +86,19 @@ def document_token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words that the mix takes from each document, beside its source's size and target."""
+    """The words that the mix takes from each row, whatever its id, beside its source's size and target."""
     docs = read_table(spark, sf_dir, "documents").withColumn("size", mixing.word_count())
-    sized = materialize(docs.select("doc_id", "source", "size"))
+    sized = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "size"))
     plan = plan_source_mix(sized, F.col("size"))
-    emitted = mixing.mix(sized, plan).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    report = mixing.with_plan(sized, plan, "plan").join(emitted, "doc_id", "left").fillna({"taken": 0})
+    emitted = mixing.mix(sized, plan).groupBy("row").agg(F.sum("size").alias("taken"))
+    report = mixing.with_plan(sized, plan, "plan").join(emitted, "row", "left").fillna({"taken": 0})
     return report.select("doc_id", "size", "plan.source_size", "plan.target", "taken", "source", "plan.rate")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity by a model that has not seen the labels of the ``held_out`` quarter."""
     docs = read_table(spark, sf_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     model = toxicity.train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
@@ -125,9 +121,8 @@ def plan_source_mix(docs: DataFrame, size: Column) -> DataFrame:
     return mixing.plan_mix(weighted, MIX_SCALE, MAX_REPEATS)
 
 
-def write_even_shards(docs: DataFrame) -> DataFrame:
-    """Store a new slot map and the shards that follow from it in scratch space, and read the shards."""
+def write_even_shards(docs: DataFrame, slot_maps: str | None = None) -> DataFrame:
+    """Write shards to scratch space and read them. Their map is kept up to date in ``slot_maps``, or else is new."""
     folder = scratch_folder(docs.sparkSession, "shards")
-    store = sharding.SlotMapStore(docs.sparkSession, f"{folder}/slot_maps")
-    store.save(sharding.plan_shards(docs, SHARDS))
-    return sharding.write_shards(docs, store.load(), f"{folder}/shards")
+    store = sharding.SlotMapStore(docs.sparkSession, slot_maps or f"{folder}/slot_maps")
+    return sharding.write_shards(docs, sharding.update_map(store, docs, SHARDS), f"{folder}/shards")

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
-from skyledger.llm.decontamination import Matching, drop_contaminated, find_leaks
+from skyledger.llm.decontamination import Matching, drop_contaminated, find_leaks, with_leaks
 from skyledger.llm.templates import NAME, NUMBER, UNIT, WORD, Canonicaliser
 from skyledger.llm.texts import code_points
 from tests.llm import corpus
@@ -90,6 +91,9 @@ def test_odd_rows(spark):
     kept = drop_contaminated(docs, items)
     assert sorted(((row.doc_id, row.text) for row in kept.collect()), key=str) == sorted(clean, key=str)
     corpus.assert_clashing_columns_survive(kept)
+    marked = with_leaks(docs.selectExpr("*", "0 AS leaks"), items)
+    assert Counter((row.doc_id, row.text) for row in marked.collect() if row.leaks) == Counter(leaking)
+    corpus.assert_clashing_columns_survive(marked)
 
 
 def test_an_empty_benchmark_leaks_nowhere(spark):
