@@ -1,6 +1,6 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
-    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
+    python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER [--work WORK_FOLDER]
 
 The corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage but the last
 returns the columns that it was given, whatever they are, and an empty table passes through all of them.
@@ -9,6 +9,8 @@ returns the columns that it was given, whatever they are, and an empty table pas
 from __future__ import annotations
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +18,13 @@ from skyledger.llm import mixing, toxicity
 from skyledger.llm.decontamination import drop_contaminated
 from skyledger.llm.near_duplicates import drop_near_duplicates
 from skyledger.llm.queries import plan_source_mix, write_even_shards
+from skyledger.llm.stages import edition_of, resume_stages
 from skyledger.llm.tables import read_table
 from skyledger.session import build_session
 from skyledger.storage.scratch import materialize
 
+INPUT_TABLES = ("documents", "labels", "benchmark")
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the labels rejects. Null and empty texts are scored too; without labels nothing goes."""
@@ -41,9 +46,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, plan_source_mix(docs, mixing.word_count()))
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str, slot_maps: str | None = None) -> DataFrame:
     """Give every row, repeats too, a ``virtual_slot``, a ``shard`` and a ``position``, replacing columns so named."""
-    return write_even_shards(docs)
+    return write_even_shards(docs, slot_maps)
 
 
 STAGES = [
@@ -63,12 +68,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Like ``run``, but the results of the stages and the slot map outlast the application in the folder ``work``.
+
+    While the input files stay the same, a later call goes on after the last finished stage. Once they change
+    it starts again and only rebalances the slot map, so that most documents keep their shard.
+    """
+    edition = edition_of(spark, [f"{sf_dir}/{table}.parquet" for table in INPUT_TABLES])
+    stages = dict(STAGES) | {"sharding": partial(shard, slot_maps=f"{work}/slot_maps")}
+    bound = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in stages.items()]
+    return resume_stages(spark.read.parquet(f"{sf_dir}/documents.parquet"), bound, f"{work}/edition-{edition}")
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn a corpus into training shards.")
     parser.add_argument("corpus", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder that gets one subfolder per shard")
+    parser.add_argument("--work", help="shared folder that keeps finished stages and the slot map for later runs")
     arguments = parser.parse_args()
-    run(build_session(), arguments.corpus).write.partitionBy("shard").parquet(arguments.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
+    spark = build_session()
+    shards = run_resumably(spark, arguments.corpus, arguments.work) if arguments.work else run(spark, arguments.corpus)
+    shards.write.partitionBy("shard").parquet(arguments.output)
 
 
 if __name__ == "__main__":
