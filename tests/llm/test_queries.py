@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skyledger.llm import queries
+from skyledger.llm.sharding import SlotMapStore
 from skyledger.llm.tables import SCHEMAS, read_table
 from skyledger.storage.scratch import materialize
 from tests.comparison import assert_matches_sql
@@ -87,6 +88,40 @@ def test_the_shard_manifest_describes_every_document(spark, folder):
     assert {(row.shard, row.slot) for row in manifest} == places
 
 
+@pytest.fixture(scope="module")
+def unreliable_ids(spark, tmp_path_factory) -> str:
+    """Six made-up documents and pages, whose ids are null or repeated. The first and the third leak an item."""
+    rng = random.Random(21)
+    item = prose(rng, 20)
+    rows = [(None, item), (None, prose(rng, 7)), (1, item), (1, prose(rng, 9)), *[(2, prose(rng, 11))] * 2]
+    return write_corpus(
+        spark,
+        tmp_path_factory.mktemp("ids"),
+        documents=[(doc, text, None, None, None) for doc, text in rows],
+        pages=[(page, "http://a.net/", f"<article>{text}</article>") for page, text in rows],
+        benchmark=[(None, item)],
+    )
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_null_and_repeated_ids_lose_and_add_no_row(spark, unreliable_ids, query):
+    assert Counter(row[0] for row in query(spark, unreliable_ids).collect()) == {None: 2, 1: 2, 2: 2}
+
+
+def test_each_row_is_credited_with_its_own_copies(spark, unreliable_ids):
+    assert all(row.taken in (row.size, 2 * row.size) for row in queries.source_mix(spark, unreliable_ids).collect())
+
+
+def test_each_row_is_charged_with_its_own_leaks(spark, unreliable_ids):
+    verdicts = Counter(row[:2] for row in queries.benchmark_contamination(spark, unreliable_ids).collect())
+    assert verdicts == {(None, True): 1, (None, False): 1, (1, True): 1, (1, False): 1, (2, False): 2}
+
+
+def test_a_row_without_id_is_not_held_out(spark, unreliable_ids):
+    scored = queries.toxicity_scores(spark, unreliable_ids).where("doc_id IS NULL")
+    assert [row.held_out for row in scored.collect()] == [False, False]
+
+
 def test_toxicity_is_predicted_for_held_out_documents(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scored = queries.toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").collect()
@@ -121,3 +156,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     whole = corpus_pipeline.run(spark, folder)
     assert whole.exceptAll(results[4].select(whole.columns)).isEmpty()
     assert whole.agg(F.count("*"), F.count_distinct("shard")).first() == (len(ids[4]), 8)
+
+    first, second = (corpus_pipeline.run_resumably(spark, folder, str(tmp_path / "work")) for _ in range(2))
+    assert Counter(first.collect()) == Counter(whole.collect())
+    assert sorted(first.inputFiles()) == sorted(second.inputFiles())
+    assert SlotMapStore(spark, str(tmp_path / "work" / "slot_maps")).versions() == [1]
