@@ -26,12 +26,16 @@ _CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 
 class Vocabulary(NamedTuple):
-    """``pairs`` are ascending codes of two symbols, with their ``ranks``. ``merged`` is indexed by rank."""
+    """``pairs`` are ascending codes of two symbols, with their ``ranks``. ``merged`` is indexed by rank.
+
+    ``joinable[a, b]`` says whether any merge joins a symbol that ends in byte a to one that starts with byte b.
+    """
 
     byte_symbols: np.ndarray
     pairs: np.ndarray
     ranks: np.ndarray
     merged: np.ndarray
+    joinable: np.ndarray
     special_tokens: tuple[str, ...]
 
 
@@ -56,11 +60,13 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     pairs = np.array([symbols[left] << 32 | symbols[right] for left, right in merges], np.int64)
     ranks = np.argsort(pairs).astype(np.int32)
+    seams = {(left[-1], right[0]) for left, right in merges}
     return Vocabulary(
         byte_symbols=np.array([symbols[character] for character in spelled], np.int64),
         pairs=pairs[ranks],
         ranks=ranks,
         merged=np.array([symbols[left + right] for left, right in merges], np.int64),
+        joinable=np.array([[(left, right) in seams for right in spelled] for left in spelled]),
         special_tokens=tuple(sorted((token["content"] for token in added), key=len, reverse=True)),
     )
 
@@ -104,12 +110,21 @@ class TokenCounter:
         offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80)[starts], len(data))
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
         pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
-        counts = self._surviving_symbols(_as_bytes(pre_tokens.dictionary))[pre_tokens.indices.to_numpy()]
+        counts = self._tokens_in(_as_bytes(pre_tokens.dictionary))[pre_tokens.indices.to_numpy()]
 
         first_parts = offsets_of([len(text) for text in parted])
         totals = offsets_of(counts)[np.searchsorted(starts, codes.offsets[first_parts])]
         return np.diff(totals) + np.diff(first_parts) - 1
 
+    def _tokens_in(self, pre_tokens: Ragged) -> np.ndarray:
+        """Pieces that no merge can join are merged apart, so a very long word does not take a step for each rank."""
+        data, offsets = pre_tokens
+        edges = np.zeros(len(data) + 1, bool)
+        edges[1:-1] = ~self._vocabulary.joinable[data[:-1], data[1:]]
+        edges[offsets] = True
+        pieces = Ragged(data, np.flatnonzero(edges))
+        return np.diff(offsets_of(self._surviving_symbols(pieces))[np.searchsorted(pieces.offsets, offsets)])
+
     def _surviving_symbols(self, pre_tokens: Ragged) -> np.ndarray:
         """In each step every sequence merges all occurrences of its own lowest-ranked pair."""
         counts = pre_tokens.lengths()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import pytest
 from hypothesis import given, settings
@@ -48,6 +49,11 @@ def test_counts_of_a_corpus_equal_the_librarys(spark, data_dir, library_count):
     ]
 
 
+def test_a_word_of_a_million_letters_is_counted_whole(counter, library_count):
+    word = "".join(random.Random(22).choices(ascii_lowercase, k=1_000_000))
+    assert counter.count([word]).tolist() == [library_count(word)]
+
+
 def test_odd_rows(spark, path, library_count):
     one_word = corpus.prose(random.Random(11), 5000).replace(" ", "")
     texts = [*corpus.ODD_TEXTS, "a" * 100_001, " " * 9999, one_word]
