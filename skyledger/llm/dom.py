@@ -29,6 +29,7 @@ HINT_BITS = {name: 1 << number for number, name in enumerate(HINTS)}
 
 _BIT_OF_WORD = {word: HINT_BITS[name] for name, words in HINTS.items() for word in words.split()}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # HTML elements that run on within a line, that never have content, and whose content is not prose.
@@ -69,6 +70,8 @@ class Node:
 def parse(html: str) -> list[Node]:
     """Node 0 is the page. Elements without visible text are left out, and no markup is an error."""
     builder = _TreeBuilder()
+    # Python refuses numbers of thousands of digits. Eight already lie beyond Unicode and decode alike.
+    html = _LONG_NUMBER.sub(lambda number: f"&#{number[1].lstrip('0')[:8] or 0}", html)
     # Browsers take marked sections for comments, whereas the standard parser refuses unknown ones.
     # It would also show a tag or comment that the end of a truncated page cuts off, so that is closed.
     builder.feed(html.replace("<![", "<!") + "<!-- -->")

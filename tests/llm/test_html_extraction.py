@@ -68,6 +68,7 @@ def extracted(spark, trees, pages) -> list[str]:
         ("<div>a<ul><li>b<li>c</ul>d</span></div></div>e", ["a", "b", "c", "d", "e"]),
         ("<![if x]><![what]>1 < 2 <a href=", ["1 < 2"]),
         ("<p>a<!-- never closed", ["a"]),
+        pytest.param(f"<p id='&#{'1' * 5000}'>&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="endless numbers"),
     ],
 )
 def test_text_blocks_of_broken_markup(page, blocks):
