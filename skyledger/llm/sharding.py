@@ -25,8 +25,8 @@ _VERSION_FILE = re.compile(r"version-(\d+)\.json")
 class SlotMap:
     """``owners[slot]`` is the shard of a slot.
 
-    ``scattered`` are hashes of texts whose copies together outweighed a shard when the map was first
-    made. They are fewer than the shards, and their records are hashed by ``doc_id`` instead.
+    ``scattered`` are hashes of texts whose copies together outweighed a shard when a version was
+    made. Each version adds fewer than there are shards, and their records are hashed by ``doc_id`` instead.
     """
 
     version: int
@@ -79,12 +79,7 @@ def plan_shards(docs: DataFrame, shards: int, slots: int = 4096) -> SlotMap:
     """
     if not 1 <= shards <= slots:
         raise ValueError("there must be at least one shard, and no more shards than slots")
-    draft = SlotMap(1, shards, tuple(slot % shards for slot in range(slots)))
-    sizes = slot_bytes(docs, draft)
-    if scattered := _texts_too_heavy(docs, draft, sizes):
-        draft = replace(draft, scattered=scattered)
-        sizes = slot_bytes(docs, draft)
-
+    draft, sizes = _scatter_and_weigh(docs, SlotMap(1, shards, tuple(slot % shards for slot in range(slots))), shards)
     owners, loads = list(draft.owners), [(0, shard) for shard in range(shards)]
     for slot in _heaviest_first(sizes):
         load, owners[slot] = loads[0]
@@ -129,8 +124,8 @@ def update_map(store: SlotMapStore, docs: DataFrame, shards: int) -> SlotMap:
         store.save(plan_shards(docs, shards))
         return store.load()
     newest = store.load()
-    edited = rebalance(newest, slot_bytes(docs, newest), shards)
-    if edited.shards != newest.shards or edited.moved_since(newest):
+    edited = rebalance(*_scatter_and_weigh(docs, newest, shards), shards)
+    if replace(edited, version=newest.version) != newest:
         store.save(edited)
     return store.load()
 
@@ -179,8 +174,16 @@ def _slot(slot_map: SlotMap) -> Column:
     return F.pmod(key, len(slot_map.owners)).cast("int")
 
 
-def _texts_too_heavy(docs: DataFrame, slot_map: SlotMap, sizes: Sequence[int]) -> tuple[int, ...]:
-    share = sum(sizes) / slot_map.shards
+def _scatter_and_weigh(docs: DataFrame, slot_map: SlotMap, shards: int) -> tuple[SlotMap, list[int]]:
+    """The map with every text scattered whose copies outweigh a shard, and its ``slot_bytes``."""
+    sizes = slot_bytes(docs, slot_map)
+    if heavy := _texts_too_heavy(docs, slot_map, sizes, sum(sizes) / shards):
+        slot_map = replace(slot_map, scattered=tuple(sorted({*slot_map.scattered, *heavy})))
+        sizes = slot_bytes(docs, slot_map)
+    return slot_map, sizes
+
+
+def _texts_too_heavy(docs: DataFrame, slot_map: SlotMap, sizes: Sequence[int], share: float) -> tuple[int, ...]:
     heavy_slots = [slot for slot, size in enumerate(sizes) if size > share]
     if not heavy_slots:
         return ()

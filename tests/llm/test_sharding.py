@@ -97,6 +97,15 @@ def test_a_stored_map_gets_a_new_version_only_when_it_no_longer_suits(spark, tex
     assert len(second.moved_since(first)) < 100
 
 
+def test_copies_that_come_to_outweigh_a_shard_are_scattered_by_the_next_version(spark, texts, tmp_path):
+    store, flooded = SlotMapStore(spark, str(tmp_path)), documents(spark, texts + ["hot " * 70] * 1500)
+    assert update_map(store, documents(spark, texts), 8).scattered == ()
+    slot_map = update_map(store, flooded, 8)
+    sizes = loads(slot_map, slot_bytes(flooded, slot_map))
+    assert (slot_map.version, len(slot_map.scattered)) == (2, 1)
+    assert max(sizes) < 1.03 * min(sizes)
+
+
 def test_odd_rows(spark, tmp_path):
     rows = [*enumerate(corpus.ODD_TEXTS), (None, "x"), (None, None)] * 3
     docs = corpus.with_clashing_columns(frame(spark, rows, "doc_id long, text string").selectExpr("*", "'' AS shard"))
