@@ -9,7 +9,13 @@ import numpy as np
 from skyledger.llm.ragged import Ragged, find, mix, run_starts
 from skyledger.llm.texts import code_points, plain_words
 
-WORD, NUMBER, NAME, UNIT = range(4)
+WORD, PRONOUN, NUMBER, NAME, UNIT = range(5)
+
+# English pronouns that change along with a name.
+_PRONOUNS = "he she him her his hers himself herself"
+
+# What may stand between the parts of one name.
+_NAME_JOINERS = [ord(character) for character in " \u00a0-'’"]
 
 # English numbers that are written as words.
 _NUMBER_WORDS = """
@@ -26,7 +32,7 @@ _UNITS = """
 
 # English words that often open a sentence, so that their capital does not make them names.
 _FUNCTION_WORDS = """
-    a an the this that these those each every all some any no both i you he she it we they his her its our their
+    a an the this that these those each every all some any no both i you it we they its our their
     there here how what when where which who whose why if then and but or so because after before while since
     in on at by for from of to with as is are was were do does did has have had can will would not
     find calculate compute solve determine suppose assume given let now later yesterday today
@@ -48,15 +54,16 @@ class Canonicaliser:
 
     A number starts with a digit or is spelled out. A unit is a known one right after a number. A name
     is any other capitalised word but a function word. Neighbouring slots of one type, as in ``1,250.5``
-    or ``Mary Ann``, are one slot. Case and punctuation are otherwise ignored.
+    or ``Mary Ann``, are one slot, but punctuation or a new line parts two names, as in ``Question: Ann``.
+    Pronouns that tell a gender are slots too. Case and punctuation are otherwise ignored.
     """
 
     def __init__(self) -> None:
         units = " ".join(f"{unit} {unit}s" for unit in _UNITS.split())
-        lists = plain_words(code_points([_FUNCTION_WORDS, _NUMBER_WORDS, units])).hashes
+        lists = plain_words(code_points([_FUNCTION_WORDS, _PRONOUNS, _NUMBER_WORDS, units])).hashes
         order = np.argsort(lists.values)
         self._listed = lists.values[order]
-        self._listed_kinds = np.append(np.array([WORD, NUMBER, UNIT])[lists.owners()][order], -1)
+        self._listed_kinds = np.append(np.array([WORD, PRONOUN, NUMBER, UNIT])[lists.owners()][order], -1)
 
     def read(self, texts: Ragged) -> tuple[Tokens, Tokens]:
         words = plain_words(texts)
@@ -69,12 +76,18 @@ class Canonicaliser:
         listed = self._listed_kinds[find(self._listed, hashes)]
         kinds = np.zeros(len(hashes), np.uint8)
         kinds[np.strings.isupper(initials) & (listed != WORD)] = NAME
+        kinds[listed == PRONOUN] = PRONOUN
         kinds[np.strings.isnumeric(initials) | (listed == NUMBER)] = NUMBER
         kinds[(listed == UNIT) & (np.roll(kinds, 1) == NUMBER) & ~opens_text[:-1]] = UNIT
 
-        firsts = np.flatnonzero(run_starts(kinds) | (kinds == WORD) | opens_text[:-1])
+        opens_slot = run_starts(kinds) | (kinds == WORD) | opens_text[:-1]
+        later_names = np.flatnonzero(~opens_slot & (kinds == NAME))
+        gaps = words.ends[later_names - 1]
+        opens_slot[later_names] = (words.starts[later_names] > gaps + 1) | ~np.isin(texts.values[gaps], _NAME_JOINERS)
+
+        firsts = np.flatnonzero(opens_slot)
         lasts = np.append(firsts, len(hashes))[1:] - 1
         kinds, fillers = kinds[firsts], np.add.reduceat(hashes, firsts)
-        symbols = np.where(kinds == WORD, fillers, mix(np.arange(4, dtype=np.uint64))[kinds])
+        symbols = np.where(kinds == WORD, fillers, mix(np.arange(UNIT + 1, dtype=np.uint64))[kinds])
         template = Ragged(symbols, np.searchsorted(firsts, offsets))
         return plain, Tokens(template, kinds, fillers, words.starts[firsts], words.ends[lasts])

@@ -47,6 +47,15 @@ def test_copies_and_consistent_variants_leak_and_inconsistent_ones_do_not(spark)
     assert texts[0][leaks[0].start : leaks[0].end] == ORIGINAL.removesuffix("?")
 
 
+def test_variants_leak_between_headings_and_with_other_pronouns(spark):
+    variant = QUESTION.format("Mary Ann", 4, "miles", "Jean-Luc", 5, "Mary Ann", 6, "miles", "Jean-Luc")
+    sharing = "{0} has {1} pears. {2} gives 2 to {3} brother and {4} eats one of them. How many does {4} have left?"
+    texts = [f"Question: {variant} Answer: 3", f"Exercises\n{variant}", sharing.format("Tom", 9, "He", "his", "he")]
+    items = benchmark(spark, ORIGINAL, sharing.format("Ida", 5, "She", "her", "she"))
+    leaks = find_leaks(documents(spark, texts), items)
+    assert sorted(row[:4] for row in leaks.collect()) == [(0, 0, 1, True), (1, 0, 1, True), (2, 1, 1, True)]
+
+
 def test_planted_fragments_leak_exactly_when_they_are_long_enough(spark):
     rng = random.Random(6)
     items = [corpus.words(rng, rng.randint(8, 50)) for _ in range(30)]
