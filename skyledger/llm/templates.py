@@ -23,13 +23,17 @@ _NUMBER_WORDS = """
     eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """
 
-# Units of length, mass, volume, time, money and proportion. Each also counts with a plural s.
+# Units of length, mass, volume, time, money and proportion, each with its spellings. All may take a plural s.
 _UNITS = """
-    mm cm m km millimeter millimetre centimeter centimetre meter metre kilometer kilometre inch inches ft foot feet
-    yard mile mph mg g kg gram kilogram ton tonne oz ounce lb pound ml l liter litre cup pint quart gallon
-    sec second min minute h hr hour day week month year cent dollar euro yen rupee percent degree
+    mm millimeter millimetre, cm centimeter centimetre, m meter metre, km kilometer kilometre, inch inches,
+    ft foot feet, yard, mile, mph, mg, g gram, kg kilogram, ton tonne, oz ounce, lb pound,
+    ml, l liter litre, cup, pint, quart, gallon, sec second, min minute, h hr hour, day, week, month, year,
+    cent, dollar, euro, yen, rupee, percent, degree
 """
 
+# English words that announce a unit as a number does.
+_UNIT_LEADS = "many per"
+
 # English words that often open a sentence, so that their capital does not make them names.
 _FUNCTION_WORDS = """
     a an the this that these those each every all some any no both i you it we they its our their
@@ -52,18 +56,21 @@ class Tokens(NamedTuple):
 class Canonicaliser:
     """Reads a block of texts in two ways: as its plain words, and as a template.
 
-    A number starts with a digit or is spelled out. A unit is a known one right after a number. A name
-    is any other capitalised word but a function word. Neighbouring slots of one type, as in ``1,250.5``
-    or ``Mary Ann``, are one slot, but punctuation or a new line parts two names, as in ``Question: Ann``.
-    Pronouns that tell a gender are slots too. Case and punctuation are otherwise ignored.
+    A number starts with a digit or is spelled out. A unit is a known one right after a number, ``many`` or
+    ``per``, and fills its slot alike however it is spelled. A name is any other capitalised word but a function
+    word. Neighbouring slots of one type, as in ``1,250.5`` or ``Mary Ann``, are one slot, but punctuation or a
+    new line parts two names, as in ``Question: Ann``. Pronouns that tell a gender are slots too. Case and
+    punctuation are otherwise ignored.
     """
 
     def __init__(self) -> None:
-        units = " ".join(f"{unit} {unit}s" for unit in _UNITS.split())
-        lists = plain_words(code_points([_FUNCTION_WORDS, _PRONOUNS, _NUMBER_WORDS, units])).hashes
+        units = [" ".join(f"{word} {word}s" for word in unit.split()) for unit in _UNITS.split(",")]
+        lists = plain_words(code_points([_FUNCTION_WORDS, _PRONOUNS, _NUMBER_WORDS, *units])).hashes
         order = np.argsort(lists.values)
         self._listed = lists.values[order]
-        self._listed_kinds = np.append(np.array([WORD, PRONOUN, NUMBER, UNIT])[lists.owners()][order], -1)
+        self._lists = np.append(lists.owners()[order], -1)
+        self._list_kinds = np.array([WORD, PRONOUN, NUMBER, *[UNIT] * len(units), -1])
+        self._unit_leads = plain_words(code_points([_UNIT_LEADS])).hashes.values
 
     def read(self, texts: Ragged) -> tuple[Tokens, Tokens]:
         words = plain_words(texts)
@@ -73,12 +80,15 @@ class Canonicaliser:
         opens_text = np.zeros(len(hashes) + 1, bool)
         opens_text[offsets] = True
         initials = texts.values[words.starts].view("U1")
-        listed = self._listed_kinds[find(self._listed, hashes)]
+        lists = self._lists[find(self._listed, hashes)]
+        listed = self._list_kinds[lists]
         kinds = np.zeros(len(hashes), np.uint8)
         kinds[np.strings.isupper(initials) & (listed != WORD)] = NAME
         kinds[listed == PRONOUN] = PRONOUN
         kinds[np.strings.isnumeric(initials) | (listed == NUMBER)] = NUMBER
-        kinds[(listed == UNIT) & (np.roll(kinds, 1) == NUMBER) & ~opens_text[:-1]] = UNIT
+        announced = np.roll((kinds == NUMBER) | np.isin(hashes, self._unit_leads), 1) & ~opens_text[:-1]
+        kinds[(listed == UNIT) & announced] = UNIT
+        meanings = np.where(kinds == UNIT, lists.view(np.uint64), hashes)
 
         opens_slot = run_starts(kinds) | (kinds == WORD) | opens_text[:-1]
         later_names = np.flatnonzero(~opens_slot & (kinds == NAME))
@@ -87,7 +97,7 @@ class Canonicaliser:
 
         firsts = np.flatnonzero(opens_slot)
         lasts = np.append(firsts, len(hashes))[1:] - 1
-        kinds, fillers = kinds[firsts], np.add.reduceat(hashes, firsts)
+        kinds, fillers = kinds[firsts], np.add.reduceat(meanings, firsts)
         symbols = np.where(kinds == WORD, fillers, mix(np.arange(UNIT + 1, dtype=np.uint64))[kinds])
         template = Ragged(symbols, np.searchsorted(firsts, offsets))
         return plain, Tokens(template, kinds, fillers, words.starts[firsts], words.ends[lasts])

@@ -56,6 +56,18 @@ def test_variants_leak_between_headings_and_with_other_pronouns(spark):
     assert sorted(row[:4] for row in leaks.collect()) == [(0, 0, 1, True), (1, 0, 1, True), (2, 1, 1, True)]
 
 
+def test_a_unit_is_one_filling_in_all_its_spellings(spark):
+    trip = "A train covers {} in {} and then goes on for {} at the same speed. How many {} per {} does it make?"
+    texts = [
+        trip.format("50 miles", "1 hour", "4 hours", "miles", "hour"),
+        trip.format("9 feet", "2 min", "one minute", "ft", "minute"),
+        trip.format("50 miles", "1 hour", "4 days", "yards", "second"),
+    ]
+    item = trip.format("90 km", "2 hours", "3 hours", "kilometres", "hour")
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, item))
+    assert sorted(row[:4] for row in leaks.collect()) == [(0, 0, 1, True), (1, 0, 1, True)]
+
+
 def test_planted_fragments_leak_exactly_when_they_are_long_enough(spark):
     rng = random.Random(6)
     items = [corpus.words(rng, rng.randint(8, 50)) for _ in range(30)]
