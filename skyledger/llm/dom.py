@@ -27,6 +27,7 @@ HINTS = {
 }
 HINT_BITS = {name: 1 << number for number, name in enumerate(HINTS)}
 
+_INSERTS = HINT_BITS["advert"] | HINT_BITS["notice"]
 _BIT_OF_WORD = {word: HINT_BITS[name] for name, words in HINTS.items() for word in words.split()}
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
@@ -42,6 +43,9 @@ _UNREAD = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+# Elements whose plain paragraphs make one block together, since they stay or go together.
+_JUDGED_WHOLE = frozenset("blockquote dd figcaption".split())
+
 # Open elements that a start tag ends. Every block also ends a paragraph, a heading and the head.
 _ALWAYS_ENDED = frozenset("p h1 h2 h3 h4 h5 h6 head".split())
 _ALSO_ENDED = {
@@ -101,9 +105,12 @@ class _TreeBuilder(HTMLParser):
         if tag in _VOID:
             self.handle_data(" " if tag in ("br", "hr") else "")
             return
+        if tag == "p" and not attrs and self._nodes[self._open[-1]].tag in _JUDGED_WHOLE:
+            self.handle_data(" ")
+            return
         attributes = {name: value or "" for name, value in attrs}
         unread = tag in _UNREAD or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-        if tag in _INLINE and not unread and self._unread_depth is None:
+        if tag in _INLINE and not unread and self._unread_depth is None and not self._is_insert(tag, attributes):
             if tag == "a":
                 self._link_depth = len(self._open)
             return
@@ -132,6 +139,10 @@ class _TreeBuilder(HTMLParser):
             if self._link_depth is not None:
                 self._link_chars += len(data.strip())
 
+    def _is_insert(self, tag: str, attributes: dict[str, str]) -> bool:
+        """An advert or notice outside running text is a block of its own, even with an inline tag."""
+        return "class" in attributes and _hints(tag, attributes) & _INSERTS > 0 and not "".join(self._pieces).strip()
+
     def _end_text(self) -> None:
         if not self._pieces or self._unread_depth is not None:
             return

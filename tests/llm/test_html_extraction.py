@@ -68,6 +68,8 @@ def extracted(spark, trees, pages) -> list[str]:
         ("<div>a<ul><li>b<li>c</ul>d</span></div></div>e", ["a", "b", "c", "d", "e"]),
         ("<![if x]><![what]>1 < 2 <a href=", ["1 < 2"]),
         ("<p>a<!-- never closed", ["a"]),
+        ("<p>a<blockquote>b<p>c<p>d</p>e</blockquote><p>f", ["a", "b c d e", "f"]),
+        ('<div><span class="ad">a</span>b <i class="notice">c</i>.</div>', ["a", "b c."]),
         pytest.param(f"<p id='&#{'1' * 5000}'>&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"], id="endless numbers"),
     ],
 )
@@ -110,6 +112,12 @@ def test_the_article_is_found_in_hand_written_layouts(spark, trees, layout):
     assert extracted(spark, trees, [LAYOUTS[layout]]) == [ARTICLE]
 
 
+def test_quoted_paragraphs_stay_and_inline_adverts_go(spark, trees):
+    body = f'<p>{FIRST}</p><ins class="ad">{REMARK}</ins><blockquote><p>{SECOND}</p></blockquote><p>{THIRD}</p>'
+    pages = [f"<nav>{LINKS}</nav><{tag}><h1>{TITLE}</h1>{body}</{tag}>" for tag in ("article", "main")]
+    assert extracted(spark, trees, pages) == [ARTICLE, ARTICLE]
+
+
 def test_unseen_pages_of_the_crawl_give_their_article(spark, data_dir, trees):
     for row in with_main_text(read_table(spark, str(data_dir / "sf0.01"), "pages"), trees).collect():
         article = re.search("<article>(.*)</article>", row.html, re.DOTALL)[1]
