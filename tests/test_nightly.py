@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import subprocess
+import sys
 from dataclasses import asdict
 from datetime import date
 from pathlib import Path
@@ -50,6 +52,11 @@ def config(sources, tmp_path) -> list[str]:
     return ["--config", str(sources.write("settings.json", json.dumps(members, default=str)))]
 
 
+def in_another_process(arguments: list[str]) -> int:
+    command = [sys.executable, "-m", "skyledger", *arguments, "--master", "local[2]"]
+    return subprocess.run(command, cwd=Path(__file__).parents[1], timeout=600).returncode
+
+
 def test_refresh_loads_every_source_once(spark, config, warehouse, tmp_path):
     for name in ("first", "second"):
         assert main(["refresh", *config, "--run-date", str(RUN_DATE), "--output", str(tmp_path / name)]) == 0
@@ -139,11 +146,11 @@ def test_built_tables_and_models_stay_in_the_warehouse(spark, config, warehouse,
     for table in (warehouse.facts, warehouse.stations, warehouse.kpi_names):
         table.append(snapshot[table.spec.name])
     keys = []
-    for _ in range(2):
-        assert main(["build", "fact_surrogate_keys", *config]) == 0
+    for run in (main, in_another_process):
+        assert run(["build", "fact_surrogate_keys", *config]) == 0
         keys.append(rows_of(spark.read.parquet(f"{warehouse.root}/station_keys")))
     assert keys[0] == keys[1] != []
-    assert main(["build", "pm25_next_day_forecast", *config]) == 0
+    assert in_another_process(["build", "pm25_next_day_forecast", *config]) == 0
     assert LinearRegressionModel.load(warehouse.journal.get("models/fine_dust_level")).numFeatures
 
     snapshot["air_raw"].write.parquet(str(tmp_path / "inbox"))
