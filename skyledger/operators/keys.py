@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,7 @@ UPDATED = "updated"
 UNCHANGED = "unchanged"
 
 _NUMBERING_LANES = 1024
+_ROWS_PER_TASK = 500_000
 
 
 def nulls_last(column: str) -> str:
@@ -41,6 +43,17 @@ def aggregate_sorted(rows: DataFrame, key: Sequence[str], *aggregates: Column) -
     return rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key).agg(*aggregates).drop("key_hash")
 
 
+def gather(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle by key into enough tasks for ``n_rows``, so that a task does not grow with the table.
+
+    Aggregates and windows by this key or a longer one then need no shuffle of their own. A short key
+    such as a series' day also keeps similar rows side by side, where they compress to a fraction.
+    One task gets all rows of a key.
+    """
+    n_tasks = max(math.ceil(n_rows / _ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *key)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(others, list(key), "left_anti")
 

@@ -14,14 +14,14 @@ from skyledger.feeds.rejects import OUT_OF_RANGE, Requirements, first_failure
 from skyledger.functions.dates import DateRange
 from skyledger.functions.text import as_decimal, is_number
 from skyledger.model import AIR, FACT_KEY, WEATHER
-from skyledger.operators.frames import broadcast_if_few
-from skyledger.operators.keys import aggregate_sorted, without_keys
+from skyledger.operators.keys import gather, without_keys
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import is_one_of, rows_near
 
 LATE_AFTER_DAYS = 2
 
-_MEASUREMENT = ("station_id", "country", "date_utc", "parameter", "unit", "averaging_unit", "averaging_value")
+_SERIES_DAY = ("station_id", "date_", "parameter", "unit")
+_MEASUREMENT = (*_SERIES_DAY, "time_utc", "averaging_unit", "averaging_value")
 
 
 def weather_outcomes(raw: DataFrame, kpi_names: DataFrame, dates: DateRange) -> DataFrame:
@@ -113,35 +113,21 @@ def records_behind_watermark(
 def air_redeliveries(raw: DataFrame) -> DataFrame:
     """Per folder and country: first deliveries, repeats of them, corrections and late rows.
 
-    One aggregation finds the first delivery of each measurement, however often it came. Only the
-    few measurements with more than one value are joined back to their rows.
+    The rows are read once and shuffled once, by the day of their series.
     """
-    cell = ["folder_day", "country"]
-    rows = air.well_formed(raw)
-    measurement = F.struct(*_MEASUREMENT)
-    is_corrected = F.expr("min(value) != max(value) AS is_corrected")
-    first = F.min(F.struct(*air.DELIVERY_ORDER)).alias("first")
-    corrected = F.when(F.col("is_corrected"), F.struct(measurement.alias("measurement"), F.col("first.value")))
-    firsts = materialize(
-        aggregate_sorted(rows, _MEASUREMENT, first, is_corrected)
-        .groupBy("first.folder_day", "country", corrected.alias("corrected"))
-        .count()
-    )
-    first_values = broadcast_if_few(firsts.where("corrected IS NOT NULL").select("corrected"))
-    totals = (
-        rows.join(first_values, measurement == F.col("corrected.measurement"), "left")
-        .groupBy(*cell)
+    rows = air.well_formed(raw).withColumn("time_utc", F.expr("substr(date_utc, 11)"))
+    rows = gather(rows.select(*_MEASUREMENT, "country", *air.DELIVERY_ORDER), _SERIES_DAY, raw.count())
+    so_far = Window.partitionBy(*_MEASUREMENT).orderBy(*air.DELIVERY_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumns({"delivery": F.row_number().over(so_far), "first_value": F.first("value").over(so_far)})
+        .groupBy("folder_day", "country")
         .agg(
-            F.count("*").alias("n_rows"),
-            F.expr("count_if(value != corrected.value) AS n_corrections"),
+            F.expr("count_if(delivery = 1) AS n_first"),
+            F.expr("count_if(delivery > 1 AND value = first_value) AS n_repeats"),
+            F.expr("count_if(value != first_value) AS n_corrections"),
             F.expr(f"count_if(datediff(folder_day, date_) >= {LATE_AFTER_DAYS}) AS n_late"),
         )
     )
-    return (
-        totals.join(firsts.groupBy(*cell).agg(F.sum("count").alias("n_first")), cell, "left")
-        .fillna(0)
-        .selectExpr(*cell, "n_first", "n_rows - n_first - n_corrections AS n_repeats", "n_corrections", "n_late")
-    )
 
 
 def air_id_collisions(raw: DataFrame) -> DataFrame:
