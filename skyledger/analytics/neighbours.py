@@ -9,7 +9,8 @@ from skyledger.functions.dates import month_start
 from skyledger.functions.geo import is_located
 from skyledger.functions.measures import has_value, is_kpi
 from skyledger.model import AIR, FACT_KEY, SERIES, UNKNOWN_AIR_ELEVATION, UNKNOWN_WEATHER_ELEVATION, WEATHER
-from skyledger.operators.frames import broadcast_if_small
+from skyledger.operators.frames import broadcast_if_few, broadcast_if_small, never_broadcast
+from skyledger.operators.months import DAYS, on_date, pack_months
 from skyledger.operators.nearest import near_any, nearest
 from skyledger.storage.scratch import materialize
 
@@ -19,6 +20,8 @@ WEATHER_COLUMNS = {"TMAX": "tmax_c", "TMIN": "tmin_c", "PRCP": "prcp_mm"}
 
 _SHORTLIST = 3
 _STATION_DAY = ["station_id", "date_"]
+_STATION_MONTH = ["station_id", "month"]
+_SERIES_MONTH = ["weather_station_id", "common_kpi_name", "month"]
 
 
 def weather_links(stations: DataFrame, k: int = 3, radius_km: float = 100.0) -> DataFrame:
@@ -71,19 +74,23 @@ def with_local_weather(
 
     Each measure comes from the nearest weather station that reported it on that very day. Stations
     mostly report for months on end, so a shortlist of the nearest ones per month settles nearly
-    every day. Only days that exhaust a full shortlist get a search of their own.
+    every day. Only days that exhaust a full shortlist get a search of their own. Weather values
+    pass through the joins as whole months.
     """
     places = stations.where(is_located()).select("station_id", "latitude", "longitude")
     weather_places = _located(stations, WEATHER, "station_id AS weather_station_id")
     reports = facts.where(has_value() & is_kpi(*WEATHER_COLUMNS)).selectExpr(
         "station_id AS weather_station_id", "date_", "common_kpi_name", "data_value"
     )
-    tried = materialize(_from_shortlists(rows, reports, places, weather_places, radius_km))
+    months = pack_months(_with_month(reports), _SERIES_MONTH, "data_value")
+    active = materialize(months.join(broadcast_if_few(weather_places), "weather_station_id"))
+    tried = materialize(_from_shortlists(rows, active, places, radius_km))
 
     open_rows = tried.where("is_open").select(*rows.columns)
     open_days = materialize(open_rows.select(*_STATION_DAY).distinct().join(places, "station_id"))
-    located_reports = reports.join(weather_places, "weather_station_id")
-    candidates = materialize(near_any(located_reports, open_days, radius_km, on=["date_"]))
+    around = near_any(active, _with_month(open_days), radius_km, on=["month"], per=["date_"])
+    around = around.withColumn("data_value", on_date("by_day")).drop("month", "by_day")
+    candidates = materialize(around.where(has_value()))
     searched = _best_ranked(nearest(open_days, candidates, radius_km, on=["date_"], per=["common_kpi_name"]))
     return tried.where("NOT is_open").drop("is_open").unionByName(open_rows.join(searched, _STATION_DAY, "left"))
 
@@ -113,29 +120,38 @@ def weather_correlation(combined: DataFrame, min_days: int = 30) -> DataFrame:
     )
 
 
-def _from_shortlists(
-    rows: DataFrame, reports: DataFrame, places: DataFrame, weather_places: DataFrame, radius_km: float
-) -> DataFrame:
+def _from_shortlists(rows: DataFrame, active: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
     """Add what the monthly shortlists know, and ``is_open`` where a station beyond them might know more."""
-    kept = rows.columns
-    rows, reports = (dated.withColumn("month", month_start("date_")) for dated in (rows, reports))
-    series_month = ["weather_station_id", "common_kpi_name", "month"]
-    active = materialize(reports.select(*series_month).distinct().join(weather_places, "weather_station_id"))
-    wanted = rows.select("station_id", "month").distinct().join(places, "station_id")
-    shortlists = materialize(nearest(wanted, active, radius_km, _SHORTLIST, on=["month"], per=["common_kpi_name"]))
-    full_lists = (
-        shortlists.where(F.col("rank") == _SHORTLIST)
-        .groupBy("station_id", "month")
-        .agg(*(F.expr(f"bool_or(common_kpi_name = '{kpi}') AS full_{name}") for kpi, name in WEATHER_COLUMNS.items()))
+    dated = _with_month(rows)
+    wanted = dated.select(*_STATION_MONTH).distinct().join(places, "station_id")
+    shortlists = nearest(wanted, active.drop("by_day"), radius_km, _SHORTLIST, on=["month"], per=["common_kpi_name"])
+    listed = materialize(shortlists.drop("distance_km")).join(never_broadcast(active), _SERIES_MONTH)
+    by_rank = (
+        F.expr(f"sort_array(collect_list(struct(rank, by_day)) FILTER (WHERE common_kpi_name = '{kpi}')) AS {name}")
+        for kpi, name in WEATHER_COLUMNS.items()
     )
-    is_open = " OR ".join(f"({name} IS NULL AND full_{name} <=> true)" for name in WEATHER_COLUMNS.values())
+    names = WEATHER_COLUMNS.values()
+    is_full = (f"size({name}) = {_SHORTLIST} AS full_{name}" for name in names)
+    known = listed.groupBy(*_STATION_MONTH).agg(*by_rank)
+    known = known.selectExpr(*_STATION_MONTH, *map(_first_reported, names), *is_full)
+    is_open = " OR ".join(f"({name} IS NULL AND full_{name} <=> true)" for name in names)
     return (
-        rows.join(_best_ranked(shortlists.join(reports, series_month)), _STATION_DAY, "left")
-        .join(full_lists, ["station_id", "month"], "left")
-        .selectExpr(*kept, *WEATHER_COLUMNS.values(), f"{is_open} AS is_open")
+        dated.join(known, _STATION_MONTH, "left")
+        .withColumns({name: on_date(name) for name in names})
+        .selectExpr(*rows.columns, *names, f"{is_open} AS is_open")
     )
 
 
+def _first_reported(shortlist: str) -> str:
+    """Merge the packed months of a shortlist into one, in which each day has its best-ranked value."""
+    values = ", ".join(f"get({shortlist}, {place}).by_day[day]" for place in range(_SHORTLIST))
+    return f"transform(sequence(0, {DAYS - 1}), day -> coalesce({values})) AS {shortlist}"
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("month", month_start("date_"))
+
+
 def _best_ranked(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*_STATION_DAY).agg(
         *(

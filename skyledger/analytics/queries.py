@@ -135,7 +135,8 @@ def air_weather_daily(spark: SparkSession, snapshot_dir: str, keep_in: Warehouse
     """Every daily air-quality value with the temperatures and rain measured nearby that day."""
     sandbox = Sandbox(spark, snapshot_dir, keep_in=keep_in)
     combined = neighbours.air_with_weather(sandbox.snapshot["climate_facts"], sandbox.snapshot["stations"])
-    return sandbox.warehouse.publish("air_with_weather", combined, by_year("date_"))
+    # Clustering by day would part the rows of a station, whose long id then no longer compresses.
+    return sandbox.warehouse.publish("air_with_weather", combined, by_year("date_")._replace(cluster_by="year"))
 
 
 def air_weather_correlation(spark: SparkSession, snapshot_dir: str) -> DataFrame:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from skyledger.analytics import queries as analytics
+from skyledger.operators import nearest as grid
+from skyledger.operators.months import pack_months
 from skyledger.quality import queries as quality
+from tests.builders import frame, rows_of
 from tests.odd_snapshot import odd_tables, write_snapshot
 
 
@@ -37,3 +43,49 @@ def test_redeliveries_are_read_once_and_shuffled_by_series_and_day(session, snap
     plan = plan_of(quality.air_redelivery_report(session, snapshot_dir))
     assert plan.count("FileScan") == 1
     assert shuffle_keys(plan) == [{"folder_day", "country"}, {"station_id", "date_", "parameter", "unit"}]
+
+
+@pytest.fixture
+def written(monkeypatch) -> list[str]:
+    """The plan of every Parquet write."""
+    seen, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        seen.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return seen
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.air_weather_daily,
+    ],
+)
+def test_local_weather_is_read_once_and_joined_as_months(session, snapshot_dir, written, query):
+    query(session, snapshot_dir)
+    (packing,) = [plan for plan in written if re.search(r"FileScan .*PRCP.*climate_facts.parquet", plan)]
+    assert shuffle_keys(packing) and not any("date_" in keys for keys in shuffle_keys(packing))
+
+
+def test_a_packed_month_has_a_place_for_every_day(spark):
+    rows = [("a", date(2022, 1, 31), 7), ("a", date(2022, 1, 2), None), ("a", date(2022, 1, 1), 5)]
+    packed = pack_months(frame(spark, rows, name="string", date_="date", value="int"), ["name"], "value")
+    assert rows_of(packed) == [("a", [5, *[None] * 29, 7])]
+
+
+def test_a_dense_town_refines_the_search_of_its_own_probes_only(spark, monkeypatch):
+    place = {"latitude": "double", "longitude": "double"}
+    probes = frame(spark, [("town", 10, 10), ("village", 40, 40)], probe="string", **place)
+    targets = frame(spark, [*((n, 10, 10 + n / 100) for n in range(6)), (6, 40, 40.1)], target="int", **place)
+    refined, refine = set(), grid._promising_parts
+
+    def record(pairs, *args):
+        refined.update(rows_of(pairs, "probe"))
+        return refine(pairs, *args)
+
+    monkeypatch.setattr(grid, "_promising_parts", record)
+    assert rows_of(grid.nearest(probes, targets, 50, list_limit=2), "probe", "target") == [("town", 0), ("village", 6)]
+    assert refined == {("town",)}
