@@ -44,6 +44,7 @@ from skyledger.sources.fixed_width import INVENTORY_LAYOUT, STATION_LAYOUT
 from skyledger.sources.releases import LocalCopies, read_releases
 from skyledger.sources.snapshot import SNAPSHOT_DATE
 from skyledger.sources.year_files import YearFiles
+from skyledger.storage.table import is_one_of
 from skyledger.storage.warehouse import Warehouse
 
 # Measures that both sources deliver but the standard mappings leave out.
@@ -168,7 +169,10 @@ def air_daily_recompute(spark: SparkSession, snapshot_dir: str, run_date: date =
     sandbox = Sandbox(spark, snapshot_dir, "climate_facts", "kpi_names")
     outcome = repairs.recompute_air_means(sandbox.warehouse, sandbox.snapshot["air_raw"], air.period(run_date))
     actions = outcome.selectExpr(*FACT_KEY, f"if(action = '{INSERTED}', action, 'replaced') AS action")
-    facts = _air_facts(sandbox.warehouse.facts.read()).join(actions, list(FACT_KEY), "left")
+    stored = _air_facts(sandbox.warehouse.facts.read())
+    is_recomputed = is_one_of([day for (day,) in outcome.select("date_").distinct().collect()])
+    recomputed = stored.where(is_recomputed).join(actions, list(FACT_KEY), "left")
+    facts = recomputed.unionByName(stored.where(~is_recomputed), allowMissingColumns=True)
     return facts.fillna({"action": "kept"}).select(*FACTS.columns, "action")
 
 

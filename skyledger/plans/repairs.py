@@ -13,7 +13,7 @@ from skyledger.functions.dates import DateRange
 from skyledger.functions.text import is_blank
 from skyledger.model import FACT_KEY, FACTS, WEATHER
 from skyledger.operators.frames import broadcast_if_few
-from skyledger.operators.keys import UNCHANGED, aggregate_sorted, without_keys
+from skyledger.operators.keys import UNCHANGED, aggregate_sorted, gather, without_keys
 from skyledger.plans import air_loads
 from skyledger.storage.scratch import computed_once
 from skyledger.storage.warehouse import Warehouse
@@ -57,7 +57,7 @@ def recompute_air_means(warehouse: Warehouse, records: DataFrame, days: DateRang
     """
     first_folder = records.agg(F.min("folder_day")).first()[0] or days.first
     covered = DateRange(max(days.first, first_folder), days.last)
-    readings = air.readings(records, warehouse.kpi_names.read(), covered)
+    readings = gather(air.readings(records, warehouse.kpi_names.read(), covered), FACT_KEY, records.count())
     last_value = F.max(F.struct(*air.DELIVERY_ORDER))["value"].alias("value")
     measurements = aggregate_sorted(readings, (*FACT_KEY, "date_utc"), last_value)
     return warehouse.facts.merge(air.daily_means(measurements), update=["data_value"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from skyledger.analytics import queries as analytics
 from skyledger.operators import nearest as grid
 from skyledger.operators.months import pack_months
+from skyledger.plans import queries as plans
 from skyledger.quality import queries as quality
 from tests.builders import frame, rows_of
 from tests.odd_snapshot import odd_tables, write_snapshot
@@ -89,3 +90,10 @@ def test_a_dense_town_refines_the_search_of_its_own_probes_only(spark, monkeypat
     monkeypatch.setattr(grid, "_promising_parts", record)
     assert rows_of(grid.nearest(probes, targets, 50, list_limit=2), "probe", "target") == [("town", 0), ("village", 6)]
     assert refined == {("town",)}
+
+
+def test_recomputing_shuffles_readings_once_and_passes_other_days_by(session, snapshot_dir, written):
+    result = plans.air_daily_recompute(session, snapshot_dir)
+    (means,) = [plan for plan in written if "air_raw.parquet" in plan]
+    assert shuffle_keys(means) == [{"station_id", "date_", "common_kpi_name", "common_unit"}]
+    assert plan_of(result).index("Union") < plan_of(result).index("Join")
