@@ -63,6 +63,7 @@ def written(monkeypatch) -> list[str]:
     "query",
     [
         analytics.air_weather_daily,
+        analytics.air_weather_correlation,
     ],
 )
 def test_local_weather_is_read_once_and_joined_as_months(session, snapshot_dir, written, query):
