@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from skyledger.analytics import queries as analytics
+from skyledger.models import queries as models
 from skyledger.operators import nearest as grid
 from skyledger.operators.months import pack_months
 from skyledger.plans import queries as plans
@@ -64,6 +65,7 @@ def written(monkeypatch) -> list[str]:
     [
         analytics.air_weather_daily,
         analytics.air_weather_correlation,
+        models.pm25_next_day_forecast,
     ],
 )
 def test_local_weather_is_read_once_and_joined_as_months(session, snapshot_dir, written, query):
