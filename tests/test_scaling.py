@@ -66,6 +66,7 @@ def written(monkeypatch) -> list[str]:
         analytics.air_weather_daily,
         analytics.air_weather_correlation,
         models.pm25_next_day_forecast,
+        models.pm25_exceedance_classifier,
     ],
 )
 def test_local_weather_is_read_once_and_joined_as_months(session, snapshot_dir, written, query):
