@@ -14,7 +14,8 @@ from skyledger.operators import nearest as grid
 from skyledger.operators.months import pack_months
 from skyledger.plans import queries as plans
 from skyledger.quality import queries as quality
-from tests.builders import frame, rows_of
+from skyledger.quality.neighbour_check import compare_with_neighbours
+from tests.builders import fact, facts_frame, frame, rows_of
 from tests.odd_snapshot import odd_tables, write_snapshot
 
 
@@ -101,3 +102,19 @@ def test_recomputing_shuffles_readings_once_and_passes_other_days_by(session, sn
     (means,) = [plan for plan in written if "air_raw.parquet" in plan]
     assert shuffle_keys(means) == [{"station_id", "date_", "common_kpi_name", "common_unit"}]
     assert plan_of(result).index("Union") < plan_of(result).index("Join")
+
+
+def test_neighbours_are_compared_without_shuffling_single_days(session):
+    places = [(name, "noaa", 50, 8 + number / 100) for number, name in enumerate("abcde")]
+    stations = frame(session, places, station_id="string", source="string", latitude="double", longitude="double")
+    values = {"a": 1, "b": 1, "c": 2, "d": 4, "e": 30, "unlisted": 9}
+    facts = facts_frame(session, *(fact("2022-01-31", value, name) for name, value in values.items()))
+    compared = compare_with_neighbours(facts, stations)
+    assert not any("date_" in keys for keys in shuffle_keys(plan_of(compared)))
+    assert rows_of(compared, "station_id", "day(date_)", "n_neighbours", "neighbour_median", "suspect") == [
+        ("a", 31, 4, 3.0, False),
+        ("b", 31, 4, 3.0, False),
+        ("c", 31, 4, 2.5, False),
+        ("d", 31, 4, 1.5, False),
+        ("e", 31, 4, 1.5, True),
+    ]
