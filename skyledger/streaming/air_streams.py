@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.feeds.air import DELIVERY_ORDER, with_epoch_hour
 from skyledger.model import DECIMAL, FACT_KEY, KPI, SERIES, TableSpec, by_column, by_year
 from skyledger.operators.frames import broadcast_if_few, spread, text_columns
-from skyledger.operators.keys import aggregate_sorted, first_per_key, without_keys
+from skyledger.operators.keys import aggregate_sorted, without_keys
 from skyledger.sources import ndjson
 from skyledger.sources.ndjson import parse_lines, records_of, rejected_lines_of
 from skyledger.storage.scratch import computed_once
@@ -41,7 +41,7 @@ FIRST_DELIVERIES = TableSpec(
     {**_READING, "date_": "date"},
     key=(*FACT_KEY, "date_utc"),
     partitioning=by_year("date_"),
-    sort_by=("date_",),
+    sort_by=("date_", *SERIES, "date_utc"),
 )
 LATEST_READINGS = TableSpec("latest_readings", {**_READING, "file_name": "string"}, key=SERIES)
 
@@ -91,7 +91,7 @@ def pass_first_deliveries(readings: DataFrame, warehouse: Warehouse) -> DataStre
     columns = list(FIRST_DELIVERIES.columns)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        table.insert_new(first_per_key(batch, FIRST_DELIVERIES.key, DELIVERY_ORDER, columns))
+        table.insert_first(batch, DELIVERY_ORDER, together=FACT_KEY)
 
     return for_each_batch(readings.select(*columns, "file_name"), warehouse, FIRST_DELIVERIES.name, append_new)
 

@@ -15,6 +15,7 @@ from skyledger.operators.months import pack_months
 from skyledger.plans import queries as plans
 from skyledger.quality import queries as quality
 from skyledger.quality.neighbour_check import compare_with_neighbours
+from skyledger.streaming import queries as streaming
 from tests.builders import fact, facts_frame, frame, rows_of
 from tests.odd_snapshot import odd_tables, write_snapshot
 
@@ -118,3 +119,8 @@ def test_neighbours_are_compared_without_shuffling_single_days(session):
         ("d", 31, 4, 1.5, False),
         ("e", 31, 4, 1.5, True),
     ]
+
+
+def test_first_deliveries_take_one_shuffle_per_batch(session, snapshot_dir, written):
+    streaming.stream_air_deduplicate(session, snapshot_dir, n_waves=2)
+    assert shuffle_keys("".join(written)) == [{"station_id", "date_", "common_kpi_name", "common_unit"}] * 2
