@@ -39,7 +39,7 @@ from skyledger.plans.weather_dimensions import load_dimension
 from skyledger.quality.completeness import compare_counts
 from skyledger.sandbox import DIMENSION_FILES, STORED_TABLES, Sandbox
 from skyledger.session import concurrently
-from skyledger.sources.delimited import PIPE_DELIMITED, Dialect, write_delimited
+from skyledger.sources.delimited import GZIP_DELIMITED, Dialect, write_delimited
 from skyledger.sources.fixed_width import INVENTORY_LAYOUT, STATION_LAYOUT
 from skyledger.sources.releases import LocalCopies, read_releases
 from skyledger.sources.snapshot import SNAPSHOT_DATE
@@ -259,7 +259,7 @@ def air_completeness_check(spark: SparkSession, snapshot_dir: str) -> DataFrame:
     return staging.stage_air_files(sandbox.warehouse, sandbox.day_folders, sandbox.day_folders.days())
 
 
-def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str, dialect: Dialect = PIPE_DELIMITED) -> DataFrame:
+def air_staging_bulk_load(spark: SparkSession, snapshot_dir: str, dialect: Dialect = GZIP_DELIMITED) -> DataFrame:
     """Two staging tables fed from the same delimited day folders, one appending and one truncating."""
     sandbox = Sandbox(spark, snapshot_dir)
     root = f"{sandbox.folder}/delimited"

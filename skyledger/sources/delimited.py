@@ -52,6 +52,7 @@ class Dialect:
 
 
 PIPE_DELIMITED = Dialect()
+GZIP_DELIMITED = Dialect(compression="gzip")
 FULLY_QUOTED = Dialect(quote_all=True)
 
 

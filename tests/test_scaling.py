@@ -16,7 +16,7 @@ from skyledger.plans import queries as plans
 from skyledger.quality import queries as quality
 from skyledger.quality.neighbour_check import compare_with_neighbours
 from skyledger.streaming import queries as streaming
-from tests.builders import fact, facts_frame, frame, rows_of
+from tests.builders import data_files, fact, facts_frame, frame, rows_of, stopping_at
 from tests.odd_snapshot import odd_tables, write_snapshot
 
 
@@ -124,3 +124,15 @@ def test_neighbours_are_compared_without_shuffling_single_days(session):
 def test_first_deliveries_take_one_shuffle_per_batch(session, snapshot_dir, written):
     streaming.stream_air_deduplicate(session, snapshot_dir, n_waves=2)
     assert shuffle_keys("".join(written)) == [{"station_id", "date_", "common_kpi_name", "common_unit"}] * 2
+
+
+def test_bulk_files_are_laid_out_compressed(session, snapshot_dir):
+    files = []
+
+    def list_files(table, folders, *args, **kwargs) -> bool:
+        files.extend(name for folder in folders.values() for name in data_files(folder.removeprefix("file:")))
+        return True
+
+    with stopping_at(plans.staging, "bulk_load", when=list_files):
+        plans.air_staging_bulk_load(session, snapshot_dir)
+    assert files and all(name.endswith(".csv.gz") for name in files)
