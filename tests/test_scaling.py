@@ -15,6 +15,7 @@ from skyledger.operators.months import pack_months
 from skyledger.plans import queries as plans
 from skyledger.quality import queries as quality
 from skyledger.quality.neighbour_check import compare_with_neighbours
+from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import queries as streaming
 from tests.builders import data_files, fact, facts_frame, frame, rows_of, stopping_at
 from tests.odd_snapshot import odd_tables, write_snapshot
@@ -136,3 +137,17 @@ def test_bulk_files_are_laid_out_compressed(session, snapshot_dir):
     with stopping_at(plans.staging, "bulk_load", when=list_files):
         plans.air_staging_bulk_load(session, snapshot_dir)
     assert files and all(name.endswith(".csv.gz") for name in files)
+
+
+def test_a_merge_shuffles_only_the_stored_rows_of_its_full_days(session, tmp_path, written):
+    facts = Warehouse(session, str(tmp_path)).facts
+    facts.broadcast_limit = 15
+    stored = [fact(f"2022-01-0{day}", 0, station) for day in (1, 2, 3) for station in "abc"]
+    changed = [fact("2022-01-01", 1, "a"), fact("2022-01-03", 1, "b"), fact("2022-01-03", 1, "c")]
+    facts.append(facts_frame(session, *stored))
+    facts.merge(facts_frame(session, *changed), update=["data_value"])
+
+    (rewrite,) = [plan for plan in written if "LeftAnti" in plan]
+    assert re.search(r"BroadcastHashJoin .*LeftAnti", rewrite)
+    assert "EqualTo(date_,2022-01-03)" in re.search(r"SortMergeJoin(?s:.*?)FileScan(.*)", rewrite)[1]
+    assert rows_of(facts.read()) == sorted(stored[1:-2] + changed)
