@@ -14,6 +14,7 @@ from skyledger.functions.dates import hour_start, iso_hour
 from skyledger.functions.measures import double_mean
 from skyledger.functions.text import number_or_null
 from skyledger.model import FACT_KEY, SERIES
+from skyledger.operators.keys import gather
 from skyledger.operators.median import aggregate_with_median
 from skyledger.operators.runs import label_runs
 
@@ -85,23 +86,27 @@ def time_weighted_days(records: DataFrame) -> DataFrame:
     """Daily means of mapped records of any averaging period, in which every covered minute weighs the same.
 
     Readings become changes of a running sum and count at the minutes where they begin and end, so the
-    window sees at most one row per minute of a series' day.
+    window sees at most one row per minute of a series' day. Readings are cut at midnight first, after
+    which a single shuffle by series and day serves every step.
     """
     unit = "translate(averaging_unit, 'EHIMNORSTU', 'ehimnorstu')"
     minutes = number_or_null("averaging_value") * F.expr(f"CASE {unit} WHEN 'minutes' THEN 1 WHEN 'hours' THEN 60 END")
     timed = with_epoch_hour(records.where("value >= 0")).withColumn("minutes", minutes)
-    spans = (
-        timed.where("minutes BETWEEN 1 AND 1440 AND minutes = floor(minutes)")
-        .groupBy(*FACT_KEY, F.expr("pmod(epoch_hour, 24) * 60 AS start"), F.expr("int(minutes) AS minutes"))
-        .agg(F.sum("value").alias("total"), F.count("*").alias("n"))
+    spans = timed.where("minutes BETWEEN 1 AND 1440 AND minutes = floor(minutes)").selectExpr(
+        *FACT_KEY, "value", "pmod(epoch_hour, 24) * 60 AS start", "int(minutes) AS minutes"
+    )
+    pieces = spans.selectExpr("*", "explode(sequence(0, int(start + minutes > 1440))) AS day").selectExpr(
+        *SERIES,
+        "date_add(date_, day) AS date_",
+        "greatest(start - 1440 * day, 0) AS begins",
+        "least(start + minutes - 1440 * day, 1440) AS ends",
+        "value",
     )
-    pieces = spans.selectExpr("*", "explode(sequence(0, int(start + minutes > 1440))) AS day")
-    edges = "1, greatest(start - 1440 * day, 0), -1, least(start + minutes - 1440 * day, 1440)"
     changes = (
-        pieces.withColumn("date_", F.expr("date_add(date_, day)"))
-        .selectExpr(*FACT_KEY, "total", "n", f"stack(2, {edges}) AS (sign, minute)")
+        gather(pieces, FACT_KEY, records.count())
+        .selectExpr(*FACT_KEY, "value", "stack(2, 1, begins, -1, ends) AS (sign, minute)")
         .groupBy(*FACT_KEY, "minute")
-        .agg(F.expr("sum(if(sign > 0, total, -total)) AS total"), F.expr("sum(sign * n) AS n"))
+        .agg(F.expr("sum(if(sign > 0, value, -value)) AS total"), F.sum("sign").alias("n"))
     )
     in_order = Window.partitionBy(*FACT_KEY).orderBy("minute")
     level = F.try_divide(F.sum("total").over(in_order).cast("double"), F.sum("n").over(in_order))

@@ -151,3 +151,8 @@ def test_a_merge_shuffles_only_the_stored_rows_of_its_full_days(session, tmp_pat
     assert re.search(r"BroadcastHashJoin .*LeftAnti", rewrite)
     assert "EqualTo(date_,2022-01-03)" in re.search(r"SortMergeJoin(?s:.*?)FileScan(.*)", rewrite)[1]
     assert rows_of(facts.read()) == sorted(stored[1:-2] + changed)
+
+
+def test_time_weighted_days_take_one_shuffle(session, snapshot_dir):
+    plan = plan_of(analytics.air_time_weighted_days(session, snapshot_dir))
+    assert shuffle_keys(plan) == [{"station_id", "date_", "common_kpi_name", "common_unit"}]
