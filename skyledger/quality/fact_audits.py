@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.measures import has_value, is_kpi, is_plausible_temperature
 from skyledger.model import CELSIUS, FACT_KEY, KPI, SERIES, WEATHER
+from skyledger.operators.keys import gather
 
 SPIKE_C = 25
 
@@ -14,7 +15,8 @@ SPIKE_C = 25
 def implausible_facts(facts: DataFrame) -> DataFrame:
     """One row per fact and rule that it breaks. A rule whose other values are missing is silent."""
     value = F.col("data_value")
-    temperatures = facts.where(has_value() & is_kpi("TMAX", "TMIN")).repartition("station_id")
+    temperatures = facts.where(has_value() & is_kpi("TMAX", "TMIN"))
+    temperatures = gather(temperatures, ["station_id"], temperatures.count())
     series = Window.partitionBy("station_id", "common_kpi_name").orderBy("date_")
     same_day = Window.partitionBy("station_id", "date_")
 

@@ -17,6 +17,7 @@ from skyledger.operators.months import pack_months
 from skyledger.plans import queries as plans
 from skyledger.plans.compaction import merge_small_files
 from skyledger.quality import queries as quality
+from skyledger.quality.fact_audits import implausible_facts
 from skyledger.quality.neighbour_check import compare_with_neighbours
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import queries as streaming
@@ -184,3 +185,10 @@ def test_compaction_neither_shuffles_nor_sorts(spark, warehouse, written):
     merge_small_files(warehouse, [2022])
     assert written and not re.search("Exchange|Sort", "".join(written))
     assert len(data_files(warehouse.facts.path)) == 1 and rows_of(warehouse.facts.read()) == rows
+
+
+def test_the_plausibility_check_takes_more_tasks_for_more_facts(session, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.keys._ROWS_PER_TASK", 10)
+    for n_facts in (100, 1000):
+        plan = plan_of(implausible_facts(many_facts(session, n_facts)))
+        assert re.findall(r"hashpartitioning\(station_id#\d+, (\d+)\)", plan) == [str(n_facts // 10)]
