@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.model import STAR_SCHEMA
 from skyledger.operators.frames import ddl
 from skyledger.sources import day_folders, ndjson, year_files
+from skyledger.storage.scans import read_measurements
 from skyledger.storage.warehouse import Warehouse
 
 # The run date that queries on a snapshot assume unless they are given another.
@@ -27,6 +28,8 @@ TABLES = {
     "country_lines": _RELEASE_LINES,
 }
 
+_MEASUREMENTS = ("climate_facts", "weather_raw", "air_raw", "air_lines")
+
 
 class Snapshot:
     """Reads ``<folder>/<table>.parquet`` with its declared schema, as ``snapshot["stations"]``.
@@ -39,8 +42,11 @@ class Snapshot:
         self._folder = folder
 
     def __getitem__(self, table: str) -> DataFrame:
+        schema, path = ddl(TABLES[table]), f"{self._folder}/{table}.parquet"
         try:
-            return self._spark.read.schema(ddl(TABLES[table])).parquet(f"{self._folder}/{table}.parquet")
+            if table in _MEASUREMENTS:
+                return read_measurements(self._spark, schema, path)
+            return self._spark.read.schema(schema).parquet(path)
         except AnalysisException:
             for stored in Warehouse(self._spark, self._folder).star_schema:
                 if stored.spec.name == table and stored.exists():

@@ -19,6 +19,7 @@ from skyledger.plans.compaction import merge_small_files
 from skyledger.quality import queries as quality
 from skyledger.quality.fact_audits import implausible_facts
 from skyledger.quality.neighbour_check import compare_with_neighbours
+from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import queries as streaming
 from tests.builders import data_files, fact, facts_frame, frame, rows_of, stopping_at
@@ -192,3 +193,29 @@ def test_the_plausibility_check_takes_more_tasks_for_more_facts(session, monkeyp
     for n_facts in (100, 1000):
         plan = plan_of(implausible_facts(many_facts(session, n_facts)))
         assert re.findall(r"hashpartitioning\(station_id#\d+, (\d+)\)", plan) == [str(n_facts // 10)]
+
+
+@pytest.fixture(scope="module")
+def large_snapshot_dir(session, tmp_path_factory) -> str:
+    folder = write_snapshot(tmp_path_factory.mktemp("large"), {})
+    many_facts(session, 400_000).write.mode("overwrite").parquet(f"{folder}/climate_facts.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.air_catchup_run,
+    ],
+)
+def test_a_large_file_of_facts_is_imported_in_several_splits(session, large_snapshot_dir, query):
+    splits = []
+
+    def count_splits(table, rows, rebalance) -> bool:
+        if table.spec.name == "climate_facts":
+            splits.append(rows.rdd.getNumPartitions())
+        return table.spec.name == "climate_facts"
+
+    with stopping_at(Table, "_writer", when=count_splits):
+        query(session, large_snapshot_dir)
+    assert splits[0] >= 3
