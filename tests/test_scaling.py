@@ -210,6 +210,7 @@ def large_snapshot_dir(session, tmp_path_factory) -> str:
         plans.air_staged_facts_load,
         plans.fact_year_partitions,
         plans.kpi_mapping_backfill,
+        streaming.stream_weather_facts_load,
     ],
 )
 def test_a_large_file_of_facts_is_imported_in_several_splits(session, large_snapshot_dir, query):
