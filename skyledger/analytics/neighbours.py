@@ -9,17 +9,15 @@ from skyledger.functions.dates import month_start
 from skyledger.functions.geo import is_located
 from skyledger.functions.measures import has_value, is_kpi
 from skyledger.model import AIR, FACT_KEY, SERIES, UNKNOWN_AIR_ELEVATION, UNKNOWN_WEATHER_ELEVATION, WEATHER
-from skyledger.operators.frames import broadcast_if_few, broadcast_if_small, never_broadcast
-from skyledger.operators.months import DAYS, on_date, pack_months
-from skyledger.operators.nearest import near_any, nearest
+from skyledger.operators.frames import broadcast_if_small, never_broadcast
+from skyledger.operators.months import days_filled, days_present, on_date, only_on, overlaid, pack_months
+from skyledger.operators.nearest import nearest, nearest_each_day
 from skyledger.storage.scratch import materialize
 
 LOCAL_RADIUS_KM = 50.0
 
 WEATHER_COLUMNS = {"TMAX": "tmax_c", "TMIN": "tmin_c", "PRCP": "prcp_mm"}
 
-_SHORTLIST = 3
-_STATION_DAY = ["station_id", "date_"]
 _STATION_MONTH = ["station_id", "month"]
 _SERIES_MONTH = ["weather_station_id", "common_kpi_name", "month"]
 
@@ -72,10 +70,9 @@ def with_local_weather(
 ) -> DataFrame:
     """Add the weather at each row's ``station_id`` on its ``date_``, or nulls where none is in reach.
 
-    Each measure comes from the nearest weather station that reported it on that very day. Stations
-    mostly report for months on end, so a shortlist of the nearest ones per month settles nearly
-    every day. Only days that exhaust a full shortlist get a search of their own. Weather values
-    pass through the joins as whole months.
+    Each measure comes from the nearest weather station that reported it on that very day. The search
+    sees only on which days of a month each station reported. Values are fetched afterwards, as whole
+    months, and a station gets one value per day and measure however many neighbours it has.
     """
     places = stations.where(is_located()).select("station_id", "latitude", "longitude")
     weather_places = _located(stations, WEATHER, "station_id AS weather_station_id")
@@ -83,16 +80,14 @@ def with_local_weather(
         "station_id AS weather_station_id", "date_", "common_kpi_name", "data_value"
     )
     months = pack_months(_with_month(reports), _SERIES_MONTH, "data_value")
-    active = materialize(months.join(broadcast_if_few(weather_places), "weather_station_id"))
-    tried = materialize(_from_shortlists(rows, active, places, radius_km))
+    months = never_broadcast(materialize(months.withColumn("days", days_filled("by_day"))))
+    offered = never_broadcast(materialize(months.drop("by_day").join(weather_places, "weather_station_id")))
 
-    open_rows = tried.where("is_open").select(*rows.columns)
-    open_days = materialize(open_rows.select(*_STATION_DAY).distinct().join(places, "station_id"))
-    around = near_any(active, _with_month(open_days), radius_km, on=["month"], per=["date_"])
-    around = around.withColumn("data_value", on_date("by_day")).drop("month", "by_day")
-    candidates = materialize(around.where(has_value()))
-    searched = _best_ranked(nearest(open_days, candidates, radius_km, on=["date_"], per=["common_kpi_name"]))
-    return tried.where("NOT is_open").drop("is_open").unionByName(open_rows.join(searched, _STATION_DAY, "left"))
+    dated = _with_month(rows)
+    wanted = never_broadcast(dated.groupBy(*_STATION_MONTH).agg(days_present().alias("wanted")))
+    donors = nearest_each_day(wanted.join(places, "station_id"), offered, radius_km, ["month"], ["common_kpi_name"])
+    combined = dated.join(_donated_months(donors, months.drop("days")), _STATION_MONTH, "left")
+    return combined.select(*rows.columns, *(on_date(name).alias(name) for name in WEATHER_COLUMNS.values()))
 
 
 def air_with_weather(facts: DataFrame, stations: DataFrame, radius_km: float = LOCAL_RADIUS_KM) -> DataFrame:
@@ -120,47 +115,22 @@ def weather_correlation(combined: DataFrame, min_days: int = 30) -> DataFrame:
     )
 
 
-def _from_shortlists(rows: DataFrame, active: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """Add what the monthly shortlists know, and ``is_open`` where a station beyond them might know more."""
-    dated = _with_month(rows)
-    wanted = dated.select(*_STATION_MONTH).distinct().join(places, "station_id")
-    shortlists = nearest(wanted, active.drop("by_day"), radius_km, _SHORTLIST, on=["month"], per=["common_kpi_name"])
-    listed = materialize(shortlists.drop("distance_km")).join(never_broadcast(active), _SERIES_MONTH)
-    by_rank = (
-        F.expr(f"sort_array(collect_list(struct(rank, by_day)) FILTER (WHERE common_kpi_name = '{kpi}')) AS {name}")
+def _donated_months(donors: DataFrame, months: DataFrame) -> DataFrame:
+    """For each station and month one packed month per measure, pieced together from its donors' ``days``."""
+    pieces = donors.join(months, _SERIES_MONTH).withColumn("by_day", only_on("by_day", "days"))
+    by_measure = (
+        F.expr(f"collect_list(by_day) FILTER (WHERE common_kpi_name = '{kpi}') AS {name}")
         for kpi, name in WEATHER_COLUMNS.items()
     )
-    names = WEATHER_COLUMNS.values()
-    is_full = (f"size({name}) = {_SHORTLIST} AS full_{name}" for name in names)
-    known = listed.groupBy(*_STATION_MONTH).agg(*by_rank)
-    known = known.selectExpr(*_STATION_MONTH, *map(_first_reported, names), *is_full)
-    is_open = " OR ".join(f"({name} IS NULL AND full_{name} <=> true)" for name in names)
-    return (
-        dated.join(known, _STATION_MONTH, "left")
-        .withColumns({name: on_date(name) for name in names})
-        .selectExpr(*rows.columns, *names, f"{is_open} AS is_open")
-    )
-
-
-def _first_reported(shortlist: str) -> str:
-    """Merge the packed months of a shortlist into one, in which each day has its best-ranked value."""
-    values = ", ".join(f"get({shortlist}, {place}).by_day[day]" for place in range(_SHORTLIST))
-    return f"transform(sequence(0, {DAYS - 1}), day -> coalesce({values})) AS {shortlist}"
+    # A station's pieces come from different tasks, so grouping them before the shuffle would gain nothing.
+    gathered = pieces.repartition(*_STATION_MONTH).groupBy(*_STATION_MONTH).agg(*by_measure)
+    return gathered.select(*_STATION_MONTH, *(overlaid(name).alias(name) for name in WEATHER_COLUMNS.values()))
 
 
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_start("date_"))
 
 
-def _best_ranked(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(*_STATION_DAY).agg(
-        *(
-            F.expr(f"min_by(data_value, rank) FILTER (WHERE common_kpi_name = '{kpi}') AS {name}")
-            for kpi, name in WEATHER_COLUMNS.items()
-        )
-    )
-
-
 def _located(stations: DataFrame, source: str, *columns: str) -> DataFrame:
     return stations.where(is_located() & (F.col("source") == source)).selectExpr(*columns, "latitude", "longitude")
 

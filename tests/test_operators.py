@@ -15,7 +15,7 @@ from skyledger.operators.components import with_component
 from skyledger.operators.groups import category_count, least_of, member_count, with_group_totals
 from skyledger.operators.keys import compare_by_key, first_per_key, nulls_last, number_rows
 from skyledger.operators.median import aggregate_with_median
-from skyledger.operators.nearest import nearest
+from skyledger.operators.nearest import nearest, nearest_each_day
 from skyledger.operators.runs import label_runs
 from tests.builders import frame, rows_of
 
@@ -138,6 +138,35 @@ def test_nearest_equals_brute_force(spark, k, radius_km, list_limit):
     assert {(r.probe, r.kind, r.rank, r.target): r.distance_km for r in found} == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize(("radius_km", "list_limit"), [(50, 10_000), (20, 8)])
+def test_nearest_of_each_day_equals_brute_force(spark, radius_km, list_limit):
+    random = Random(list_limit)
+    probes = [(i, i % 2, random.getrandbits(31), *at) for i, at in enumerate(scattered_positions(random, 150, 0.4))]
+    targets = [
+        (i, i % 2, i % 3, random.getrandbits(31 if i % 50 == 0 else 12), *at)
+        for i, at in enumerate(scattered_positions(random, 1200, 0.2))
+    ]
+    expected = []
+    for probe, month, wanted, *here in probes:
+        for kind in range(3):
+            layer = (row for row in targets if row[1:3] == (month, kind))
+            still_open = wanted
+            for km, target, days in sorted((round(haversine(here, row[4:]), 9), row[0], row[3]) for row in layer):
+                if km <= radius_km and days & still_open:
+                    expected.append((probe, kind, target, days & still_open))
+                    still_open &= ~days
+
+    found = nearest_each_day(
+        frame(spark, probes, probe="int", month="int", wanted="int", **POSITION),
+        frame(spark, targets, target="int", month="int", kind="int", days="int", **POSITION),
+        radius_km,
+        on=["month"],
+        per=["kind"],
+        list_limit=list_limit,
+    )
+    assert rows_of(found, "probe", "kind", "target", "days") == sorted(expected)
+
+
 def test_components_of_long_chains_and_large_stars(spark):
     random = Random(3)
     links = [(i, i + 1) for i in range(1000)]

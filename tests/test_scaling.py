@@ -9,8 +9,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from skyledger.analytics import queries as analytics
+from skyledger.model import STATIONS
 from skyledger.models import queries as models
 from skyledger.operators import nearest as grid
 from skyledger.operators.months import pack_months
@@ -19,6 +21,7 @@ from skyledger.plans.compaction import merge_small_files
 from skyledger.quality import queries as quality
 from skyledger.quality.fact_audits import implausible_facts
 from skyledger.quality.neighbour_check import compare_with_neighbours
+from skyledger.sandbox import Sandbox
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import queries as streaming
@@ -83,6 +86,37 @@ def test_local_weather_is_read_once_and_joined_as_months(session, snapshot_dir,
     assert shuffle_keys(packing) and not any("date_" in keys for keys in shuffle_keys(packing))
 
 
+@pytest.fixture(scope="module")
+def patchy_snapshot_dir(session, tmp_path_factory) -> str:
+    """One air station and ten weather stations, of which the n-th nearest reports only up to the n-th day."""
+    folder, days = write_snapshot(tmp_path_factory.mktemp("patchy"), {}), range(1, 11)
+    levels = [fact(f"2023-10-{day:02}", 20 + day, "air", "PM25", "openaq") for day in days]
+    weather = [fact(f"2023-10-{day:02}", number, f"w{number}") for number in days for day in days[:number]]
+    places = [("air", "openaq", 50, 8), *((f"w{number}", "noaa", 50, 8 + number / 100) for number in days)]
+    stations = frame(session, [(*place, None, None, None) for place in places], **STATIONS.columns)
+    stations.write.mode("overwrite").parquet(f"{folder}/stations.parquet")
+    facts_frame(session, *levels, *weather).write.mode("overwrite").parquet(f"{folder}/climate_facts.parquet")
+    return folder
+
+
+def test_each_day_has_the_weather_of_the_nearest_station_that_reported(session, patchy_snapshot_dir):
+    combined = analytics.air_weather_daily(session, patchy_snapshot_dir)
+    assert rows_of(combined, "day(date_)", "tmax_c", "prcp_mm") == [(day, day, None) for day in range(1, 11)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        analytics.air_weather_daily,
+        analytics.air_weather_correlation,
+    ],
+)
+def test_gaps_in_local_weather_cause_no_search_for_single_days(session, patchy_snapshot_dir, written, query):
+    result = query(session, patchy_snapshot_dir)
+    searches = [keys for keys in shuffle_keys("".join([*written, plan_of(result)])) if "cube" in keys]
+    assert searches and not any("date_" in keys for keys in searches)
+
+
 def test_a_packed_month_has_a_place_for_every_day(spark):
     rows = [("a", date(2022, 1, 31), 7), ("a", date(2022, 1, 2), None), ("a", date(2022, 1, 1), 5)]
     packed = pack_months(frame(spark, rows, name="string", date_="date", value="int"), ["name"], "value")
