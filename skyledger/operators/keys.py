@@ -15,6 +15,9 @@ UNCHANGED = "unchanged"
 _NUMBERING_LANES = 1024
 _ROWS_PER_TASK = 500_000
 
+# A split with up to so many times a task's rows is cheaper to sort in place than to shuffle.
+_TOLERATED_EXCESS = 6
+
 
 def nulls_last(column: str) -> str:
     """An ordering term for ``first_per_key``, which otherwise sorts nulls first."""
@@ -54,6 +57,16 @@ def gather(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(n_tasks, *key)
 
 
+def gather_if_oversized(scan: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``gather`` a scan if one of its tasks has too many rows to sort. Finding that out reads no column.
+
+    Small splits do not rule it out: a row group is never divided, and even a small one can hold any number of rows.
+    """
+    sizes = scan.groupBy(F.spark_partition_id()).count()
+    largest, n_rows = sizes.agg(F.max("count"), F.sum("count")).first()
+    return gather(scan, key, n_rows) if (largest or 0) > _TOLERATED_EXCESS * _ROWS_PER_TASK else scan
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(others, list(key), "left_anti")
 

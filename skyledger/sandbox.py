@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.config import AirSource, Settings, WeatherSource
 from skyledger.model import FACTS
 from skyledger.operators.frames import ddl
+from skyledger.operators.keys import gather_if_oversized
 from skyledger.session import concurrently
 from skyledger.sources.day_folders import DayFolders
 from skyledger.sources.releases import write_releases
@@ -60,7 +61,8 @@ class Sandbox:
     def _restore(self, table: str) -> None:
         weather = self.settings.weather
         writers = {
-            **{stored.spec.name: partial(stored.append, rebalance=False) for stored in self.warehouse.star_schema},
+            **{stored.spec.name: partial(stored.append, rebalance=False) for stored in self.warehouse.dimensions},
+            FACTS.name: self._import_facts,
             "weather_raw": self.year_files.write,
             "air_lines": self.day_folders.write,
             "station_lines": partial(write_releases, folder=weather.stations_file),
@@ -68,3 +70,6 @@ class Sandbox:
             "country_lines": partial(write_releases, folder=weather.countries_file),
         }
         writers[table](self.snapshot[table])
+
+    def _import_facts(self, facts: DataFrame) -> None:
+        self.warehouse.facts.append(gather_if_oversized(facts, ["station_id"]), rebalance=False)

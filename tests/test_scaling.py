@@ -260,3 +260,35 @@ def test_a_large_file_of_facts_is_imported_in_several_splits(session, large_snap
     with stopping_at(Table, "_writer", when=count_splits):
         query(session, large_snapshot_dir)
     assert splits[0] >= 3
+
+
+@pytest.fixture(scope="module")
+def one_row_group_dir(session, tmp_path_factory) -> str:
+    folder = write_snapshot(tmp_path_factory.mktemp("row_group"), {})
+    many_facts(session, 2_000).write.mode("overwrite").parquet(f"{folder}/climate_facts.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.air_daily_extreme_facts,
+    ],
+)
+def test_an_oversized_row_group_of_facts_is_sorted_by_several_tasks(session, one_row_group_dir, monkeypatch, query):
+    monkeypatch.setattr("skyledger.operators.keys._ROWS_PER_TASK", 100)
+    sizes = []
+
+    def count_rows_per_task(table, rows, rebalance) -> bool:
+        if table.spec.name == "climate_facts":
+            sizes.extend(size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        return table.spec.name == "climate_facts"
+
+    with stopping_at(Table, "_writer", when=count_rows_per_task):
+        query(session, one_row_group_dir)
+    assert sum(sizes) == 2_000 and max(sizes) <= 200
+
+
+def test_facts_in_small_splits_are_imported_without_a_shuffle(session, one_row_group_dir, written):
+    assert Sandbox(session, one_row_group_dir, "climate_facts").warehouse.facts.read().count() == 2_000
+    assert written and "Exchange" not in "".join(written)
