@@ -16,7 +16,7 @@ from skyledger.functions.measures import has_value
 from skyledger.model import DECIMAL, FACTS, KPI, SERIES, TableSpec, by_column, by_year
 from skyledger.operators.frames import broadcast_if_few, broadcast_if_small, literal_frame, text_columns
 from skyledger.operators.groups import member_count, with_group_totals
-from skyledger.operators.keys import aggregate_sorted, number_rows
+from skyledger.operators.keys import aggregate_sorted, gather_if_oversized, number_rows
 from skyledger.session import concurrently
 from skyledger.storage.scratch import computed_once
 from skyledger.storage.table import Table
@@ -60,9 +60,10 @@ def store_by_year(warehouse: Warehouse, facts: DataFrame, dates: DateRange, deli
     """Rewrite the year partitions that ``dates`` spans, and no others. Other facts go to quarantine."""
     whole_years = DateRange(date(dates.first.year, 1, 1), date(dates.last.year, 12, 31))
     in_range = {OUT_OF_RANGE: whole_years.covers("date_")}
+    covered = accepted(gather_if_oversized(facts, ["station_id"]), in_range)
     concurrently(
         warehouse.spark,
-        partial(warehouse.facts.replace, accepted(facts, in_range), dates.years, rebalance=False),
+        partial(warehouse.facts.replace, covered, dates.years, rebalance=False),
         partial(warehouse.quarantine, FACTS.name, rejected(facts, in_range), F.lit(delivery)),
     )
 
