@@ -10,6 +10,7 @@ from skyledger.functions.geo import is_located
 from skyledger.functions.measures import has_value, is_kpi
 from skyledger.model import AIR, FACT_KEY, SERIES, UNKNOWN_AIR_ELEVATION, UNKNOWN_WEATHER_ELEVATION, WEATHER
 from skyledger.operators.frames import broadcast_if_small, never_broadcast
+from skyledger.operators.keys import gather
 from skyledger.operators.months import days_filled, days_present, on_date, only_on, overlaid, pack_months
 from skyledger.operators.nearest import nearest, nearest_each_day
 from skyledger.storage.scratch import materialize
@@ -73,6 +74,8 @@ def with_local_weather(
     Each measure comes from the nearest weather station that reported it on that very day. The search
     sees only on which days of a month each station reported. Values are fetched afterwards, as whole
     months, and a station gets one value per day and measure however many neighbours it has.
+
+    The result is gathered by station, so windows and aggregates over a station's days need no further shuffle.
     """
     places = stations.where(is_located()).select("station_id", "latitude", "longitude")
     weather_places = _located(stations, WEATHER, "station_id AS weather_station_id")
@@ -86,7 +89,7 @@ def with_local_weather(
     dated = _with_month(rows)
     wanted = never_broadcast(dated.groupBy(*_STATION_MONTH).agg(days_present().alias("wanted")))
     donors = nearest_each_day(wanted.join(places, "station_id"), offered, radius_km, ["month"], ["common_kpi_name"])
-    combined = dated.join(_donated_months(donors, months.drop("days")), _STATION_MONTH, "left")
+    combined = _with_donated_months(dated, donors, months.drop("days"))
     return combined.select(*rows.columns, *(on_date(name).alias(name) for name in WEATHER_COLUMNS.values()))
 
 
@@ -115,16 +118,20 @@ def weather_correlation(combined: DataFrame, min_days: int = 30) -> DataFrame:
     )
 
 
-def _donated_months(donors: DataFrame, months: DataFrame) -> DataFrame:
-    """For each station and month one packed month per measure, pieced together from its donors' ``days``."""
-    pieces = donors.join(months, _SERIES_MONTH).withColumn("by_day", only_on("by_day", "days"))
+def _with_donated_months(rows: DataFrame, donors: DataFrame, months: DataFrame) -> DataFrame:
+    """Add to each row one packed month per measure, pieced together from the ``days`` of its station's donors."""
+    donated = only_on("by_day", "days").alias("by_day")
+    pieces = donors.join(months, _SERIES_MONTH).select(*_STATION_MONTH, "common_kpi_name", donated)
+    own = rows.select(*_STATION_MONTH, F.struct(*rows.drop(*_STATION_MONTH).columns).alias("own"))
     by_measure = (
         F.expr(f"collect_list(by_day) FILTER (WHERE common_kpi_name = '{kpi}') AS {name}")
         for kpi, name in WEATHER_COLUMNS.items()
     )
-    # A station's pieces come from different tasks, so grouping them before the shuffle would gain nothing.
-    gathered = pieces.repartition(*_STATION_MONTH).groupBy(*_STATION_MONTH).agg(*by_measure)
-    return gathered.select(*_STATION_MONTH, *(overlaid(name).alias(name) for name in WEATHER_COLUMNS.values()))
+    # A join would shuffle by month too, and so scatter the days of a station.
+    both = gather(own.unionByName(pieces, allowMissingColumns=True), ["station_id"], rows.count())
+    gathered = both.groupBy(*_STATION_MONTH).agg(F.collect_list("own").alias("own"), *by_measure)
+    whole = gathered.withColumns({name: overlaid(name) for name in WEATHER_COLUMNS.values()})
+    return whole.select("station_id", *WEATHER_COLUMNS.values(), F.inline("own"))
 
 
 def _with_month(rows: DataFrame) -> DataFrame:

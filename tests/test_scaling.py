@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from skyledger.analytics import queries as analytics
+from skyledger.analytics.neighbours import with_local_weather
 from skyledger.model import STATIONS
 from skyledger.models import queries as models
 from skyledger.operators import nearest as grid
@@ -22,6 +23,7 @@ from skyledger.quality import queries as quality
 from skyledger.quality.fact_audits import implausible_facts
 from skyledger.quality.neighbour_check import compare_with_neighbours
 from skyledger.sandbox import Sandbox
+from skyledger.sources.snapshot import Snapshot
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import queries as streaming
@@ -296,3 +298,23 @@ def test_an_oversized_row_group_of_facts_is_sorted_by_several_tasks(session, one
 def test_facts_in_small_splits_are_imported_without_a_shuffle(session, one_row_group_dir, written):
     assert Sandbox(session, one_row_group_dir, "climate_facts").warehouse.facts.read().count() == 2_000
     assert written and "Exchange" not in "".join(written)
+
+
+@pytest.mark.parametrize("query", [models.pm25_next_day_forecast, models.pm25_exceedance_classifier])
+def test_levels_are_not_shuffled_again_once_they_have_their_weather(
+    session, patchy_snapshot_dir, written, monkeypatch, query
+):
+    monkeypatch.setattr("skyledger.operators.keys._ROWS_PER_TASK", 2)
+    query(session, patchy_snapshot_dir)
+    (cases,) = [plan for plan in written if "usual_level" in plan]
+    last_shuffle = re.search(r"Exchange .*", cases)
+    assert cases.index("collect_list(by_day") < last_shuffle.start()
+    assert re.match(r"Exchange hashpartitioning\(station_id#\d+, 5\)", last_shuffle[0])
+
+
+def test_local_weather_keeps_repeated_rows_and_those_without_a_key(session, patchy_snapshot_dir):
+    snapshot, day = Snapshot(session, patchy_snapshot_dir), date(2023, 10, 3)
+    rows = [(None, None), (None, day), ("air", None), ("air", day), ("air", day), ("unlisted", day)]
+    days = frame(session, rows, station_id="string", date_="date")
+    combined = with_local_weather(days, snapshot["climate_facts"], snapshot["stations"])
+    assert rows_of(combined) == [(*row, 3 if row == ("air", day) else None, None, None) for row in rows]
