@@ -77,12 +77,15 @@ def prepare_cases(facts: DataFrame, stations: DataFrame, split_date: date) -> Ca
         "usual_level": F.avg(F.log1p("actual")).over(by_date.rowsBetween(Window.unboundedPreceding, -1)),
         **{f"previous_{name}": F.lag(name).over(by_date) for name in WEATHER_COLUMNS.values()},
     }
-    inputs = ", ".join(f"coalesce(double({term}), 0)" for term in _FEATURES.values())
-    cases = materialize(
+    # Most inputs take few values, which Parquet packs into a few bits as long as each has a column of its own.
+    inputs = (f"coalesce(double({term}), 0) AS {name}" for name, term in _FEATURES.items())
+    stored = materialize(
         days.withColumns(past)
         .where("previous_date = date_sub(date_, 1)")
-        .selectExpr("station_id", "date_", "actual", "previous_value", f"array({inputs}) AS inputs")
-    ).withColumn("features", array_to_vector("inputs"))
+        .selectExpr("station_id", "date_", "actual", "previous_value", *inputs)
+    )
+    listed = stored.withColumn("inputs", F.array(*_FEATURES)).drop(*_FEATURES)
+    cases = listed.withColumn("features", array_to_vector("inputs"))
     return Cases(cases.where(F.col("date_") < split_date), cases.where(F.col("date_") >= split_date))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import queries as analytics
 from skyledger.analytics.neighbours import with_local_weather
-from skyledger.model import STATIONS
+from skyledger.model import KPI, STATIONS
 from skyledger.models import queries as models
+from skyledger.models.fine_dust import prepare_cases
 from skyledger.operators import nearest as grid
 from skyledger.operators.months import pack_months
 from skyledger.plans import queries as plans
@@ -318,3 +320,15 @@ def test_local_weather_keeps_repeated_rows_and_those_without_a_key(session, patc
     days = frame(session, rows, station_id="string", date_="date")
     combined = with_local_weather(days, snapshot["climate_facts"], snapshot["stations"])
     assert rows_of(combined) == [(*row, 3 if row == ("air", day) else None, None, None) for row in rows]
+
+
+def test_stored_cases_take_few_bytes_each(session, patchy_snapshot_dir):
+    levels = session.range(40_000).selectExpr(
+        "string(id DIV 1000) AS station_id",
+        "date_add(DATE'2021-01-01', int(id % 1000)) AS date_",
+        "pmod(hash(id), 500) / 10 AS data_value",
+    )
+    facts = levels.crossJoin(facts_frame(session, fact("2021-01-01", 1, kpi="PM25")).select(*KPI).hint("broadcast"))
+    cases = prepare_cases(facts, Snapshot(session, patchy_snapshot_dir)["stations"], date(2024, 1, 1)).learning
+    assert cases.count() == 39_960
+    assert sum(Path(urlparse(file).path).stat().st_size for file in cases.inputFiles()) < 22 * 39_960
