@@ -71,6 +71,17 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(others, list(key), "left_anti")
 
 
+def without_many_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
+    """``without_keys`` in enough tasks for ``n_rows`` on both sides together. The keys of ``others`` have no nulls.
+
+    A join gets no more tasks than the session has shuffle partitions, and fewer if its keys compress well.
+    """
+    taken = others.select(*key, F.lit(True).alias("is_taken"))
+    both = gather(rows.unionByName(taken, allowMissingColumns=True), key, n_rows)
+    same_key = Window.partitionBy(F.xxhash64(*key), *key)
+    return both.withColumn("is_taken", F.max("is_taken").over(same_key)).where("is_taken IS NULL").drop("is_taken")
+
+
 def compare_by_key(batch: DataFrame, stored: DataFrame, key: Sequence[str], update: Sequence[str]) -> DataFrame:
     """What merging would make of each row of a batch; both sides hold a key at most once.
 

@@ -332,3 +332,16 @@ def test_stored_cases_take_few_bytes_each(session, patchy_snapshot_dir):
     cases = prepare_cases(facts, Snapshot(session, patchy_snapshot_dir)["stations"], date(2024, 1, 1)).learning
     assert cases.count() == 39_960
     assert sum(Path(urlparse(file).path).stat().st_size for file in cases.inputFiles()) < 22 * 39_960
+
+
+def test_skipping_stored_keys_takes_more_tasks_for_more_stored_facts(session, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.keys._ROWS_PER_TASK", 10)
+    new = [fact("2022-01-01", 2, None), fact("2022-01-01", 2, "new"), fact("2022-01-01", 2, "new")]
+    batch = many_facts(session, 7).unionByName(facts_frame(session, *new))
+    for n_facts in (100, 1000):
+        facts = Warehouse(session, str(tmp_path / str(n_facts))).facts
+        facts.broadcast_limit = 0
+        facts.append(many_facts(session, n_facts), rebalance=False)
+        missing = facts.missing(batch)
+        assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(missing)) == [str(n_facts // 10 + 1)]
+        assert rows_of(missing) == new
