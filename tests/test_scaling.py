@@ -345,3 +345,14 @@ def test_skipping_stored_keys_takes_more_tasks_for_more_stored_facts(session, tm
         missing = facts.missing(batch)
         assert re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(missing)) == [str(n_facts // 10 + 1)]
         assert rows_of(missing) == new
+
+
+def test_a_batch_meets_only_the_stored_facts_of_its_own_kpis(session, tmp_path):
+    facts = Warehouse(session, str(tmp_path)).facts
+    facts.broadcast_limit = 0
+    known, new = fact("2022-01-01", 1, "a", "TAVG"), fact("2022-01-01", 2, "b", "TAVG")
+    facts.append(many_facts(session, 100).unionByName(facts_frame(session, known)), rebalance=False)
+    batch = facts_frame(session, known, new)
+    assert rows_of(facts.stored_near(batch)) == [known]
+    assert "EqualTo(common_kpi_name,TAVG)" in plan_of(facts.missing(batch))
+    assert rows_of(facts.missing(batch)) == [new]
