@@ -14,7 +14,7 @@ from skyledger.feeds.rejects import BAD_DATE, BAD_VALUE, MISSING_KEY, OUT_OF_RAN
 from skyledger.functions.dates import DateRange, as_compact_date, compact_text, is_compact_date
 from skyledger.functions.text import as_decimal, is_blank, is_number
 from skyledger.model import DECIMAL, FACT_KEY, FACTS, WEATHER
-from skyledger.operators.keys import first_per_key, nulls_last
+from skyledger.operators.keys import first_per_key, gather, nulls_last
 
 # The KPIs that the source reports in tenths of their common unit.
 IN_TENTHS = ("TMAX", "TMIN", "PRCP")
@@ -57,10 +57,12 @@ def facts(raw: DataFrame, kpi_names: DataFrame, dates: DateRange, precedence: Se
     """One fact per key, from the record that ranks first. Flagged records count like any other.
 
     If the lookup has a ``divisor`` for a mapping, that takes the place of the standard one.
+    Records are counted and then ranked in tasks of a bounded size, however large the splits of a stream are.
     """
     standard = F.when(F.col("common_kpi_name").isin(*IN_TENTHS), 10).otherwise(1)
     divisor = F.coalesce("divisor", standard) if "divisor" in kpi_names.columns else standard
     records = mapped_records(raw, kpi_names.withColumn("divisor", divisor), dates)
+    records = gather(records, ["station_id", "date_"], raw.count())
     kept = ("data_value", "divisor", "observ_time")
     winners = first_per_key(records, FACT_KEY, (*precedence, *_TIE_BREAK), kept)
     in_common_unit = F.expr(f"if(divisor = 1, data_value, CAST(data_value / divisor AS {DECIMAL}))")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from skyledger.analytics import queries as analytics
 from skyledger.analytics.neighbours import with_local_weather
-from skyledger.model import KPI, STATIONS
+from skyledger.feeds.weather import period
+from skyledger.model import KPI, KPI_NAMES, STATIONS
 from skyledger.models import queries as models
 from skyledger.models.fine_dust import prepare_cases
 from skyledger.operators import nearest as grid
@@ -29,6 +30,8 @@ from skyledger.sources.snapshot import Snapshot
 from skyledger.storage.table import Table
 from skyledger.storage.warehouse import Warehouse
 from skyledger.streaming import queries as streaming
+from skyledger.streaming.runner import Inbox, drain
+from skyledger.streaming.weather_streams import load_facts
 from tests.builders import data_files, fact, facts_frame, frame, rows_of, stopping_at
 from tests.odd_snapshot import odd_tables, write_snapshot
 
@@ -356,3 +359,25 @@ def test_a_batch_meets_only_the_stored_facts_of_its_own_kpis(session, tmp_path):
     assert rows_of(facts.stored_near(batch)) == [known]
     assert "EqualTo(common_kpi_name,TAVG)" in plan_of(facts.missing(batch))
     assert rows_of(facts.missing(batch)) == [new]
+
+
+def test_streamed_weather_records_are_ranked_by_more_tasks_for_more_records(
+    session, snapshot_dir, tmp_path, written, monkeypatch
+):
+    monkeypatch.setattr("skyledger.operators.keys._ROWS_PER_TASK", 10)
+    for n_records in (100, 300):
+        warehouse = Warehouse(session, str(tmp_path / str(n_records)))
+        warehouse.kpi_names.append(frame(session, [("TMAX", "", "TMAX", "°C", "noaa", None)], **KPI_NAMES.columns))
+        records = session.range(n_records).selectExpr(
+            "string(id DIV 2) AS id", "'20240101' AS date_", "'TMAX' AS element", "string(id % 2 + 10) AS data_value"
+        )
+        records = Snapshot(session, snapshot_dir)["weather_raw"].limit(0).unionByName(records, allowMissingColumns=True)
+        inbox = Inbox(session, f"{warehouse.root}/inbox", records.schema)
+        inbox.deliver("day", records.coalesce(1))
+        written.clear()
+        drain(load_facts(inbox.stream(), warehouse, period(date(2024, 1, 2))))
+
+        (ranking,) = [plan for plan in written if "min_by" in plan]
+        assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", ranking) == [str(n_records // 10)]
+        assert "Sort" not in ranking[ranking.index("Exchange hashpartitioning") :]
+        assert rows_of(warehouse.facts.read(), "data_value") == [(1,)] * (n_records // 2)
